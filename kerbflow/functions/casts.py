@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    FloatType,
     IntegralType,
     LongType,
     NumericType,
@@ -34,8 +35,10 @@ def coerce(value: Column, source: DataType, target: DataType) -> Column:
             return _as_number(value, source).try_cast(target)
         case LongType() if isinstance(source, IntegralType):
             return value.cast(target)
+        case LongType() if isinstance(source, (FloatType, DoubleType)):
+            # The cast alone would truncate, and would take 2^63 for the largest long.
+            return F.when(value < 2.0**63, F.round(value).try_cast(target))
         case LongType():
-            # A direct cast would truncate; a decimal rounds, and has no NaN or infinity.
             return _as_number(value, source).try_cast("decimal(20, 0)").try_cast(target)
         case TimestampNTZType():
             return _as_wall_clock(value, source)

@@ -7,10 +7,11 @@ payments, place rankings leave out unknown places, and "top N per X" ranks withi
 A question with any unknown word is declined. Ignoring the word would answer another question.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import first_label
+from kerbflow.operators.costly import computed_once
 from kerbflow.questions.adhoc import LISTING_ROWS
 from kerbflow.questions.vocabulary import TERMS, Term
 from kerbflow.schema import FACT_TABLE, METERED, PAYMENT_CODES
@@ -23,19 +24,24 @@ _IS_CARD = f"payment_type = {PAYMENT_CODES['card']}"
 def translate(questions: DataFrame, column: str = "question") -> DataFrame:
     """Add ``sql``, a one-line ``explanation`` and ``declined``; a declined question has no SQL."""
     refusal = F.col("_refusal")
+    answer = computed_once(
+        sql=F.when(refusal.isNull(), _statement()).otherwise(""),
+        explanation=F.coalesce(refusal, _explanation()),
+        declined=refusal.isNotNull(),
+    )
     return (
         questions.withColumn("_terms", F.transform(_phrases(F.col(column)), _meaning))
         .withColumns({f"_{role}": _with_role(F.col("_terms"), role) for role in _ROLES})
         .withColumn("_refusal", _refusal())
-        .select(
-            *questions.columns,
-            F.when(refusal.isNull(), _statement()).otherwise("").alias("sql"),
-            F.coalesce(refusal, _explanation()).alias("explanation"),
-            refusal.isNotNull().alias("declined"),
-        )
+        .select(*questions.columns, answer)
     )
 
 
+def translate_one(spark: SparkSession, question: str) -> Row:
+    """The ``sql``, ``explanation`` and ``declined`` of a single question."""
+    return translate(spark.range(1).select(F.lit(question).alias("question"))).first()
+
+
 def _phrases(question: Column) -> Column:
     """The question as an array of known phrases and single unknown words."""
     # A comma survives only between the numbers of a list.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from kerbflow.session import cached
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -46,30 +47,29 @@ class MergedTable:
 
     def maintain(self, stream: DataFrame, warehouse: Warehouse, merge: Merge) -> DataStreamWriter:
         """A job that replaces the touched partitions by ``merge(their rows, the batch)``."""
-        staged = f"{_progress(self.name)}/staged"
+        staging = f"{_progress(self.name)}/staged"
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if not (warehouse.is_complete(staged) and warehouse.has(f"{staged}/batch={batch_id}")):
-                batch.persist()
-                try:
-                    merged = merge(self._touched_rows(warehouse, batch), batch)
-                    merged.withColumn("batch", F.lit(batch_id)).write.save(
-                        warehouse.path(staged),
-                        format="parquet",
-                        mode="overwrite",
-                        partitionBy="batch",
-                        partitionOverwriteMode="static",
-                    )
-                finally:
-                    batch.unpersist()
-            rows = warehouse.read(staged, self.schema)
-            warehouse.replace_partitions(self.name, rows, Layout([self.partition]))
+            with cached(batch):
+                # Even a replayed batch must be read, because reading it commits the stream's state.
+                touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
+                if not _is_staged(warehouse, staging, batch_id):
+                    stored = self.read(warehouse).where(F.col(self.partition).isin(touched))
+                    _stage(warehouse, staging, batch_id, merge(stored, batch))
+            staged = warehouse.read(staging, self.schema)
+            warehouse.replace_partitions(self.name, staged, Layout([self.partition]))
 
         return resumable(stream, warehouse, self.name).outputMode("update").foreachBatch(apply)
 
-    def _touched_rows(self, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-        touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
-        return self.read(warehouse).where(F.col(self.partition).isin(touched))
+
+def _stage(warehouse: Warehouse, staging: str, batch_id: int, rows: DataFrame) -> None:
+    """Replace the earlier batch's staged rows by this one's."""
+    writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
+    writer.option("partitionOverwriteMode", "static").parquet(warehouse.path(staging), "overwrite")
+
+
+def _is_staged(warehouse: Warehouse, staging: str, batch_id: int) -> bool:
+    return warehouse.has(f"{staging}/batch={batch_id}") and warehouse.is_complete(staging)
 
 
 def _progress(table: str) -> str:

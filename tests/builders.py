@@ -1,5 +1,6 @@
 """Building small input folders. All trips, places and base numbers are made up for the tests."""
 
+import csv
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -7,7 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kerbflow.plans.year import ZONE_FILE
 from kerbflow.schema import FEEDS, REPLY_LOG_SCHEMA, TEXT, YELLOW, ZONE_SCHEMA, extended
+from kerbflow.sources.monthly_files import monthly_path
 
 MONDAY = datetime(2025, 6, 2, 10)
 
@@ -95,5 +98,22 @@ def add_file(folder, name, rows):
     pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
+def publish(root, feed, month, rows, typed_like=None):
+    """Write one monthly file as a publisher would, and return its path."""
+    path = Path(monthly_path(root, feed, month))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_table(typed_like or feed.table, rows).drop_columns("file_month"), path)
+    return path
+
+
+def publish_year(root, zones=ZONES):
+    """A publisher's folder with the zone CSV and one June trip in each feed."""
+    for feed in FEEDS:
+        publish(root, feed, "2025-06", [trip()])
+    with open(root / ZONE_FILE, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([ZONE_SCHEMA.names, *zones])
+    return str(root)
+
+
 def _stored(value, kind):
     return str(value) if value is not None and kind == pa.string() else value
