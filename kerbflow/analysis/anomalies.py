@@ -1,12 +1,12 @@
 """Days on which demand was unusual, and what explains them."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import dates_between, in_period
+from kerbflow.functions.clock import dates_between
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.counting import count_trips
 from kerbflow.operators.ranking import period_change, top_k, top_n_per_group
@@ -37,13 +37,9 @@ def biggest_swing_date(trips: DataFrame) -> date | None:
 
 
 def day_drilldown(trips: DataFrame, day: date) -> DataFrame:
-    """One date's trips by hour and service."""
-    # The date prunes a stored table's partitions; the time range prunes raw files' row groups.
-    on_day = trips.where(F.col("pickup_date") == day).where(
-        in_period(F.col("pickup_datetime"), day, day + timedelta(days=1))
-    )
+    """One date's trips by hour and service. Of a stored table, only that date is read."""
     keys = ["pickup_date", "pickup_hour", "trip_type"]
-    return count_trips(on_day, *keys).orderBy(*keys)
+    return count_trips(trips.where(F.col("pickup_date") == day), *keys).orderBy(*keys)
 
 
 def holiday_swings(trips: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -3,57 +3,69 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.clock import MINUTES_PER_DAY, clock_second
+from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.sources.scratch import materialize
+
+_MINUTE = ["trip_type", "minute"]
+
 
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Per service and calendar day, the most trips under way at one instant, and the first such.
 
-    A trip runs from its pickup up to, but excluding, its dropoff. The number under way is a running
-    sum over starts and ends. So that no task sweeps a whole day, each minute is swept on its own,
-    and a second sweep over the day's 1,440 minutes adds the level at which each began.
+    A trip runs from its pickup up to, but excluding, its dropoff, so the number under way is a
+    running sum over starts and ends. No task sorts a whole day for that. Totals per minute give the
+    level at which each minute opens and rule most minutes out; the rest are swept one by one.
     """
-    in_minute = Window.partitionBy("trip_type", "minute").orderBy("instant")
-    minutes = (
-        _level_changes(trips)
-        .withColumn("minute", F.floor(F.unix_timestamp("instant") / 60))
-        .withColumn("rise", F.sum("change").over(in_minute))
-        .withColumn("top", F.max("rise").over(Window.partitionBy("trip_type", "minute")))
-        .groupBy("trip_type", "minute", "top")
+    changes = _starts_and_ends(trips)
+    candidates = materialize(_possible_peak_minutes(changes))
+    rise = F.sum("change").over(Window.partitionBy(*_MINUTE).orderBy("instant"))
+    highest_then_earliest = F.struct((-F.col("level")).alias("negated"), "instant")
+    return (
+        changes.join(broadcast_if_small(candidates), _MINUTE)
+        .groupBy(*_MINUTE, "opening", "instant")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("level", F.col("opening") + rise)
+        .groupBy("trip_type", F.to_date("instant").alias("day"))
         .agg(
-            F.sum("change").alias("net"),
-            F.min(F.when(F.col("rise") == F.col("top"), F.col("instant"))).alias("peak_at"),
+            F.max("level").alias("peak_trips"),
+            F.min(highest_then_earliest)["instant"].alias("peak_at"),
         )
-        .withColumn("day", F.to_date("peak_at"))
-    )
-    day = Window.partitionBy("trip_type", "day")
-    opening_level = F.sum("net").over(day.orderBy("minute")) - F.col("net")
-    return (
-        minutes.withColumn("level", opening_level + F.col("top"))
-        .withColumn("peak_trips", F.max("level").over(day))
-        .where(F.col("level") == F.col("peak_trips"))
-        .groupBy("trip_type", "day", "peak_trips")
-        .agg(F.min("peak_at").alias("peak_at"))
     )
 
 
-def _level_changes(trips: DataFrame) -> DataFrame:
-    """The net number of trips that start at each instant.
+def _starts_and_ends(trips: DataFrame) -> DataFrame:
+    """A ``change`` of 1 or -1 for every ``instant`` at which a trip starts or ends.
 
     A trip that is under way at midnight starts anew there, which makes days independent.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    last_day = F.to_date(dropoff - F.expr("INTERVAL 1 MICROSECOND"))
-    nights = F.sequence(F.lit(0), F.datediff(last_day, "pickup_date"))
-    day = F.date_add("pickup_date", F.col("night"))
-    start = F.greatest(pickup, day.cast("timestamp_ntz"))
-    end = F.when(F.to_date(dropoff) == day, dropoff)
+    nights = F.datediff(F.to_date(dropoff), "pickup_date")
+    midnight = F.date_add("pickup_date", F.col("night")).cast("timestamp_ntz")
+    start = F.when(F.col("night") == 0, pickup).when(midnight < dropoff, midnight)
+    end = F.when((F.col("night") == F.col("nights")) & start.isNotNull(), dropoff)
     return (
         trips.where(dropoff > pickup)
-        .withColumn("night", F.explode(nights))
+        .withColumn("nights", nights)
+        .withColumn("night", F.explode(F.sequence(F.lit(0), "nights")))
         .select(
             "trip_type",
             F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("instant", "change"),
         )
         .where(F.col("instant").isNotNull())
-        .groupBy("trip_type", "instant")
-        .agg(F.sum("change").alias("change"))
+        .withColumn("minute", F.floor(clock_second(F.col("instant")) / 60))
+    )
+
+
+def _possible_peak_minutes(changes: DataFrame) -> DataFrame:
+    """Minutes whose starts could lift their ``opening`` level to the day's highest closing one."""
+    day = Window.partitionBy("trip_type", F.floor(F.col("minute") / MINUTES_PER_DAY))
+    return (
+        changes.groupBy(*_MINUTE)
+        .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("closing", F.sum("net").over(day.orderBy("minute")))
+        .withColumn("opening", F.col("closing") - F.col("net"))
+        .withColumn("reached", F.max("closing").over(day))
+        .where((F.col("starts") > 0) & (F.col("opening") + F.col("starts") >= F.col("reached")))
+        .select(*_MINUTE, "opening")
     )

@@ -12,7 +12,7 @@ from kerbflow.sources.scratch import materialize
 
 TRIP_STRATA = ("trip_type", "pickup_month")
 SAMPLE_COLUMNS = ("pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
-_BUCKETS = 16_384
+_BUCKETS = 4_096
 
 
 def trip_sample(trips: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
@@ -28,45 +28,51 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
 
     Rows are lined up by a hash of their content, and random positions in that line are drawn. One
     scan counts the rows per hash bucket, which tells the bucket of every drawn position. A second
-    scan keeps those buckets alone, so under 1% of a large table is ever shuffled.
+    scan keeps those buckets alone, so only a few rows in a hundred are ever shuffled.
     """
     keys = [*strata, "bucket"]
     bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _BUCKETS))
-    draws = materialize(_draws_by_bucket(bucketed.groupBy(*keys).count(), strata, size, seed))
-    end = F.sum("count").over(Window.partitionBy(*keys).orderBy(*rows.columns))
-    candidates = (
+    draws = materialize(_draws(bucketed.groupBy(*keys).count(), strata, size, seed))
+    alike = (
         bucketed.join(broadcast_if_small(draws.select(*keys)), keys, "left_semi")
         .groupBy(*rows.columns, "bucket")
         .count()
-        .withColumn("end", end)
-        .join(broadcast_if_small(draws), keys)
     )
     stratum_trips = F.col("stratum_trips")
     weight = stratum_trips / F.least(stratum_trips, F.lit(size))
-    return candidates.withColumn("copy", F.explode(_falling_here("positions"))).select(
-        *rows.columns, stratum_trips, weight.alias("weight")
+    return (
+        _lined_up(alike, keys, rows.columns)
+        .join(broadcast_if_small(draws), keys)
+        .where(_covers("position"))
+        .select(*rows.columns, stratum_trips, weight.alias("weight"))
     )
 
 
-def _draws_by_bucket(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """The buckets that hold drawn rows, with the drawn ``positions`` inside each."""
-    end = F.sum("count").over(Window.partitionBy(*strata).orderBy("bucket"))
-    stratum_seed = F.xxhash64(F.lit(seed), *strata)
-    is_first = F.col("end") == F.col("count")
-    drawn = F.when(is_first, _distinct_positions(F.col("stratum_trips"), size, stratum_seed))
+def _draws(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """One row per draw: its stratum, its ``bucket`` and its ``position`` inside that bucket."""
+    drawn = _distinct_positions(F.col("stratum_trips"), size, F.xxhash64(F.lit(seed), *strata))
+    positions = (
+        buckets.groupBy(*strata)
+        .agg(F.sum("count").alias("stratum_trips"))
+        .withColumn("position", F.explode(drawn))
+    )
     return (
-        buckets.withColumns({"end": end, "stratum_trips": total_of("count", *strata)})
-        .withColumn("drawn", F.first(drawn, ignorenulls=True).over(Window.partitionBy(*strata)))
-        .select(*strata, "bucket", "stratum_trips", _falling_here("drawn").alias("positions"))
-        .where(F.size("positions") > 0)
+        _lined_up(buckets, strata, ["bucket"])
+        .join(positions, list(strata))
+        .where(_covers("position"))
+        .withColumn("position", F.col("position") - F.col("start"))
+        .drop("start", "count")
     )
 
 
-def _falling_here(positions: str) -> Column:
-    """Those positions that lie in the ``count`` places before ``end``, counted from the first."""
-    start = F.col("end") - F.col("count")
-    inside = F.filter(positions, lambda position: (position >= start) & (position < F.col("end")))
-    return F.transform(inside, lambda position: position - start)
+def _lined_up(counts: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``start``, the first of the ``count`` positions that a row takes in its line."""
+    end = F.sum("count").over(Window.partitionBy(*within).orderBy(*order))
+    return counts.withColumn("start", end - F.col("count"))
+
+
+def _covers(position: str) -> Column:
+    return (F.col(position) - F.col("start")).between(0, F.col("count") - 1)
 
 
 def _distinct_positions(population: Column, size: int, seed: Column) -> Column:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 SUNDAY, SATURDAY = 1, 7
+MINUTES_PER_DAY = 1_440
 
 
 def midnight(day: date) -> Column:
-    """The first instant of ``day``, as a constant that filters can push into a scan."""
+    """The first instant of ``day``."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
@@ -50,6 +51,21 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("long")
 
 
+def clock_second(time: Column) -> Column:
+    """The number of the second in which ``time`` falls, counted from 1970."""
+    return F.unix_timestamp(time)
+
+
+def lasts_between(start: Column, end: Column, shortest: int, longest: int) -> Column:
+    """Whether :func:`seconds_between` lies in an inclusive range.
+
+    The difference of two clock seconds is several times cheaper and at most one too large, so it
+    settles all but the trips near or beyond the ends of the range.
+    """
+    surely = (clock_second(end) - clock_second(start)).between(shortest + 1, longest)
+    return surely | seconds_between(start, end).between(shortest, longest)
+
+
 def at_hour(day: Column, hour: Column) -> Column:
     """The start of an hour of a date."""
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)

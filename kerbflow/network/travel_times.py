@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from kerbflow.network.links import LINK, between_zones
 from kerbflow.operators.cleaning import trip_seconds
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.quantiles import MEDIAN, exact_quantiles
 from kerbflow.sources.scratch import materialize
 
+# A chain's cost holds its seconds above these bits and its legs in them. Costs then add up and
+# compare as single numbers: by time first, then by legs.
+_LEG_BITS = 20
+
 
 def route_legs(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFrame:
     """The exact median ``seconds`` of each route between two zones that has enough timed trips."""
@@ -21,40 +26,41 @@ def route_legs(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFr
 
 
 def quickest_chains(legs: DataFrame) -> DataFrame:
-    """For each connected pair: the least total ``seconds``, the fewest ``legs`` that achieve it,
-    and the direct leg's cost, if there is one.
+    """Each connected pair's least total ``seconds``, in the fewest ``legs``, and its direct time.
 
     Each pass doubles the length of the chains that are known to be best. A best chain longer than
-    ``reach`` begins with a best chain of exactly ``reach`` legs, so only those are extended, and the
-    search is complete when there are none.
+    ``reach`` begins with a best chain of exactly ``reach`` legs, so only those are extended, and
+    the search is complete when there are none.
     """
-    direct = F.col("seconds").alias("direct_seconds")
-    best = materialize(legs.select(*LINK, "seconds", F.lit(1).cast("long").alias("legs"), direct))
+    cost, seconds = F.col("cost"), F.col("seconds")
+    leg_count = cost % 2**_LEG_BITS
+    single_leg = F.shiftleft(seconds, _LEG_BITS) + 1
+    best = materialize(legs.select(*LINK, single_leg.alias("cost"), seconds.alias("direct")))
     reach = 1
-    while not (frontier := best.where(F.col("legs") == reach)).isEmpty():
+    while not (frontier := best.where(leg_count == reach)).isEmpty():
         best = materialize(
             best.unionByName(_extend(frontier, best), allowMissingColumns=True)
             .groupBy(*LINK)
-            .agg(
-                F.min(F.struct("seconds", "legs")).alias("chain"),
-                F.max("direct_seconds").alias("direct_seconds"),
-            )
-            .select(*LINK, "chain.*", "direct_seconds")
+            .agg(F.min(cost).alias("cost"), F.max("direct").alias("direct"))
         )
         reach *= 2
-    return best
+    return best.select(
+        *LINK,
+        F.shiftright(cost, _LEG_BITS).alias("seconds"),
+        leg_count.alias("legs"),
+        F.col("direct").alias("direct_seconds"),
+    )
 
 
 def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Each head followed by each tail that starts where the head ends, without round trips."""
+    """Each head followed by each tail that starts where the head ends, unless that is a loop."""
+    # The join's output is far larger than its input, so input size must not decide the task count.
+    tasks = heads.sparkSession.sparkContext.defaultParallelism
     return (
-        heads.alias("head")
-        .join(tails.alias("tail"), F.col("head.to_id") == F.col("tail.from_id"))
-        .select(
-            "head.from_id",
-            "tail.to_id",
-            (F.col("head.seconds") + F.col("tail.seconds")).alias("seconds"),
-            (F.col("head.legs") + F.col("tail.legs")).alias("legs"),
-        )
+        heads.repartition(tasks, "from_id")
+        .alias("head")
+        .join(broadcast_if_small(tails).alias("tail"), F.col("head.to_id") == F.col("tail.from_id"))
+        .withColumn("total", F.col("head.cost") + F.col("tail.cost"))
+        .select("head.from_id", "tail.to_id", F.col("total").alias("cost"))
         .where(F.col("from_id") != F.col("to_id"))
     )

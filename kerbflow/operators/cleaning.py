@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import in_year, seconds_between
+from kerbflow.functions.clock import in_year, lasts_between, seconds_between
 from kerbflow.functions.numeric import above, at_least
 from kerbflow.operators.selections import is_metered
 from kerbflow.schema import DEFAULT_YEAR
@@ -35,7 +35,8 @@ def valid_locations() -> Column:
 
 
 def valid_duration(max_seconds: int = MAX_TRIP_SECONDS) -> Column:
-    return F.col("dropoff_datetime").isNull() | trip_seconds().between(1, max_seconds)
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    return dropoff.isNull() | lasts_between(pickup, dropoff, 1, max_seconds)
 
 
 def valid_amounts() -> Column:

@@ -17,3 +17,8 @@ def store_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The stored fact table with its 40 columns in order."""
     return warehouse.read(FACT_TABLE, FACT_SCHEMA)
+
+
+def publish_facts(warehouse: Warehouse) -> None:
+    """Expose the stored fact table to SQL as the view ``trips_analytics``."""
+    read_facts(warehouse).createOrReplaceTempView(FACT_TABLE)

@@ -3,46 +3,38 @@
 A monthly file also holds late and early rows, so it touches dates all over the year. Trips have no
 key by which to find those rows again. This form of the table therefore keeps each file's rows in a
 folder of their own, ``source_file=<feed>_<month>/pickup_date=<date>``. Date filters prune as usual,
-and a load or replacement overwrites one folder without reading or rewriting any other file's rows.
+and a file is loaded or replaced without reading or rewriting any other file's rows.
 """
 
 from itertools import groupby
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.operators.enrich import build_facts
 from kerbflow.plans.fact_table import FACT_LAYOUT
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, TEXT, extended, struct_of
-from kerbflow.session import concurrently
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.warehouse import Layout, Warehouse
 
 LEDGER_TABLE = "loaded_files"
 _LEDGER_SCHEMA = struct_of(file_month=TEXT, trip_type=TEXT)
+_LAYOUT = Layout(["source_file", *FACT_LAYOUT.partition_by], FACT_LAYOUT.cluster_by)
 
 
 class SourceFile(NamedTuple):
-    """One feed's delivery for one month."""
+    """One feed's delivery for one month, and the ``name`` of its folder in the table."""
 
     file_month: str
     trip_type: str
-
-    @property
-    def folder(self) -> str:
-        return f"{FACT_TABLE}/source_file={self.trip_type}_{quote(self.file_month, safe='')}"
-
-    def rows_in(self, facts: DataFrame) -> DataFrame:
-        return facts.where(
-            (F.col("trip_type") == self.trip_type) & (F.col("file_month") == self.file_month)
-        )
+    name: str
 
 
 def files_in(rows: DataFrame) -> list[SourceFile]:
     """The files that brought ``rows``, in order of publication: three dozen for a year."""
-    return sorted(SourceFile(*row) for row in rows.select(*SourceFile._fields).distinct().collect())
+    files = rows.select(*_LEDGER_SCHEMA.names).distinct().withColumn("name", _file_name())
+    return sorted(SourceFile(*row) for row in files.collect())
 
 
 def loaded_files(warehouse: Warehouse) -> list[SourceFile]:
@@ -59,14 +51,17 @@ def load_new_files(
 ) -> list[SourceFile]:
     """Clean, enrich and add the files in ``unified`` that are not loaded yet, month by month.
 
-    A file enters the ledger only after its rows are stored. A load that stops halfway is simply
-    done again, over whatever it left behind. Returns the files that were added.
+    A month's files enter the ledger only after their rows are stored. A load that stops halfway
+    loses that month's work at most, and does it again. Returns the files that were added.
     """
     loaded = set(loaded_files(warehouse))
     pending = [file for file in files_in(unified) if file not in loaded]
     facts = build_facts(unified, zones, year)
-    for _, files in groupby(pending, key=lambda file: file.file_month):
-        _store_files(list(files), facts, warehouse)
+    for month, group in groupby(pending, key=lambda file: file.file_month):
+        files = list(group)
+        feeds = [file.trip_type for file in files]
+        rows = facts.where((F.col("file_month") == month) & F.col("trip_type").isin(feeds))
+        _store(files, rows, warehouse)
     return pending
 
 
@@ -75,20 +70,29 @@ def replace_files(
 ) -> list[SourceFile]:
     """Make the table hold, for every file in ``unified``, exactly the rows delivered now.
 
-    Files are identified before cleaning, so one whose new rows are all rejected still withdraws its
-    earlier rows. Doing this twice, or again after a stop, gives the same table.
+    All files are written in one pass, which also makes this the way to fill an empty table. They
+    are identified before cleaning, so a file whose new rows are all rejected still withdraws its
+    earlier ones. Doing this twice, or again after a stop, gives the same table.
     """
     files = files_in(unified)
-    _store_files(files, build_facts(unified, zones, year), warehouse)
+    if files:
+        _store(files, build_facts(unified, zones, year), warehouse)
     return files
 
 
-def _store_files(files: list[SourceFile], facts: DataFrame, warehouse: Warehouse) -> None:
-    if not files:
-        return
-    spark = warehouse.spark
-    concurrently(
-        spark, lambda file: warehouse.replace(file.folder, file.rows_in(facts), FACT_LAYOUT), files
-    )
+def _store(files: list[SourceFile], facts: DataFrame, warehouse: Warehouse) -> None:
+    """Empty the files' partitions of an earlier delivery or attempt, fill them, and record that."""
+    for file in files:
+        partition = f"{FACT_TABLE}/source_file={file.name}"
+        if warehouse.has(partition):
+            warehouse.replace(partition, facts.limit(0), FACT_LAYOUT)
+    warehouse.append(FACT_TABLE, facts.withColumn("source_file", _file_name()), _LAYOUT)
     entries = pa.Table.from_pylist([file._asdict() for file in files])
-    warehouse.append(LEDGER_TABLE, spark.createDataFrame(entries))
+    warehouse.append(LEDGER_TABLE, warehouse.spark.createDataFrame(entries).coalesce(1))
+
+
+def _file_name() -> Column:
+    """The feed and month; a month in any other spelling is hashed, to be safe in a path."""
+    month = F.col("file_month")
+    label = F.when(month.rlike(r"\A\d{4}-\d\d\z"), month).otherwise(F.md5(month))
+    return F.concat_ws("_", "trip_type", label)

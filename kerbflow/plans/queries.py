@@ -43,10 +43,14 @@ def incremental_monthly_load(
 def replace_redelivered_months(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Swap republished yellow files into the loaded table, and compare each day before and after."""
+    """Swap republished yellow files into the table, and compare each day before and after.
+
+    A warehouse with nothing loaded is first filled with the original files.
+    """
     data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
     days = ["trip_type", "pickup_date"]
-    monthly_load.load_new_files(data.unified(keep=["file_month"]), data.zones, warehouse)
+    if not monthly_load.loaded_files(warehouse):
+        monthly_load.replace_files(data.unified(keep=["file_month"]), data.zones, warehouse)
     first = monthly_load.read_loaded_facts(warehouse)
     before = materialize(first.groupBy(*days).agg(F.count("*").alias("trips_before")))
 

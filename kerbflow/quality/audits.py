@@ -7,15 +7,13 @@ when the counts are stored first, a single scan serves them all. One row can hav
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import in_period, in_year, month_bounds
+from kerbflow.functions.clock import MINUTES_PER_DAY, in_period, in_year, month_bounds
 from kerbflow.functions.labels import counters
 from kerbflow.functions.numeric import above, or_zero
 from kerbflow.operators.cleaning import MAX_PLAUSIBLE_MILES, trip_seconds
 from kerbflow.operators.selections import only_feeds, only_metered
 from kerbflow.schema import DEFAULT_YEAR, FHV
 
-MINUTES_PER_DAY = 1_440
-
 
 def place_and_time_defects(year: int = DEFAULT_YEAR) -> dict[str, Column]:
     """Defects that any feed can have.

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.plans.fact_table import read_facts
+from kerbflow.plans.fact_table import publish_facts
 from kerbflow.questions.screening import screen, statement_body
-from kerbflow.schema import FACT_TABLE
+from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
 from kerbflow.sources.warehouse import Warehouse
 
 LISTING_COLUMNS = (
@@ -21,7 +21,7 @@ LISTING_ROWS = 100
 
 
 class StatementRefused(ValueError):
-    """A statement was not run; ``reason`` holds the screen's code."""
+    """A statement was not run, for the given ``reason``."""
 
     def __init__(self, reason: str):
         super().__init__(f"statement refused: {reason}")
@@ -38,27 +38,26 @@ def require_read_only(spark: SparkSession, statement: str | None) -> str:
     return verdict.body
 
 
-def fact_table_session(warehouse: Warehouse) -> SparkSession:
-    """A sibling of the warehouse's session whose only view is the stored fact table.
-
-    Statements run in it cannot see the caller's views of raw feeds, query files by path, or use
-    ``${...}`` variables to assemble a word that the screen never saw.
-    """
-    parent = warehouse.spark
-    session = parent.newSession()
-    for key, value in parent.conf.getAll.items():
-        if parent.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    session.conf.set("spark.sql.variable.substitute", "false")
-    read_facts(Warehouse(session, warehouse.root)).createTempView(FACT_TABLE)
-    return session
-
-
 def run_select(warehouse: Warehouse, statement: str) -> DataFrame:
     """Screen ``statement``, then return its whole result over the stored ``trips_analytics``."""
     body = require_read_only(warehouse.spark, statement)
-    return fact_table_session(warehouse).sql(body)
+    publish_facts(warehouse)
+    return run_screened(warehouse.spark, body)
+
+
+def run_screened(spark: SparkSession, body: str) -> DataFrame:
+    """The result of a statement that has passed the screen and may read only the fact table.
+
+    The statement is first resolved in a bare session whose fact table is empty. The caller's other
+    views are unknown there, and any file that it still reads belongs to some other table.
+    """
+    bare = spark.newSession()
+    # Variables such as ${x} could spell a word that the screen never saw.
+    bare.conf.set("spark.sql.variable.substitute", "false")
+    bare.createDataFrame([], FACT_SCHEMA).createTempView(FACT_TABLE)
+    if bare.sql(body).inputFiles():
+        raise StatementRefused("other_table")
+    return spark.sql(body)
 
 
 def list_trips(facts: DataFrame, condition: Column | str, rows: int = LISTING_ROWS) -> DataFrame:

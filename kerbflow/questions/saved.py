@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.conform import union_all
-from kerbflow.questions.adhoc import fact_table_session
+from kerbflow.plans.fact_table import publish_facts
+from kerbflow.questions.adhoc import StatementRefused, run_screened
 from kerbflow.questions.replies import DECLINED, assess
 from kerbflow.questions.screening import OK, statement_body
 from kerbflow.session import concurrently
@@ -29,6 +30,8 @@ def answer_questions(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     whole log. Results are written as they are computed: they can be of any size, and an error in
     the last row of one affects no other.
     """
+    spark = warehouse.spark
+    publish_facts(warehouse)
     outcome = F.col("outcome")
     body = statement_body(F.col("sql")).alias("statement")
     verdicts = materialize(assess(questions).select("question_id", outcome, body))
@@ -42,21 +45,19 @@ def answer_questions(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     for accepted in verdicts.where(outcome == OK).collect():
         askers[accepted.statement].append(accepted.question_id)
 
-    session = fact_table_session(warehouse)
-
     def answer(statement: str) -> DataFrame:
         question_id = F.explode(F.lit(askers[statement]).cast("array<long>"))
-        return _run(session, statement).withColumn("question_id", question_id).to(not_run.schema)
+        return _run(spark, statement).withColumn("question_id", question_id).to(not_run.schema)
 
-    return union_all([not_run, *concurrently(warehouse.spark, answer, askers)])
+    return union_all([not_run, *concurrently(spark, answer, askers)])
 
 
-def _run(session: SparkSession, statement: str) -> DataFrame:
+def _run(spark: SparkSession, statement: str) -> DataFrame:
     """The statement's ``status`` and, if it has any rows, their ``cells``."""
-    single_row = session.range(1, numPartitions=1)
+    single_row = spark.range(1, numPartitions=1)
     try:
-        rows = materialize(_as_cells(session.sql(statement)))
-    except (PySparkException, Py4JJavaError) as error:
+        rows = materialize(_as_cells(run_screened(spark, statement)))
+    except (PySparkException, Py4JJavaError, StatementRefused) as error:
         log.warning("statement failed: %s: %s", statement, str(error).strip().partition("\n")[0])
         return single_row.select(F.lit("failed").alias("status"))
     if rows.isEmpty():

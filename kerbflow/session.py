@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +12,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
-_settings_lock = RLock()
 
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -26,16 +24,18 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give a session setting a value for one short block, unless the user has chosen one."""
-    with _settings_lock:
-        if spark.conf.get(key, None) is not None:
-            yield
-            return
-        spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.unset(key)
+    """Give a tuning setting a value for one block, unless it already has one.
+
+    Other threads of the session see the value too, so it must not affect any result.
+    """
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The folder of Parquet tables that the jobs write."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,8 @@ from kerbflow.sources.scratch import new_scratch_path
 
 # Spark lists a partitioned table with one task per folder, which costs more than the listing does.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A small load into many partitions pays per file, not per byte, and is worth spreading thinly.
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,15 @@ class Layout:
         """
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self.distribute(rows)
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+    @contextmanager
+    def writer(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
+        """A Parquet writer for ``rows`` in this layout, to be used inside the block."""
+        if not self.partition_by:
+            yield rows.write.format("parquet")
+            return
+        rows = self.distribute(rows).sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        with setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
+            yield rows.write.format("parquet").partitionBy(*self.partition_by)
 
 
 UNPARTITIONED = Layout()
@@ -73,15 +80,16 @@ class Warehouse:
         """Like :meth:`read`, but a table that was never written counts as empty."""
         if self.has(table):
             return self.read(table, schema)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.range(0).limit(0).to(schema)
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace a whole table; none of its earlier partitions remains."""
-        writer = layout.writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.namespace:
-            writer.option("path", self.path(table)).saveAsTable(f"{self.namespace}.{table}")
-        else:
-            writer.save(self.path(table))
+        with layout.writer(rows) as writer:
+            writer.mode("overwrite").options(path=self.path(table), partitionOverwriteMode="static")
+            if self.namespace:
+                writer.saveAsTable(f"{self.namespace}.{table}")
+            else:
+                writer.save()
 
     def store(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Replace a whole table and return it as stored."""
@@ -90,8 +98,9 @@ class Warehouse:
 
     def replace_partitions(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Replace only the partitions that occur in ``rows``, which may come from the table."""
-        writer = layout.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table))
+        with layout.writer(rows) as writer:
+            writer.save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
-        layout.writer(rows).mode("append").save(self.path(table))
+        with layout.writer(rows) as writer:
+            writer.save(self.path(table), mode="append")

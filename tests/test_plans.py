@@ -87,11 +87,11 @@ def test_a_new_file_adds_its_late_rows_and_loaded_files_stay_as_they_are(spark,
     assert data_files(warehouse) == all_files
 
 
-@pytest.mark.parametrize("step", ["replace", "append"])
-def test_a_load_resumes_after_a_stop(spark, tmp_path, warehouse, step):
+@pytest.mark.parametrize("writes", [1, 2, 3], ids=["march rows", "march ledger", "april rows"])
+def test_a_load_resumes_after_a_stop(spark, tmp_path, warehouse, writes):
     trips = [trip(MARCH), trip(MARCH), trip(APRIL), trip(MARCH, file_month="2025-04")]
     folder = write_tables(tmp_path / "data", yellow_trips=trips, green_trips=trips)
-    with stop_after(Warehouse, step), pytest.raises(Stop):
+    with stop_after(Warehouse, "append", writes), pytest.raises(Stop):
         queries.incremental_monthly_load(spark, folder, warehouse.root)
 
     resumed = queries.incremental_monthly_load(spark, folder, warehouse.root)

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from kerbflow.questions import adhoc, queries, replies, screening
 from kerbflow.schema import FACT_TABLE
+from kerbflow.sources.catalog import register_files
 from tests.builders import MONDAY, route, trip, write_tables
 from tests.comparing import rows_of
 
@@ -73,10 +74,15 @@ def test_a_statement_sees_the_stored_table_and_no_raw_feed(spark, tmp_path, ware
     assert result.count() == 1
     assert all(warehouse.root in file for file in result.inputFiles())
 
-    spark.read.parquet(f"{folder}/green_trips.parquet").createOrReplaceTempView("raw_green")
-    for source in ("raw_green", f"parquet.`{folder}/green_trips.parquet`", "trips_${x}analytics"):
+    raw = f"{folder}/green_trips.parquet"
+    spark.read.parquet(raw).createOrReplaceTempView("raw_green")
+    for unknown in ("raw_green", "trips_${x}analytics"):
         with pytest.raises(AnalysisException):
-            adhoc.run_select(warehouse, f"SELECT * FROM {source}")
+            adhoc.run_select(warehouse, f"SELECT * FROM {unknown}")
+    register_files(spark, "registered_green", raw, "parquet")
+    for other in (f"parquet.`{raw}`", "trips_analytics JOIN registered_green USING (extra)"):
+        with pytest.raises(adhoc.StatementRefused, match="other_table"):
+            adhoc.run_select(warehouse, f"SELECT * FROM {other}")
 
 
 def test_each_saved_question_is_answered_on_its_own(spark, tmp_path):
