@@ -1,12 +1,12 @@
 """Days on which demand was unusual, and what explains them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.clock import dates_between
+from kerbflow.functions.clock import dates_between, in_period
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.counting import count_trips
 from kerbflow.operators.ranking import period_change, top_k, top_n_per_group
@@ -37,9 +37,12 @@ def biggest_swing_date(trips: DataFrame) -> date | None:
 
 
 def day_drilldown(trips: DataFrame, day: date) -> DataFrame:
-    """One date's trips by hour and service. Of a stored table, only that date is read."""
+    """One date's trips by hour and service."""
     keys = ["pickup_date", "pickup_hour", "trip_type"]
-    return count_trips(trips.where(F.col("pickup_date") == day), *keys).orderBy(*keys)
+    # The date prunes the partitions of a stored table; the times prune the row groups of raw files.
+    on_date = F.col("pickup_date") == day
+    in_day = in_period(F.col("pickup_datetime"), day, day + timedelta(days=1))
+    return count_trips(trips.where(on_date & in_day), *keys).orderBy(*keys)
 
 
 def holiday_swings(trips: DataFrame, holidays: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def zone_imbalance(trips: DataFrame, zones: DataFrame, k: int = 25) -> DataFrame
 
 
 def zone_flows_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """For every zone and hour of the clock, the vehicles that it gains (``net_inflow``) or loses."""
+    """The vehicles that every zone gains (``net_inflow``) or loses in each hour of the clock."""
     hours = zones.select(
         F.col("LocationID").alias("location_id"),
         F.explode(F.sequence(F.lit(0), F.lit(23)).cast("array<long>")).alias("hour_of_day"),

@@ -6,53 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analysis import anomalies, concurrency, fares, geography, sampling, summaries, volume
 from kerbflow.dataset import TripData
+from kerbflow.operators.rollups import hourly_counts
 from kerbflow.schema import METERED
 from kerbflow.sources.warehouse import Warehouse
 
 
 def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and market share of each service."""
-    return volume.volume_by_type(TripData(spark, data_dir).trips())
+    return volume.volume_by_type(TripData(spark, data_dir).by_hour())
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per month and service."""
-    return volume.monthly_volume(TripData(spark, data_dir).trips())
+    return volume.monthly_volume(TripData(spark, data_dir).by_hour())
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day."""
-    return volume.daily_volume(TripData(spark, data_dir).trips())
+    return volume.daily_volume(TripData(spark, data_dir).by_hour())
 
 
 def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day on weekdays and on weekends."""
-    return volume.weekday_vs_weekend(TripData(spark, data_dir).trips())
+    return volume.weekday_vs_weekend(TripData(spark, data_dir).by_hour())
 
 
 def day_of_week_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day of the week."""
-    return volume.day_of_week_volume(TripData(spark, data_dir).trips())
+    return volume.day_of_week_volume(TripData(spark, data_dir).by_hour())
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of the clock."""
-    return volume.hourly_volume(TripData(spark, data_dir).trips())
+    return volume.hourly_volume(TripData(spark, data_dir).by_hour())
 
 
 def hourly_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand on weekdays and on weekends."""
-    return volume.hourly_by_day_type(TripData(spark, data_dir).trips())
+    return volume.hourly_by_day_type(TripData(spark, data_dir).by_hour())
 
 
 def seasonality_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's busy and quiet months."""
-    return volume.seasonality_by_type(TripData(spark, data_dir).trips())
+    return volume.seasonality_by_type(TripData(spark, data_dir).by_hour())
 
 
 def daily_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest day-over-day changes in volume."""
-    return anomalies.daily_swings(TripData(spark, data_dir).trips())
+    return anomalies.daily_swings(TripData(spark, data_dir).by_hour())
 
 
 def day_drilldown(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -60,14 +61,14 @@ def day_drilldown(spark: SparkSession, data_dir: str, day: date | None = None) -
     data = TripData(spark, data_dir)
     trips = data.trips()
     # Without trips there is no swing, and every day gives the same empty answer.
-    day = day or anomalies.biggest_swing_date(trips) or date(data.year, 1, 1)
+    day = day or anomalies.biggest_swing_date(hourly_counts(trips)) or date(data.year, 1, 1)
     return anomalies.day_drilldown(trips, day)
 
 
 def holiday_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily changes in volume, explained by the holiday calendar."""
     data = TripData(spark, data_dir)
-    return anomalies.holiday_swings(data.trips(), data.holidays)
+    return anomalies.holiday_swings(data.by_hour(), data.holidays)
 
 
 def zone_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,49 +78,49 @@ def zone_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pickups_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boroughs ranked by pickups."""
-    return geography.pickups_by_borough(TripData(spark, data_dir).facts())
+    return geography.pickups_by_borough(TripData(spark, data_dir).by_named_route())
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones."""
-    return geography.top_zones(TripData(spark, data_dir).facts(), "pickup")
+    return geography.top_zones(TripData(spark, data_dir).by_named_route(), "pickup")
 
 
 def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest dropoff zones."""
-    return geography.top_zones(TripData(spark, data_dir).facts(), "dropoff")
+    return geography.top_zones(TripData(spark, data_dir).by_named_route(), "dropoff")
 
 
 def top_borough_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen busiest flows from borough to borough."""
-    return geography.top_borough_pairs(TripData(spark, data_dir).facts())
+    return geography.top_borough_pairs(TripData(spark, data_dir).by_named_route())
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common routes."""
-    return geography.top_routes(TripData(spark, data_dir).facts())
+    return geography.top_routes(TripData(spark, data_dir).by_named_route())
 
 
 def top_routes_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common routes of each metered service."""
-    return geography.top_routes_per_type(TripData(spark, data_dir).facts(METERED))
+    return geography.top_routes_per_type(TripData(spark, data_dir).by_named_route(METERED))
 
 
 def borough_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's pickups per borough."""
-    return geography.borough_mix(TripData(spark, data_dir).facts())
+    return geography.borough_mix(TripData(spark, data_dir).by_named_route())
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and dropoffs of every zone in the lookup."""
     data = TripData(spark, data_dir)
-    return geography.zone_flows(data.trips(), data.zones)
+    return geography.zone_flows(data.by_route(), data.zones)
 
 
 def zone_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 zones with the most dropoffs per pickup."""
     data = TripData(spark, data_dir)
-    return geography.zone_imbalance(data.trips(), data.zones)
+    return geography.zone_imbalance(data.by_route(), data.zones)
 
 
 def zone_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.operators.ranking import total_of
 from kerbflow.schema import ROUTE
 from kerbflow.sources.scratch import materialize
 

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.conform import MissingColumnError
+from kerbflow.plans.fact_table import TableConflictError
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
 from kerbflow.questions.adhoc import StatementRefused, run_select
 from kerbflow.questions.translation import translate_one
@@ -18,7 +19,13 @@ from kerbflow.session import start_session
 from kerbflow.sources.warehouse import Warehouse
 
 # Mistakes in the input or the request, which deserve a message and not a stack trace.
-_USER_ERRORS = (AnalysisException, FileNotFoundError, MissingColumnError, StatementRefused)
+_USER_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    MissingColumnError,
+    StatementRefused,
+    TableConflictError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

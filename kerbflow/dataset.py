@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.conform import conform, union_all
-from kerbflow.operators.enrich import add_calendar, add_measures, build_facts
+from kerbflow.operators.enrich import add_calendar, add_measures, add_places, build_facts
+from kerbflow.operators.rollups import hourly_counts, route_counts
 from kerbflow.schema import DEFAULT_YEAR, FEEDS, Feed
 from kerbflow.session import concurrently
 
@@ -53,10 +54,26 @@ class TripData:
         raws = concurrently(self.spark, self.raw, feeds)
         return union_all(conform(raw, feed, keep) for raw, feed in zip(raws, feeds))
 
+    def cleaned(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        """The unified trips that meet the cleaning rules."""
+        return clean(self.unified(feeds), self.year)
+
     def trips(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The fact table's rows without place names, for jobs that need no zone lookup."""
-        return add_measures(add_calendar(clean(self.unified(feeds), self.year)))
+        return add_measures(add_calendar(self.cleaned(feeds)))
 
-    def facts(self, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()) -> DataFrame:
+    def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The fact table's rows with all 40 columns."""
-        return build_facts(self.unified(feeds, keep), self.zones, self.year)
+        return build_facts(self.unified(feeds), self.zones, self.year)
+
+    def by_hour(self) -> DataFrame:
+        """The fact table's rows counted per service and hour, with calendar columns."""
+        return hourly_counts(self.cleaned())
+
+    def by_route(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        """The fact table's rows counted per service and pair of location ids."""
+        return route_counts(self.cleaned(feeds))
+
+    def by_named_route(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        """Like :meth:`by_route`, with the place names of both ends."""
+        return add_places(self.by_route(feeds), self.zones)

@@ -56,6 +56,15 @@ def clock_second(time: Column) -> Column:
     return F.unix_timestamp(time)
 
 
+def clock_hour(time: Column) -> Column:
+    """The number of the hour in which ``time`` falls, counted from 1970."""
+    return F.floor(clock_second(time) / 3_600)
+
+
+def start_of_clock_hour(number: Column) -> Column:
+    return midnight(date(1970, 1, 1)) + F.make_dt_interval(hours=number.cast("int"))
+
+
 def lasts_between(start: Column, end: Column, shortest: int, longest: int) -> Column:
     """Whether :func:`seconds_between` lies in an inclusive range.
 
@@ -71,10 +80,6 @@ def at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def hour_start(time: Column) -> Column:
-    return at_hour(F.to_date(time), F.hour(time))
-
-
 def month_label(day: Column) -> Column:
     """The ``yyyy-MM`` text of a date."""
     return F.regexp_replace(day.cast("string"), r"-\d\d$", "")

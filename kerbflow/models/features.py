@@ -11,6 +11,8 @@ from kerbflow.functions.clock import midnight
 from kerbflow.schema import DEFAULT_YEAR
 
 LAST_QUARTER = date(DEFAULT_YEAR, 10, 1)
+# Each pass of the solver is a Spark job. Accuracy on held-out trips stops improving after these.
+SOLVER_PASSES = 15
 
 
 def split_at(trips: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -20,7 +22,7 @@ def split_at(trips: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 def encoder(categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureHasher:
-    """Columns to a ``features`` vector. Hashing needs no fitting and accepts new values and nulls."""
+    """Columns to a ``features`` vector. Hashing needs no fitting and takes any value or null."""
     return FeatureHasher(
         inputCols=[*categories, *numbers],
         categoricalCols=list(categories),

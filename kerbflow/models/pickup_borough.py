@@ -48,13 +48,10 @@ def predict_pickup_boroughs(facts: DataFrame, holdout_every: int = 5) -> DataFra
     for clue in clues:
         of_clue = evidence.where(F.col("clue") == clue).select("value", "weights")
         scored = scored.join(broadcast_if_small(of_clue.toDF(clue, f"{clue}_says")), clue, "left")
-    candidates = [
-        F.struct(
-            sum((or_zero(F.col(f"{clue}_says")[i]) for clue in clues), math.log(prior)).alias("score"),
-            F.lit(borough).alias("borough"),
-        )
-        for i, (borough, prior) in enumerate(priors.items())
-    ]
+    candidates = []
+    for position, (borough, prior) in enumerate(priors.items()):
+        score = sum((or_zero(F.col(f"{clue}_says")[position]) for clue in clues), math.log(prior))
+        candidates.append(F.struct(score.alias("score"), F.lit(borough).alias("borough")))
     likeliest = F.array_max(F.array(*candidates))["borough"]
     return scored.select(*_OUTPUT, likeliest.alias("predicted_borough"))
 

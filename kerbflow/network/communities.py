@@ -1,179 +1,135 @@
 """Natural operating areas: groups of zones that exchange most of their trips with each other.
 
-Groups are chosen to maximise modularity (Newman and Girvan, 2004) by moving zones and merging
-groups. The links stay in Spark, which finds every zone's and every group's best move. Only labels
-and moves, a few per lookup zone, come back between passes.
+Groups are chosen to maximise modularity (Newman and Girvan, 2004). A pass finds every zone's best
+move and every group's best merge. Moves made together can spoil each other, so the next pass tries
+several bold and cautious sets of them at once, and goes on from the best. The single best move is
+always among the trials, which makes every pass a gain.
+
+A ``share`` below is a fraction of all trip ends. The ``pull`` between a zone and a group, or two
+groups, is the share of ends that link them, less the share expected by chance.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from decimal import Decimal
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kerbflow.functions.numeric import or_zero
 from kerbflow.network.links import LINK, zone_links
-from kerbflow.operators.counting import count_trips
+from kerbflow.operators.counting import count_trips, trips_where
 from kerbflow.operators.joins import broadcast_if_small
-from kerbflow.session import cached, concurrently
-
-# The group of each zone.
-Grouping = dict[int, int]
-
-_MIN_GAIN = 1e-5
-_RESULT_SCHEMA = pa.schema(dict.fromkeys(["location_id", "trips", "community"], pa.int64()))
-
-
-class _Move(NamedTuple):
-    """A zone, or a whole group, joining the group ``target``."""
+from kerbflow.operators.ranking import total_of
+from kerbflow.session import built_once, concurrently
+from kerbflow.sources.scratch import materialize
 
-    gain: float
-    mover: int
-    target: int
+# A trial makes the moves that gain more than one of these fractions of the best move's gain.
+_BOLDNESS = (0, 0.1, 0.5)
+_ZONE = ("trial", "group", "group_trips", "zone", "zone_trips", "ends")
 
 
-class _Assessment(NamedTuple):
-    modularity: float
-    grouping: Grouping
-    zone_moves: list[_Move]
-    merges: list[_Move]
-
-
-def communities(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each linked zone, its trips to and from other zones, and the least id of its ``community``.
 
     The search runs from the boroughs and from single zones, and the better end is kept. So the
-    result is never worse than the boroughs, and no single move or merge improves it noticeably.
+    result is never worse than the boroughs, and no move or merge gains more than ``min_gain``.
     """
-    spark = trips.sparkSession
     one_way = zone_links(trips, zones).where(F.col("from_id") != F.col("to_id"))
     both_ways = one_way.select(F.stack(F.lit(2), *LINK, *reversed(LINK)).alias(*LINK), "trips")
-    with cached(count_trips(both_ways, *LINK)) as links:
-        linked = (
-            count_trips(links, F.col("from_id").alias("LocationID"))
-            .join(zones, "LocationID")
-            .orderBy("LocationID")
-            .collect()
+    links = materialize(count_trips(both_ways, *LINK).withColumnRenamed("from_id", "zone"))
+    linked = materialize(
+        count_trips(links, "zone")
+        .join(zones.select(F.col("LocationID").alias("zone"), "Borough"), "zone")
+        .select(
+            "zone",
+            F.col("trips").alias("zone_trips"),
+            links.select(F.sum("trips")).scalar().alias("ends"),
+            F.min("zone").over(Window.partitionBy("Borough")).alias("borough"),
         )
-        degrees = {zone.LocationID: zone.trips for zone in linked}
-        boroughs = _by_least_member({zone.LocationID: zone.Borough for zone in linked})
-        starts = [boroughs, {zone: zone for zone in degrees}] if linked else []
-        ends = concurrently(spark, lambda start: _climb(links, degrees, start), starts)
-    best = max(ends, key=lambda end: end.modularity).grouping if ends else {}
-    columns = [list(best), [degrees[zone] for zone in best], list(best.values())]
-    return spark.createDataFrame(pa.table(columns, schema=_RESULT_SCHEMA))
-
+    )
 
-def _climb(links: DataFrame, degrees: dict[int, int], start: Grouping) -> _Assessment:
-    """Improve a grouping until no move or merge is worth making."""
-    [best] = _assess(links, degrees, [start])
-    while proposals := list(_proposals(best)):
-        best = max(_assess(links, degrees, proposals), key=lambda trial: trial.modularity)
-    return best
+    def climb_from(start: str) -> tuple[Decimal, DataFrame]:
+        grouping = linked.withColumns({"trial": F.lit(0), "group": F.col(start)})
+        return _climb(links, grouping.drop("borough"), min_gain)
 
+    summits = concurrently(trips.sparkSession, climb_from, ["borough", "zone"])
+    _, best = max(summits, key=lambda summit: summit[0])
+    return best.select(
+        F.col("zone").alias("location_id"),
+        F.col("zone_trips").alias("trips"),
+        F.min("zone").over(Window.partitionBy("group")).alias("community"),
+    )
 
-def _proposals(current: _Assessment) -> Iterator[Grouping]:
-    """Groupings that make all, some or only the best of the moves, or of the merges.
 
-    Moves made together can spoil each other. The best move alone cannot, so every pass gains.
-    """
-    grouping = current.grouping
-    single_zones = {zone: zone for zone in grouping}
-    for moves, movers in ((current.zone_moves, single_zones), (current.merges, grouping)):
-        while moves:
-            yield _after(moves, movers, grouping)
-            moves = moves[: (len(moves) + 2) // 4]
-
-
-def _after(moves: list[_Move], movers: Grouping, grouping: Grouping) -> Grouping:
-    """The grouping after ``moves``, best first; two lone movers never just swap places."""
-    group_of = {mover: grouping[zone] for zone, mover in movers.items()}
-    before = Counter(group_of.values())
-    members = before.copy()
-    for _, mover, target in moves:
-        source = group_of[mover]
-        was_joined = before[source] == 1 and members[source] > 1
-        if members[target] and not was_joined:
-            members.update({source: -1, target: 1})
-            group_of[mover] = target
-    return _by_least_member({zone: group_of[mover] for zone, mover in movers.items()})
-
-
-def _by_least_member(labels: dict[int, object]) -> Grouping:
-    """The same groups, each named by its least zone; zones are in ascending order."""
-    names: dict[object, int] = {}
-    return {zone: names.setdefault(label, zone) for zone, label in labels.items()}
-
-
-def _assess(links: DataFrame, degrees: dict[int, int], trials: list[Grouping]) -> list[_Assessment]:
-    """Modularity and worthwhile moves of several groupings, from one pass over the links."""
-    ends = sum(degrees.values())
-    volumes = [Counter() for _ in trials]
-    for volume, grouping in zip(volumes, trials):
-        for zone, group in grouping.items():
-            volume[group] += degrees[zone] / ends
-    labels = pa.Table.from_pylist(
-        [
-            {
-                "trial": trial,
-                "zone": zone,
-                "zone_share": degrees[zone] / ends,
-                "group": group,
-                "group_share": volumes[trial][group],
-            }
-            for trial, grouping in enumerate(trials)
-            for zone, group in grouping.items()
-        ]
-    )
-    inside = Counter()
-    moves = {(trial, whole): [] for trial in range(len(trials)) for whole in (False, True)}
-    for row in _best_moves(links, links.sparkSession.createDataFrame(labels), ends).collect():
-        if row.whole_group:
-            inside[row.trial] += row.inside
-        if row.gain is not None and row.gain > _MIN_GAIN:
-            moves[row.trial, row.whole_group].append(_Move(row.gain, row.mover, row.target))
-    return [
-        _Assessment(
-            inside[trial] / ends - sum(share**2 for share in volumes[trial].values()),
-            grouping,
-            sorted(moves[trial, False], reverse=True),
-            sorted(moves[trial, True], reverse=True),
+def _climb(links: DataFrame, trials: DataFrame, min_gain: float) -> tuple[Decimal, DataFrame]:
+    """Improve a grouping until no move or merge is worth making; its modularity and its zones."""
+    while True:
+        assessed = materialize(_assess(links, trials))
+        totals = assessed.groupBy("trial").agg(
+            F.sum("modularity").alias("modularity"),
+            F.max("move").alias("move"),
+            F.max("merge").alias("merge"),
         )
-        for trial, grouping in enumerate(trials)
-    ]
-
+        leader = totals.orderBy(F.desc("modularity"), "trial").first()
+        if leader is None:
+            return Decimal(0), assessed
+        grouping = assessed.where(F.col("trial") == leader.trial)
+        best = {kind: leader[kind] for kind in ("move", "merge")}
+        worthwhile = {kind: step for kind, step in best.items() if step and step.gain > min_gain}
+        if not worthwhile:
+            return leader.modularity, grouping
+        trials = _trials(grouping, worthwhile)
+
+
+def _trials(grouping: DataFrame, best: dict[str, Row]) -> DataFrame:
+    """Each zone's ``group`` in every ``trial``, given the ``best`` move or merge, or both."""
+    groups = []
+    for kind, step in best.items():
+        own = F.col(kind)
+        choices = [own.gain > step.gain * fraction for fraction in _BOLDNESS]
+        choices.append(own.mover == step.mover)
+        groups += [F.when(chosen, own.target).otherwise(F.col("group")) for chosen in choices]
+    return grouping.select(
+        "zone", "zone_trips", "ends", F.posexplode(F.array(*groups)).alias("trial", "group")
+    )
 
-def _best_moves(links: DataFrame, labels: DataFrame, ends: int) -> DataFrame:
-    """For each zone and each whole group: its trips ``inside`` its group and its best move.
 
-    Shares are fractions of all trip ``ends``. A mover's pull towards a group is the share of ends
-    that link the two, less the share expected by chance; a move gains twice the change in pull.
-    """
-    origins = labels.withColumnRenamed("zone", "from_id")
-    targets = labels.select("trial", "zone", "group", "group_share").toDF(
-        "trial", "to_id", "target", "target_share"
+def _assess(links: DataFrame, trials: DataFrame) -> DataFrame:
+    """Per trial and zone: its part of the ``modularity``, its ``move``, its group's ``merge``."""
+    members = trials.withColumn("group_trips", total_of("zone_trips", "trial", "group"))
+    neighbours = members.selectExpr(
+        "trial", "zone AS to_id", "group AS target", "group_trips AS target_trips"
     )
-    movers = F.stack(
-        F.lit(2), F.lit(False), "from_id", "zone_share", F.lit(True), "group", "group_share"
-    ).alias("whole_group", "mover", "share")
-    mover = ["trial", "whole_group", "mover", "share", "group", "group_share"]
-    linked = (
-        links.join(broadcast_if_small(origins), "from_id")
-        .join(broadcast_if_small(targets), ["trial", "to_id"])
-        .select("*", movers)
+    ties = links.join(broadcast_if_small(neighbours), "to_id").join(
+        broadcast_if_small(members), ["trial", "zone"]
     )
-    share, at_home = F.col("share"), F.col("target") == F.col("group")
-    pull = (F.col("trips") / ends - share * F.col("target_share")).alias("pull")
-    home_pull = F.col("inside") / ends - share * (F.col("group_share") - share)
-    gain = 2 * (F.col("best.pull") - F.when(F.col("whole_group"), 0).otherwise(home_pull))
+    # One row per zone and neighbouring group, so the windows below span zones, not links.
+    ties = count_trips(ties, *_ZONE, "target", "target_trips").repartition("trial", "group")
     return (
-        count_trips(linked, *mover, "target", "target_share")
-        .groupBy(*mover)
-        .agg(
-            or_zero(F.sum(F.when(at_home, F.col("trips")))).alias("inside"),
-            F.max(F.when(~at_home, F.struct(pull, "target"))).alias("best"),
-        )
-        .select("trial", "whole_group", "mover", "inside", gain.alias("gain"), "best.target")
+        ties.withColumn("between_groups", total_of("trips", "trial", "group", "target"))
+        .groupBy(*_ZONE)
+        .agg(*_zone_findings())
+        .withColumn("merge", F.max("merge").over(Window.partitionBy("trial", "group")))
     )
+
+
+@built_once
+def _zone_findings() -> tuple[Column, ...]:
+    """The aggregates over one zone's ties to the groups around it."""
+
+    def share(trips: Column | str) -> Column:
+        return F.try_divide(trips, "ends")
+
+    def step(gain: Column, mover: str) -> Column:
+        return F.struct(gain.alias("gain"), F.col(mover).alias("mover"), "target")
+
+    zone, group, target = share("zone_trips"), share("group_trips"), share("target_trips")
+    at_home = F.col("target") == F.col("group")
+    inside = share(trips_where(at_home))
+    # A move gains twice the pull of the new group and loses twice that of the old one.
+    joining = F.max(F.when(~at_home, step(2 * (share("trips") - zone * target), "zone")))
+    move = joining.withField("gain", joining.gain - 2 * (inside - zone * (group - zone)))
+    # Only the smaller of two groups moves, or they would swap places instead of merging.
+    is_larger = F.array("target_trips", "target") > F.array("group_trips", "group")
+    merge = F.max(F.when(is_larger, step(2 * (share("between_groups") - group * target), "group")))
+    # Decimals add up exactly, so the order of the sum never decides between two trials.
+    modularity = (inside - zone * group).cast("decimal(20, 18)")
+    return modularity.alias("modularity"), move.alias("move"), merge.alias("merge")

@@ -1,69 +1,78 @@
 """Where vehicles end up when they follow passengers from trip to trip: a weighted PageRank."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.network.links import zone_links
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.conform import union_all
 from kerbflow.operators.ranking import share_of_total
-from kerbflow.session import cached
+from kerbflow.sources.scratch import materialize
 
-_TOLERANCE = 1e-12
+# An extra node, through which walkers leave the zones that no trip leaves. Linking each such zone
+# to every other would give the same ranking from far more links. Nodes are named by text, so that
+# no location id can clash with it.
+_DEPOT = "depot"
+_STEPS_PER_CHECK = 12
 
 
-def flow_rank(trips: DataFrame, zones: DataFrame, damping: float = 0.85) -> DataFrame:
+def flow_rank(
+    trips: DataFrame, zones: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+) -> DataFrame:
     """Each lookup zone's long-run share of a walker's steps; the scores add up to 1.
 
     With probability ``damping`` the walker follows a random trip out of its zone. Otherwise, or if
     no trip leaves, it jumps to a random zone.
 
-    The links stay in Spark, and each step is one join and one sum over them. Only the scores, one
-    number per lookup zone, come back between steps, as a model's coefficients would.
+    This is power iteration: a step is one join with the links and one sum. Every step shrinks the
+    error by the factor ``damping`` at least, which tells when the errors add up to ``tolerance``.
     """
-    spark = trips.sparkSession
-    ids = np.sort(zones.select("LocationID").toArrow()[0].to_numpy())
-    moves = zone_links(trips, zones).withColumn("chance", share_of_total("trips", "from_id"))
+    places = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"))
+    places = places.withColumn("node", F.col("location_id").cast("string"))
+    even_share = 1 / max(places.count(), 1)
+    moves = materialize(_moves(zone_links(trips, zones), places.select("node"), even_share))
 
-    def as_frame(scores: np.ndarray, key: str) -> DataFrame:
-        return broadcast_if_small(spark.createDataFrame(pa.table({key: ids, "score": scores})))
+    def landing(node: str) -> Column:
+        return F.when(F.col(node) == _DEPOT, 0.0).otherwise(even_share)
 
-    def inflow(scores: np.ndarray) -> np.ndarray:
-        arrivals = (
-            moves.join(as_frame(scores, "from_id"), "from_id")
-            .groupBy("to_id")
-            .agg(F.sum(F.col("score") * F.col("chance")))
-            .toArrow()
-        )
-        total = np.zeros(len(ids))
-        total[np.searchsorted(ids, arrivals[0].to_numpy())] = arrivals[1].to_numpy()
-        return total
+    inflow = F.sum(F.col("score") * F.col("chance"))
+    next_score = ((1 - damping) * landing("next_node") + damping * inflow).alias("score")
+    shrinkage = damping**_STEPS_PER_CHECK
 
-    # Every jump lands evenly, so scores are proportional to the x with x = 1 + damping * inflow(x).
-    with cached(moves.repartition("to_id")) as moves:
-        visits = _solve(lambda x: x - damping * inflow(x), np.ones(len(ids)))
-    return zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone")).join(
-        as_frame(visits / visits.sum(), "location_id"), "location_id"
+    scores = moves.select("node", landing("node").alias("score")).distinct()
+    while True:
+        earlier = scores
+        for _ in range(_STEPS_PER_CHECK):
+            steps = moves.join(scores.hint("shuffle_hash"), "node")
+            scores = steps.groupBy(F.col("next_node").alias("node")).agg(next_score)
+        scores = materialize(scores)
+        if _distance(earlier, scores) * shrinkage / (1 - shrinkage) <= tolerance:
+            break
+    in_zones = scores.where(F.col("node") != _DEPOT).select(F.sum("score")).scalar()
+    return places.join(scores, "node").select(
+        "location_id", "zone", (F.col("score") / in_zones).alias("score")
     )
 
 
-def _solve(apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
-    """The ``x`` with ``apply(x) == target``, by GMRES (Saad and Schultz, 1986).
+def _moves(links: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+    """The ``chance`` that a walker at ``node`` who does not jump goes on to ``next_node``."""
+    followed = links.select(
+        F.col("from_id").cast("string").alias("node"),
+        F.col("to_id").cast("string").alias("next_node"),
+        share_of_total("trips", "from_id").alias("chance"),
+    )
+    from_zones = nodes.join(followed, "node", "left").fillna({"next_node": _DEPOT, "chance": 1.0})
+    depot = F.lit(_DEPOT)
+    from_depot = nodes.select(
+        depot.alias("node"), F.col("node").alias("next_node"), F.lit(even_share).alias("chance")
+    )
+    # This keeps the depot, and through it every zone, among the scores even if nothing leads there.
+    idle = nodes.sparkSession.range(1, numPartitions=1).select(
+        depot.alias("node"), depot.alias("next_node"), F.lit(0.0).alias("chance")
+    )
+    return union_all([from_zones, from_depot, idle])
+
 
-    Taking the best mix of all steps so far needs a fraction of the Spark jobs that plain power
-    iteration would.
-    """
-    directions = images = np.empty((len(target), 0))
-    weights, latest = np.empty(0), target
-    for _ in target:
-        direction = np.linalg.qr(np.column_stack([directions, latest]))[0][:, -1]
-        latest = apply(direction)
-        directions = np.column_stack([directions, direction])
-        images = np.column_stack([images, latest])
-        weights = np.linalg.lstsq(images, target, rcond=None)[0]
-        if np.abs(target - images @ weights).mean() <= _TOLERANCE:
-            break
-    return directions @ weights
+def _distance(earlier: DataFrame, later: DataFrame) -> float:
+    """The sum of all changes in score."""
+    both = earlier.withColumnRenamed("score", "earlier").join(later, "node")
+    return both.agg(F.sum(F.abs(F.col("score") - F.col("earlier")))).first()[0] or 0.0

@@ -11,7 +11,7 @@ from kerbflow.network.travel_times import quickest_chains, route_legs
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones scored by where vehicles end up when they follow passenger flows."""
     data = TripData(spark, data_dir)
-    return flow_rank(data.trips(), data.zones)
+    return flow_rank(data.by_route(), data.zones)
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of zones that exchange most of their trips with each other."""
     data = TripData(spark, data_dir)
-    return communities(data.trips(), data.zones)
+    return communities(data.by_route(), data.zones)

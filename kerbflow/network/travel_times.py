@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.network.links import LINK, between_zones
 from kerbflow.operators.cleaning import trip_seconds
+from kerbflow.operators.costly import spread
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.quantiles import MEDIAN, exact_quantiles
 from kerbflow.sources.scratch import materialize
@@ -21,7 +22,8 @@ def route_legs(trips: DataFrame, zones: DataFrame, min_trips: int = 3) -> DataFr
         .where(F.col("from_id") != F.col("to_id"))
         .withColumn("duration", trip_seconds())
     )
-    medians = exact_quantiles(timed, LINK, "duration", {"seconds": MEDIAN})
+    # A clean trip lasts a day at most, which bounds the distinct durations of any route.
+    medians = exact_quantiles(timed, LINK, "duration", {"seconds": MEDIAN}, few_values=True)
     return medians.where(F.col("num_values") >= min_trips).drop("num_values")
 
 
@@ -54,10 +56,8 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
 
 def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each head followed by each tail that starts where the head ends, unless that is a loop."""
-    # The join's output is far larger than its input, so input size must not decide the task count.
-    tasks = heads.sparkSession.sparkContext.defaultParallelism
     return (
-        heads.repartition(tasks, "from_id")
+        spread(heads, "from_id")
         .alias("head")
         .join(broadcast_if_small(tails).alias("tail"), F.col("head.to_id") == F.col("tail.from_id"))
         .withColumn("total", F.col("head.cost") + F.col("tail.cost"))

@@ -5,6 +5,7 @@ because dropping such rows would erase most of the service from volume figures.
 zero fares, very long distances and unknown location ids are all kept.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -15,12 +16,14 @@ from kerbflow.functions.clock import in_year, lasts_between, seconds_between
 from kerbflow.functions.numeric import above, at_least
 from kerbflow.operators.selections import is_metered
 from kerbflow.schema import DEFAULT_YEAR
+from kerbflow.session import built_once
 
 MAX_TRIP_SECONDS = 86_400
 # Distances beyond this are meter glitches. They survive cleaning; reports set them apart.
 MAX_PLAUSIBLE_MILES = 100
 
 
+@built_once
 def trip_seconds() -> Column:
     return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
@@ -47,7 +50,8 @@ def valid_amounts() -> Column:
     )
 
 
-def rules(year: int = DEFAULT_YEAR) -> dict[str, Column]:
+@built_once
+def rules(year: int = DEFAULT_YEAR) -> Mapping[str, Column]:
     """Each rule by name, in reporting order. A rule that evaluates to null is not met."""
     return {
         "pickup": valid_pickup(year),
@@ -62,6 +66,7 @@ def failures(year: int = DEFAULT_YEAR) -> dict[str, Column]:
     return {name: ~rule.eqNullSafe(True) for name, rule in rules(year).items()}
 
 
+@built_once
 def is_clean(year: int = DEFAULT_YEAR) -> Column:
     return reduce(and_, rules(year).values())
 

@@ -30,20 +30,20 @@ def conform(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     No row is dropped. Columns that the feed never has are null. Only columns whose stored type has
     drifted are converted, so filters on the others still reach the scan.
     """
-    names = [*feed.sources, *keep]
     fields = require_columns(feed.name, raw.schema, [*feed.sources.values(), *keep])
-    stored = {name: field.dataType for name, field in zip(names, fields)}
-    converted = {
-        name: coerce(F.col(name), stored[name], UNIFIED_SCHEMA[name].dataType)
+    stored = dict(zip([*feed.sources, *keep], fields))
+    values = {
+        **{field.name: f"NULL::{field.dataType.simpleString()}" for field in UNIFIED_SCHEMA},
+        **{name: f"`{field.name}`" for name, field in stored.items()},
+        "trip_type": f"'{feed.name}'",
+    }
+    renamed = raw.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+    drifted = {
+        name: coerce(F.col(name), stored[name].dataType, UNIFIED_SCHEMA[name].dataType)
         for name in feed.sources
-        if stored[name] != UNIFIED_SCHEMA[name].dataType
+        if stored[name].dataType != UNIFIED_SCHEMA[name].dataType
     }
-    return (
-        raw.select(*(field.name for field in fields))
-        .toDF(*names)
-        .withColumns({"trip_type": F.lit(feed.name), **converted})
-        .to(StructType([*UNIFIED_SCHEMA, *(StructField(name, stored[name]) for name in keep)]))
-    )
+    return renamed.withColumns(drifted) if drifted else renamed
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

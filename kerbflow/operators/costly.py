@@ -1,9 +1,14 @@
-"""Keeping costly derived columns from being computed more than once per row."""
+"""Help for steps that cost far more than the size of their input tells the planner."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a part of ``rows``. Judged by their size, one task might get them all."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def computed_once(**columns: Column) -> Column:
     """Named columns for a ``select``, shielded from the filters that follow it.
 

@@ -1,6 +1,6 @@
 """The place, calendar and behaviour columns that turn clean trips into the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import day_name, day_type
@@ -8,6 +8,7 @@ from kerbflow.operators.cleaning import clean, trip_seconds
 from kerbflow.operators.conform import require_columns
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, SIDES, ZONE_SCHEMA
+from kerbflow.session import built_once
 
 
 def place_columns(side: str) -> list[str]:
@@ -18,7 +19,8 @@ def place_columns(side: str) -> list[str]:
 def add_place(trips: DataFrame, zones: DataFrame, side: str) -> DataFrame:
     """Set one side's names from the lookup. A null or unknown id keeps the trip, with nulls."""
     fields = require_columns("zones", zones.schema, ZONE_SCHEMA.names)
-    names = zones.select(*(field.name for field in fields)).toDF(SIDES[side], *place_columns(side))
+    roles = zip(fields, [SIDES[side], *place_columns(side)])
+    names = zones.selectExpr(*(f"`{field.name}` AS {role}" for field, role in roles))
     return trips.drop(*place_columns(side)).join(broadcast_if_small(names), SIDES[side], "left")
 
 
@@ -28,39 +30,43 @@ def add_places(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def add_calendar(trips: DataFrame) -> DataFrame:
     """Date parts of the pickup time. Days of the week run from Sunday (1) to Saturday (7)."""
-    day = F.col("pickup_date")
-    return trips.withColumn("pickup_date", F.to_date("pickup_datetime")).withColumns(
-        {
-            "pickup_year": F.year(day).cast("long"),
-            "pickup_month": F.month(day).cast("long"),
-            "pickup_dayofweek": F.dayofweek(day).cast("long"),
-            "pickup_dayname": day_name(day),
-            "pickup_hour": F.hour("pickup_datetime").cast("long"),
-            "day_type": day_type(day),
-        }
-    )
+    return trips.withColumns(_calendar())
 
 
 def add_measures(trips: DataFrame) -> DataFrame:
     """Duration in minutes (null without a dropoff) and tip per fare dollar (null at fare 0)."""
-    return trips.withColumns(
-        {
-            "trip_duration_min": trip_seconds() / 60,
-            "tip_rate": F.try_divide("tip_amount", "fare_amount"),
-        }
-    )
+    return trips.withColumns(_measures())
+
+
+def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Clean trips with the 40 fact columns in order, followed by any other columns they had."""
+    carried = [name for name in trips.columns if name not in FACT_SCHEMA.names]
+    enriched = add_measures(add_calendar(add_places(trips, zones)))
+    return enriched.selectExpr(*FACT_SCHEMA.names, *(f"`{name}`" for name in carried))
 
 
 def build_facts(unified: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Clean and enrich a batch or a stream of unified trips.
-
-    The result has the 40 fact columns in order, then any other columns of the input.
-    """
-    carried = [name for name in unified.columns if name not in FACT_SCHEMA.names]
-    return (
-        clean(unified, year)
-        .transform(add_places, zones)
-        .transform(add_calendar)
-        .transform(add_measures)
-        .select(*FACT_SCHEMA.names, *carried)
-    )
+    """Clean and enrich a batch or a stream of unified trips."""
+    return enrich(clean(unified, year), zones)
+
+
+@built_once
+def _calendar() -> dict[str, Column]:
+    day = F.to_date("pickup_datetime")
+    return {
+        "pickup_date": day,
+        "pickup_year": F.year(day).cast("long"),
+        "pickup_month": F.month(day).cast("long"),
+        "pickup_dayofweek": F.dayofweek(day).cast("long"),
+        "pickup_dayname": day_name(day),
+        "pickup_hour": F.hour("pickup_datetime").cast("long"),
+        "day_type": day_type(day),
+    }
+
+
+@built_once
+def _measures() -> dict[str, Column]:
+    return {
+        "trip_duration_min": trip_seconds() / 60,
+        "tip_rate": F.try_divide("tip_amount", "fare_amount"),
+    }

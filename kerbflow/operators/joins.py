@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+# Measured on compressed files, so the same rows take several times as much in memory.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the files behind ``rows`` show that it is small. An unknown size counts as large."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Ask for a broadcast only if ``lookup`` is known to be small.
 
-    Meant for stored tables, whose size Spark takes from their files. A larger lookup is returned
-    as it is and gets a shuffle join, in which adaptive execution splits hot keys.
+    A larger lookup is returned as it is and gets a shuffle join, in which adaptive execution
+    splits hot keys.
     """
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

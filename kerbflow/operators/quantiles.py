@@ -1,47 +1,115 @@
-"""Exact quantiles per group that never hold a whole group in one task."""
+"""Exact quantiles per group, without sorting a group or holding it in one task."""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.ranking import total_of
+from kerbflow.operators.conform import union_all
+from kerbflow.operators.joins import broadcast_if_small, is_small
 from kerbflow.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
+# The most buckets into which a later pass divides one range.
+MAX_BUCKETS = 10_000
+_BUCKETS_PER_DOUBLING = 16
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, Fraction],
+    few_values: bool | None = None,
+    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Per group: ``num_values`` and one column for each named quantile of ``value``.
 
     The p-quantile of n values is the one at ascending position ``ceil(p * n)``. Rows with a null
     value or key are skipped.
 
-    Spark's exact percentile keeps all values of a group in one buffer. Here equal values are first
-    collapsed into counts, and the counts are cut into equally large slices of the sort order, so a
-    hot group spreads over many tasks. A value's rank is its rank inside its slice plus the sizes of
-    the group's earlier slices.
+    Spark's exact percentile keeps all values of a group in one buffer. Here a pass only counts the
+    values per bucket, which tasks combine before the shuffle. The counts tell in which bucket a
+    quantile lies, and the next pass divides that bucket alone, until it holds one distinct value.
+    That takes two passes for meter readings, and one or two more for arbitrary fractions.
+
+    With ``few_values`` in every group, each value is its own bucket and one pass is enough. Unless
+    the caller says otherwise, that is assumed only for input whose files are small.
     """
-    counts = rows.dropna(subset=keys).where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    # Slice bounds come from a sample, so they are stored before two branches rely on them.
-    sliced = materialize(
-        counts.repartitionByRange(*keys, value).withColumn("slice", F.spark_partition_id())
-    )
-    running = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
-    offsets = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum("count").alias("size"))
-        .withColumns({"offset": running - F.col("size"), "num_values": total_of("size", *keys)})
+    number = F.col(value)
+    values = rows.dropna(subset=keys).where(number.isNotNull())
+    if few_values is None:
+        few_values = is_small(values)
+    bucket = number if few_values else _magnitude(number)
+    ranges = _first_ranges(values, keys, number, bucket, quantiles)
+    is_settled = F.col("low") == F.col("high")
+    settled = []
+    while True:
+        ranges = materialize(ranges)
+        settled.append(ranges.where(is_settled))
+        if ranges.where(~is_settled).isEmpty():
+            break
+        ranges = _narrowed(values, keys, number, ranges.where(~is_settled), max_buckets)
+    return (
+        union_all(settled)
+        .groupBy(*keys, "num_values")
+        .agg(*(F.max(F.when(F.col("quantile") == q, F.col("low"))).alias(q) for q in quantiles))
     )
-    in_slice = F.sum("count").over(Window.partitionBy(*keys, "slice").orderBy(value))
-    ranked = sliced.join(offsets, [*keys, "slice"]).withColumn("rank", F.col("offset") + in_slice)
-    reached = {
-        name: F.col("rank") * p.denominator >= F.col("num_values") * p.numerator
+
+
+def _first_ranges(
+    values: DataFrame,
+    keys: Sequence[str],
+    number: Column,
+    bucket: Column,
+    quantiles: Mapping[str, Fraction],
+) -> DataFrame:
+    """For each group and ``quantile``, the range of values that holds it, and its rank there."""
+    num_values = F.col("num_values")
+    targets = [
+        F.struct(
+            F.lit(name).alias("quantile"),
+            F.ceil(num_values * p.numerator / p.denominator).alias("rank"),
+        )
         for name, p in quantiles.items()
-    }
-    return ranked.groupBy(*keys, "num_values").agg(
-        *(F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items())
+    ]
+    buckets = _histogram(values, keys, number, bucket).withColumnRenamed("total", "num_values")
+    return _holding_rank(buckets.select("*", F.inline(F.array(*targets))))
+
+
+def _narrowed(
+    values: DataFrame, keys: Sequence[str], number: Column, ranges: DataFrame, max_buckets: int
+) -> DataFrame:
+    """Each range cut down to the part that holds its rank: one value, if the range is small."""
+    low, high = F.col("low"), F.col("high")
+    part = F.floor((number - low) / (high - low) * (max_buckets - 1))
+    bucket = F.when(F.col("size") <= max_buckets, number).otherwise(part)
+    inside = values.join(broadcast_if_small(ranges), list(keys)).where(number.between(low, high))
+    search = [*keys, "num_values", "quantile", "rank"]
+    return _holding_rank(_histogram(inside, search, number, bucket).drop("total"))
+
+
+def _histogram(values: DataFrame, keys: Sequence[str], number: Column, bucket: Column) -> DataFrame:
+    """Each bucket's ``size`` and extremes, and its group's values ``below`` it and in ``total``."""
+    in_order = Window.partitionBy(*keys).orderBy("low")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.col("size")
+    return (
+        values.groupBy(*keys, bucket.alias("bucket"))
+        .agg(F.count("*").alias("size"), F.min(number).alias("low"), F.max(number).alias("high"))
+        .drop("bucket")
+        .withColumns({"below": F.sum(size).over(so_far) - size, "total": F.sum(size).over(whole)})
     )
+
+
+def _holding_rank(buckets: DataFrame) -> DataFrame:
+    """The buckets in which their ``rank`` falls, with that rank counted from the bucket's start."""
+    inner = buckets.withColumn("rank", F.col("rank") - F.col("below")).drop("below")
+    return inner.where(F.col("rank").between(1, F.col("size")))
+
+
+def _magnitude(number: Column) -> Column:
+    """A bucket that rises with the number. All doubles together fill about 33,000."""
+    return F.signum(number) * F.rint(_BUCKETS_PER_DOUBLING * F.log2(F.abs(number) + 1.0))

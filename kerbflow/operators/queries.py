@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.dataset import TripData
-from kerbflow.operators.cleaning import clean
 from kerbflow.operators.conform import publish_unified
 from kerbflow.schema import FHV, GREEN, YELLOW
 
@@ -30,4 +29,4 @@ def unify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified trips that meet the cleaning rules, before enrichment."""
-    return clean(TripData(spark, data_dir).unified())
+    return TripData(spark, data_dir).cleaned()

@@ -1,17 +1,58 @@
-"""The stored fact table, which spares every report the raw scan and the joins."""
+"""The stored fact table, which spares every report the raw scan and the joins.
+
+Three jobs can fill it: a full build, the monthly load and the stream. Readers need not know which
+one did, but each arranges the files in its own way and refuses to add to another's table.
+"""
+
+from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
+from kerbflow.dataset import TripData
+from kerbflow.operators.cleaning import clean
+from kerbflow.operators.enrich import enrich
+from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE
 from kerbflow.sources.warehouse import Layout, Warehouse
 
-FACT_LAYOUT = Layout(partition_by=["pickup_date"], cluster_by=["trip_type", "pu_location_id"])
+FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
+FILE_PARTITION = "source_file"
+
+
+class Origin(Enum):
+    """The job that filled a fact table."""
+
+    FULL_BUILD = "a full build"
+    MONTHLY_LOAD = "the monthly load"
+    STREAM = "the stream"
+
+
+class TableConflictError(RuntimeError):
+    """A job was asked to change a fact table that another job maintains."""
+
 
+def facts_by_date(unified: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The fact rows of a batch or a stream of unified trips, gathered by date for writing.
 
-def store_facts(facts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the whole fact table, leaving no stale dates, and return it as stored."""
-    warehouse.replace(FACT_TABLE, facts, FACT_LAYOUT)
-    return read_facts(warehouse)
+    This is the build's only shuffle. It comes before enrichment, which doubles the size of a row.
+    """
+    dated = clean(unified, year).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    return enrich(FACT_LAYOUT.gather(dated), zones)
+
+
+def rebuild_facts(
+    unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
+) -> None:
+    """Replace the whole fact table, whichever job filled it, leaving no stale dates."""
+    warehouse.replace(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
+
+
+def with_facts(data: TripData, root: str | None) -> Warehouse:
+    """The warehouse at ``root``, after a full build from ``data`` if it holds no trips yet."""
+    warehouse = Warehouse.at(data.spark, root)
+    if origin_of(warehouse) is None:
+        rebuild_facts(data.unified(), data.zones, warehouse, data.year)
+    return warehouse
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
@@ -22,3 +63,20 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
 def publish_facts(warehouse: Warehouse) -> None:
     """Expose the stored fact table to SQL as the view ``trips_analytics``."""
     read_facts(warehouse).createOrReplaceTempView(FACT_TABLE)
+
+
+def origin_of(warehouse: Warehouse) -> Origin | None:
+    """The job that filled the fact table; ``None`` if the table is absent or empty."""
+    if warehouse.has(f"{FACT_TABLE}/_spark_metadata"):
+        return Origin.STREAM
+    if warehouse.has_partitions(FACT_TABLE, FILE_PARTITION):
+        return Origin.MONTHLY_LOAD
+    return Origin.FULL_BUILD if warehouse.has_partitions(FACT_TABLE, "pickup_date") else None
+
+
+def require_origin(warehouse: Warehouse, *allowed: Origin) -> Origin | None:
+    """Like :func:`origin_of`, but any job that is not ``allowed`` is an error."""
+    origin = origin_of(warehouse)
+    if origin not in (None, *allowed):
+        raise TableConflictError(f"{warehouse.path(FACT_TABLE)} belongs to {origin.value}")
+    return origin

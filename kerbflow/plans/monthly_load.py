@@ -2,66 +2,80 @@
 
 A monthly file also holds late and early rows, so it touches dates all over the year. Trips have no
 key by which to find those rows again. This form of the table therefore keeps each file's rows in a
-folder of their own, ``source_file=<feed>_<month>/pickup_date=<date>``. Date filters prune as usual,
-and a file is loaded or replaced without reading or rewriting any other file's rows.
+partition of their own, ``source_file=<feed>_<month>/pickup_date=<date>``. Date filters prune as
+usual, and a file is loaded or replaced without reading or rewriting any other file's rows.
 """
 
 from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.enrich import build_facts
-from kerbflow.plans.fact_table import FACT_LAYOUT
+from kerbflow.plans.fact_table import (
+    FACT_LAYOUT,
+    FILE_PARTITION,
+    Origin,
+    facts_by_date,
+    require_origin,
+)
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, TEXT, extended, struct_of
+from kerbflow.session import in_order
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 LEDGER_TABLE = "loaded_files"
+BY_FILE_SCHEMA = extended(FACT_SCHEMA, file_month=TEXT, **{FILE_PARTITION: TEXT})
+BY_FILE_LAYOUT = Layout([FILE_PARTITION, "pickup_date"], FACT_LAYOUT.cluster_by, gathered=True)
 _LEDGER_SCHEMA = struct_of(file_month=TEXT, trip_type=TEXT)
-_LAYOUT = Layout(["source_file", *FACT_LAYOUT.partition_by], FACT_LAYOUT.cluster_by)
 
 
 class SourceFile(NamedTuple):
-    """One feed's delivery for one month, and the ``name`` of its folder in the table."""
+    """One feed's delivery for one month, and the ``name`` of its partition in the table."""
 
     file_month: str
     trip_type: str
     name: str
 
+    @property
+    def partition(self) -> str:
+        return f"{FACT_TABLE}/{FILE_PARTITION}={self.name}"
+
 
 def files_in(rows: DataFrame) -> list[SourceFile]:
     """The files that brought ``rows``, in order of publication: three dozen for a year."""
-    files = rows.select(*_LEDGER_SCHEMA.names).distinct().withColumn("name", _file_name())
-    return sorted(SourceFile(*row) for row in files.collect())
+    month = F.col("file_month")
+    # A month in any other spelling is hashed, to be safe in a path.
+    label = F.when(month.rlike(r"\A\d{4}-\d\d\z"), month).otherwise(F.md5(month))
+    files = rows.select(*_LEDGER_SCHEMA.names).distinct()
+    named = files.withColumn("name", F.concat_ws("_", "trip_type", label))
+    return sorted(SourceFile(*row) for row in named.collect())
 
 
 def loaded_files(warehouse: Warehouse) -> list[SourceFile]:
-    return files_in(warehouse.read_or_empty(LEDGER_TABLE, _LEDGER_SCHEMA))
+    """The files in the ledger whose partitions are whole."""
+    if not warehouse.has(LEDGER_TABLE):
+        return []
+    recorded = files_in(warehouse.read(LEDGER_TABLE, _LEDGER_SCHEMA))
+    return [file for file in recorded if warehouse.is_complete(file.partition)]
 
 
 def read_loaded_facts(warehouse: Warehouse) -> DataFrame:
-    """The table's 40 fact columns and each row's ``file_month``."""
-    return warehouse.read_or_empty(FACT_TABLE, extended(FACT_SCHEMA, file_month=TEXT))
+    """The table's 40 fact columns, and the month and partition of each row's file."""
+    return warehouse.read_or_empty(FACT_TABLE, BY_FILE_SCHEMA)
 
 
 def load_new_files(
     unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
 ) -> list[SourceFile]:
-    """Clean, enrich and add the files in ``unified`` that are not loaded yet, month by month.
+    """Clean, enrich and add the files in ``unified`` that are not loaded yet, and return them.
 
     A month's files enter the ledger only after their rows are stored. A load that stops halfway
-    loses that month's work at most, and does it again. Returns the files that were added.
+    keeps the months that it has recorded, and writes the others afresh when it is started again.
     """
     loaded = set(loaded_files(warehouse))
     pending = [file for file in files_in(unified) if file not in loaded]
-    facts = build_facts(unified, zones, year)
-    for month, group in groupby(pending, key=lambda file: file.file_month):
-        files = list(group)
-        feeds = [file.trip_type for file in files]
-        rows = facts.where((F.col("file_month") == month) & F.col("trip_type").isin(feeds))
-        _store(files, rows, warehouse)
+    _load(pending, unified, zones, warehouse, year)
     return pending
 
 
@@ -70,29 +84,31 @@ def replace_files(
 ) -> list[SourceFile]:
     """Make the table hold, for every file in ``unified``, exactly the rows delivered now.
 
-    All files are written in one pass, which also makes this the way to fill an empty table. They
-    are identified before cleaning, so a file whose new rows are all rejected still withdraws its
-    earlier ones. Doing this twice, or again after a stop, gives the same table.
+    Files are identified before cleaning, so one whose new rows are all rejected still withdraws
+    its earlier ones. Doing this twice, or again after a stop, gives the same table.
     """
     files = files_in(unified)
-    if files:
-        _store(files, build_facts(unified, zones, year), warehouse)
+    _load(files, unified, zones, warehouse, year)
     return files
 
 
-def _store(files: list[SourceFile], facts: DataFrame, warehouse: Warehouse) -> None:
-    """Empty the files' partitions of an earlier delivery or attempt, fill them, and record that."""
-    for file in files:
-        partition = f"{FACT_TABLE}/source_file={file.name}"
-        if warehouse.has(partition):
-            warehouse.replace(partition, facts.limit(0), FACT_LAYOUT)
-    warehouse.append(FACT_TABLE, facts.withColumn("source_file", _file_name()), _LAYOUT)
-    entries = pa.Table.from_pylist([file._asdict() for file in files])
-    warehouse.append(LEDGER_TABLE, warehouse.spark.createDataFrame(entries).coalesce(1))
-
+def _load(
+    files: list[SourceFile], unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int
+) -> None:
+    """Overwrite each file's partition, and record the files month by month.
 
-def _file_name() -> Column:
-    """The feed and month; a month in any other spelling is hashed, to be safe in a path."""
-    month = F.col("file_month")
-    label = F.when(month.rlike(r"\A\d{4}-\d\d\z"), month).otherwise(F.md5(month))
-    return F.concat_ws("_", "trip_type", label)
+    Partitions are independent, so the next files are already under way while one is finishing.
+    """
+    require_origin(warehouse, Origin.MONTHLY_LOAD)
+
+    def write(file: SourceFile) -> SourceFile:
+        of_file = (F.col("file_month") == file.file_month) & (F.col("trip_type") == file.trip_type)
+        facts = facts_by_date(unified.where(of_file), zones, year)
+        Warehouse(warehouse.spark, warehouse.root).replace(file.partition, facts, FACT_LAYOUT)
+        return file
+
+    with in_order(warehouse.spark, write, files) as written:
+        for _, month in groupby(written, key=lambda file: file.file_month):
+            entries = pa.Table.from_pylist([file._asdict() for file in month])
+            ledger = warehouse.spark.createDataFrame(entries).withColumn("loaded_at", F.now())
+            warehouse.append(LEDGER_TABLE, ledger.coalesce(1))

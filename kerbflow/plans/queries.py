@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.dataset import TripData
 from kerbflow.operators.conform import conform
 from kerbflow.plans import monthly_load, zone_refresh
-from kerbflow.plans.fact_table import store_facts
+from kerbflow.plans.fact_table import read_facts, rebuild_facts, with_facts
 from kerbflow.schema import YELLOW
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
@@ -20,7 +20,9 @@ def build_trips_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Clean and enrich all trips, and store them as the date-partitioned fact table."""
-    return store_facts(TripData(spark, data_dir).facts(), Warehouse.at(spark, target))
+    data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
+    rebuild_facts(data.unified(), data.zones, warehouse)
+    return read_facts(warehouse)
 
 
 def incremental_monthly_load(
@@ -45,12 +47,11 @@ def replace_redelivered_months(
 ) -> DataFrame:
     """Swap republished yellow files into the table, and compare each day before and after.
 
-    A warehouse with nothing loaded is first filled with the original files.
+    Original files that the warehouse lacks are loaded first.
     """
     data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
     days = ["trip_type", "pickup_date"]
-    if not monthly_load.loaded_files(warehouse):
-        monthly_load.replace_files(data.unified(keep=["file_month"]), data.zones, warehouse)
+    monthly_load.load_new_files(data.unified(keep=["file_month"]), data.zones, warehouse)
     first = monthly_load.read_loaded_facts(warehouse)
     before = materialize(first.groupBy(*days).agg(F.count("*").alias("trips_before")))
 
@@ -65,9 +66,12 @@ def replace_redelivered_months(
 
 
 def refresh_zone_names(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the fact table, apply the later lookup edition, and show which places changed."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
-    store_facts(data.facts(), warehouse)
+    """Apply the later lookup edition to the fact table, and show which places changed.
+
+    A warehouse without a fact table gets a full build first.
+    """
+    data = TripData(spark, data_dir)
+    warehouse = with_facts(data, target)
     edition = load_zone_lines(data.table("zone_csv_lines"), warehouse)
     refreshed = zone_refresh.refresh_zones(data.zones, edition, warehouse)
     return zone_refresh.place_changes(refreshed, data.zones)

@@ -7,8 +7,7 @@ from kerbflow.analysis import anomalies, fares, geography, volume
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.conform import publish_unified
 from kerbflow.operators.counting import count_trips
-from kerbflow.operators.enrich import build_facts
-from kerbflow.plans.fact_table import store_facts
+from kerbflow.plans.fact_table import read_facts, rebuild_facts
 from kerbflow.quality import audits, build_reports
 from kerbflow.schema import DEFAULT_YEAR
 from kerbflow.session import concurrently
@@ -43,7 +42,8 @@ def run_year(
     defects = materialize(audits.count_defects(unified, year))
     _store_all(warehouse, audit_reports(defects, year))
 
-    facts = store_facts(build_facts(unified, zones, year), warehouse)
+    rebuild_facts(unified, zones, warehouse, year)
+    facts = read_facts(warehouse)
 
     by_time, by_place = concurrently(
         spark,

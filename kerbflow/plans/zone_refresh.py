@@ -10,8 +10,9 @@ from kerbflow.operators.counting import count_trips, trip_ends
 from kerbflow.operators.enrich import add_places, place_columns
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.selections import only_located
-from kerbflow.plans.fact_table import FACT_LAYOUT, read_facts
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA
+from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, read_facts, require_origin
+from kerbflow.plans.monthly_load import BY_FILE_LAYOUT, read_loaded_facts
+from kerbflow.schema import FACT_TABLE, ZONE_SCHEMA
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
 
@@ -35,18 +36,21 @@ def merge_zones(zones: DataFrame, edition: DataFrame) -> DataFrame:
 def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the merged lookup, bring the fact table's place names in line, and return the table.
 
-    Only dates that hold an outdated name are rewritten. They are found by comparing the stored
-    names with the lookup, so a second run finishes a stopped one and otherwise rewrites nothing.
+    Only dates that hold an outdated name are rewritten, and without a shuffle, since their rows
+    lie together already. They are found by comparing the stored names with the lookup, so a second
+    run finishes a stopped one and otherwise rewrites nothing.
     """
+    if require_origin(warehouse, Origin.FULL_BUILD, Origin.MONTHLY_LOAD) is Origin.MONTHLY_LOAD:
+        facts, layout = read_loaded_facts(warehouse), BY_FILE_LAYOUT
+    else:
+        facts, layout = read_facts(warehouse), FACT_LAYOUT
     # ``zones`` may be the stored lookup itself, which cannot be read while it is replaced.
     merged = warehouse.store(ZONE_TABLE, materialize(merge_zones(zones, edition)))
-    facts = read_facts(warehouse)
     outdated = _compare(_named_ends(facts), merged).where("changed")
-    dates = [row.pickup_date for row in outdated.select("pickup_date").distinct().collect()]
-    if not dates:
-        return facts
-    renamed = add_places(facts.where(F.col("pickup_date").isin(dates)), merged)
-    warehouse.replace_partitions(FACT_TABLE, renamed.select(*FACT_SCHEMA.names), FACT_LAYOUT)
+    dates = outdated.agg(F.collect_set("pickup_date")).first()[0]
+    if dates:
+        renamed = add_places(facts.where(F.col("pickup_date").isin(dates)), merged)
+        warehouse.replace_partitions(FACT_TABLE, renamed.select(*facts.columns), layout)
     return read_facts(warehouse)
 
 

@@ -51,12 +51,12 @@ def cleaning_loss_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per feed and their shares."""
-    return build_reports.row_share(TripData(spark, data_dir).trips())
+    return build_reports.row_share(TripData(spark, data_dir).by_hour())
 
 
 def report_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and months that the fact rows cover."""
-    return build_reports.date_coverage(TripData(spark, data_dir).trips())
+    return build_reports.date_coverage(TripData(spark, data_dir).by_hour())
 
 
 def report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months so quiet that their file is probably cut short."""
-    return deliveries.incomplete_months(TripData(spark, data_dir).trips())
+    return deliveries.incomplete_months(TripData(spark, data_dir).by_hour())
 
 
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:

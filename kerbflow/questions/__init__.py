@@ -1 +1 @@
-"""The question service: from a plain question or a model's reply to a screened, read-only answer."""
+"""The question service: from a question or a model's reply to a screened, read-only answer."""

@@ -31,8 +31,8 @@ class StatementRefused(ValueError):
 def require_read_only(spark: SparkSession, statement: str | None) -> str:
     """The statement as it will be run. Raises :class:`StatementRefused` if the screen objects."""
     text = F.lit(statement).cast("string")
-    single = spark.range(1, numPartitions=1).withColumns({"sql": text, "body": statement_body(text)})
-    verdict = screen(single, "sql").first()
+    columns = {"sql": text, "body": statement_body(text)}
+    verdict = screen(spark.range(1, numPartitions=1).withColumns(columns), "sql").first()
     if not verdict.is_valid:
         raise StatementRefused(verdict.reason)
     return verdict.body

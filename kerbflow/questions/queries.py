@@ -6,10 +6,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from kerbflow.dataset import TripData
-from kerbflow.plans.fact_table import store_facts
+from kerbflow.plans.fact_table import with_facts
 from kerbflow.questions import adhoc, evaluation, replies, saved, screening, translation
-from kerbflow.schema import FACT_TABLE, METERED
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.schema import METERED
 
 EXAMPLE_STATEMENT = (
     "SELECT pickup_borough, day_type, COUNT(*) AS trips, AVG(tip_amount) AS avg_tip "
@@ -43,8 +42,7 @@ def reply_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement and its explanation for each logged question, or the reason for declining it."""
-    log = TripData(spark, data_dir).reply_log()
-    return translation.translate(log.select("request_id", "question").distinct())
+    return translation.translate_log(TripData(spark, data_dir).reply_log())
 
 
 def list_matching_trips(
@@ -63,7 +61,7 @@ def run_adhoc_select(
     """The result of one read-only statement over the stored fact table."""
     # Screened here as well, so that a refused statement does not even trigger the build.
     adhoc.require_read_only(spark, statement)
-    return adhoc.run_select(_warehouse_with_facts(TripData(spark, data_dir), target), statement)
+    return adhoc.run_select(with_facts(TripData(spark, data_dir), target), statement)
 
 
 def answer_saved_questions(
@@ -71,12 +69,4 @@ def answer_saved_questions(
 ) -> DataFrame:
     """The answer to every saved question, or why it has none."""
     data = TripData(spark, data_dir)
-    warehouse = _warehouse_with_facts(data, target)
-    return saved.answer_questions(data.table("saved_questions"), warehouse)
-
-
-def _warehouse_with_facts(data: TripData, target: str | None) -> Warehouse:
-    warehouse = Warehouse.at(data.spark, target)
-    if not warehouse.has(FACT_TABLE):
-        store_facts(data.facts(), warehouse)
-    return warehouse
+    return saved.answer_questions(data.table("saved_questions"), with_facts(data, target))

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import first_label
-from kerbflow.operators.costly import computed_once
+from kerbflow.operators.costly import computed_once, spread
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.questions.adhoc import LISTING_ROWS
 from kerbflow.questions.vocabulary import TERMS, Term
 from kerbflow.schema import FACT_TABLE, METERED, PAYMENT_CODES
+from kerbflow.sources.scratch import materialize
 
 _ROLES = (*dict.fromkeys(term.role for term in TERMS), "unknown")
 _IS_METERED = "trip_type IN ({})".format(", ".join(f"'{feed.name}'" for feed in METERED))
@@ -37,9 +39,21 @@ def translate(questions: DataFrame, column: str = "question") -> DataFrame:
     )
 
 
+def translate_log(log: DataFrame) -> DataFrame:
+    """One row per logged request, with its question and the translation.
+
+    People ask the same things again and again, so each distinct question is translated only once.
+    """
+    requests = log.select("request_id", "question")
+    answers = materialize(translate(spread(requests.select("question").distinct(), "question")))
+    translated = requests.distinct().join(broadcast_if_small(answers), "question")
+    return translated.select("request_id", *answers.columns)
+
+
 def translate_one(spark: SparkSession, question: str) -> Row:
     """The ``sql``, ``explanation`` and ``declined`` of a single question."""
-    return translate(spark.range(1).select(F.lit(question).alias("question"))).first()
+    asked = spark.range(1, numPartitions=1).select(F.lit(question).alias("question"))
+    return translate(asked).first()
 
 
 def _phrases(question: Column) -> Column:

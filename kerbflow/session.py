@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import get_active_spark_context
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,6 +24,24 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
     return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
 
 
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Let a function that builds column expressions do so once per Spark application.
+
+    Each operator in an expression takes several calls into the JVM. For the expressions that every
+    query shares, that would add up to a good part of a small query's time.
+    """
+
+    @lru_cache
+    def build_in(_context: object, *args: object, **kwargs: object) -> Result:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def built(*args: object, **kwargs: object) -> Result:
+        return build_in(get_active_spark_context(), *args, **kwargs)
+
+    return built
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give a tuning setting a value for one block, unless it already has one.
@@ -48,10 +68,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def in_order(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> Iterator[Iterator[Result]]:
+    """Run independent Spark jobs side by side, and hand their results to the block in order.
+
+    If the block fails, jobs that are under way finish and the others never start.
+    """
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        yield (future.result() for future in futures)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+    """The results of independent Spark jobs, run side by side so that none idles the cluster."""
+    with in_order(spark, job, items) as results:
+        return list(results)

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    filesystem, target = resolve(spark, pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     filesystem, target = resolve(spark, pattern)

@@ -38,7 +38,7 @@ def register_feeds(
 
 
 def file_inventory(feeds: dict[Feed, DataFrame]) -> DataFrame:
-    """Rows and pickup range of every monthly file that has rows, to check a delivery at a glance."""
+    """Rows and pickup range of every monthly file that has rows: a delivery at a glance."""
     return union_all(
         raw.groupBy(F.col("_metadata.file_path"))
         .agg(

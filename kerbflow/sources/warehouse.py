@@ -19,17 +19,21 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are arranged: one folder per partition value, sorted inside files."""
+    """How a table's rows are arranged: one folder per partition value, sorted inside files.
+
+    Writers first :meth:`gather` the rows, unless the layout says that they come ``gathered``.
+    """
 
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    gathered: bool = False
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
+    def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that it is written as few, full files.
 
         Unlike ``repartition``, a rebalance lets Spark split a huge partition over many tasks.
         """
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.hint("rebalance", *self.partition_by)
 
     @contextmanager
     def writer(self, rows: DataFrame) -> Iterator[DataFrameWriter]:
@@ -37,7 +41,8 @@ class Layout:
         if not self.partition_by:
             yield rows.write.format("parquet")
             return
-        rows = self.distribute(rows).sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        rows = rows if self.gathered else self.gather(rows)
+        rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         with setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
             yield rows.write.format("parquet").partitionBy(*self.partition_by)
 
@@ -67,6 +72,10 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
 
+    def has_partitions(self, table: str, column: str) -> bool:
+        """Whether a table is stored with ``column`` as its outermost partition column."""
+        return filesystem.any_matching(self.spark, f"{self.path(table)}/{column}=*")
+
     def is_complete(self, table: str) -> bool:
         """Whether the last replacement of a table ran to its end."""
         return self.has(f"{table}/_SUCCESS")

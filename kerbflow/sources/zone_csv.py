@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.operators.conform import require_columns
 from kerbflow.schema import TEXT, ZONE_SCHEMA, struct_of
 from kerbflow.sources.catalog import register_files
 from kerbflow.sources.warehouse import Warehouse
@@ -27,11 +28,13 @@ class ParsedZones(NamedTuple):
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """The lookup from a CSV file. A malformed record fails the read rather than lose a zone."""
+    _require_all_columns(spark, path)
     return spark.read.options(**_FILE_OPTIONS).csv(path, ZONE_SCHEMA)
 
 
 def register_zone_file(spark: SparkSession, namespace: str, path: str) -> DataFrame:
     """Like :func:`read_zone_file`, through the external table ``<namespace>.ext_zones``."""
+    _require_all_columns(spark, path)
     table = f"{namespace}.ext_zones"
     return register_files(spark, table, path, "csv", ZONE_SCHEMA, **_FILE_OPTIONS)
 
@@ -72,3 +75,10 @@ def load_zone_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
             warehouse.path(MALFORMED_LINES_TABLE),
         )
     return parsed.zones
+
+
+def _require_all_columns(spark: SparkSession, path: str) -> None:
+    """Columns are taken by position, so the header's names matter only to tell which are absent."""
+    header = spark.read.options(**_FILE_OPTIONS).csv(path).schema
+    if len(header) < len(ZONE_SCHEMA):
+        require_columns(f"zones ({path})", header, ZONE_SCHEMA.names)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType
 
 from kerbflow.analysis.anomalies import day_over_day
-from kerbflow.functions.clock import hour_start
+from kerbflow.functions.clock import clock_hour, start_of_clock_hour
 from kerbflow.operators.counting import count_trips
 from kerbflow.operators.enrich import add_place
 from kerbflow.operators.selections import only_located
@@ -48,9 +48,9 @@ def maintain_hourly_demand(
     keys = ["hour_start", "pu_location_id"]
     demand = (
         only_located(trips, "pu_location_id")
-        .withColumn("hour_start", hour_start(F.col("pickup_datetime")))
-        .groupBy(*keys)
+        .groupBy(clock_hour(F.col("pickup_datetime")).alias("hour"), "pu_location_id")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_sum"))
+        .withColumn("hour_start", start_of_clock_hour(F.col("hour")))
         .transform(add_place, zones, "pickup")
         .withColumn("month_start", F.trunc(F.to_date("hour_start"), "month"))
         .select(*HOURLY_DEMAND.schema.names)

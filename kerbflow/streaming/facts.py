@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.functions.labels import counters
 from kerbflow.operators.cleaning import is_rejected
-from kerbflow.plans.fact_table import FACT_LAYOUT
+from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, facts_by_date, require_origin
 from kerbflow.quality.audits import place_and_time_defects
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE
 from kerbflow.sources.warehouse import Warehouse
@@ -15,14 +15,17 @@ from kerbflow.streaming.sinks import resumable
 COUNTER_TABLE = "file_quality_counters"
 
 
-def append_facts(facts: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append a stream of fact rows to the date-partitioned table.
+def append_facts(
+    unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
+) -> DataStreamWriter:
+    """Clean and enrich a stream of unified trips, and append it to the date-partitioned table.
 
     Spark's file sink lists committed files in a log that readers follow, so files left by a stopped
     batch are never seen. The table belongs to this job; batch loads need a warehouse of their own.
     """
+    require_origin(warehouse, Origin.STREAM)
     return (
-        resumable(FACT_LAYOUT.distribute(facts), warehouse, FACT_TABLE)
+        resumable(facts_by_date(unified, zones, year), warehouse, FACT_TABLE)
         .format("parquet")
         .partitionBy(*FACT_LAYOUT.partition_by)
         .option("path", warehouse.path(FACT_TABLE))

@@ -18,8 +18,8 @@ def stream_build_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Conform, clean and enrich arriving trips into the fact table."""
-    warehouse = Warehouse.at(spark, target)
-    catch_up(facts.append_facts(TripStreams(spark, data_dir).facts(), warehouse))
+    streams, warehouse = TripStreams(spark, data_dir), Warehouse.at(spark, target)
+    catch_up(facts.append_facts(streams.unified(), streams.zones, warehouse))
     return read_facts(warehouse)
 
 
@@ -38,7 +38,7 @@ def stream_hourly_zone_demand(
 ) -> DataFrame:
     """Keep pickups and takings per zone and clock hour."""
     streams, warehouse = TripStreams(spark, data_dir), Warehouse.at(spark, target)
-    catch_up(demand.maintain_hourly_demand(streams.trips(), streams.zones, warehouse))
+    catch_up(demand.maintain_hourly_demand(streams.cleaned(), streams.zones, warehouse))
     return demand.HOURLY_DEMAND.read(warehouse).drop(demand.HOURLY_DEMAND.partition)
 
 
@@ -54,7 +54,7 @@ def stream_base_reporting_runs(
 ) -> DataFrame:
     """Keep each dispatch base's unbroken runs of reporting."""
     warehouse = Warehouse.at(spark, target)
-    catch_up(base_runs.maintain_base_runs(TripStreams(spark, data_dir).trips([FHV]), warehouse))
+    catch_up(base_runs.maintain_base_runs(TripStreams(spark, data_dir).cleaned([FHV]), warehouse))
     return base_runs.BASE_RUNS.read(warehouse).drop(base_runs.BASE_RUNS.partition)
 
 

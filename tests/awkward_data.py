@@ -168,7 +168,9 @@ def tables(seed=7):
 def _trips(rng, count):
     rows = [_spoiled(rng, _ordinary(rng), _ODD_VALUES) for _ in range(count)]
     rows += [trip(start, seconds) for start in _STARTS for seconds in _SECONDS]
-    rows += [{**row, "file_month": rng.choice([row["file_month"], "2025-12"])} for row in rows[::15]]
+    rows += [
+        {**row, "file_month": rng.choice([row["file_month"], "2025-12"])} for row in rows[::15]
+    ]
     rows += [
         {**row, "fare_amount": -row["fare_amount"], "total_amount": -row["total_amount"]}
         for row in rng.choices(rows, k=count // 10)

@@ -43,7 +43,11 @@ SCHEMAS["yellow_redelivered"] = pa.schema(
 )
 _FEED_OF = {**{feed.table: feed for feed in FEEDS}, "yellow_redelivered": YELLOW}
 
-ZONES = [(1, "North", "Harbour", "Core"), (2, "South", "Market", "Outer"), (3, "South", "Park", None)]
+ZONES = [
+    (1, "North", "Harbour", "Core"),
+    (2, "South", "Market", "Outer"),
+    (3, "South", "Park", None),
+]
 
 
 def trip(start=MONDAY, seconds=900, **changes):

@@ -11,7 +11,7 @@ class Stop(Exception):
 
 @contextmanager
 def stop_after(owner, method, calls=1):
-    """Let ``owner.method`` do its work, and raise :class:`Stop` when it has done so ``calls`` times."""
+    """Let ``owner.method`` do its work, and raise :class:`Stop` after ``calls`` calls."""
     original, made = getattr(owner, method), count(1)
 
     def stopping(*args, **kwargs):

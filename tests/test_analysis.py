@@ -29,7 +29,7 @@ def sorted_measures(data_dir):
     rows = sql_rows(
         data_dir,
         """SELECT trip_type, name, list(value ORDER BY value)
-        FROM (UNPIVOT (SELECT * FROM metered_trips) ON trip_distance, trip_duration_min, fare_amount)
+        FROM (UNPIVOT (FROM metered_trips) ON trip_distance, trip_duration_min, fare_amount)
         GROUP BY ALL""",
     )
     return {(feed, measure): values for feed, measure, values in rows}
@@ -103,20 +103,28 @@ def test_peaks_match_a_count_at_every_instant(spark, tmp_path):
     assert_same_rows(rows_of(result), [("fhv", day, *peak) for day, peak in peaks.items()])
 
 
-def test_exact_quantiles_hold_when_a_group_spans_many_tasks(spark):
+@pytest.mark.parametrize(
+    "method",
+    [{"few_values": True}, {"few_values": False}, {"few_values": False, "max_buckets": 40}],
+    ids=["one pass", "two passes", "many passes"],
+)
+def test_exact_quantiles_hold_when_a_group_spans_many_tasks(spark, method):
     rng = random.Random(5)
     groups = {
         "hot": [rng.random() for _ in range(3000)] + [0.25] * 700,
         "four": [4.0, 3.0, 2.0, 1.0],
         "tens": [float(n) for n in range(70)],
         "endless": [-inf, inf, inf],
+        "crowded": [7 + rng.random() * 1e-9 for _ in range(500)] + [7.01],
+        "around zero": [rng.uniform(-1, 1) * 1e-300 for _ in range(99)] + [0.0, -0.0, 5e-324],
+        "negative": [-rng.uniform(1e307, 1.7e308) for _ in range(300)],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     quantiles = {"median": MEDIAN, "p90": Fraction(9, 10)}
     frame = spark.createDataFrame(rows, "key string, value double")
 
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        result = rows_of(exact_quantiles(frame, ["key"], "value", quantiles))
+        result = rows_of(exact_quantiles(frame, ["key"], "value", quantiles, **method))
 
     assert sorted(result) == sorted(
         (key, len(values), *(sorted(values)[ceil(p * len(values)) - 1] for p in quantiles.values()))
@@ -131,7 +139,8 @@ def test_the_trip_profile_has_exact_means_and_near_medians(spark, data_dir):
         "median_duration_min": "trip_duration_min",
         "median_fare": "fare_amount",
     }
-    means = """SELECT trip_type, count(), round(mean(trip_distance) FILTER (trip_distance <= 100), 2),
+    means = """SELECT trip_type, count(),
+        round(mean(trip_distance) FILTER (trip_distance <= 100), 2),
         round(mean(trip_distance), 2), round(mean(seconds) / 60, 1), round(mean(fare_amount), 2),
         round(mean(total_amount), 2) FROM metered_trips GROUP BY ALL"""
     assert_same_rows(rows_of(profile.drop(*medians)), sql_rows(data_dir, means))

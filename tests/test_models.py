@@ -106,8 +106,8 @@ def test_every_other_for_hire_trip_gets_a_borough_that_ignores_its_own(spark, aw
     assert {row[-1] for row in rows_of(scored)} <= {"North", "South", "south", "East", "West"}
 
     moved = altered(facts, "day(pickup_date) % 5 = 0", pickup_borough="'Far'", pu_location_id="0")
-    respelled = altered(moved, "pickup_hour > 9", dispatching_base_num="' ' || dispatching_base_num")
-    again = pickup_borough.predict_pickup_boroughs(respelled)
+    padded = altered(moved, "pickup_hour > 9", dispatching_base_num="' ' || dispatching_base_num")
+    again = pickup_borough.predict_pickup_boroughs(padded)
     unchanged = ["pickup_datetime", "dropoff_datetime", "do_location_id", "predicted_borough"]
     assert_same_rows(*(rows_of(result.select(*unchanged)) for result in (again, scored)))
 
@@ -121,7 +121,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert all(row[2] == counts.get(row[:2], 0) for row in rows)
 
     actual, forecast = np.array([row[2:] for row in rows]).T
-    last_week = [(zone, datetime(2025, 11, 24 + hour.weekday(), hour.hour)) for zone, hour, *_ in rows]
+    last_week = [(zone, datetime(2025, 11, 24 + at.weekday(), at.hour)) for zone, at, *_ in rows]
     repeated = np.array([counts.get(key, 0) for key in last_week])
     assert forecast.min() >= 0
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.15)

@@ -90,7 +90,8 @@ def test_no_move_merge_or_borough_map_beats_the_communities(spark, data_dir):
 def test_planted_areas_are_found_across_boroughs(spark, tmp_path):
     zones = [(n, ["North", "South"][n % 2], f"Zone {n}", None) for n in range(15)]
     inside = [route(a, b) for a in range(15) for b in range(15) if a // 5 == b // 5] * 3
-    folder = write_tables(tmp_path, taxi_zones=zones, fhv_trips=[*inside, route(0, 5), route(9, 14)])
+    across = [route(0, 5), route(9, 14)]
+    folder = write_tables(tmp_path, taxi_zones=zones, fhv_trips=inside + across)
     result = queries.zone_communities(spark, folder).select("location_id", "community")
     assert Counter(rows_of(result)) == Counter((n, n // 5 * 5) for n in range(15))
 

@@ -1,5 +1,6 @@
 """Building and maintaining the stored fact table, including reruns after a stop."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,11 +9,12 @@ import pytest
 
 from kerbflow import TripData, Warehouse
 from kerbflow.plans import monthly_load, queries, zone_refresh
-from kerbflow.plans.fact_table import read_facts
+from kerbflow.plans.fact_table import TableConflictError, read_facts
 from kerbflow.plans.year import run_year
 from kerbflow.schema import FACT_TABLE, FEEDS, ZONE_SCHEMA
 from kerbflow.session import setting
 from kerbflow.sources.zone_csv import parse_zone_lines
+from kerbflow.streaming.queries import stream_build_analytics
 from tests import awkward_data
 from tests.builders import add_file, publish, publish_year, route, trip, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql, sql_rows
@@ -66,7 +68,7 @@ def test_a_stopped_year_is_finished_by_running_it_again(spark, tmp_path, warehou
         assert_same_table(spark.table(f"whole_year.{report}"), run_sql(folder, f"FROM {report}"))
 
 
-def test_a_new_file_adds_its_late_rows_and_loaded_files_stay_as_they_are(spark, tmp_path, warehouse):
+def test_a_new_file_adds_its_late_rows_and_loaded_files_stay_untouched(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH)] * 2)
     queries.incremental_monthly_load(spark, folder, warehouse.root)
     first_files = data_files(warehouse)
@@ -87,11 +89,15 @@ def test_a_new_file_adds_its_late_rows_and_loaded_files_stay_as_they_are(spark,
     assert data_files(warehouse) == all_files
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3], ids=["march rows", "march ledger", "april rows"])
-def test_a_load_resumes_after_a_stop(spark, tmp_path, warehouse, writes):
+@pytest.mark.parametrize(
+    "last_write",
+    [("replace", 1), ("append", 1), ("replace", 4)],
+    ids=["first rows", "march ledger", "last rows"],
+)
+def test_a_load_resumes_after_a_stop(spark, tmp_path, warehouse, last_write):
     trips = [trip(MARCH), trip(MARCH), trip(APRIL), trip(MARCH, file_month="2025-04")]
     folder = write_tables(tmp_path / "data", yellow_trips=trips, green_trips=trips)
-    with stop_after(Warehouse, "append", writes), pytest.raises(Stop):
+    with stop_after(Warehouse, *last_write), pytest.raises(Stop):
         queries.incremental_monthly_load(spark, folder, warehouse.root)
 
     resumed = queries.incremental_monthly_load(spark, folder, warehouse.root)
@@ -101,6 +107,33 @@ def test_a_load_resumes_after_a_stop(spark, tmp_path, warehouse, writes):
     assert len(monthly_load.loaded_files(warehouse)) == 4
 
 
+def test_a_file_whose_write_was_cut_short_is_loaded_afresh(spark, tmp_path, warehouse):
+    trips = [trip(MARCH), trip(APRIL, file_month="2025-03")]
+    folder = write_tables(tmp_path / "data", yellow_trips=trips)
+    queries.incremental_monthly_load(spark, folder, warehouse.root)
+    # As a killed write leaves it: no success marker, and a task's output that was never committed.
+    partition = Path(warehouse.path(FACT_TABLE)) / "source_file=yellow_2025-03"
+    (partition / "_SUCCESS").unlink()
+    day = f"pickup_date={MARCH.date()}"
+    shutil.copytree(partition / day, partition / "_temporary/0/task_1_m_0/pickup_date=2025-03-11")
+
+    queries.incremental_monthly_load(spark, folder, warehouse.root)
+
+    assert_same_table(read_facts(warehouse), run_sql(folder, "FROM build_trips_analytics"))
+
+
+def test_only_a_full_build_may_take_over_another_jobs_table(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH)])
+    queries.incremental_monthly_load(spark, folder, warehouse.root)
+    with pytest.raises(TableConflictError, match="belongs to the monthly load"):
+        stream_build_analytics(spark, folder, warehouse.root)
+
+    assert queries.build_trips_analytics(spark, folder, warehouse.root).count() == 1
+
+    with pytest.raises(TableConflictError, match="belongs to a full build"):
+        queries.incremental_monthly_load(spark, folder, warehouse.root)
+
+
 def test_a_redelivery_replaces_its_own_rows_only_and_can_be_repeated(spark, tmp_path, warehouse):
     moved = datetime(2025, 3, 11, 9)
     folder = write_tables(
@@ -127,7 +160,8 @@ def test_a_redelivery_replaces_its_own_rows_only_and_can_be_repeated(spark, tmp_
     assert_same_table(read_facts(warehouse), once)
 
 
-def test_a_zone_refresh_rewrites_only_outdated_dates_and_only_once(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("fill", [queries.build_trips_analytics, queries.incremental_monthly_load])
+def test_a_zone_refresh_rewrites_outdated_dates_only_and_once(spark, tmp_path, warehouse, fill):
     folder = write_tables(
         tmp_path / "data",
         yellow_trips=[route(1, 2, start=MARCH), route(1, 3, start=APRIL), route(1, 2, start=APRIL)],
@@ -135,7 +169,7 @@ def test_a_zone_refresh_rewrites_only_outdated_dates_and_only_once(spark, tmp_pa
     )
     data = TripData(spark, folder)
     edition = parse_zone_lines(data.table("zone_csv_lines")).zones
-    queries.build_trips_analytics(spark, folder, warehouse.root)
+    fill(spark, folder, warehouse.root)
     march_files = data_files(warehouse, f"pickup_date={MARCH.date()}")
 
     facts = zone_refresh.refresh_zones(data.zones, edition, warehouse)

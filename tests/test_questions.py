@@ -70,7 +70,8 @@ def test_a_refused_statement_runs_and_builds_nothing(spark, small_dir, warehouse
 
 def test_a_statement_sees_the_stored_table_and_no_raw_feed(spark, tmp_path, warehouse):
     folder = write_tables(tmp_path / "data", green_trips=[trip()])
-    result = queries.run_adhoc_select(spark, folder, "SELECT * FROM trips_analytics;", warehouse.root)
+    everything = "SELECT * FROM trips_analytics;"
+    result = queries.run_adhoc_select(spark, folder, everything, warehouse.root)
     assert result.count() == 1
     assert all(warehouse.root in file for file in result.inputFiles())
 

@@ -74,6 +74,13 @@ def test_the_zone_file_keeps_quotes_commas_and_spaces(spark, tmp_path):
     ]
 
 
+def test_a_zone_file_with_too_few_columns_names_the_absent_one(spark, tmp_path):
+    path = tmp_path / "zones.csv"
+    path.write_text("LocationID,Zone,service_zone\n1,Harbour,Core\n", "utf-8")
+    with pytest.raises(MissingColumnError, match="zones.* lacks column Borough$"):
+        read_zone_file(spark, str(path))
+
+
 def test_malformed_zone_lines_are_stored_and_logged(spark, tmp_path, warehouse, caplog):
     lines = [(3, "header"), (4, "1,a,b,c"), (5, ""), (6, "x,a,b,c"), (7, "2,a,b"), (8, "2,a,b,c,d")]
     folder = write_tables(tmp_path / "data", zone_csv_lines=lines)
