@@ -4,7 +4,7 @@ Three monthly feeds are conformed to one trip model, audited, cleaned, enriched
 date-partitioned fact table. Reports, models, streams and a read-only question service build on it.
 """
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import TripData, open_trips
 from kerbflow.sources.warehouse import Warehouse
 
-__all__ = ["TripData", "Warehouse"]
+__all__ = ["TripData", "Warehouse", "open_trips"]

@@ -1,11 +1,20 @@
-"""The analyses, run straight from the feeds in a data folder."""
+"""The analyses, run on a data folder."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.analysis import anomalies, concurrency, fares, geography, sampling, summaries, volume
-from kerbflow.dataset import TripData
+from kerbflow.analysis import (
+    anomalies,
+    concurrency,
+    fares,
+    geography,
+    sampling,
+    speed,
+    summaries,
+    volume,
+)
+from kerbflow.dataset import open_trips
 from kerbflow.operators.rollups import hourly_counts
 from kerbflow.schema import METERED
 from kerbflow.sources.warehouse import Warehouse
@@ -13,52 +22,52 @@ from kerbflow.sources.warehouse import Warehouse
 
 def volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and market share of each service."""
-    return volume.volume_by_type(TripData(spark, data_dir).by_hour())
+    return volume.volume_by_type(open_trips(spark, data_dir).by_hour())
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per month and service."""
-    return volume.monthly_volume(TripData(spark, data_dir).by_hour())
+    return volume.monthly_volume(open_trips(spark, data_dir).by_hour())
 
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day."""
-    return volume.daily_volume(TripData(spark, data_dir).by_hour())
+    return volume.daily_volume(open_trips(spark, data_dir).by_hour())
 
 
 def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day on weekdays and on weekends."""
-    return volume.weekday_vs_weekend(TripData(spark, data_dir).by_hour())
+    return volume.weekday_vs_weekend(open_trips(spark, data_dir).by_hour())
 
 
 def day_of_week_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per day of the week."""
-    return volume.day_of_week_volume(TripData(spark, data_dir).by_hour())
+    return volume.day_of_week_volume(open_trips(spark, data_dir).by_hour())
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per hour of the clock."""
-    return volume.hourly_volume(TripData(spark, data_dir).by_hour())
+    return volume.hourly_volume(open_trips(spark, data_dir).by_hour())
 
 
 def hourly_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand on weekdays and on weekends."""
-    return volume.hourly_by_day_type(TripData(spark, data_dir).by_hour())
+    return volume.hourly_by_day_type(open_trips(spark, data_dir).by_hour())
 
 
 def seasonality_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's busy and quiet months."""
-    return volume.seasonality_by_type(TripData(spark, data_dir).by_hour())
+    return volume.seasonality_by_type(open_trips(spark, data_dir).by_hour())
 
 
 def daily_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest day-over-day changes in volume."""
-    return anomalies.daily_swings(TripData(spark, data_dir).by_hour())
+    return anomalies.daily_swings(open_trips(spark, data_dir).by_hour())
 
 
 def day_drilldown(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One day by hour and service; by default the day with the largest swing."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     trips = data.trips()
     # Without trips there is no swing, and every day gives the same empty answer.
     day = day or anomalies.biggest_swing_date(hourly_counts(trips)) or date(data.year, 1, 1)
@@ -67,117 +76,122 @@ def day_drilldown(spark: SparkSession, data_dir: str, day: date | None = None) -
 
 def holiday_swings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily changes in volume, explained by the holiday calendar."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return anomalies.holiday_swings(data.by_hour(), data.holidays)
 
 
 def zone_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup location's three most unusual days."""
-    return anomalies.zone_day_anomalies(TripData(spark, data_dir).trips())
+    return anomalies.zone_day_anomalies(open_trips(spark, data_dir).trips())
 
 
 def pickups_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boroughs ranked by pickups."""
-    return geography.pickups_by_borough(TripData(spark, data_dir).by_named_route())
+    return geography.pickups_by_borough(open_trips(spark, data_dir).by_named_route())
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones."""
-    return geography.top_zones(TripData(spark, data_dir).by_named_route(), "pickup")
+    return geography.top_zones(open_trips(spark, data_dir).by_named_route(), "pickup")
 
 
 def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest dropoff zones."""
-    return geography.top_zones(TripData(spark, data_dir).by_named_route(), "dropoff")
+    return geography.top_zones(open_trips(spark, data_dir).by_named_route(), "dropoff")
 
 
 def top_borough_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen busiest flows from borough to borough."""
-    return geography.top_borough_pairs(TripData(spark, data_dir).by_named_route())
+    return geography.top_borough_pairs(open_trips(spark, data_dir).by_named_route())
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common routes."""
-    return geography.top_routes(TripData(spark, data_dir).by_named_route())
+    return geography.top_routes(open_trips(spark, data_dir).by_named_route())
 
 
 def top_routes_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common routes of each metered service."""
-    return geography.top_routes_per_type(TripData(spark, data_dir).by_named_route(METERED))
+    return geography.top_routes_per_type(open_trips(spark, data_dir).by_named_route(METERED))
 
 
 def borough_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's pickups per borough."""
-    return geography.borough_mix(TripData(spark, data_dir).by_named_route())
+    return geography.borough_mix(open_trips(spark, data_dir).by_named_route())
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and dropoffs of every zone in the lookup."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return geography.zone_flows(data.by_route(), data.zones)
 
 
 def zone_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 zones with the most dropoffs per pickup."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return geography.zone_imbalance(data.by_route(), data.zones)
 
 
 def zone_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at which hours vehicles pile up or drain away."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return geography.zone_flows_by_hour(data.trips(), data.zones)
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical distance, duration and fare of each metered service."""
-    return fares.trip_profile(TripData(spark, data_dir).trips(METERED))
+    return fares.trip_profile(open_trips(spark, data_dir).trips(METERED))
 
 
 def approx_quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All percentiles of distance, duration and fare."""
-    return fares.quantile_table(TripData(spark, data_dir).trips(METERED))
+    return fares.quantile_table(open_trips(spark, data_dir).trips(METERED))
 
 
 def route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact typical distance, fare and duration of every route."""
-    return fares.route_profile(TripData(spark, data_dir).trips(METERED))
+    return fares.route_profile(open_trips(spark, data_dir).trips(METERED))
 
 
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per one-mile bin."""
-    return fares.fare_by_distance(TripData(spark, data_dir).trips(METERED))
+    return fares.fare_by_distance(open_trips(spark, data_dir).trips(METERED))
 
 
 def flat_fare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes on which a single fare prevails."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return fares.flat_fare_routes(data.trips(METERED), data.zones)
 
 
 def tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tipping on card payments."""
-    return fares.tip_profile(TripData(spark, data_dir).trips(METERED))
+    return fares.tip_profile(open_trips(spark, data_dir).trips(METERED))
 
 
 def payment_tip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How riders pay, and which payments record tips."""
-    return fares.payment_tip_mix(TripData(spark, data_dir).trips(METERED))
+    return fares.payment_tip_mix(open_trips(spark, data_dir).trips(METERED))
 
 
 def congestion_fee_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congestion fee by month, service and borough."""
-    return fares.congestion_fee_by_month(TripData(spark, data_dir).facts(METERED))
+    return fares.congestion_fee_by_month(open_trips(spark, data_dir).facts(METERED))
+
+
+def speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic speed per borough, day type and hour."""
+    return speed.speed_by_hour(open_trips(spark, data_dir).facts(METERED))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once, per service and day."""
-    return concurrency.peak_concurrent_trips(TripData(spark, data_dir).trips())
+    return concurrency.peak_concurrent_trips(open_trips(spark, data_dir).trips())
 
 
 def trip_summary_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all subtotals by service, month, day type and borough."""
-    cube = summaries.summary_cube(TripData(spark, data_dir).facts())
+    cube = summaries.summary_cube(open_trips(spark, data_dir).facts())
     return Warehouse.at(spark, target).store(summaries.CUBE_TABLE, cube)
 
 
@@ -185,11 +199,11 @@ def approx_distinct_routes(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store monthly route sketches, and estimate routes per month and year from them."""
-    sketches = summaries.route_sketches(TripData(spark, data_dir).trips())
+    sketches = summaries.route_sketches(open_trips(spark, data_dir).trips())
     stored = Warehouse.at(spark, target).store(summaries.ROUTE_SKETCH_TABLE, sketches)
     return summaries.distinct_routes(stored)
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable weighted sample of 100 trips per service and month."""
-    return sampling.trip_sample(TripData(spark, data_dir).trips())
+    return sampling.trip_sample(open_trips(spark, data_dir).trips())

@@ -1,4 +1,7 @@
-"""A folder of input tables, and the trips derived from it at each stage of the build."""
+"""A folder of trip data, and the trips derived from it at each stage of the build.
+
+The ready-made queries accept three kinds of folder, and :func:`open_trips` tells them apart.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,17 +13,30 @@ from kerbflow.operators.cleaning import clean
 from kerbflow.operators.conform import conform, union_all
 from kerbflow.operators.enrich import add_calendar, add_measures, add_places, build_facts
 from kerbflow.operators.rollups import hourly_counts, route_counts
-from kerbflow.schema import DEFAULT_YEAR, FEEDS, Feed
+from kerbflow.operators.selections import only_feeds
+from kerbflow.schema import (
+    DEFAULT_YEAR,
+    FACT_SCHEMA,
+    FACT_TABLE,
+    FEEDS,
+    YELLOW,
+    ZONE_FILE,
+    ZONE_SCHEMA,
+    ZONE_TABLE,
+    Feed,
+)
 from kerbflow.session import concurrently
+from kerbflow.sources import filesystem, monthly_files
+from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.zone_csv import read_zone_file
 
 
 @dataclass(frozen=True)
 class TripData:
-    """Lazy access to ``<folder>/<table>.parquet``, where each table is a file or a folder.
+    """Lazy access to input tables, each a file or a folder at ``<folder>/<table>.parquet``.
 
     A feed's table holds the rows of all its monthly files, with the month of each file's name in
     ``file_month``. Methods take the feeds to read, so a job opens only the tables that it uses.
-    ``keep`` names further input columns to carry along.
     """
 
     spark: SparkSession
@@ -49,10 +65,17 @@ class TripData:
         """One feed as it was published."""
         return self.table(feed.table)
 
-    def unified(self, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()) -> DataFrame:
+    def unified(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Every reported trip in the 25 unified columns, uncleaned."""
-        raws = concurrently(self.spark, self.raw, feeds)
-        return union_all(conform(raw, feed, keep) for raw, feed in zip(raws, feeds))
+        return self._conformed(feeds, keep=[])
+
+    def delivered(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        """The unified trips, each with the ``file_month`` of the file that brought it."""
+        return self._conformed(feeds, keep=["file_month"])
+
+    def redelivered(self) -> DataFrame:
+        """Like :meth:`delivered`, for the yellow files that were published a second time."""
+        return conform(self.table("yellow_redelivered"), YELLOW, keep=["file_month"])
 
     def cleaned(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """The unified trips that meet the cleaning rules."""
@@ -77,3 +100,50 @@ class TripData:
     def by_named_route(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         """Like :meth:`by_route`, with the place names of both ends."""
         return add_places(self.by_route(feeds), self.zones)
+
+    def _conformed(self, feeds: Sequence[Feed], keep: Sequence[str]) -> DataFrame:
+        raws = concurrently(self.spark, self.raw, feeds)
+        return union_all(conform(raw, feed, keep) for raw, feed in zip(raws, feeds))
+
+
+class PublishedTrips(TripData):
+    """A publisher's folder: a subfolder of monthly files for each feed, and the zone CSV."""
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return read_zone_file(self.spark, f"{self.folder}/{ZONE_FILE}")
+
+    def raw(self, feed: Feed) -> DataFrame:
+        return self.spark.read.parquet(monthly_files.year_pattern(self.folder, feed, self.year))
+
+    def unified(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        return monthly_files.read_year(self.spark, self.folder, self.year, feeds)
+
+    def delivered(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        return monthly_files.read_months(self.spark, self.folder, self.year, feeds)
+
+
+class StoredTrips(TripData):
+    """A warehouse. Its fact table is read as it is, without cleaning or enriching anything anew."""
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return Warehouse(self.spark, self.folder).read(ZONE_TABLE, ZONE_SCHEMA)
+
+    def raw(self, feed: Feed) -> DataFrame:
+        raise FileNotFoundError(f"{self.folder} is a warehouse and holds no uncleaned trips")
+
+    def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+        return only_feeds(Warehouse(self.spark, self.folder).read(FACT_TABLE, FACT_SCHEMA), *feeds)
+
+    cleaned = trips = facts
+
+
+def open_trips(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> TripData:
+    """The trips in ``folder``, whether it holds input tables, published files or a warehouse."""
+    if not filesystem.any_matching(spark, f"{folder}/*_trips.parquet"):
+        if filesystem.exists(spark, f"{folder}/{ZONE_FILE}"):
+            return PublishedTrips(spark, folder, year)
+        if filesystem.exists(spark, f"{folder}/{FACT_TABLE}"):
+            return StoredTrips(spark, folder, year)
+    return TripData(spark, folder, year)

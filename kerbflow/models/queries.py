@@ -1,38 +1,38 @@
-"""The models, fitted and applied straight from the feeds in a data folder."""
+"""The models, fitted and applied to a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import open_trips
 from kerbflow.models import demand, duration, fare_fit, pickup_borough, rhythms, tipping
 from kerbflow.schema import FHV, METERED
 
 
 def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base fare and price per mile of each metered service."""
-    return fare_fit.fare_distance_fit(TripData(spark, data_dir).trips(METERED))
+    return fare_fit.fare_distance_fit(open_trips(spark, data_dir).trips(METERED))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations of the last quarter's metered trips."""
-    return duration.predict_durations(TripData(spark, data_dir).trips(METERED))
+    return duration.predict_durations(open_trips(spark, data_dir).trips(METERED))
 
 
 def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a tip on each of the last quarter's card trips."""
-    return tipping.predict_tips(TripData(spark, data_dir).facts(METERED))
+    return tipping.predict_tips(open_trips(spark, data_dir).facts(METERED))
 
 
 def fhv_pickup_borough_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated pickup boroughs of for-hire trips."""
-    return pickup_borough.predict_pickup_boroughs(TripData(spark, data_dir).facts([FHV]))
+    return pickup_borough.predict_pickup_boroughs(open_trips(spark, data_dir).facts([FHV]))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """December's hourly pickups per zone, forecast and actual."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return demand.forecast_demand(data.trips(), data.zones, data.holidays)
 
 
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup locations in four groups by their weekday and weekend curves."""
-    return rhythms.cluster_profiles(rhythms.rhythm_profiles(TripData(spark, data_dir).trips()))
+    return rhythms.cluster_profiles(rhythms.rhythm_profiles(open_trips(spark, data_dir).trips()))

@@ -1,8 +1,8 @@
-"""The network analyses, run straight from the feeds in a data folder."""
+"""The network analyses, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import open_trips
 from kerbflow.network.communities import communities
 from kerbflow.network.flow_rank import flow_rank
 from kerbflow.network.travel_times import quickest_chains, route_legs
@@ -10,17 +10,17 @@ from kerbflow.network.travel_times import quickest_chains, route_legs
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones scored by where vehicles end up when they follow passenger flows."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return flow_rank(data.by_route(), data.zones)
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest typical travel time between every two connected zones."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return quickest_chains(route_legs(data.trips(), data.zones))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of zones that exchange most of their trips with each other."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return communities(data.by_route(), data.zones)

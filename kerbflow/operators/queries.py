@@ -2,31 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import open_trips
 from kerbflow.operators.conform import publish_unified
 from kerbflow.schema import FHV, GREEN, YELLOW
 
 
 def conform_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow feed alone in the unified columns."""
-    return TripData(spark, data_dir).unified([YELLOW])
+    return open_trips(spark, data_dir).unified([YELLOW])
 
 
 def conform_green(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green feed alone in the unified columns."""
-    return TripData(spark, data_dir).unified([GREEN])
+    return open_trips(spark, data_dir).unified([GREEN])
 
 
 def conform_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The for-hire feed alone in the unified columns."""
-    return TripData(spark, data_dir).unified([FHV])
+    return open_trips(spark, data_dir).unified([FHV])
 
 
 def unify_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three feeds in one schema, published as the view ``unified_trips``."""
-    return publish_unified(TripData(spark, data_dir).unified())
+    return publish_unified(open_trips(spark, data_dir).unified())
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified trips that meet the cleaning rules, before enrichment."""
-    return TripData(spark, data_dir).cleaned()
+    return open_trips(spark, data_dir).cleaned()

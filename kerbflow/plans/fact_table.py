@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from kerbflow.dataset import TripData
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.enrich import enrich
-from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE
+from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
+from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
@@ -43,8 +44,22 @@ def facts_by_date(unified: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR
 def rebuild_facts(
     unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
 ) -> None:
-    """Replace the whole fact table, whichever job filled it, leaving no stale dates."""
+    """Replace the whole fact table, leaving no stale dates, and the lookup that goes with it."""
     warehouse.replace(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
+    store_zones(zones, warehouse)
+
+
+def store_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the warehouse's lookup and return it as stored."""
+    # ``zones`` may come from the stored lookup itself, which cannot be read while it is replaced.
+    return warehouse.store(ZONE_TABLE, materialize(zones.to(ZONE_SCHEMA)))
+
+
+def keep_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The lookup that names the fact table's places. If there is none yet, ``zones`` becomes it."""
+    if warehouse.is_complete(ZONE_TABLE):
+        return warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
+    return store_zones(zones, warehouse)
 
 
 def with_facts(data: TripData, root: str | None) -> Warehouse:

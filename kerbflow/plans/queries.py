@@ -6,11 +6,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.dataset import TripData
-from kerbflow.operators.conform import conform
+from kerbflow.dataset import open_trips
 from kerbflow.plans import monthly_load, zone_refresh
-from kerbflow.plans.fact_table import read_facts, rebuild_facts, with_facts
-from kerbflow.schema import YELLOW
+from kerbflow.plans.fact_table import keep_zones, read_facts, rebuild_facts, with_facts
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import load_zone_lines
@@ -20,7 +18,7 @@ def build_trips_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Clean and enrich all trips, and store them as the date-partitioned fact table."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
+    data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
     rebuild_facts(data.unified(), data.zones, warehouse)
     return read_facts(warehouse)
 
@@ -29,8 +27,8 @@ def incremental_monthly_load(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Add the monthly files that are not loaded yet, and show what each brought to each date."""
-    data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
-    monthly_load.load_new_files(data.unified(keep=["file_month"]), data.zones, warehouse)
+    data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
+    monthly_load.load_new_files(data.delivered(), keep_zones(data.zones, warehouse), warehouse)
     return (
         monthly_load.read_loaded_facts(warehouse)
         .groupBy("trip_type", "file_month", "pickup_date")
@@ -49,14 +47,14 @@ def replace_redelivered_months(
 
     Original files that the warehouse lacks are loaded first.
     """
-    data, warehouse = TripData(spark, data_dir), Warehouse.at(spark, target)
+    data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
     days = ["trip_type", "pickup_date"]
-    monthly_load.load_new_files(data.unified(keep=["file_month"]), data.zones, warehouse)
+    zones = keep_zones(data.zones, warehouse)
+    monthly_load.load_new_files(data.delivered(), zones, warehouse)
     first = monthly_load.read_loaded_facts(warehouse)
     before = materialize(first.groupBy(*days).agg(F.count("*").alias("trips_before")))
 
-    redelivered = conform(data.table("yellow_redelivered"), YELLOW, keep=["file_month"])
-    monthly_load.replace_files(redelivered, data.zones, warehouse)
+    monthly_load.replace_files(data.redelivered(), zones, warehouse)
     after = (
         monthly_load.read_loaded_facts(warehouse)
         .groupBy(*days)
@@ -70,8 +68,8 @@ def refresh_zone_names(spark: SparkSession, data_dir: str, target: str | None =
 
     A warehouse without a fact table gets a full build first.
     """
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     warehouse = with_facts(data, target)
     edition = load_zone_lines(data.table("zone_csv_lines"), warehouse)
-    refreshed = zone_refresh.refresh_zones(data.zones, edition, warehouse)
+    refreshed = zone_refresh.refresh_zones(keep_zones(data.zones, warehouse), edition, warehouse)
     return zone_refresh.place_changes(refreshed, data.zones)

@@ -9,7 +9,7 @@ from kerbflow.operators.conform import publish_unified
 from kerbflow.operators.counting import count_trips
 from kerbflow.plans.fact_table import read_facts, rebuild_facts
 from kerbflow.quality import audits, build_reports
-from kerbflow.schema import DEFAULT_YEAR
+from kerbflow.schema import DEFAULT_YEAR, ZONE_FILE
 from kerbflow.session import concurrently
 from kerbflow.sources.monthly_files import read_year, register_feeds
 from kerbflow.sources.scratch import materialize
@@ -17,7 +17,6 @@ from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import register_zone_file
 
 DEFAULT_NAMESPACE = "trips"
-ZONE_FILE = "taxi_zone_lookup.csv"
 
 
 def run_year(

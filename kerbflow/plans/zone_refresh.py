@@ -10,13 +10,11 @@ from kerbflow.operators.counting import count_trips, trip_ends
 from kerbflow.operators.enrich import add_places, place_columns
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.selections import only_located
-from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, read_facts, require_origin
+from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, read_facts, require_origin, store_zones
 from kerbflow.plans.monthly_load import BY_FILE_LAYOUT, read_loaded_facts
 from kerbflow.schema import FACT_TABLE, ZONE_SCHEMA
-from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
 
-ZONE_TABLE = "zones"
 _PLACE = ("borough", "zone", "service_zone")
 
 
@@ -44,8 +42,7 @@ def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) ->
         facts, layout = read_loaded_facts(warehouse), BY_FILE_LAYOUT
     else:
         facts, layout = read_facts(warehouse), FACT_LAYOUT
-    # ``zones`` may be the stored lookup itself, which cannot be read while it is replaced.
-    merged = warehouse.store(ZONE_TABLE, materialize(merge_zones(zones, edition)))
+    merged = store_zones(merge_zones(zones, edition), warehouse)
     outdated = _compare(_named_ends(facts), merged).where("changed")
     dates = outdated.agg(F.collect_set("pickup_date")).first()[0]
     if dates:

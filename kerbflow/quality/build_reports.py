@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.analysis.volume import volume_by_type
-from kerbflow.functions.labels import counters
+from kerbflow.functions.labels import counters, first_label
+from kerbflow.operators.conform import union_all
+from kerbflow.operators.counting import trips_where
+from kerbflow.schema import FACT_SCHEMA
 
 # Each null counter and the column that it watches.
 _NULL_COUNTERS = {
@@ -41,3 +44,45 @@ def nulls_by_type(trips: DataFrame) -> DataFrame:
     """Null distances and fares per feed. In a sound table only for-hire trips have any."""
     missing = {name: F.isnull(_NULL_COUNTERS[name]) for name in ("null_distance", "null_fare")}
     return trips.groupBy("trip_type").agg(*counters(missing)).orderBy("trip_type")
+
+
+def column_presence(facts: DataFrame) -> DataFrame:
+    """Whether each feed fills each fact column ``always``, ``sometimes`` or ``never``.
+
+    People and language models need this to avoid statements that run and return nothing, such as
+    asking for the fares of for-hire trips.
+    """
+    columns = [name for name in FACT_SCHEMA.names if name != "trip_type"]
+    filled = F.col("filled_rows")
+    extremes = {"always": filled == F.col("rows_total"), "never": filled == 0}
+    return (
+        facts.groupBy("trip_type")
+        .agg(F.count("*").alias("rows_total"), *(F.count(name).alias(name) for name in columns))
+        .unpivot(["trip_type", "rows_total"], columns, "column_name", "filled_rows")
+        .select("trip_type", "column_name", "rows_total", filled)
+        .withColumn("presence", first_label(extremes, "sometimes"))
+    )
+
+
+def compare_facts(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per feed and date, the rows of two versions of the fact table, and whether they agree.
+
+    Each version is reduced to a sum of row hashes, which no order of rows changes. That shows a
+    lost, doubled or altered trip without shuffling any.
+    """
+    day = ["trip_type", "pickup_date"]
+    # Hashing skips nulls, so the hash would miss a value that moved to an empty column beside it.
+    row_hash = F.xxhash64(*FACT_SCHEMA.names, *map(F.isnull, FACT_SCHEMA.names))
+    digests = union_all(
+        facts.groupBy(*day).agg(
+            F.count("*").alias("trips"),
+            F.sum(row_hash.cast("decimal(28, 0)")).alias("checksum"),
+            F.lit(is_stored).alias("is_stored"),
+        )
+        for facts, is_stored in ((expected, False), (stored, True))
+    )
+    return digests.groupBy(*day).agg(
+        trips_where(~F.col("is_stored")).alias("expected_rows"),
+        trips_where(F.col("is_stored")).alias("stored_rows"),
+        ((F.count("*") == 2) & (F.min("checksum") == F.max("checksum"))).alias("agrees"),
+    )

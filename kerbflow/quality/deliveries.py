@@ -1,4 +1,4 @@
-"""Whether the monthly files arrived whole and hold the month that they are named for."""
+"""Whether the monthly files arrived whole, hold their own month, and changed when sent again."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from kerbflow.functions.clock import days_in_month, month_label
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.counting import count_trips, trips_where
-from kerbflow.schema import DEFAULT_YEAR, FEEDS
+from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.schema import DEFAULT_YEAR, FEEDS, UNIFIED_SCHEMA
+from kerbflow.sources.scratch import materialize
 
 
 def late_rows_by_file(unified: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -31,6 +33,32 @@ def late_rows_by_file(unified: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
     )
 
 
+def redelivery_changes(first: DataFrame, second: DataFrame) -> DataFrame:
+    """For each file in the ``second`` delivery, the rows that it keeps, withdraws and adds.
+
+    Trips have no key, so a corrected row counts as one withdrawn and one added. Copies of a row are
+    matched one for one, by counting them.
+    """
+    file = ["trip_type", "file_month"]
+    republished = materialize(second.select(*file).distinct())
+    replaced = first.join(broadcast_if_small(republished), file, "left_semi")
+    both = replaced.withColumn("is_new", F.lit(False)).unionByName(
+        second.withColumn("is_new", F.lit(True))
+    )
+    before, after, unchanged = F.col("rows_before"), F.col("rows_after"), F.col("unchanged_rows")
+    return (
+        both.groupBy(*UNIFIED_SCHEMA.names, "file_month")
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+        .groupBy(*file)
+        .agg(
+            F.sum("old").alias("rows_before"),
+            F.sum("new").alias("rows_after"),
+            F.sum(F.least("old", "new")).alias("unchanged_rows"),
+        )
+        .withColumns({"withdrawn_rows": before - unchanged, "added_rows": after - unchanged})
+    )
+
+
 def incomplete_months(
     trips: DataFrame, year: int = DEFAULT_YEAR, threshold: float = 0.75
 ) -> DataFrame:

@@ -4,13 +4,14 @@ Matching rows are counted by grouping, never paired by a join, so a row that occ
 costs no more than one that occurs twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import counters
 from kerbflow.functions.numeric import above
+from kerbflow.operators.cleaning import is_clean
 from kerbflow.operators.selections import only_metered
-from kerbflow.schema import ROUTE, UNIFIED_SCHEMA
+from kerbflow.schema import DEFAULT_YEAR, ROUTE, UNIFIED_SCHEMA
 
 
 def repeated_trips(unified: DataFrame) -> DataFrame:
@@ -39,9 +40,39 @@ def voided_trips(unified: DataFrame) -> DataFrame:
     A void repeats a charge with negated fare and total. Cleaning drops the void and keeps the
     charge, so ``cancelled`` trips still count in the fact table.
     """
+    is_charge = above(F.col("fare_amount"), 0) & above(F.col("total_amount"), 0)
+    return (
+        _against_voids(unified, is_charge)
+        .where(F.col("voids") > 0)
+        .withColumn("unmatched_voids", F.col("voids") - F.col("cancelled"))
+    )
+
+
+def net_takings(unified: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per metered service and month: the fact table's takings, and what voids leave of them."""
+    total = F.col("total_amount")
+
+    def takings(trips: Column) -> Column:
+        return F.sum(F.when(trips > 0, trips * total).otherwise(0))
+
+    charges, cancelled = F.col("charges"), F.col("cancelled")
+    return (
+        _against_voids(unified, is_clean(year))
+        .where(charges > 0)
+        .groupBy("trip_type", F.month("pickup_datetime").cast("long").alias("pickup_month"))
+        .agg(
+            F.sum(charges).alias("trips"),
+            F.sum(cancelled).alias("cancelled_trips"),
+            takings(charges).alias("billed_total"),
+            takings(charges - cancelled).alias("net_total"),
+        )
+    )
+
+
+def _against_voids(unified: DataFrame, is_charge: Column) -> DataFrame:
+    """The ``voids`` and ``charges`` of each metered trip. A void cancels one charge at most."""
     fare, total = F.col("fare_amount"), F.col("total_amount")
     is_void = (fare < 0) & (total < 0)
-    is_charge = above(fare, 0) & above(total, 0)
     return (
         only_metered(unified)
         .where(is_void | is_charge)
@@ -54,8 +85,6 @@ def voided_trips(unified: DataFrame) -> DataFrame:
             F.abs(fare).alias("fare_amount"),
             F.abs(total).alias("total_amount"),
         )
-        .agg(*counters({"voids": is_void, "charges": is_charge}))
-        .where(F.col("voids") > 0)
+        .agg(*counters({"voids": is_void, "charges": ~is_void}))
         .withColumn("cancelled", F.least("voids", "charges"))
-        .withColumn("unmatched_voids", F.col("voids") - F.col("cancelled"))
     )

@@ -1,8 +1,9 @@
-"""The data quality checks, run straight from the feeds in a data folder."""
+"""The data quality checks, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import open_trips
+from kerbflow.plans.fact_table import read_facts, with_facts
 from kerbflow.quality import (
     audits,
     build_reports,
@@ -12,28 +13,28 @@ from kerbflow.quality import (
     meters,
     rejections,
 )
-from kerbflow.schema import FHV, METERED
+from kerbflow.schema import FHV, METERED, YELLOW
 from kerbflow.sources.warehouse import Warehouse
 
 
 def audit_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned rows with missing places or bad times, per feed."""
-    return audits.audit_bad_rows(audits.count_defects(TripData(spark, data_dir).unified()))
+    return audits.audit_bad_rows(audits.count_defects(open_trips(spark, data_dir).unified()))
 
 
 def audit_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned metered rows with bad distances, amounts or passenger counts."""
-    return audits.audit_metered(audits.count_defects(TripData(spark, data_dir).unified(METERED)))
+    return audits.audit_metered(audits.count_defects(open_trips(spark, data_dir).unified(METERED)))
 
 
 def audit_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire rows without a dropoff time or place."""
-    return audits.audit_fhv(audits.count_defects(TripData(spark, data_dir).unified([FHV])))
+    return audits.audit_fhv(audits.count_defects(open_trips(spark, data_dir).unified([FHV])))
 
 
 def audit_one_month(spark: SparkSession, data_dir: str, month: int = 1) -> DataFrame:
     """The audits of uncleaned rows for a single pickup month."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return audits.audit_month(data.unified(), data.year, month)
 
 
@@ -41,70 +42,92 @@ def quarantine_rejected_trips(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store every row that cleaning drops, with the rules that it breaks."""
-    return rejections.quarantine(TripData(spark, data_dir).unified(), Warehouse.at(spark, target))
+    return rejections.quarantine(open_trips(spark, data_dir).unified(), Warehouse.at(spark, target))
 
 
 def cleaning_loss_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule costs each feed."""
-    return rejections.loss_by_rule(TripData(spark, data_dir).unified())
+    return rejections.loss_by_rule(open_trips(spark, data_dir).unified())
 
 
 def report_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per feed and their shares."""
-    return build_reports.row_share(TripData(spark, data_dir).by_hour())
+    return build_reports.row_share(open_trips(spark, data_dir).by_hour())
 
 
 def report_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and months that the fact rows cover."""
-    return build_reports.date_coverage(TripData(spark, data_dir).by_hour())
+    return build_reports.date_coverage(open_trips(spark, data_dir).by_hour())
 
 
 def report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the key fact columns."""
-    return build_reports.nulls(TripData(spark, data_dir).facts())
+    return build_reports.nulls(open_trips(spark, data_dir).facts())
 
 
 def report_nulls_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null distances and fares per feed."""
-    return build_reports.nulls_by_type(TripData(spark, data_dir).trips())
+    return build_reports.nulls_by_type(open_trips(spark, data_dir).trips())
+
+
+def column_presence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fact columns each feed always, sometimes or never fills."""
+    return build_reports.column_presence(open_trips(spark, data_dir).facts())
+
+
+def verify_stored_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Whether each date of the stored fact table holds exactly what a new build would give."""
+    data = open_trips(spark, data_dir)
+    return build_reports.compare_facts(data.facts(), read_facts(with_facts(data, target)))
 
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each monthly file that belong to another month."""
-    return deliveries.late_rows_by_file(TripData(spark, data_dir).unified(keep=["file_month"]))
+    return deliveries.late_rows_by_file(open_trips(spark, data_dir).delivered())
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each republished yellow file keeps, withdraws and adds."""
+    data = open_trips(spark, data_dir)
+    return deliveries.redelivery_changes(data.delivered([YELLOW]), data.redelivered())
 
 
 def incomplete_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months so quiet that their file is probably cut short."""
-    return deliveries.incomplete_months(TripData(spark, data_dir).by_hour())
+    return deliveries.incomplete_months(open_trips(spark, data_dir).by_hour())
 
 
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each feed consists of identical rows."""
-    return duplicates.repeated_trips(TripData(spark, data_dir).unified(keep=["file_month"]))
+    return duplicates.repeated_trips(open_trips(spark, data_dir).delivered())
 
 
 def match_voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voids and the charges that they cancel."""
-    return duplicates.voided_trips(TripData(spark, data_dir).unified(METERED))
+    return duplicates.voided_trips(open_trips(spark, data_dir).unified(METERED))
+
+
+def net_takings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly takings before and after the charges that were voided."""
+    return duplicates.net_takings(open_trips(spark, data_dir).unified(METERED))
 
 
 def unknown_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location ids in use that the lookup lacks."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return locations.unknown_location_ids(data.trips(), data.zones)
 
 
 def fhv_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dispatch bases leave out locations."""
-    return locations.base_coverage(TripData(spark, data_dir).trips([FHV]))
+    return locations.base_coverage(open_trips(spark, data_dir).trips([FHV]))
 
 
 def distance_glitch_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose glitched distance survives cleaning."""
-    return meters.distance_glitches(TripData(spark, data_dir).trips(METERED))
+    return meters.distance_glitches(open_trips(spark, data_dir).trips(METERED))
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vendor's charges add up to the billed total."""
-    return meters.total_amount_gaps(TripData(spark, data_dir).trips(METERED))
+    return meters.total_amount_gaps(open_trips(spark, data_dir).trips(METERED))

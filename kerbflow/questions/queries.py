@@ -5,9 +5,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import open_trips
 from kerbflow.plans.fact_table import with_facts
-from kerbflow.questions import adhoc, evaluation, replies, saved, screening, translation
+from kerbflow.questions import adhoc, evaluation, replies, saved, screening, translation, workload
 from kerbflow.schema import METERED
 
 EXAMPLE_STATEMENT = (
@@ -20,36 +20,42 @@ EXAMPLE_CONDITION = "total_amount >= 100 AND NOT isnan(total_amount)"
 
 def extract_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement and explanation in every logged reply."""
-    extracted = replies.extract(TripData(spark, data_dir).reply_log())
+    extracted = replies.extract(open_trips(spark, data_dir).reply_log())
     return extracted.select("request_id", "sql", "explanation", "declined")
 
 
 def screen_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each submitted statement is read-only, and if not, why."""
-    submitted = TripData(spark, data_dir).table("submitted_queries")
+    submitted = open_trips(spark, data_dir).table("submitted_queries")
     return screening.screen(submitted, "sql_text").select("query_id", "is_valid", "reason")
 
 
+def frequent_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty kinds of statement that users submit most."""
+    submitted = open_trips(spark, data_dir).table("submitted_queries")
+    return workload.frequent_shapes(submitted, "sql_text")
+
+
 def reply_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, declined and refused replies per day."""
-    return evaluation.outcomes_by_day(TripData(spark, data_dir).reply_log())
+    return evaluation.outcomes_by_day(open_trips(spark, data_dir).reply_log())
 
 
 def reply_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted statements that would give a misleading answer."""
-    return evaluation.rule_violations(TripData(spark, data_dir).reply_log())
+    return evaluation.rule_violations(open_trips(spark, data_dir).reply_log())
 
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement and its explanation for each logged question, or the reason for declining it."""
-    return translation.translate_log(TripData(spark, data_dir).reply_log())
+    return translation.translate_log(open_trips(spark, data_dir).reply_log())
 
 
 def list_matching_trips(
     spark: SparkSession, data_dir: str, condition: Column | str = EXAMPLE_CONDITION
 ) -> DataFrame:
     """Up to 100 metered trips that meet a condition; by default those billed $100 or more."""
-    return adhoc.list_trips(TripData(spark, data_dir).facts(METERED), condition)
+    return adhoc.list_trips(open_trips(spark, data_dir).facts(METERED), condition)
 
 
 def run_adhoc_select(
@@ -61,12 +67,12 @@ def run_adhoc_select(
     """The result of one read-only statement over the stored fact table."""
     # Screened here as well, so that a refused statement does not even trigger the build.
     adhoc.require_read_only(spark, statement)
-    return adhoc.run_select(with_facts(TripData(spark, data_dir), target), statement)
+    return adhoc.run_select(with_facts(open_trips(spark, data_dir), target), statement)
 
 
 def answer_saved_questions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The answer to every saved question, or why it has none."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     return saved.answer_questions(data.table("saved_questions"), with_facts(data, target))

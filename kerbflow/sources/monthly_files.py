@@ -3,6 +3,7 @@
 A monthly file may be a single Parquet file or a folder of parts that were written together.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -15,6 +16,9 @@ from kerbflow.session import concurrently
 from kerbflow.sources import filesystem
 from kerbflow.sources.catalog import create_namespace, register_files
 
+# The month in the path of a monthly file or of one of its parts.
+MONTH_IN_PATH = r".*_tripdata_([^/]*)\.parquet"
+
 
 def monthly_path(root: str, feed: Feed, month: str) -> str:
     return f"{root}/{feed.name}/{feed.name}_tripdata_{month}.parquet"
@@ -76,16 +80,35 @@ def read_feed_files(
     )
 
 
-def read_year(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def read_year(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
     """Unified trips from all files named for ``year``. Files of other years are not opened."""
-    frames = []
-    for feed in FEEDS:
-        pattern = year_pattern(root, feed, year)
-        paths = filesystem.matching(spark, pattern)
-        if not paths:
-            raise FileNotFoundError(f"no {feed.name} files match {pattern}")
-        frames.append(read_feed_files(spark, feed, paths))
-    return union_all(frames)
+    return union_all(
+        read_feed_files(spark, feed, _files_of(spark, root, feed, year)) for feed in feeds
+    )
+
+
+def read_months(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """Like :func:`read_year`, with a ``file_month`` by which filters skip whole files."""
+
+    def read(file: tuple[Feed, str]) -> DataFrame:
+        feed, path = file
+        month = re.match(MONTH_IN_PATH, path)[1]
+        return read_feed_files(spark, feed, [path]).withColumn("file_month", F.lit(month))
+
+    files = [(feed, path) for feed in feeds for path in _files_of(spark, root, feed, year)]
+    return union_all(concurrently(spark, read, files))
+
+
+def _files_of(spark: SparkSession, root: str, feed: Feed, year: int) -> list[str]:
+    pattern = year_pattern(root, feed, year)
+    paths = filesystem.matching(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"no {feed.name} files match {pattern}")
+    return paths
 
 
 def _file_name(uri: Column) -> Column:

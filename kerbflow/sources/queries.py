@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.dataset import TripData
+from kerbflow.dataset import TripData, open_trips
 from kerbflow.operators.conform import union_all
 from kerbflow.schema import FEEDS, UNIFIED_SCHEMA, YELLOW
 from kerbflow.sources import inspection
@@ -14,25 +14,25 @@ from kerbflow.sources.zone_csv import load_zone_lines
 
 def describe_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns and types of each published source; fails if the build would miss a column."""
-    sources = _sources(TripData(spark, data_dir))
+    sources = _sources(open_trips(spark, data_dir))
     published = {name: rows.drop("file_month") for name, rows in sources.items()}
     return inspection.describe(spark, published)
 
 
 def preview_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five raw rows of each source."""
-    return inspection.preview(_sources(TripData(spark, data_dir)))
+    return inspection.preview(_sources(open_trips(spark, data_dir)))
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The zone lookup parsed from CSV lines; malformed lines are reported, not loaded."""
-    lines = TripData(spark, data_dir).table("zone_csv_lines")
+    lines = open_trips(spark, data_dir).table("zone_csv_lines")
     return load_zone_lines(lines, Warehouse.at(spark, target))
 
 
 def read_drifting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both deliveries of the yellow feed in one schema, though their column types differ."""
-    data = TripData(spark, data_dir)
+    data = open_trips(spark, data_dir)
     deliveries = {"first": YELLOW.table, "second": "yellow_redelivered"}
     return union_all(
         read_feed_files(spark, YELLOW, [data.path(table)], keep=["file_month"]).select(

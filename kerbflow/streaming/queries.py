@@ -6,7 +6,7 @@ stopped and reads only new files. Without a target it starts in a new scratch wa
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.plans.fact_table import read_facts
+from kerbflow.plans.fact_table import keep_zones, read_facts
 from kerbflow.schema import FHV
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming import base_runs, demand, facts, verdicts
@@ -19,7 +19,7 @@ def stream_build_analytics(
 ) -> DataFrame:
     """Conform, clean and enrich arriving trips into the fact table."""
     streams, warehouse = TripStreams(spark, data_dir), Warehouse.at(spark, target)
-    catch_up(facts.append_facts(streams.unified(), streams.zones, warehouse))
+    catch_up(facts.append_facts(streams.unified(), keep_zones(streams.zones, warehouse), warehouse))
     return read_facts(warehouse)
 
 
@@ -28,7 +28,7 @@ def stream_quality_counters(
 ) -> DataFrame:
     """Keep bad-row counters for every arriving file."""
     warehouse = Warehouse.at(spark, target)
-    running = facts.file_counters(TripStreams(spark, data_dir).unified(keep=["file_month"]))
+    running = facts.file_counters(TripStreams(spark, data_dir).delivered())
     catch_up(facts.maintain_counters(running, warehouse))
     return warehouse.read_or_empty(facts.COUNTER_TABLE, running.schema)
 

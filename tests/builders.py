@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kerbflow.plans.year import ZONE_FILE
-from kerbflow.schema import FEEDS, REPLY_LOG_SCHEMA, TEXT, YELLOW, ZONE_SCHEMA, extended
+from kerbflow.schema import FEEDS, REPLY_LOG_SCHEMA, TEXT, YELLOW, ZONE_FILE, ZONE_SCHEMA, extended
 from kerbflow.sources.monthly_files import monthly_path
 
 MONDAY = datetime(2025, 6, 2, 10)

@@ -48,6 +48,13 @@ def test_the_tip_percentage_is_a_mean_of_rates(spark, tmp_path):
     assert rows_of(queries.tip_profile(spark, folder)) == [("yellow", 4.0, 30.0, 3, 3)]
 
 
+def test_speed_is_all_miles_over_all_hours_of_the_plausible_trips(spark, tmp_path):
+    plausible = [trip(seconds=600, trip_distance=5.0), trip(seconds=3000, trip_distance=7.0)]
+    others = [trip(seconds=None), trip(seconds=80_000), trip(trip_distance=900.0)]
+    speeds = queries.speed_by_hour(spark, write_tables(tmp_path, yellow_trips=plausible + others))
+    assert rows_of(speeds) == [("North", "weekday", 10, 5, 2, 12.0)]
+
+
 def test_swings_compare_with_the_latest_date_that_has_trips(spark, tmp_path):
     days = [datetime(2025, 6, 1)] * 10 + [datetime(2025, 6, 2)] * 15 + [datetime(2025, 6, 5, 7)] * 3
     folder = write_tables(tmp_path, fhv_trips=[trip(day) for day in days])

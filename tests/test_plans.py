@@ -11,7 +11,7 @@ from kerbflow import TripData, Warehouse
 from kerbflow.plans import monthly_load, queries, zone_refresh
 from kerbflow.plans.fact_table import TableConflictError, read_facts
 from kerbflow.plans.year import run_year
-from kerbflow.schema import FACT_TABLE, FEEDS, ZONE_SCHEMA
+from kerbflow.schema import FACT_TABLE, FEEDS, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
 from kerbflow.sources.zone_csv import parse_zone_lines
 from kerbflow.streaming.queries import stream_build_analytics
@@ -59,7 +59,8 @@ def test_a_stopped_year_is_finished_by_running_it_again(spark, tmp_path, warehou
     assert sorted(rows_of(summary.select("trip_type", "raw_rows", "kept_rows"))) == sql_rows(
         folder, "SELECT trip_type, raw_rows, kept_rows FROM cleaning_loss_by_rule ORDER BY ALL"
     )
-    stored = {path.name for path in Path(warehouse.root).iterdir()}
+    stored = {path.name for path in Path(warehouse.root).iterdir()} - {ZONE_TABLE}
+    assert_same_table(spark.table(f"whole_year.{ZONE_TABLE}"), run_sql(folder, "FROM taxi_zones"))
     assert len(stored) == 27
     assert spark.table("whole_year.trip_profile").count() == 2
     assert spark.table(f"whole_year.{FACT_TABLE}").count() == read_facts(warehouse).count()
@@ -181,7 +182,7 @@ def test_a_zone_refresh_rewrites_outdated_dates_only_and_once(spark, tmp_path, w
     ]
     files = data_files(warehouse)
     assert march_files < files
-    stored_zones = warehouse.read(zone_refresh.ZONE_TABLE, ZONE_SCHEMA)
+    stored_zones = warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
     zone_refresh.refresh_zones(stored_zones, edition, warehouse)
     assert data_files(warehouse) == files
-    assert warehouse.read(zone_refresh.ZONE_TABLE, ZONE_SCHEMA).count() == 3
+    assert warehouse.read(ZONE_TABLE, ZONE_SCHEMA).count() == 3

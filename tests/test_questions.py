@@ -7,7 +7,7 @@ from math import nan
 import pytest
 from pyspark.errors import AnalysisException
 
-from kerbflow.questions import adhoc, queries, replies, screening
+from kerbflow.questions import adhoc, queries, replies, screening, workload
 from kerbflow.schema import FACT_TABLE
 from kerbflow.sources.catalog import register_files
 from tests.builders import MONDAY, route, trip, write_tables
@@ -61,6 +61,17 @@ def test_only_a_strict_json_object_is_unpacked(spark):
     assert extracted == [(text, sql, why, not sql) for text, (sql, why) in EXTRACTED.items()]
 
 
+def test_statements_that_differ_in_values_and_spacing_share_a_shape(spark):
+    statements = [
+        "SELECT p90 FROM t WHERE id IN (1, 2.5) AND day = 'it''s';",
+        "select p90\n  from t where id in (7) and day = ''",
+        "DELETE FROM t",
+    ]
+    assert rows_of(workload.frequent_shapes(texts(spark, statements), "text")) == [
+        ("select p90 from t where id in (?) and day = ?", 2)
+    ]
+
+
 def test_a_refused_statement_runs_and_builds_nothing(spark, small_dir, warehouse):
     with pytest.raises(adhoc.StatementRefused) as refusal:
         queries.run_adhoc_select(spark, small_dir, "DROP TABLE trips_analytics", warehouse.root)
