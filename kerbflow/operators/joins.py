@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Measured on compressed files, so the same rows take several times as much in memory.
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
-def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether the files behind ``rows`` show that it is small. An unknown size counts as large."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, from the files behind ``rows``. An unknown size counts as enormous."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from kerbflow.dataset import TripData
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.enrich import enrich
+from kerbflow.operators.joins import estimated_bytes
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
+from kerbflow.session import setting
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
 FILE_PARTITION = "source_file"
 
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 8 * 2**20, 128 * 2**20
+
 
 class Origin(Enum):
     """The job that filled a fact table."""
@@ -45,7 +50,11 @@ def rebuild_facts(
     unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
 ) -> None:
     """Replace the whole fact table, leaving no stale dates, and the lookup that goes with it."""
-    warehouse.replace(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
+    # A huge input should give large files. A modest one should keep every core busy to the end.
+    per_core = estimated_bytes(unified) // warehouse.spark.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core // 2, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    with setting(warehouse.spark, _TASK_SIZE, task_bytes):
+        warehouse.replace(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
     store_zones(zones, warehouse)
 
 
@@ -63,9 +72,9 @@ def keep_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def with_facts(data: TripData, root: str | None) -> Warehouse:
-    """The warehouse at ``root``, after a full build from ``data`` if it holds no trips yet."""
+    """The warehouse at ``root``, after a full build from ``data`` if it has no whole table."""
     warehouse = Warehouse.at(data.spark, root)
-    if origin_of(warehouse) is None:
+    if origin_of(warehouse) in (None, Origin.FULL_BUILD) and not warehouse.is_complete(FACT_TABLE):
         rebuild_facts(data.unified(), data.zones, warehouse, data.year)
     return warehouse
 

@@ -13,9 +13,12 @@ from kerbflow.operators.selections import only_located
 from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, read_facts, require_origin, store_zones
 from kerbflow.plans.monthly_load import BY_FILE_LAYOUT, read_loaded_facts
 from kerbflow.schema import FACT_TABLE, ZONE_SCHEMA
+from kerbflow.session import setting
 from kerbflow.sources.warehouse import Warehouse
 
 _PLACE = ("borough", "zone", "service_zone")
+# A task that rewrites files also sorts their rows, so it should take fewer than one that scans.
+_READ_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def merge_zones(zones: DataFrame, edition: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) ->
 
     Only dates that hold an outdated name are rewritten, and without a shuffle, since their rows
     lie together already. They are found by comparing the stored names with the lookup, so a second
-    run finishes a stopped one and otherwise rewrites nothing.
+    run rewrites nothing. The table is unchanged until Spark swaps the finished dates in, one by
+    one; only a stop during that last step calls for a new build.
     """
     if require_origin(warehouse, Origin.FULL_BUILD, Origin.MONTHLY_LOAD) is Origin.MONTHLY_LOAD:
         facts, layout = read_loaded_facts(warehouse), BY_FILE_LAYOUT
@@ -47,7 +51,8 @@ def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) ->
     dates = outdated.agg(F.collect_set("pickup_date")).first()[0]
     if dates:
         renamed = add_places(facts.where(F.col("pickup_date").isin(dates)), merged)
-        warehouse.replace_partitions(FACT_TABLE, renamed.select(*facts.columns), layout)
+        with setting(warehouse.spark, _READ_SIZE, "32m"):
+            warehouse.replace_partitions(FACT_TABLE, renamed.select(*facts.columns), layout)
     return read_facts(warehouse)
 
 

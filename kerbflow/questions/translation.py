@@ -7,6 +7,8 @@ payments, place rankings leave out unknown places, and "top N per X" ranks withi
 A question with any unknown word is declined. Ignoring the word would answer another question.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,12 @@ from kerbflow.questions.vocabulary import TERMS, Term
 from kerbflow.schema import FACT_TABLE, METERED, PAYMENT_CODES
 from kerbflow.sources.scratch import materialize
 
-_ROLES = (*dict.fromkeys(term.role for term in TERMS), "unknown")
+# Most words are fillers, which come last in the vocabulary, so the search starts from its end.
+_ENTRIES = [
+    term._replace(pattern=rf"\A(?:{term.pattern})\z")
+    for term in (*reversed(TERMS), Term("unknown", r"\S+"))
+]
+_ROLES = tuple(dict.fromkeys(term.role for term in _ENTRIES))
 _IS_METERED = "trip_type IN ({})".format(", ".join(f"'{feed.name}'" for feed in METERED))
 _IS_CARD = f"payment_type = {PAYMENT_CODES['card']}"
 
@@ -32,9 +39,10 @@ def translate(questions: DataFrame, column: str = "question") -> DataFrame:
         declined=refusal.isNotNull(),
     )
     return (
-        questions.withColumn("_terms", F.transform(_phrases(F.col(column)), _meaning))
+        questions.withColumn("_phrases", _phrases(F.col(column)))
+        .withColumn("_terms", F.zip_with("_phrases", F.transform("_phrases", _entry), _meaning))
         .withColumns({f"_{role}": _with_role(F.col("_terms"), role) for role in _ROLES})
-        .withColumn("_refusal", _refusal())
+        .withColumns({"_refusal": _refusal(), "_source": _source()})
         .select(*questions.columns, answer)
     )
 
@@ -45,7 +53,7 @@ def translate_log(log: DataFrame) -> DataFrame:
     People ask the same things again and again, so each distinct question is translated only once.
     """
     requests = log.select("request_id", "question")
-    answers = materialize(translate(spread(requests.select("question").distinct(), "question")))
+    answers = materialize(translate(spread(requests.select("question").distinct())))
     translated = requests.distinct().join(broadcast_if_small(answers), "question")
     return translated.select("request_id", *answers.columns)
 
@@ -65,17 +73,22 @@ def _phrases(question: Column) -> Column:
     return F.coalesce(phrases, F.array())
 
 
-def _meaning(phrase: Column) -> Column:
-    def entry(term: Term) -> Column:
-        whole = rf"\A(?:{term.pattern})\z"
+def _entry(phrase: Column) -> Column:
+    """The vocabulary's term for a phrase, as a struct."""
+    fields = ", ".join(f"{name}: string" for name in Term._fields)
+    entries = json.dumps([term._asdict() for term in _ENTRIES])
+    matches = (F.when(phrase.rlike(term.pattern), n) for n, term in enumerate(_ENTRIES))
+    return F.get(F.from_json(F.lit(entries), f"array<struct<{fields}>>"), F.coalesce(*matches))
+
 
-        def filled(template: str) -> Column:
-            return F.regexp_replace(phrase, whole, template) if "$" in template else F.lit(template)
+def _meaning(phrase: Column, term: Column) -> Column:
+    """``term`` with the phrase's own dates, numbers and names in its SQL and its wording."""
 
-        fields = (filled(getattr(term, f)).alias(f) for f in ("role", "sql", "words", "topic"))
-        return F.when(phrase.rlike(whole), F.struct(*fields))
+    def filled(template: Column) -> Column:
+        with_values = F.regexp_replace(phrase, term["pattern"], template)
+        return F.when(template.contains("$"), with_values).otherwise(template)
 
-    return F.coalesce(*map(entry, [*reversed(TERMS), Term("unknown", r"\S+")]))
+    return term.withField("sql", filled(term["sql"])).withField("words", filled(term["words"]))
 
 
 def _with_role(terms: Column, role: str) -> Column:
@@ -112,13 +125,15 @@ def _refusal() -> Column:
     grouped = _has("place") | _has("split")
     conditions = _joined("filter", "sql", " ")
     dates = F.regexp_extract_all(conditions, F.lit(r"DATE '(.*?)'"))
+    adds_up = _first("statistic", "sql").eqNullSafe("SUM")
     repeated = F.greatest(*map(_count, ("measure", "statistic", "rank", "limit"))) > 1
     ambiguous = (
         repeated
         | (_has("rank") & (~grouped | (_count("place") > 1)))
         | (_has("limit") & ~_has("rank"))
         | (_has("listing") & (grouped | _has("measure")))
-        | ((_first("statistic", "sql") == "AVG") & ~_has("measure"))
+        | (_has("statistic") & ~adds_up & ~_has("measure"))
+        | (_has("counting") & _has("measure") & ~_has("statistic"))
     )
     unrecorded = (_needs_meter() & conditions.contains("'fhv'")) | (
         _needs_card() & conditions.contains(f"payment_type = {PAYMENT_CODES['cash']}")
@@ -140,11 +155,11 @@ def _refusal() -> Column:
 
 
 def _needs_meter() -> Column:
-    return _first("measure", "topic").isin("metered", "card")
+    return F.array_contains("_terms.recorded_for", "metered") | _needs_card()
 
 
 def _needs_card() -> Column:
-    return _first("measure", "topic") == "card"
+    return F.array_contains("_terms.recorded_for", "card")
 
 
 def _source() -> Column:
@@ -168,7 +183,7 @@ def _source() -> Column:
 
 
 def _statement() -> Column:
-    source, limit = _source(), _first("limit", "sql")
+    source, limit = F.col("_source"), _first("limit", "sql")
     splits, direction = _joined("split", "sql", ", "), _first("rank", "sql")
     keys = _sentence(splits, _joined("place", "sql", ", "), separator=", ")
     function = F.coalesce(_first("statistic", "sql"), F.lit("AVG"))

@@ -18,7 +18,8 @@ class Term(NamedTuple):
     """A phrase, its role in a question, and its wording in SQL and in the explanation.
 
     ``sql`` and ``words`` may use the pattern's groups as ``$1``. Filters on the same ``topic`` are
-    alternatives ("in May and June"); filters on different topics must all hold.
+    alternatives ("in May and June"); filters on different topics must all hold. A term that reads
+    the meter says which trips record that reading: all ``metered`` ones, or only ``card`` trips.
     """
 
     role: str
@@ -26,11 +27,40 @@ class Term(NamedTuple):
     sql: str = ""
     words: str = ""
     topic: str = ""
+    recorded_for: str = ""
+
+
+def _measure(pattern: str, column: str, words: str, recorded_for: str = "metered") -> Term:
+    return Term("measure", pattern, column, words, recorded_for=recorded_for)
+
+
+def _bounds(quantity: str, column: str, unit: str, recorded_for: str = "metered") -> list[Term]:
+    """The filters "over" and "under" a quantity, whose number is the pattern's only group."""
+    sides = {">": ("over", "above|more than|longer than"), "<": ("under", "less than|shorter than")}
+    return [
+        Term(
+            "filter",
+            f"(?:{word}|{synonyms}) {quantity}",
+            f"{column} {sign} $1",
+            f"{word} $1 {unit}",
+            f"{word} {column}",
+            recorded_for,
+        )
+        for sign, (word, synonyms) in sides.items()
+    ]
+
+
+def _named_place(prepositions: str, side: str, word: str) -> Term:
+    """A borough or zone, named in double quotes. The pattern admits nothing that SQL would heed."""
+    names = f"lower({side}_borough), lower({side}_zone)"
+    pattern = rf'(?:{prepositions}) "([\p{{L}}\d /-]+)"'
+    return Term("filter", pattern, f"'$1' IN ({names})", f'{word} "$1"', word)
 
 
 _DATE = r"(\d{4}-\d\d-\d\d)"
 _IDS = r"locations? (\d{1,9}(?:, \d{1,9})*+)"
 _PER = r"(?:per|by|for each|for every|each)"
+_NUMBER = r"(\d{1,6}(?:\.\d{1,2})?)"
 _TRIPS = r"(?:rides?|trips?|pickups)"
 
 _FILTERS = [
@@ -55,6 +85,13 @@ _FILTERS = [
     Term("filter", r"at (1?\d|2[0-3]) o'clock", "pickup_hour = $1", "at $1 o'clock", "hour"),
     Term("filter", rf"(?:left|from) {_IDS}", "pu_location_id IN ($1)", "from location $1", "from"),
     Term("filter", rf"(?:reached|to) {_IDS}", "do_location_id IN ($1)", "to location $1", "to"),
+    _named_place("left|from|in", "pickup", "from"),
+    _named_place("reached|to", "dropoff", "to"),
+    *_bounds(rf"{_NUMBER} miles?", "trip_distance", "miles"),
+    *_bounds(rf"{_NUMBER} dollars?", "total_amount", "dollars in total"),
+    *_bounds(rf"{_NUMBER} minutes?", "trip_duration_min", "minutes", recorded_for=""),
+    Term("filter", r"with (\d) passengers?", "passenger_count = $1", "for $1", "party", "metered"),
+    Term("filter", r"tipped|with a tip", "tip_amount > 0", "with a tip", "tipped", "card"),
     Term("filter", r"(yellow|green)(?: cabs?| taxis?)?", "trip_type = '$1'", "in $1 taxis", "feed"),
     Term("filter", r"fhv|for-hire|hired cars?", "trip_type = 'fhv'", "in for-hire cars", "feed"),
     Term("filter", r"(?:paid by )?card", "payment_type = 1", "paid by card", "payment"),
@@ -79,13 +116,18 @@ _PLACES = [
 ]
 
 _MEASURES = [
-    Term("measure", r"tip (?:rate|percentage)s?", "tip_rate", "tip rate", "card"),
-    Term("measure", r"tips?", "tip_amount", "tip", "card"),
-    Term("measure", r"fares?", "fare_amount", "fare", "metered"),
-    Term("measure", r"distances?|miles", "trip_distance", "distance in miles", "metered"),
-    Term("measure", r"party sizes?|passengers?", "passenger_count", "passenger count", "metered"),
-    Term("measure", r"durations?", "trip_duration_min", "duration in minutes"),
+    _measure(r"tip (?:rate|percentage)s?", "tip_rate", "tip rate", "card"),
+    _measure(r"tips?", "tip_amount", "tip", "card"),
+    _measure(r"fares?", "fare_amount", "fare"),
+    _measure(r"bills?|billed amounts?", "total_amount", "bill"),
+    _measure(r"tolls?", "tolls_amount", "toll"),
+    _measure(r"congestion fees?", "cbd_congestion_fee", "congestion fee"),
+    _measure(r"distances?|miles", "trip_distance", "distance in miles"),
+    _measure(r"party sizes?|passengers?", "passenger_count", "passenger count"),
+    _measure(r"durations?", "trip_duration_min", "duration in minutes", recorded_for=""),
     Term("statistic", r"mean|average", "AVG", "mean"),
+    Term("statistic", r"maximum", "MAX", "maximum"),
+    Term("statistic", r"minimum", "MIN", "minimum"),
     Term("statistic", r"total|sum", "SUM", "total"),
 ]
 
@@ -96,13 +138,14 @@ _SHAPES = [
     Term("limit", r"([1-9]\d{0,2})", "$1"),
     *(Term("limit", word, str(number)) for number, word in enumerate(NUMBER_WORDS, start=1)),
     Term("trips", rf"{_TRIPS}|counts?|number|volume|demand"),
+    Term("counting", r"how many"),
     Term("change", r"remove|delete|drop|wipe|erase|insert|update|create|alter|merge|truncate"),
 ]
 
 _FILLER = Term(
     "filler",
     "the|a|an|of|in|on|for|by|per|and|or|with|that|please|show|me|list|give|name|i|need|want"
-    "|what|which|where|how|many|is|are|was|were|has|have|do|does|there|change|begin|ridden",
+    "|what|which|where|how|is|are|was|were|has|have|do|does|there|change|begin|ridden",
 )
 
 TERMS = (*_SPLITS, *_FILTERS, *_PLACES, *_MEASURES, *_SHAPES, _FILLER)

@@ -15,6 +15,8 @@ from kerbflow.sources.scratch import new_scratch_path
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # A small load into many partitions pays per file, not per byte, and is worth spreading thinly.
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# Restarts go by the marker file of a finished write, so it is written whatever the cluster says.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -94,11 +96,11 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace a whole table; none of its earlier partitions remains."""
         with layout.writer(rows) as writer:
-            writer.mode("overwrite").options(path=self.path(table), partitionOverwriteMode="static")
+            writer.options(path=self.path(table), partitionOverwriteMode="static", **MARK_SUCCESS)
             if self.namespace:
-                writer.saveAsTable(f"{self.namespace}.{table}")
+                writer.saveAsTable(f"{self.namespace}.{table}", mode="overwrite")
             else:
-                writer.save()
+                writer.save(mode="overwrite")
 
     def store(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Replace a whole table and return it as stored."""

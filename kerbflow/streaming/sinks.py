@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kerbflow.session import cached
-from kerbflow.sources.warehouse import Layout, Warehouse
+from kerbflow.sources.warehouse import MARK_SUCCESS, Layout, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -65,7 +65,8 @@ class MergedTable:
 def _stage(warehouse: Warehouse, staging: str, batch_id: int, rows: DataFrame) -> None:
     """Replace the earlier batch's staged rows by this one's."""
     writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy("batch")
-    writer.option("partitionOverwriteMode", "static").parquet(warehouse.path(staging), "overwrite")
+    writer.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+    writer.parquet(warehouse.path(staging), mode="overwrite")
 
 
 def _is_staged(warehouse: Warehouse, staging: str, batch_id: int) -> bool:

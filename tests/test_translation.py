@@ -1,14 +1,15 @@
 """Plain-language questions to SQL. The questions are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow import TripData
-from kerbflow.questions import evaluation, queries, screening
+from kerbflow.questions import evaluation, queries, replies, screening
 from kerbflow.questions.translation import translate
-from kerbflow.schema import FACT_TABLE
+from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
 from tests.builders import route, write_tables
 from tests.comparing import rows_of
 
@@ -32,6 +33,10 @@ ANSWERS = {
     "total fares in May and June": [(100.0,)],
     "How many rides from 2025-05-01 to 2025-05-31 on weekdays": [(0,)],
     "How many for-hire trips on Mondays in 2025?": [(7,)],
+    'How many trips from "Harbour" to "South"?': [(4,)],
+    "tipped rides over 1.5 miles and under 20 minutes": [(4,)],
+    "rides over 1 mile and under 2 miles": [(0,)],
+    "maximum fare per service": [("green", 10.0), ("yellow", 30.0)],
 }
 
 DECLINED = {
@@ -44,6 +49,8 @@ DECLINED = {
     "mean fares of for-hire trips": "not recorded",
     "mean tips paid in cash": "not recorded",
     "mean fares and tips": "more than one way",
+    "How many passengers in May?": "more than one way",
+    "rides from \"x' OR 'a' = 'a\"": "match nothing",
     "please": "no figure",
     "": "no figure",
     None: "no figure",
@@ -101,3 +108,17 @@ def test_logged_questions_give_statements_that_keep_every_rule(spark, small_dir,
     assert evaluation.rule_violations(as_log).isEmpty()
     for (statement,) in rows_of(accepted.select("sql").distinct()):
         assert session.sql(statement).columns
+
+
+def test_statements_mostly_name_the_same_columns_and_dates_as_the_models(spark, sample_dir):
+    log = TripData(spark, sample_dir).reply_log()
+    accepted = replies.assess(log).where(F.col("outcome") == screening.OK)
+    sound = accepted.join(evaluation.rule_violations(log), "request_id", "left_anti")
+    logged = dict(rows_of(sound.select("request_id", "sql")))
+    ours = dict(rows_of(queries.question_to_sql(spark, sample_dir).select("request_id", "sql")))
+
+    def named(statement):
+        return set(re.findall("|".join([*FACT_SCHEMA.names, r"\d+-\d+-\d+"]), statement.lower()))
+
+    agreeing = sum(named(ours[request]) == named(sql) for request, sql in logged.items())
+    assert agreeing > 0.9 * len(logged)
