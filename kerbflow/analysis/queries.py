@@ -82,7 +82,8 @@ def holiday_swings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup location's three most unusual days."""
-    return anomalies.zone_day_anomalies(open_trips(spark, data_dir).trips())
+    data = open_trips(spark, data_dir)
+    return anomalies.zone_day_anomalies(data.trips(), data.year)
 
 
 def pickups_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def zone_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at which hours vehicles pile up or drain away."""
     data = open_trips(spark, data_dir)
-    return geography.zone_flows_by_hour(data.trips(), data.zones)
+    return geography.zone_flows_by_hour(data.cleaned(), data.zones)
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,13 +156,13 @@ def route_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per one-mile bin."""
-    return fares.fare_by_distance(open_trips(spark, data_dir).trips(METERED))
+    return fares.fare_by_distance(open_trips(spark, data_dir).cleaned(METERED))
 
 
 def flat_fare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes on which a single fare prevails."""
     data = open_trips(spark, data_dir)
-    return fares.flat_fare_routes(data.trips(METERED), data.zones)
+    return fares.flat_fare_routes(data.cleaned(METERED), data.zones)
 
 
 def tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.dataset import YEAR_SETTING
 from kerbflow.operators.conform import MissingColumnError
 from kerbflow.plans.fact_table import TableConflictError
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
@@ -21,11 +23,14 @@ from kerbflow.sources.warehouse import Warehouse
 # Mistakes in the input or the request, which deserve a message and not a stack trace.
 _USER_ERRORS = (
     AnalysisException,
+    argparse.ArgumentError,
     FileNotFoundError,
     MissingColumnError,
     StatementRefused,
     TableConflictError,
 )
+# Options of the query command that only some queries take.
+_QUERY_OPTIONS = ("target", "month", "day", "condition")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -52,8 +57,12 @@ def _year(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
-    stores_tables = "target" in inspect.signature(query).parameters
-    return query(spark, options.data, **({"target": options.target} if stores_tables else {}))
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if unwanted := given.keys() - inspect.signature(query).parameters:
+        raise argparse.ArgumentError(None, f"{options.name} takes no --{min(unwanted)}")
+    if options.year:
+        spark.conf.set(YEAR_SETTING, options.year)
+    return query(spark, options.data, **given)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the ready-made queries")
 
-    def command(name: str, run: object, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--master", help="Spark master, if Spark's own settings name none")
@@ -89,8 +98,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--data", required=True, help="published files, input tables or a warehouse")
+    query.add_argument("--year", type=int, help=f"year of the trips (default: {DEFAULT_YEAR})")
     query.add_argument("--target", help="warehouse folder, for queries that store tables")
+    query.add_argument("--month", type=int, choices=range(1, 13), help="for audit_one_month")
+    query.add_argument("--day", type=date.fromisoformat, help="for day_drilldown")
+    query.add_argument("--condition", help="SQL condition, for list_matching_trips")
 
     sql = command("sql", _sql, "run one read-only statement on the stored fact table")
     sql.add_argument("statement")

@@ -30,6 +30,8 @@ from kerbflow.sources import filesystem, monthly_files
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import read_zone_file
 
+YEAR_SETTING = "spark.kerbflow.year"
+
 
 @dataclass(frozen=True)
 class TripData:
@@ -139,8 +141,12 @@ class StoredTrips(TripData):
     cleaned = trips = facts
 
 
-def open_trips(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> TripData:
-    """The trips in ``folder``, whether it holds input tables, published files or a warehouse."""
+def open_trips(spark: SparkSession, folder: str, year: int | None = None) -> TripData:
+    """The trips in ``folder``, whether it holds input tables, published files or a warehouse.
+
+    Without a ``year``, the session's ``spark.kerbflow.year`` applies, or else the default year.
+    """
+    year = year or int(spark.conf.get(YEAR_SETTING, None) or DEFAULT_YEAR)
     if not filesystem.any_matching(spark, f"{folder}/*_trips.parquet"):
         if filesystem.exists(spark, f"{folder}/{ZONE_FILE}"):
             return PublishedTrips(spark, folder, year)

@@ -1,25 +1,30 @@
 """The models, fitted and applied to a data folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.dataset import open_trips
+from kerbflow.dataset import TripData, open_trips
 from kerbflow.models import demand, duration, fare_fit, pickup_borough, rhythms, tipping
+from kerbflow.models.features import LAST_QUARTER
 from kerbflow.schema import FHV, METERED
 
 
 def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base fare and price per mile of each metered service."""
-    return fare_fit.fare_distance_fit(open_trips(spark, data_dir).trips(METERED))
+    return fare_fit.fare_distance_fit(open_trips(spark, data_dir).cleaned(METERED))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted durations of the last quarter's metered trips."""
-    return duration.predict_durations(open_trips(spark, data_dir).trips(METERED))
+    data = open_trips(spark, data_dir)
+    return duration.predict_durations(data.trips(METERED), _last_quarter(data))
 
 
 def card_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a tip on each of the last quarter's card trips."""
-    return tipping.predict_tips(open_trips(spark, data_dir).facts(METERED))
+    data = open_trips(spark, data_dir)
+    return tipping.predict_tips(data.facts(METERED), _last_quarter(data))
 
 
 def fhv_pickup_borough_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +41,7 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup locations in four groups by their weekday and weekend curves."""
     return rhythms.cluster_profiles(rhythms.rhythm_profiles(open_trips(spark, data_dir).trips()))
+
+
+def _last_quarter(data: TripData) -> date:
+    return LAST_QUARTER.replace(year=data.year)

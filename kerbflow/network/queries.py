@@ -17,7 +17,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest typical travel time between every two connected zones."""
     data = open_trips(spark, data_dir)
-    return quickest_chains(route_legs(data.trips(), data.zones))
+    return quickest_chains(route_legs(data.cleaned(), data.zones))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def build_trips_analytics(
 ) -> DataFrame:
     """Clean and enrich all trips, and store them as the date-partitioned fact table."""
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
-    rebuild_facts(data.unified(), data.zones, warehouse)
+    rebuild_facts(data.unified(), data.zones, warehouse, data.year)
     return read_facts(warehouse)
 
 
@@ -28,7 +28,8 @@ def incremental_monthly_load(
 ) -> DataFrame:
     """Add the monthly files that are not loaded yet, and show what each brought to each date."""
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
-    monthly_load.load_new_files(data.delivered(), keep_zones(data.zones, warehouse), warehouse)
+    zones = keep_zones(data.zones, warehouse)
+    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year)
     return (
         monthly_load.read_loaded_facts(warehouse)
         .groupBy("trip_type", "file_month", "pickup_date")
@@ -50,11 +51,11 @@ def replace_redelivered_months(
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
     days = ["trip_type", "pickup_date"]
     zones = keep_zones(data.zones, warehouse)
-    monthly_load.load_new_files(data.delivered(), zones, warehouse)
+    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year)
     first = monthly_load.read_loaded_facts(warehouse)
     before = materialize(first.groupBy(*days).agg(F.count("*").alias("trips_before")))
 
-    monthly_load.replace_files(data.redelivered(), zones, warehouse)
+    monthly_load.replace_files(data.redelivered(), zones, warehouse, data.year)
     after = (
         monthly_load.read_loaded_facts(warehouse)
         .groupBy(*days)

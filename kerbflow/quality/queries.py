@@ -19,7 +19,8 @@ from kerbflow.sources.warehouse import Warehouse
 
 def audit_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncleaned rows with missing places or bad times, per feed."""
-    return audits.audit_bad_rows(audits.count_defects(open_trips(spark, data_dir).unified()))
+    data = open_trips(spark, data_dir)
+    return audits.audit_bad_rows(audits.count_defects(data.unified(), data.year), data.year)
 
 
 def audit_metered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,14 @@ def quarantine_rejected_trips(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store every row that cleaning drops, with the rules that it breaks."""
-    return rejections.quarantine(open_trips(spark, data_dir).unified(), Warehouse.at(spark, target))
+    data = open_trips(spark, data_dir)
+    return rejections.quarantine(data.unified(), Warehouse.at(spark, target), data.year)
 
 
 def cleaning_loss_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule costs each feed."""
-    return rejections.loss_by_rule(open_trips(spark, data_dir).unified())
+    data = open_trips(spark, data_dir)
+    return rejections.loss_by_rule(data.unified(), data.year)
 
 
 def report_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_nulls_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null distances and fares per feed."""
-    return build_reports.nulls_by_type(open_trips(spark, data_dir).trips())
+    return build_reports.nulls_by_type(open_trips(spark, data_dir).cleaned())
 
 
 def column_presence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,8 @@ def verify_stored_facts(spark: SparkSession, data_dir: str, target: str | None =
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each monthly file that belong to another month."""
-    return deliveries.late_rows_by_file(open_trips(spark, data_dir).delivered())
+    data = open_trips(spark, data_dir)
+    return deliveries.late_rows_by_file(data.delivered(), data.year)
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,8 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incomplete_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months so quiet that their file is probably cut short."""
-    return deliveries.incomplete_months(open_trips(spark, data_dir).by_hour())
+    data = open_trips(spark, data_dir)
+    return deliveries.incomplete_months(data.by_hour(), data.year)
 
 
 def repeated_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,8 @@ def match_voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_takings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly takings before and after the charges that were voided."""
-    return duplicates.net_takings(open_trips(spark, data_dir).unified(METERED))
+    data = open_trips(spark, data_dir)
+    return duplicates.net_takings(data.unified(METERED), data.year)
 
 
 def unknown_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +126,14 @@ def unknown_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhv_base_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dispatch bases leave out locations."""
-    return locations.base_coverage(open_trips(spark, data_dir).trips([FHV]))
+    return locations.base_coverage(open_trips(spark, data_dir).cleaned([FHV]))
 
 
 def distance_glitch_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose glitched distance survives cleaning."""
-    return meters.distance_glitches(open_trips(spark, data_dir).trips(METERED))
+    return meters.distance_glitches(open_trips(spark, data_dir).cleaned(METERED))
 
 
 def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vendor's charges add up to the billed total."""
-    return meters.total_amount_gaps(open_trips(spark, data_dir).trips(METERED))
+    return meters.total_amount_gaps(open_trips(spark, data_dir).cleaned(METERED))

@@ -15,13 +15,21 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The reports share most of their generated code, which outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column operator slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the command line and for tests. The jobs work in any other session too."""
     builder = SparkSession.builder.appName("kerbflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def built_once(build: Callable[..., Result]) -> Callable[..., Result]:

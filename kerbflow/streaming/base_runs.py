@@ -25,36 +25,33 @@ def maintain_base_runs(trips: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     The stored runs are the only state. A late trip can extend a run or join two into one.
     """
-    pickups = (
-        only_feeds(trips, FHV)
-        .select(base_number("dispatching_base_num").alias("base"), "pickup_datetime")
-        .where(F.col("base").isNotNull())
-        .withColumn("bucket", F.pmod(F.xxhash64("base"), _BUCKETS))
-    )
-    return BASE_RUNS.maintain(
-        pickups, warehouse, lambda runs, batch: _join_spans(runs.unionByName(_day_spans(batch)))
-    )
+    pickups = only_feeds(trips, FHV).select("dispatching_base_num", "pickup_datetime")
+    return BASE_RUNS.maintain(pickups, warehouse, merge=_join_spans, summary=_day_spans)
 
 
 def _day_spans(pickups: DataFrame) -> DataFrame:
     """A base's pickups on one date always share a run, so even the largest base shrinks to days."""
     return (
-        pickups.groupBy("bucket", "base", F.to_date("pickup_datetime"))
+        pickups.groupBy("dispatching_base_num", F.to_date("pickup_datetime"))
         .agg(
             F.min("pickup_datetime").alias("run_start"),
             F.max("pickup_datetime").alias("run_end"),
             F.count("*").alias("trips"),
         )
+        .withColumn("base", base_number("dispatching_base_num"))
+        .where(F.col("base").isNotNull())
+        .withColumn("bucket", F.pmod(F.xxhash64("base"), _BUCKETS))
         .select(*BASE_RUNS.schema.names)
     )
 
 
-def _join_spans(spans: DataFrame) -> DataFrame:
+def _join_spans(runs: DataFrame, spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("bucket", "base").orderBy("run_start")
     latest_end = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.col("run_start") > latest_end + F.expr("INTERVAL 24 HOURS")
     return (
-        spans.withColumn("after_gap", after_gap)
+        runs.unionByName(spans)
+        .withColumn("after_gap", after_gap)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("bucket", "base", "run")
         .agg(

@@ -10,7 +10,7 @@ from kerbflow.plans.fact_table import keep_zones, read_facts
 from kerbflow.schema import FHV
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming import base_runs, demand, facts, verdicts
-from kerbflow.streaming.feeds import TripStreams
+from kerbflow.streaming.feeds import open_streams
 from kerbflow.streaming.sinks import catch_up
 
 
@@ -18,8 +18,9 @@ def stream_build_analytics(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Conform, clean and enrich arriving trips into the fact table."""
-    streams, warehouse = TripStreams(spark, data_dir), Warehouse.at(spark, target)
-    catch_up(facts.append_facts(streams.unified(), keep_zones(streams.zones, warehouse), warehouse))
+    streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
+    zones = keep_zones(streams.zones, warehouse)
+    catch_up(facts.append_facts(streams.unified(), zones, warehouse, streams.year))
     return read_facts(warehouse)
 
 
@@ -27,8 +28,8 @@ def stream_quality_counters(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep bad-row counters for every arriving file."""
-    warehouse = Warehouse.at(spark, target)
-    running = facts.file_counters(TripStreams(spark, data_dir).delivered())
+    streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
+    running = facts.file_counters(streams.delivered(), streams.year)
     catch_up(facts.maintain_counters(running, warehouse))
     return warehouse.read_or_empty(facts.COUNTER_TABLE, running.schema)
 
@@ -37,7 +38,7 @@ def stream_hourly_zone_demand(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep pickups and takings per zone and clock hour."""
-    streams, warehouse = TripStreams(spark, data_dir), Warehouse.at(spark, target)
+    streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
     catch_up(demand.maintain_hourly_demand(streams.cleaned(), streams.zones, warehouse))
     return demand.HOURLY_DEMAND.read(warehouse).drop(demand.HOURLY_DEMAND.partition)
 
@@ -45,7 +46,7 @@ def stream_hourly_zone_demand(
 def stream_daily_swings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each service's daily volume and flag its large swings."""
     warehouse = Warehouse.at(spark, target)
-    catch_up(demand.maintain_daily_swings(TripStreams(spark, data_dir).trips(), warehouse))
+    catch_up(demand.maintain_daily_swings(open_streams(spark, data_dir).trips(), warehouse))
     return demand.DAILY_SWINGS.read(warehouse)
 
 
@@ -54,7 +55,7 @@ def stream_base_reporting_runs(
 ) -> DataFrame:
     """Keep each dispatch base's unbroken runs of reporting."""
     warehouse = Warehouse.at(spark, target)
-    catch_up(base_runs.maintain_base_runs(TripStreams(spark, data_dir).cleaned([FHV]), warehouse))
+    catch_up(base_runs.maintain_base_runs(open_streams(spark, data_dir).cleaned([FHV]), warehouse))
     return base_runs.BASE_RUNS.read(warehouse).drop(base_runs.BASE_RUNS.partition)
 
 
@@ -63,5 +64,5 @@ def stream_screen_replies(
 ) -> DataFrame:
     """Keep one verdict per logged request."""
     warehouse = Warehouse.at(spark, target)
-    catch_up(verdicts.maintain_verdicts(TripStreams(spark, data_dir).reply_log(), warehouse))
+    catch_up(verdicts.maintain_verdicts(open_streams(spark, data_dir).reply_log(), warehouse))
     return verdicts.read_verdicts(warehouse)

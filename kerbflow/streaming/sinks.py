@@ -12,6 +12,7 @@ from kerbflow.session import cached
 from kerbflow.sources.warehouse import MARK_SUCCESS, Layout, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -45,17 +46,22 @@ class MergedTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read_or_empty(self.name, self.schema)
 
-    def maintain(self, stream: DataFrame, warehouse: Warehouse, merge: Merge) -> DataStreamWriter:
-        """A job that replaces the touched partitions by ``merge(their rows, the batch)``."""
+    def maintain(
+        self, stream: DataFrame, warehouse: Warehouse, merge: Merge, summary: Summary | None = None
+    ) -> DataStreamWriter:
+        """A job that replaces the touched partitions by ``merge(their rows, the batch)``.
+
+        A batch of single trips should first be shrunk by a ``summary``, because it is cached.
+        """
         staging = f"{_progress(self.name)}/staged"
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            with cached(summary(batch) if summary else batch) as changes:
                 # Even a replayed batch must be read, because reading it commits the stream's state.
-                touched = [row[0] for row in batch.select(self.partition).distinct().collect()]
+                touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
                 if not _is_staged(warehouse, staging, batch_id):
                     stored = self.read(warehouse).where(F.col(self.partition).isin(touched))
-                    _stage(warehouse, staging, batch_id, merge(stored, batch))
+                    _stage(warehouse, staging, batch_id, merge(stored, changes))
             staged = warehouse.read(staging, self.schema)
             warehouse.replace_partitions(self.name, staged, Layout([self.partition]))
 

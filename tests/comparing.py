@@ -38,7 +38,8 @@ def assert_same_table(frame, expected, ordered=False):
     """Same columns, types and rows; floats may differ by the order in which they were summed."""
     actual = frame.toArrow()
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(rows_of(actual), rows_of(expected), ordered)
+    if ordered or not _exactly_the_same_rows(actual, expected):
+        assert_same_rows(rows_of(actual), rows_of(expected), ordered)
 
 
 def assert_same_rows(actual, expected, ordered=False):
@@ -50,6 +51,14 @@ def assert_same_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected)
 
 
+def _exactly_the_same_rows(actual, expected):
+    """A quick, stricter test that spares large tables the comparison in Python."""
+    with duckdb.connect() as connection:
+        connection.register("actual", actual).register("expected", expected)
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").to_arrow_table()
+    return len(actual) == len(expected) and len(surplus) == 0
+
+
 def _columns(table):
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

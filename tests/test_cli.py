@@ -25,3 +25,11 @@ def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
     assert "volume_by_type" in capsys.readouterr().out
     assert main(["query", "volume_by_type", "--data", small_dir]) == 0
     assert "yellow" in capsys.readouterr().out
+
+
+def test_an_option_goes_only_to_a_query_that_takes_it(spark, small_dir, capsys):
+    options = ["--data", small_dir, "--day", "2025-06-02"]
+    assert main(["query", "day_drilldown", *options]) == 0
+    assert "|2025-06-02 " in capsys.readouterr().out
+    assert main(["query", "daily_volume", *options]) == 1
+    assert "daily_volume takes no --day" in capsys.readouterr().err
