@@ -40,7 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return 0
     try:
-        result = options.run(start_session(options.master), options)
+        spark = start_session(options.master, {"spark.log.level": options.log_level})
+        result = options.run(spark, options)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -86,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--master", help="Spark master, if Spark's own settings name none")
+        sub.add_argument("--log-level", default="ERROR", help="Spark's log level (default: ERROR)")
         sub.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         return sub

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbflow.sources.filesystem import qualified
+
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:
     """Create a catalog namespace, unless it exists."""
@@ -23,4 +25,4 @@ def register_files(
     """
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL":
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
-    return spark.catalog.createTable(table, path, file_format, schema, **options)
+    return spark.catalog.createTable(table, qualified(spark, path), file_format, schema, **options)

@@ -9,6 +9,12 @@ def resolve(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would take a relative one to lie in its own folder."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, target = resolve(spark, path)
     return filesystem.exists(target)

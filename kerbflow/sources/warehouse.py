@@ -95,8 +95,9 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace a whole table; none of its earlier partitions remains."""
+        path = filesystem.qualified(self.spark, self.path(table))
         with layout.writer(rows) as writer:
-            writer.options(path=self.path(table), partitionOverwriteMode="static", **MARK_SUCCESS)
+            writer.options(path=path, partitionOverwriteMode="static", **MARK_SUCCESS)
             if self.namespace:
                 writer.saveAsTable(f"{self.namespace}.{table}", mode="overwrite")
             else:

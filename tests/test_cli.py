@@ -1,12 +1,14 @@
 """The command line, from monthly files to an answered question."""
 
+from os.path import relpath
+
 from kerbflow.cli import main
 from tests.builders import publish_year
 
 
 def test_build_a_year_then_query_it(spark, tmp_path, capsys):
-    target = ["--target", str(tmp_path / "warehouse")]
-    assert main(["year", "--source", publish_year(tmp_path / "source"), *target]) == 0
+    target = ["--target", relpath(tmp_path / "warehouse")]
+    assert main(["year", "--source", relpath(publish_year(tmp_path / "source")), *target]) == 0
     assert "kept_rows" in capsys.readouterr().out
 
     assert main(["ask", "Which borough has the most trips?", *target]) == 0
@@ -16,6 +18,9 @@ def test_build_a_year_then_query_it(spark, tmp_path, capsys):
     assert main(["sql", "SELECT * FROM trips_analytics", "--output", output, *target]) == 0
     assert spark.read.parquet(output).count() == 3
 
+    assert main(["ask", "Will it rain?", *target]) == 1
+    assert "match nothing" in capsys.readouterr().err
+
     assert main(["sql", "DELETE FROM trips_analytics", *target]) == 1
     assert "not_select" in capsys.readouterr().err
 
