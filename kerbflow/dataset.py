@@ -133,7 +133,7 @@ class StoredTrips(TripData):
         return Warehouse(self.spark, self.folder).read(ZONE_TABLE, ZONE_SCHEMA)
 
     def raw(self, feed: Feed) -> DataFrame:
-        raise FileNotFoundError(f"{self.folder} is a warehouse and holds no uncleaned trips")
+        raise FileNotFoundError(f"the warehouse at {self.folder} holds no uncleaned trips")
 
     def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         return only_feeds(Warehouse(self.spark, self.folder).read(FACT_TABLE, FACT_SCHEMA), *feeds)

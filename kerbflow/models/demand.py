@@ -16,6 +16,8 @@ from kerbflow.sources.scratch import materialize
 _RECENT = timedelta(weeks=8)
 # Each zone's curve starts with this many imaginary trips that follow the whole city's curve.
 _PRIOR_TRIPS = 200
+# No date counts for more than this many typical dates.
+_SPIKE_FACTOR = 2
 
 
 def forecast_demand(
@@ -37,7 +39,7 @@ def forecast_demand(
     hourly = materialize(
         count_trips(pickups.join(broadcast_if_small(places), "location_id"), *hour_keys)
     )
-    history = hourly.where(F.col("pickup_date") < start)
+    history = _damp_spikes(hourly.where(F.col("pickup_date") < start))
     calendar = _calendar(holidays, date(year, 1, 1), end)
     days = _expected_days(history, calendar, start)
     shares = _shares_of_day(history.join(calendar, "pickup_date"), places)
@@ -53,6 +55,16 @@ def forecast_demand(
     )
 
 
+def _damp_spikes(history: DataFrame) -> DataFrame:
+    """Scale down the trips of freak dates, such as one that a broken clock keeps reporting."""
+    trips = F.col("trips")
+    ceiling = _SPIKE_FACTOR * F.median(trips).over(Window.partitionBy())
+    scale = F.least(ceiling / trips, F.lit(1.0)).alias("scale")
+    # One row per date of a single year.
+    scales = F.broadcast(count_trips(history, "pickup_date").select("pickup_date", scale))
+    return history.join(scales, "pickup_date").withColumn("trips", trips * F.col("scale"))
+
+
 def _calendar(holidays: DataFrame, start: date, end: date) -> DataFrame:
     """Each date's ``kind`` (a day of the week, or holiday) and whether it is a ``day_off``."""
     day, is_holiday = F.col("pickup_date"), F.col("holiday_date").isNotNull()

@@ -100,11 +100,13 @@ def _load(
     Partitions are independent, so the next files are already under way while one is finishing.
     """
     require_origin(warehouse, Origin.MONTHLY_LOAD)
+    # A partition is written like a table, but must not enter the catalog as one.
+    folders = Warehouse(warehouse.spark, warehouse.root)
 
     def write(file: SourceFile) -> SourceFile:
         of_file = (F.col("file_month") == file.file_month) & (F.col("trip_type") == file.trip_type)
         facts = facts_by_date(unified.where(of_file), zones, year)
-        Warehouse(warehouse.spark, warehouse.root).replace(file.partition, facts, FACT_LAYOUT)
+        folders.replace(file.partition, facts, FACT_LAYOUT)
         return file
 
     with in_order(warehouse.spark, write, files) as written:

@@ -138,6 +138,14 @@ def test_the_forecast_ignores_the_month_that_it_predicts(spark, awkward_dir):
     assert {row[-1] for row in rows_of(without_history)} == {0.0}
 
 
+def test_one_freak_date_barely_moves_the_forecast(spark, tmp_path):
+    usual = [route(1, 2, start=datetime(2025, 11, day, 8)) for day in range(1, 31)] * 10
+    folder = write_tables(tmp_path, fhv_trips=usual + [route(2, 1, start=AUTUMN)] * 3000)
+    forecast = frame(queries.zone_demand_forecast(spark, folder))
+    by_zone = forecast.groupby("location_id").forecast_trips.sum()
+    assert by_zone[1] == pytest.approx(310, rel=0.1) and by_zone[2] < 31
+
+
 def profiles_of(data_dir):
     counts = "SELECT pu_location_id, day_type || pickup_hour AS slot FROM fact_trips"
     trips = run_sql(data_dir, f"{counts} WHERE pu_location_id NOTNULL").to_pandas()
