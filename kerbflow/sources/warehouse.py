@@ -1,7 +1,7 @@
 """The folder of Parquet tables that the jobs write."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,12 +13,15 @@ from kerbflow.sources.scratch import new_scratch_path
 
 # Spark lists a partitioned table with one task per folder, which costs more than the listing does.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# A small load into many partitions pays per file, not per byte, and is worth spreading thinly.
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # Restarts go by the marker file of a finished write, so it is written whatever the cluster says.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def small_tasks_allowed(spark: SparkSession) -> AbstractContextManager:
+    """Let a small load into many partitions use every core. It pays per file, not per byte."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged: one folder per partition value, sorted inside files.
@@ -45,7 +48,7 @@ class Layout:
             return
         rows = rows if self.gathered else self.gather(rows)
         rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        with setting(rows.sparkSession, _SMALLEST_TASK, "16k"):
+        with small_tasks_allowed(rows.sparkSession):
             yield rows.write.format("parquet").partitionBy(*self.partition_by)
 
 

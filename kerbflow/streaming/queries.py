@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.plans.fact_table import keep_zones, read_facts
 from kerbflow.schema import FHV
-from kerbflow.sources.warehouse import Warehouse
+from kerbflow.sources.warehouse import Warehouse, small_tasks_allowed
 from kerbflow.streaming import base_runs, demand, facts, verdicts
 from kerbflow.streaming.feeds import open_streams
 from kerbflow.streaming.sinks import catch_up
@@ -20,7 +20,8 @@ def stream_build_analytics(
     """Conform, clean and enrich arriving trips into the fact table."""
     streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
     zones = keep_zones(streams.zones, warehouse)
-    catch_up(facts.append_facts(streams.unified(), zones, warehouse, streams.year))
+    with small_tasks_allowed(spark):
+        catch_up(facts.append_facts(streams.unified(), zones, warehouse, streams.year))
     return read_facts(warehouse)
 
 
