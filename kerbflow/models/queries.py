@@ -35,7 +35,7 @@ def fhv_pickup_borough_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """December's hourly pickups per zone, forecast and actual."""
     data = open_trips(spark, data_dir)
-    return demand.forecast_demand(data.trips(), data.zones, data.holidays)
+    return demand.forecast_demand(data.trips(), data.zones, data.holidays, data.year)
 
 
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
