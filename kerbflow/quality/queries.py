@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.dataset import open_trips
-from kerbflow.plans.fact_table import read_facts, with_facts
+from kerbflow.operators.enrich import build_facts
+from kerbflow.plans.fact_table import keep_zones, read_facts, with_facts
 from kerbflow.quality import (
     audits,
     build_reports,
@@ -79,9 +80,14 @@ def column_presence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_stored_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Whether each date of the stored fact table holds exactly what a new build would give."""
+    """Whether each date of the stored fact table holds exactly what a new build would give.
+
+    Place names are checked against the warehouse's own lookup, which may be a later edition.
+    """
     data = open_trips(spark, data_dir)
-    return build_reports.compare_facts(data.facts(), read_facts(with_facts(data, target)))
+    warehouse = with_facts(data, target)
+    expected = build_facts(data.unified(), keep_zones(data.zones, warehouse), data.year)
+    return build_reports.compare_facts(expected, read_facts(warehouse))
 
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

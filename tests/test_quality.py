@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from kerbflow.plans.queries import build_trips_analytics
+from kerbflow.plans.queries import build_trips_analytics, refresh_zone_names
 from kerbflow.quality import queries
 from tests.builders import trip, write_tables
 from tests.comparing import rows_of
@@ -29,6 +29,13 @@ def test_lost_doubled_and_altered_trips_show_on_their_dates(spark, tmp_path, war
     ]
 
 
+def test_refreshed_zone_names_are_not_taken_for_damage(spark, tmp_path, warehouse):
+    edition = [(1, "header"), (2, "1,North,New Harbour,Core")]
+    folder = write_tables(tmp_path / "data", green_trips=[june(1)], zone_csv_lines=edition)
+    refresh_zone_names(spark, folder, warehouse.root)
+    assert queries.verify_stored_facts(spark, folder, warehouse.root).first().agrees
+
+
 def test_copies_in_a_redelivery_are_matched_one_for_one(spark, tmp_path):
     folder = write_tables(
         tmp_path,
