@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.dataset import YEAR_SETTING
 from kerbflow.operators.conform import MissingColumnError
 from kerbflow.plans.fact_table import TableConflictError
+from kerbflow.plans.repair import UnknownDatesError
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
 from kerbflow.questions.adhoc import StatementRefused, run_select
 from kerbflow.questions.translation import translate_one
@@ -28,6 +29,7 @@ _USER_ERRORS = (
     MissingColumnError,
     StatementRefused,
     TableConflictError,
+    UnknownDatesError,
 )
 # Options of the query command that only some queries take.
 _QUERY_OPTIONS = ("target", "month", "day", "condition")

@@ -4,7 +4,8 @@
 instant, which shifts times around a clock change. The expressions here never do.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ def in_year(time: Column, year: int) -> Column:
     return in_period(time, date(year, 1, 1), date(year + 1, 1, 1))
 
 
+def on_dates(time: Column, dates: Sequence[date]) -> Column:
+    """True on any of one or more dates. The range around them lets a scan skip row groups."""
+    around = in_period(time, min(dates), max(dates) + timedelta(days=1))
+    return around & F.to_date(time).isin(*dates)
+
+
 def month_bounds(year: int, month: int) -> tuple[date, date]:
     """The first day of a month and the first day of the next."""
     return date(year, month, 1), date(year + month // 12, month % 12 + 1, 1)

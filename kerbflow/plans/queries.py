@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.dataset import open_trips
-from kerbflow.plans import monthly_load, zone_refresh
+from kerbflow.plans import monthly_load, repair, zone_refresh
 from kerbflow.plans.fact_table import keep_zones, read_facts, rebuild_facts, with_facts
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
@@ -74,3 +74,14 @@ def refresh_zone_names(spark: SparkSession, data_dir: str, target: str | None =
     edition = load_zone_lines(data.table("zone_csv_lines"), warehouse)
     refreshed = zone_refresh.refresh_zones(keep_zones(data.zones, warehouse), edition, warehouse)
     return zone_refresh.place_changes(refreshed, data.zones)
+
+
+def repair_stored_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild only those dates of the stored fact table that disagree with the feeds.
+
+    A warehouse without a fact table gets a full build first, which leaves nothing to repair.
+    """
+    data = open_trips(spark, data_dir)
+    warehouse = with_facts(data, target)
+    zones = keep_zones(data.zones, warehouse)
+    return repair.repair_facts(data.unified(), zones, warehouse, data.year)

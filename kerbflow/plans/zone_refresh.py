@@ -40,7 +40,8 @@ def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) ->
     Only dates that hold an outdated name are rewritten, and without a shuffle, since their rows
     lie together already. They are found by comparing the stored names with the lookup, so a second
     run rewrites nothing. The table is unchanged until Spark swaps the finished dates in, one by
-    one; only a stop during that last step calls for a new build.
+    one. A stop during that last step can lose a date. :mod:`kerbflow.plans.repair` restores it in a
+    fully built table, and replacing its files does so in one that was loaded month by month.
     """
     if require_origin(warehouse, Origin.FULL_BUILD, Origin.MONTHLY_LOAD) is Origin.MONTHLY_LOAD:
         facts, layout = read_loaded_facts(warehouse), BY_FILE_LAYOUT
