@@ -53,6 +53,27 @@ def trip_profile(trips: DataFrame, cap_miles: float = MAX_PLAUSIBLE_MILES) -> Da
     )
 
 
+def exact_trip_profile(trips: DataFrame, cap_miles: float = MAX_PLAUSIBLE_MILES) -> DataFrame:
+    """:func:`trip_profile` with exact lower medians, for figures that are to be published.
+
+    A sketch's answer can shift with the order in which tasks finish. These cannot, at the price of
+    a few more scans.
+    """
+    values = only_metered(trips).select("trip_type", _measure_values())
+    medians = (
+        exact_quantiles(values, ["trip_type", "measure"], "value", {"median": MEDIAN})
+        .groupBy("trip_type")
+        .agg(
+            _of_measure("trip_distance", "median").alias("median_distance_mi"),
+            _of_measure("trip_duration_min", "median").alias("median_duration_min"),
+            _of_measure("fare_amount", "median").alias("median_fare"),
+        )
+    )
+    profile = trip_profile(trips, cap_miles)
+    means = profile.drop(*medians.drop("trip_type").columns)
+    return means.join(medians, "trip_type").select(*profile.columns)
+
+
 def quantile_table(trips: DataFrame) -> DataFrame:
     """Percentiles 0 to 100 of distance, duration and fare per metered service.
 
@@ -83,23 +104,17 @@ def quantile_table(trips: DataFrame) -> DataFrame:
 
 def route_profile(trips: DataFrame) -> DataFrame:
     """Every metered route with its exact median distance, fare and duration, and its slow case."""
-
-    def of(measure: str, statistic: str) -> Column:
-        return F.max(F.when(F.col("measure") == MEASURES.index(measure), F.col(statistic)))
-
-    values = only_metered(trips).select(
-        *ROUTE, F.posexplode(F.array(*MEASURES)).alias("measure", "value")
-    )
+    values = only_metered(trips).select(*ROUTE, _measure_values())
     quantiles = {"median": MEDIAN, "p90": Fraction(9, 10)}
     return (
         exact_quantiles(values, [*ROUTE, "measure"], "value", quantiles)
         .groupBy(*ROUTE)
         .agg(
-            of("trip_distance", "num_values").alias("trips"),
-            of("trip_distance", "median").alias("median_distance_mi"),
-            of("fare_amount", "median").alias("median_fare"),
-            of("trip_duration_min", "median").alias("median_duration_min"),
-            of("trip_duration_min", "p90").alias("p90_duration_min"),
+            _of_measure("trip_distance", "num_values").alias("trips"),
+            _of_measure("trip_distance", "median").alias("median_distance_mi"),
+            _of_measure("fare_amount", "median").alias("median_fare"),
+            _of_measure("trip_duration_min", "median").alias("median_duration_min"),
+            _of_measure("trip_duration_min", "p90").alias("p90_duration_min"),
         )
     )
 
@@ -187,3 +202,13 @@ def congestion_fee_by_month(facts: DataFrame, start: date = CONGESTION_FEE_START
             F.count_if(charged & (F.col("pickup_date") < start)).alias("charged_early"),
         )
     )
+
+
+def _measure_values() -> Column:
+    """Three rows per trip: the position of each ``measure`` in ``MEASURES``, and its ``value``."""
+    return F.posexplode(F.array(*MEASURES)).alias("measure", "value")
+
+
+def _of_measure(measure: str, statistic: str) -> Column:
+    """An aggregate that picks one measure's ``statistic`` from a group's three rows."""
+    return F.max(F.when(F.col("measure") == MEASURES.index(measure), F.col(statistic)))

@@ -81,6 +81,29 @@ def zone_imbalance(trips: DataFrame, zones: DataFrame, k: int = 25) -> DataFrame
     return top_k(used, ratio, ["location_id"], k).drop("location_id")
 
 
+def imbalance_by_reporting(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's dropoffs per pickup, over all trips and over those that report both ends.
+
+    For-hire bases report dropoffs far more often than pickups, so their zones look like places
+    that nobody leaves. Where the ``complete_ratio`` is near 1 and the ``reported_ratio`` is not,
+    the imbalance lies in the reporting and not in the streets.
+    """
+    places = zones.select(F.col("LocationID").alias("location_id"), F.col("Zone").alias("zone"))
+    is_complete = F.isnotnull("pu_location_id") & F.isnotnull("do_location_id")
+    reported = {f"{side}s": F.col("side") == side for side in SIDES}
+    counted = {**reported, **{f"complete_{n}": test & is_complete for n, test in reported.items()}}
+    flows = (
+        trip_ends(count_trips(trips, *ROUTE))
+        .groupBy("location_id")
+        .agg(*(trips_where(test).alias(name) for name, test in counted.items()))
+    )
+    ratios = {
+        "reported_ratio": F.try_divide("dropoffs", "pickups"),
+        "complete_ratio": F.try_divide("complete_dropoffs", "complete_pickups"),
+    }
+    return places.join(flows, "location_id", "left").fillna(0, list(counted)).withColumns(ratios)
+
+
 def zone_flows_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The vehicles that every zone gains (``net_inflow``) or loses in each hour of the clock."""
     hours = zones.select(

@@ -133,6 +133,12 @@ def zone_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.zone_imbalance(data.by_route(), data.zones)
 
 
+def zone_imbalance_by_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each zone's imbalance comes from trips that report only one end."""
+    data = open_trips(spark, data_dir)
+    return geography.imbalance_by_reporting(data.cleaned(), data.zones)
+
+
 def zone_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and at which hours vehicles pile up or drain away."""
     data = open_trips(spark, data_dir)
@@ -144,6 +150,11 @@ def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.trip_profile(open_trips(spark, data_dir).trips(METERED))
 
 
+def exact_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip profile with exact medians, which are the same on every run."""
+    return fares.exact_trip_profile(open_trips(spark, data_dir).trips(METERED))
+
+
 def approx_quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All percentiles of distance, duration and fare."""
     return fares.quantile_table(open_trips(spark, data_dir).trips(METERED))

@@ -231,3 +231,13 @@ def test_each_copy_of_a_row_has_its_own_chance(spark):
     assert 540 < drawn.pop(0) < 660
     assert len(drawn) == 10 and all(35 < count < 85 for count in drawn.values())
     assert set(copies_per_stratum.values()) == {1, 2, 3, 4}
+
+
+def test_unreported_pickups_tilt_only_the_reported_ratio(spark, tmp_path):
+    trips = [route(1, 2), route(2, 1), *[route(None, 2)] * 4]
+    result = queries.zone_imbalance_by_reporting(spark, write_tables(tmp_path, fhv_trips=trips))
+    assert sorted(rows_of(result)) == [
+        (1, "Harbour", 1, 1, 1, 1, 1.0, 1.0),
+        (2, "Market", 1, 5, 1, 1, 5.0, 1.0),
+        (3, "Park", 0, 0, 0, 0, None, None),
+    ]

@@ -22,7 +22,14 @@ def test_query_matches_its_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["distance_glitch_trips", "peak_concurrent_trips", "report_nulls", "route_profile"]
+    "name",
+    [
+        "distance_glitch_trips",
+        "exact_trip_profile",
+        "peak_concurrent_trips",
+        "report_nulls",
+        "route_profile",
+    ],
 )
 def test_the_plan_for_large_input_gives_the_same_answer(spark, monkeypatch, awkward_dir, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
