@@ -46,6 +46,11 @@ def reply_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.rule_violations(open_trips(spark, data_dir).reply_log())
 
 
+def reply_quality_by_question_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of question that the model answers soundly, and those on which it misleads."""
+    return evaluation.quality_by_question_kind(open_trips(spark, data_dir).reply_log())
+
+
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement and its explanation for each logged question, or the reason for declining it."""
     return translation.translate_log(open_trips(spark, data_dir).reply_log())

@@ -26,6 +26,8 @@ _ENTRIES = [
     for term in (*reversed(TERMS), Term("unknown", r"\S+"))
 ]
 _ROLES = tuple(dict.fromkeys(term.role for term in _ENTRIES))
+# The roles in "how many days have trips", which is not the question "trip counts by day".
+_COUNTS_A_SUBJECT = "(?<!trips )counting(?: filler| filter)* subject"
 _IS_METERED = "trip_type IN ({})".format(", ".join(f"'{feed.name}'" for feed in METERED))
 _IS_CARD = f"payment_type = {PAYMENT_CODES['card']}"
 
@@ -38,13 +40,23 @@ def translate(questions: DataFrame, column: str = "question") -> DataFrame:
         explanation=F.coalesce(refusal, _explanation()),
         declined=refusal.isNotNull(),
     )
-    return (
-        questions.withColumn("_phrases", _phrases(F.col(column)))
-        .withColumn("_terms", F.zip_with("_phrases", F.transform("_phrases", _entry), _meaning))
-        .withColumns({f"_{role}": _with_role(F.col("_terms"), role) for role in _ROLES})
-        .withColumns({"_refusal": _refusal(), "_source": _source()})
-        .select(*questions.columns, answer)
-    )
+    understood = _understand(questions, column).withColumn("_source", _source())
+    return understood.select(*questions.columns, answer)
+
+
+def classify(questions: DataFrame, column: str = "question") -> DataFrame:
+    """Add ``question_kind``, which tells the data rule that a right answer has to keep."""
+    kinds = {
+        "change": _has("change"),
+        "not_understood": F.col("_refusal").isNotNull(),
+        "listing": _has("listing"),
+        "tips": _needs_card(),
+        "meter_reading": _needs_meter(),
+        "ranking": _has("subject"),
+        "duration": _has("measure"),
+    }
+    kind = computed_once(question_kind=first_label(kinds, "count"))
+    return _understand(questions, column).select(*questions.columns, kind)
 
 
 def translate_log(log: DataFrame) -> DataFrame:
@@ -64,6 +76,16 @@ def translate_one(spark: SparkSession, question: str) -> Row:
     return translate(asked).first()
 
 
+def _understand(questions: DataFrame, column: str) -> DataFrame:
+    """Add the question's terms, one column of them per role, and any reason to decline it."""
+    return (
+        questions.withColumn("_phrases", _phrases(F.col(column)))
+        .withColumn("_terms", F.zip_with("_phrases", F.transform("_phrases", _entry), _meaning))
+        .withColumns({f"_{role}": _with_role(F.col("_terms"), role) for role in _ROLES})
+        .withColumn("_refusal", _refusal())
+    )
+
+
 def _phrases(question: Column) -> Column:
     """The question as an array of known phrases and single unknown words."""
     # A comma survives only between the numbers of a list.
@@ -122,19 +144,20 @@ def _sentence(*parts: Column | str, separator: str = " ") -> Column:
 
 
 def _refusal() -> Column:
-    grouped = _has("place") | _has("split")
+    grouped = _has("subject") | _has("split")
     conditions = _joined("filter", "sql", " ")
     dates = F.regexp_extract_all(conditions, F.lit(r"DATE '(.*?)'"))
-    adds_up = _first("statistic", "sql").eqNullSafe("SUM")
+    adds_up = _first("statistic", "words").eqNullSafe("total")
     repeated = F.greatest(*map(_count, ("measure", "statistic", "rank", "limit"))) > 1
     ambiguous = (
         repeated
-        | (_has("rank") & (~grouped | (_count("place") > 1)))
+        | (_has("rank") & (~grouped | (_count("subject") > 1)))
         | (_has("limit") & ~_has("rank"))
         | (_has("listing") & (grouped | _has("measure")))
         | (_has("statistic") & ~adds_up & ~_has("measure"))
         | (_has("counting") & _has("measure") & ~_has("statistic"))
     )
+    counts_other = F.array_join("_terms.role", " ").rlike(_COUNTS_A_SUBJECT)
     unrecorded = (_needs_meter() & conditions.contains("'fhv'")) | (
         _needs_card() & conditions.contains(f"payment_type = {PAYMENT_CODES['cash']}")
     )
@@ -143,12 +166,13 @@ def _refusal() -> Column:
             "Only questions that read the trips can be answered.": _has("change"),
             "The question uses words that match nothing in the trip table.": _has("unknown"),
             "The question asks for no figure about trips.": ~(
-                _has("trips") | _has("measure") | _has("place")
+                _has("trips") | _has("measure") | _has("subject")
             ),
             "The question names a date that does not exist.": F.exists(
                 dates, lambda day: day.try_cast("date").isNull()
             ),
             "That figure is not recorded for those trips.": unrecorded,
+            "Only trips can be counted.": counts_other & ~_has("rank"),
             "The question can be read in more than one way.": ambiguous,
         }
     )
@@ -171,12 +195,12 @@ def _source() -> Column:
         either = _text("(", F.array_join(options, " OR "), ")")
         return F.when(F.size(options) > 1, either).otherwise(options[0])
 
-    places = F.replace(_joined("place", "sql", ", "), F.lit(", "), F.lit(" IS NOT NULL AND "))
+    subjects = F.replace(_joined("subject", "sql", ", "), F.lit(", "), F.lit(" IS NOT NULL AND "))
     conditions = _sentence(
         F.transform(F.array_distinct(filters["topic"]), alternatives),
         F.when(_needs_meter(), _IS_METERED),
         F.when(_needs_card(), _IS_CARD),
-        _text(places, " IS NOT NULL"),
+        _text(subjects, " IS NOT NULL"),
         separator=" AND ",
     )
     return _sentence(f"FROM {FACT_TABLE}", _text("WHERE ", conditions))
@@ -185,11 +209,11 @@ def _source() -> Column:
 def _statement() -> Column:
     source, limit = F.col("_source"), _first("limit", "sql")
     splits, direction = _joined("split", "sql", ", "), _first("rank", "sql")
-    keys = _sentence(splits, _joined("place", "sql", ", "), separator=", ")
-    function = F.coalesce(_first("statistic", "sql"), F.lit("AVG"))
+    keys = _sentence(splits, _joined("subject", "sql", ", "), separator=", ")
+    function = F.coalesce(_first("statistic", "sql"), F.lit("AVG(?)"))
     measure = _first("measure", "sql")
-    figure = F.coalesce(_text(function, "(", measure, ")"), F.lit("COUNT(*)"))
-    name = F.coalesce(_text(F.lower(function), "_", measure), F.lit("trips"))
+    figure = F.coalesce(F.replace(function, F.lit("?"), measure), F.lit("COUNT(*)"))
+    name = F.coalesce(_text(_statistic_name(), "_", measure), F.lit("trips"))
     grouped = _sentence(
         "SELECT", _text(keys, ","), figure, "AS", name, source, _text("GROUP BY ", keys)
     )
@@ -200,23 +224,26 @@ def _statement() -> Column:
     )
     return F.coalesce(
         F.when(_has("listing"), _sentence("SELECT *", source, f"LIMIT {LISTING_ROWS}")),
-        F.when(_has("place"), within_splits),
+        F.when(_has("subject"), within_splits),
         _sentence(grouped, order, _text("LIMIT ", limit)),
     )
 
 
+def _statistic_name() -> Column:
+    return F.coalesce(_first("statistic", "words"), F.lit("mean"))
+
+
 def _explanation() -> Column:
-    statistic = F.coalesce(_first("statistic", "words"), F.lit("mean"))
-    subject = first_label({"card trips": _needs_card(), "metered trips": _needs_meter()}, "trips")
+    trips = first_label({"card trips": _needs_card(), "metered trips": _needs_meter()}, "trips")
     end = F.when(_first("rank", "sql") == "ASC", "lowest").when(_has("rank"), "highest")
     summary = _sentence(
         F.coalesce(
             F.when(_has("listing"), f"Lists up to {LISTING_ROWS} trips"),
-            _text("Gives the ", statistic, " ", _first("measure", "words"), " of ", subject),
+            _text("Gives the ", _statistic_name(), " ", _first("measure", "words"), " of ", trips),
             F.lit("Counts trips"),
         ),
         _joined("filter", "words", ", "),
-        _text("per ", _joined("place", "words", " and ")),
+        _text("per ", _joined("subject", "words", " and ")),
         _text("for each ", _joined("split", "words", " and ")),
     )
     ranking = F.coalesce(

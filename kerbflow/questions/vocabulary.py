@@ -62,6 +62,7 @@ _IDS = r"locations? (\d{1,9}(?:, \d{1,9})*+)"
 _PER = r"(?:per|by|for each|for every|each)"
 _NUMBER = r"(\d{1,6}(?:\.\d{1,2})?)"
 _TRIPS = r"(?:rides?|trips?|pickups)"
+_ON_THE_METER = {"recorded_for": "metered"}
 
 _FILTERS = [
     Term(
@@ -98,7 +99,7 @@ _FILTERS = [
     Term("filter", r"(?:paid in )?cash", "payment_type = 2", "paid in cash", "payment"),
 ]
 
-# "per X" splits a result; a ranking of places is then made within each X.
+# "per X" splits a result; a ranking is then made within each X.
 _SPLITS = [
     Term("split", rf"{_PER} hour(?: of (?:the )?(?:day|clock))?|hourly", "pickup_hour", "hour"),
     Term("split", rf"{_PER} (?:weekday|day of (?:the )?week)", "pickup_dayname", "day of the week"),
@@ -106,13 +107,23 @@ _SPLITS = [
     Term("split", rf"{_PER} (?:date|day)|daily", "pickup_date", "date"),
     Term("split", rf"{_PER} month|monthly", "pickup_month", "month"),
     Term("split", rf"{_PER} (?:service|trip type)", "trip_type", "service"),
+    Term("split", r"for each of(?= yellow| green| fhv| for-hire|\z)", "trip_type", "service"),
+    Term("split", rf"{_PER} payment (?:type|method)", "payment_type", "payment", **_ON_THE_METER),
+    Term("split", rf"{_PER} vendor", "vendor_id", "vendor", **_ON_THE_METER),
 ]
 
-_PLACES = [
-    Term("place", r"(?:pickup-to-dropoff )?routes?", "pickup_zone, dropoff_zone", "route"),
-    Term("place", r"drop-?off (zone|borough)s?", "dropoff_$1", "dropoff $1"),
-    Term("place", r"destinations?", "dropoff_zone", "dropoff zone"),
-    Term("place", r"(?:pick-?up )?(zone|borough)s?", "pickup_$1", "pickup $1"),
+# What a question ranks or lists: "the busiest hours", "which borough".
+_SUBJECTS = [
+    Term("subject", r"borough pairs?", "pickup_borough, dropoff_borough", "borough pair"),
+    Term("subject", r"(?:pickup-to-dropoff )?routes?", "pickup_zone, dropoff_zone", "route"),
+    Term("subject", r"drop-?off (zone|borough)s?", "dropoff_$1", "dropoff $1"),
+    Term("subject", r"destinations?", "dropoff_zone", "dropoff zone"),
+    Term("subject", r"(?:pick-?up )?(zone|borough)s?", "pickup_$1", "pickup $1"),
+    Term("subject", r"hours?(?: of (?:the )?day)?", "pickup_hour", "hour"),
+    Term("subject", r"days? of (?:the )?week", "pickup_dayname", "day of the week"),
+    Term("subject", r"days?|dates?", "pickup_date", "date"),
+    Term("subject", r"months?", "pickup_month", "month"),
+    Term("subject", r"services?|trip types?", "trip_type", "service"),
 ]
 
 _MEASURES = [
@@ -123,12 +134,14 @@ _MEASURES = [
     _measure(r"tolls?", "tolls_amount", "toll"),
     _measure(r"congestion fees?", "cbd_congestion_fee", "congestion fee"),
     _measure(r"distances?|miles", "trip_distance", "distance in miles"),
-    _measure(r"party sizes?|passengers?", "passenger_count", "passenger count"),
+    _measure(r"party sizes?|passenger counts?|passengers?", "passenger_count", "passenger count"),
     _measure(r"durations?", "trip_duration_min", "duration in minutes", recorded_for=""),
-    Term("statistic", r"mean|average", "AVG", "mean"),
-    Term("statistic", r"maximum", "MAX", "maximum"),
-    Term("statistic", r"minimum", "MIN", "minimum"),
-    Term("statistic", r"total|sum", "SUM", "total"),
+    Term("statistic", r"mean|average", "AVG(?)", "mean"),
+    # A sketch, because Spark's exact median holds all values of a group in one task.
+    Term("statistic", r"median|typical", "APPROX_PERCENTILE(?, 0.5)", "median"),
+    Term("statistic", r"maximum", "MAX(?)", "maximum"),
+    Term("statistic", r"minimum", "MIN(?)", "minimum"),
+    Term("statistic", r"total|sum", "SUM(?)", "total"),
 ]
 
 _SHAPES = [
@@ -137,8 +150,8 @@ _SHAPES = [
     Term("rank", r"quietest|lowest|fewest|least(?: travell?ed| common| popular)?", "ASC"),
     Term("limit", r"([1-9]\d{0,2})", "$1"),
     *(Term("limit", word, str(number)) for number, word in enumerate(NUMBER_WORDS, start=1)),
-    Term("trips", rf"{_TRIPS}|counts?|number|volume|demand"),
-    Term("counting", r"how many"),
+    Term("trips", rf"{_TRIPS}|volume|demand"),
+    Term("counting", r"how many|counts?|number"),
     Term("change", r"remove|delete|drop|wipe|erase|insert|update|create|alter|merge|truncate"),
 ]
 
@@ -148,4 +161,4 @@ _FILLER = Term(
     "|what|which|where|how|is|are|was|were|has|have|do|does|there|change|begin|ridden",
 )
 
-TERMS = (*_SPLITS, *_FILTERS, *_PLACES, *_MEASURES, *_SHAPES, _FILLER)
+TERMS = (*_SPLITS, *_FILTERS, *_SUBJECTS, *_MEASURES, *_SHAPES, _FILLER)

@@ -37,6 +37,17 @@ ANSWERS = {
     "tipped rides over 1.5 miles and under 20 minutes": [(4,)],
     "rides over 1 mile and under 2 miles": [(0,)],
     "maximum fare per service": [("green", 10.0), ("yellow", 30.0)],
+    "What is the median fare?": [(10.0,)],
+    "typical fares by payment type": [(1, 10.0), (2, 30.0)],
+    "mean passenger count per vendor": [(1, 1.0)],
+    "average number of passengers": [(1.0,)],
+    "Which hour of the day has the fewest trips?": [(22, 2), (10, 11)],
+    "the busiest day of the week": [("Monday", 11), ("Saturday", 2)],
+    "top 1 months for each of yellow and green": [("green", 6, 1, 1), ("yellow", 6, 3, 1)],
+    "Which service has the most rides?": [("fhv", 7), ("yellow", 5), ("green", 1)],
+    "top 1 borough pairs": [("North", "South", 4)],
+    "trip counts by borough": [("North", 4), ("South", 2)],
+    "number of trips by borough": [("North", 4), ("South", 2)],
 }
 
 DECLINED = {
@@ -51,6 +62,8 @@ DECLINED = {
     "mean fares and tips": "more than one way",
     "How many passengers in May?": "more than one way",
     "rides from \"x' OR 'a' = 'a\"": "match nothing",
+    "How many zones are there?": "Only trips",
+    "the number of days with green trips": "Only trips",
     "please": "no figure",
     "": "no figure",
     None: "no figure",
@@ -122,3 +135,27 @@ def test_statements_mostly_name_the_same_columns_and_dates_as_the_models(spark,
 
     agreeing = sum(named(ours[request]) == named(sql) for request, sql in logged.items())
     assert agreeing > 0.9 * len(logged)
+
+
+def test_each_request_is_graded_once_under_its_kind_of_question(spark, tmp_path):
+    tips = "SELECT avg(tip_amount) FROM trips_analytics"
+    asked = [
+        ("mean tips", f"{tips} WHERE trip_type = 'green' AND payment_type\n=  1"),
+        ("mean tips", tips),
+        ("What are the mean tips per hour?", f"{tips}; {tips}"),
+        ("mean tips", None),
+        ("Remove the cash trips", '{"sql": ""}'),
+        ("Will it rain?", "SELECT 1"),
+        ("top 3 zones", "SELECT pickup_zone FROM trips_analytics GROUP BY 1"),
+        ("How many rides in May?", "SELECT count(*) FROM trips_analytics"),
+    ]
+    log = [(request, SATURDAY, *exchange) for request, exchange in enumerate(asked)]
+    folder = write_tables(tmp_path, model_replies=log + log[:2])
+
+    assert sorted(rows_of(queries.reply_quality_by_question_kind(spark, folder))) == [
+        ("change", 1, 1, 0, 0, 0, 0.0),
+        ("count", 1, 0, 0, 0, 1, 1.0),
+        ("not_understood", 1, 0, 0, 1, 0, 0.0),
+        ("ranking", 1, 0, 0, 1, 0, 0.0),
+        ("tips", 4, 1, 1, 1, 1, 0.25),
+    ]
