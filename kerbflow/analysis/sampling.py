@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import broadcast_if_small, estimated_bytes
 from kerbflow.schema import ROUTE
 from kerbflow.sources.scratch import materialize
 
 TRIP_STRATA = ("trip_type", "pickup_month")
 SAMPLE_COLUMNS = ("pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
-_BUCKETS = 4_096
+# One task sorts a drawn bucket, so a larger input is cut into more of them. The upper bound keeps
+# the counts of one stratum's buckets small enough for each scanning task to combine.
+_BUCKET_BYTES = 16 * 2**20
+_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 10, 18
 
 
 def trip_sample(trips: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
@@ -19,7 +22,9 @@ def trip_sample(trips: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
     return stratified_sample(trips.select(*TRIP_STRATA, *SAMPLE_COLUMNS), TRIP_STRATA, size, seed)
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, bucket_bits: int | None = None
+) -> DataFrame:
     """Exactly ``size`` rows of each stratum (all, if it has fewer), drawn with equal chances.
 
     Each copy of a repeated row has a chance of its own, and the draw depends only on the rows and
@@ -27,10 +32,15 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
 
     Rows are lined up by a hash of their content, and random positions in that line are drawn. One
     scan counts the rows per hash bucket, which tells the bucket of every drawn position. A second
-    scan keeps those buckets alone, so only a few rows in a hundred are ever shuffled.
+    scan keeps those buckets alone, and only their rows are shuffled.
+
+    A bucket is a stretch of the line, named by the first ``bucket_bits`` of the hash. Their number
+    follows the size of the input and has no effect on the draw.
     """
     keys = [*strata, "bucket"]
-    bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), _BUCKETS))
+    row_hash = F.xxhash64(F.lit(seed), *rows.columns)
+    bucket_bits = bucket_bits or _bucket_bits(rows)
+    bucketed = rows.withColumn("bucket", F.shiftright(row_hash, 64 - bucket_bits))
     draws = materialize(_draws(bucketed.groupBy(*keys).count(), strata, size, seed))
     alike = (
         bucketed.join(broadcast_if_small(draws.select(*keys)), keys, "left_semi")
@@ -40,13 +50,18 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     stratum_trips = F.col("stratum_trips")
     weight = stratum_trips / F.least(stratum_trips, F.lit(size))
     return (
-        _lined_up(alike, keys, rows.columns)
+        _lined_up(alike, keys, [row_hash, *rows.columns])
         .join(broadcast_if_small(draws), keys)
         .where(_covers("position"))
         .select(*rows.columns, stratum_trips, weight.alias("weight"))
     )
 
 
+def _bucket_bits(rows: DataFrame) -> int:
+    bits = (estimated_bytes(rows) // _BUCKET_BYTES).bit_length()
+    return min(max(bits, _MIN_BUCKET_BITS), _MAX_BUCKET_BITS)
+
+
 def _draws(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """One row per draw: its stratum, its ``bucket`` and its ``position`` inside that bucket."""
     drawn = _distinct_positions(F.col("stratum_trips"), size, F.xxhash64(F.lit(seed), *strata))
@@ -64,7 +79,7 @@ def _draws(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> D
     )
 
 
-def _lined_up(counts: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _lined_up(counts: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``start``, the first of the ``count`` positions that a row takes in its line."""
     end = F.sum("count").over(Window.partitionBy(*within).orderBy(*order))
     return counts.withColumn("start", end - F.col("count"))

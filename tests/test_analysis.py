@@ -241,3 +241,12 @@ def test_unreported_pickups_tilt_only_the_reported_ratio(spark, tmp_path):
         (2, "Market", 1, 5, 1, 1, 5.0, 1.0),
         (3, "Park", 0, 0, 0, 0, None, None),
     ]
+
+
+def test_the_number_of_buckets_does_not_change_the_sample(spark):
+    rows = spark.range(3_000).selectExpr("id % 2 AS stratum", "nullif(id % 700, 1) AS value")
+    coarse, fine = (
+        Counter(rows_of(sampling.stratified_sample(rows, ["stratum"], 50, 42, bucket_bits=bits)))
+        for bits in (2, 18)
+    )
+    assert coarse == fine and coarse.total() == 100
