@@ -13,12 +13,15 @@ from kerbflow.dataset import YEAR_SETTING
 from kerbflow.operators.conform import MissingColumnError
 from kerbflow.plans.fact_table import TableConflictError
 from kerbflow.plans.repair import UnknownDatesError
+from kerbflow.plans.reports import refresh_reports
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
+from kerbflow.quality.build_reports import row_share
 from kerbflow.questions.adhoc import StatementRefused, run_select
 from kerbflow.questions.translation import translate_one
 from kerbflow.registry import all_queries
 from kerbflow.schema import DEFAULT_YEAR
 from kerbflow.session import start_session
+from kerbflow.sources.stored_facts import IncompleteTableError
 from kerbflow.sources.warehouse import Warehouse
 
 # Mistakes in the input or the request, which deserve a message and not a stack trace.
@@ -26,6 +29,7 @@ _USER_ERRORS = (
     AnalysisException,
     argparse.ArgumentError,
     FileNotFoundError,
+    IncompleteTableError,
     MissingColumnError,
     StatementRefused,
     TableConflictError,
@@ -58,6 +62,10 @@ def _year(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_year(spark, options.source, options.target, options.year, options.namespace)
 
 
+def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return row_share(refresh_reports(Warehouse(spark, options.target)))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
     given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
@@ -100,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     year.add_argument("--year", type=int, default=DEFAULT_YEAR)
     year.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="catalog namespace")
 
+    reports = command("reports", _reports, "bring a warehouse's reports up to date after a load")
+    reports.add_argument("--target", required=True, help="warehouse folder with a fact table")
+
     query = command("query", _query, "run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="published files, input tables or a warehouse")

@@ -16,7 +16,6 @@ from kerbflow.operators.rollups import hourly_counts, route_counts
 from kerbflow.operators.selections import only_feeds
 from kerbflow.schema import (
     DEFAULT_YEAR,
-    FACT_SCHEMA,
     FACT_TABLE,
     FEEDS,
     YELLOW,
@@ -27,6 +26,7 @@ from kerbflow.schema import (
 )
 from kerbflow.session import concurrently
 from kerbflow.sources import filesystem, monthly_files
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import read_zone_file
 
@@ -136,7 +136,7 @@ class StoredTrips(TripData):
         raise FileNotFoundError(f"the warehouse at {self.folder} holds no uncleaned trips")
 
     def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        return only_feeds(Warehouse(self.spark, self.folder).read(FACT_TABLE, FACT_SCHEMA), *feeds)
+        return only_feeds(read_facts(Warehouse(self.spark, self.folder)), *feeds)
 
     cleaned = trips = facts
 

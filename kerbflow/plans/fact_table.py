@@ -4,8 +4,6 @@ Three jobs can fill it: a full build, the monthly load and the stream. Readers n
 one did, but each arranges the files in its own way and refuses to add to another's table.
 """
 
-from enum import Enum
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,26 +11,18 @@ from kerbflow.dataset import TripData
 from kerbflow.operators.cleaning import clean
 from kerbflow.operators.enrich import enrich
 from kerbflow.operators.joins import estimated_bytes
-from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
+from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
 from kerbflow.sources.scratch import materialize
+from kerbflow.sources.stored_facts import Origin, origin_of
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
-FILE_PARTITION = "source_file"
 
 _TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MIN_TASK_BYTES, _MAX_TASK_BYTES = 8 * 2**20, 128 * 2**20
 
 
-class Origin(Enum):
-    """The job that filled a fact table."""
-
-    FULL_BUILD = "a full build"
-    MONTHLY_LOAD = "the monthly load"
-    STREAM = "the stream"
-
-
 class TableConflictError(RuntimeError):
     """A job was asked to change a fact table that another job maintains."""
 
@@ -79,25 +69,6 @@ def with_facts(data: TripData, root: str | None) -> Warehouse:
     return warehouse
 
 
-def read_facts(warehouse: Warehouse) -> DataFrame:
-    """The stored fact table with its 40 columns in order."""
-    return warehouse.read(FACT_TABLE, FACT_SCHEMA)
-
-
-def publish_facts(warehouse: Warehouse) -> None:
-    """Expose the stored fact table to SQL as the view ``trips_analytics``."""
-    read_facts(warehouse).createOrReplaceTempView(FACT_TABLE)
-
-
-def origin_of(warehouse: Warehouse) -> Origin | None:
-    """The job that filled the fact table; ``None`` if the table is absent or empty."""
-    if warehouse.has(f"{FACT_TABLE}/_spark_metadata"):
-        return Origin.STREAM
-    if warehouse.has_partitions(FACT_TABLE, FILE_PARTITION):
-        return Origin.MONTHLY_LOAD
-    return Origin.FULL_BUILD if warehouse.has_partitions(FACT_TABLE, "pickup_date") else None
-
-
 def require_origin(warehouse: Warehouse, *allowed: Origin) -> Origin | None:
     """Like :func:`origin_of`, but any job that is not ``allowed`` is an error."""
     origin = origin_of(warehouse)

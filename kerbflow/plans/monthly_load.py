@@ -13,15 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.plans.fact_table import (
-    FACT_LAYOUT,
-    FILE_PARTITION,
-    Origin,
-    facts_by_date,
-    require_origin,
-)
+from kerbflow.plans.fact_table import FACT_LAYOUT, facts_by_date, require_origin
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, TEXT, extended, struct_of
 from kerbflow.session import in_order
+from kerbflow.sources.stored_facts import FILE_PARTITION, Origin
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 LEDGER_TABLE = "loaded_files"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.dataset import open_trips
 from kerbflow.plans import monthly_load, repair, zone_refresh
-from kerbflow.plans.fact_table import keep_zones, read_facts, rebuild_facts, with_facts
+from kerbflow.plans.fact_table import keep_zones, rebuild_facts, with_facts
 from kerbflow.sources.scratch import materialize
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import load_zone_lines
 

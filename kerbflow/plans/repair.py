@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import on_dates
 from kerbflow.operators.enrich import build_facts
-from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, facts_by_date, read_facts, require_origin
+from kerbflow.plans.fact_table import FACT_LAYOUT, facts_by_date, require_origin
 from kerbflow.quality.build_reports import compare_facts
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE
 from kerbflow.sources.scratch import materialize
+from kerbflow.sources.stored_facts import Origin, read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.analysis import anomalies, fares, geography, volume
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.conform import publish_unified
-from kerbflow.operators.counting import count_trips
-from kerbflow.plans.fact_table import read_facts, rebuild_facts
-from kerbflow.quality import audits, build_reports
+from kerbflow.plans.fact_table import rebuild_facts
+from kerbflow.plans.reports import refresh_reports, store_all
+from kerbflow.quality import audits
 from kerbflow.schema import DEFAULT_YEAR, ZONE_FILE
-from kerbflow.session import concurrently
 from kerbflow.sources.monthly_files import read_year, register_feeds
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
@@ -39,21 +37,10 @@ def run_year(
     warehouse = Warehouse(spark, target, namespace)
 
     defects = materialize(audits.count_defects(unified, year))
-    _store_all(warehouse, audit_reports(defects, year))
+    store_all(warehouse, audit_reports(defects, year))
 
     rebuild_facts(unified, zones, warehouse, year)
-    facts = read_facts(warehouse)
-
-    by_time, by_place = concurrently(
-        spark,
-        lambda grain: materialize(count_trips(facts, *grain)),
-        [volume.TIME_GRAIN, geography.PLACE_GRAIN],
-    )
-    _store_all(
-        warehouse,
-        {**trip_reports(facts), **time_reports(by_time), **place_reports(by_place, zones)},
-    )
-    return _reconcile(defects, by_time)
+    return _reconcile(defects, refresh_reports(warehouse))
 
 
 def audit_reports(defects: DataFrame, year: int) -> dict[str, DataFrame]:
@@ -64,49 +51,6 @@ def audit_reports(defects: DataFrame, year: int) -> dict[str, DataFrame]:
     }
 
 
-def trip_reports(facts: DataFrame) -> dict[str, DataFrame]:
-    """The reports that need single trips. All others share two rollups, hence two scans."""
-    return {
-        "report_nulls": build_reports.nulls(facts),
-        "report_nulls_by_type": build_reports.nulls_by_type(facts),
-        "trip_profile": fares.trip_profile(facts),
-        "tip_profile": fares.tip_profile(facts),
-        "fare_by_distance": fares.fare_by_distance(facts),
-    }
-
-
-def time_reports(rollup: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "report_row_share": build_reports.row_share(rollup),
-        "report_date_coverage": build_reports.date_coverage(rollup),
-        "volume_by_type": volume.volume_by_type(rollup),
-        "monthly_volume": volume.monthly_volume(rollup),
-        "daily_volume": volume.daily_volume(rollup),
-        "weekday_vs_weekend": volume.weekday_vs_weekend(rollup),
-        "day_of_week_volume": volume.day_of_week_volume(rollup),
-        "hourly_volume": volume.hourly_volume(rollup),
-        "hourly_by_day_type": volume.hourly_by_day_type(rollup),
-        "daily_swings": anomalies.daily_swings(rollup),
-    }
-
-
-def place_reports(rollup: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "pickups_by_borough": geography.pickups_by_borough(rollup),
-        "top_pickup_zones": geography.top_zones(rollup, "pickup"),
-        "top_dropoff_zones": geography.top_zones(rollup, "dropoff"),
-        "top_borough_pairs": geography.top_borough_pairs(rollup),
-        "top_routes": geography.top_routes(rollup),
-        "top_routes_per_type": geography.top_routes_per_type(rollup),
-        "borough_mix": geography.borough_mix(rollup),
-        "zone_imbalance": geography.zone_imbalance(rollup, zones),
-    }
-
-
-def _store_all(warehouse: Warehouse, reports: dict[str, DataFrame]) -> None:
-    concurrently(warehouse.spark, lambda name: warehouse.replace(name, reports[name]), reports)
-
-
 def _reconcile(defects: DataFrame, by_time: DataFrame) -> DataFrame:
     kept = by_time.groupBy("trip_type").agg(
         F.sum("trips").alias("kept_rows"),

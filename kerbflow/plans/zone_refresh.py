@@ -10,10 +10,11 @@ from kerbflow.operators.counting import count_trips, trip_ends
 from kerbflow.operators.enrich import add_places, place_columns
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.selections import only_located
-from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, read_facts, require_origin, store_zones
+from kerbflow.plans.fact_table import FACT_LAYOUT, require_origin, store_zones
 from kerbflow.plans.monthly_load import BY_FILE_LAYOUT, read_loaded_facts
 from kerbflow.schema import FACT_TABLE, ZONE_SCHEMA
 from kerbflow.session import setting
+from kerbflow.sources.stored_facts import Origin, read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 _PLACE = ("borough", "zone", "service_zone")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.analysis.volume import volume_by_type
 from kerbflow.functions.labels import counters, first_label
+from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.conform import union_all
 from kerbflow.operators.counting import trips_where
 from kerbflow.schema import FACT_SCHEMA
@@ -34,16 +35,25 @@ def date_coverage(trips: DataFrame) -> DataFrame:
     )
 
 
-def nulls(facts: DataFrame) -> DataFrame:
+def count_nulls(trips: DataFrame) -> DataFrame:
+    """Per feed: ``rows_total`` and the nulls in each key column that ``trips`` has.
+
+    Both null reports are views of these counts, so one scan can serve the two.
+    """
+    watched = {name: column for name, column in _NULL_COUNTERS.items() if column in trips.columns}
+    missing = {name: F.isnull(column) for name, column in watched.items()}
+    return trips.groupBy("trip_type").agg(F.count("*").alias("rows_total"), *counters(missing))
+
+
+def nulls(counts: DataFrame) -> DataFrame:
     """One row: the table's size and the nulls in its key columns."""
-    missing = {name: F.isnull(column) for name, column in _NULL_COUNTERS.items()}
-    return facts.agg(F.count("*").alias("rows_total"), *counters(missing))
+    totals = ["rows_total", *_NULL_COUNTERS]
+    return counts.agg(*(or_zero(F.sum(name)).alias(name) for name in totals))
 
 
-def nulls_by_type(trips: DataFrame) -> DataFrame:
+def nulls_by_type(counts: DataFrame) -> DataFrame:
     """Null distances and fares per feed. In a sound table only for-hire trips have any."""
-    missing = {name: F.isnull(_NULL_COUNTERS[name]) for name in ("null_distance", "null_fare")}
-    return trips.groupBy("trip_type").agg(*counters(missing)).orderBy("trip_type")
+    return counts.select("trip_type", "null_distance", "null_fare").orderBy("trip_type")
 
 
 def column_presence(facts: DataFrame) -> DataFrame:

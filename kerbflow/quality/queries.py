@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.dataset import open_trips
 from kerbflow.operators.enrich import build_facts
-from kerbflow.plans.fact_table import keep_zones, read_facts, with_facts
+from kerbflow.plans.fact_table import keep_zones, with_facts
 from kerbflow.quality import (
     audits,
     build_reports,
@@ -15,6 +15,7 @@ from kerbflow.quality import (
     rejections,
 )
 from kerbflow.schema import FHV, METERED, YELLOW
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 
@@ -66,12 +67,13 @@ def report_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the key fact columns."""
-    return build_reports.nulls(open_trips(spark, data_dir).facts())
+    return build_reports.nulls(build_reports.count_nulls(open_trips(spark, data_dir).facts()))
 
 
 def report_nulls_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null distances and fares per feed."""
-    return build_reports.nulls_by_type(open_trips(spark, data_dir).cleaned())
+    counts = build_reports.count_nulls(open_trips(spark, data_dir).cleaned())
+    return build_reports.nulls_by_type(counts)
 
 
 def column_presence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

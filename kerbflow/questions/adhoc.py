@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.plans.fact_table import publish_facts
 from kerbflow.questions.screening import screen, statement_body
 from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
+from kerbflow.sources.stored_facts import publish_facts
 from kerbflow.sources.warehouse import Warehouse
 
 LISTING_COLUMNS = (

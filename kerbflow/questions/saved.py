@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.conform import union_all
-from kerbflow.plans.fact_table import publish_facts
 from kerbflow.questions.adhoc import StatementRefused, run_screened
 from kerbflow.questions.replies import DECLINED, assess
 from kerbflow.questions.screening import OK, statement_body
 from kerbflow.session import concurrently
 from kerbflow.sources.scratch import materialize
+from kerbflow.sources.stored_facts import publish_facts
 from kerbflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -85,6 +85,12 @@ class Warehouse:
         """Whether the last replacement of a table ran to its end."""
         return self.has(f"{table}/_SUCCESS")
 
+    def partitions_are_complete(self, table: str, column: str) -> bool:
+        """Like :meth:`is_complete`, for a table whose partitions are replaced one by one."""
+        partitions = f"{self.path(table)}/{column}=*"
+        finished = filesystem.matching(self.spark, f"{partitions}/_SUCCESS")
+        return len(finished) == len(filesystem.matching(self.spark, partitions))
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A stored table with its columns in the order of ``schema``, even if it has no rows."""
         with setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):

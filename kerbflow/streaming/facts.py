@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbflow.functions.labels import counters
 from kerbflow.operators.cleaning import is_rejected
-from kerbflow.plans.fact_table import FACT_LAYOUT, Origin, facts_by_date, require_origin
+from kerbflow.plans.fact_table import FACT_LAYOUT, facts_by_date, require_origin
 from kerbflow.quality.audits import place_and_time_defects
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE
+from kerbflow.sources.stored_facts import Origin
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.streaming.sinks import resumable
 

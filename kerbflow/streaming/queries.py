@@ -6,8 +6,9 @@ stopped and reads only new files. Without a target it starts in a new scratch wa
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.plans.fact_table import keep_zones, read_facts
+from kerbflow.plans.fact_table import keep_zones
 from kerbflow.schema import FHV
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse, small_tasks_allowed
 from kerbflow.streaming import base_runs, demand, facts, verdicts
 from kerbflow.streaming.feeds import open_streams

@@ -1,9 +1,11 @@
 """The command line, from monthly files to an answered question."""
 
 from os.path import relpath
+from pathlib import Path
 
 from kerbflow.cli import main
-from tests.builders import publish_year
+from kerbflow.schema import FACT_TABLE, GREEN
+from tests.builders import publish, publish_year, trip
 
 
 def test_build_a_year_then_query_it(spark, tmp_path, capsys):
@@ -25,6 +27,16 @@ def test_build_a_year_then_query_it(spark, tmp_path, capsys):
     assert "not_select" in capsys.readouterr().err
 
 
+def test_reports_follow_each_monthly_load(spark, tmp_path, warehouse):
+    source, target = publish_year(tmp_path / "source"), ["--target", warehouse.root]
+    for month, green_trips in (("2025-07", 2), ("2025-08", 3)):
+        publish(source, GREEN, month, [trip()])
+        assert main(["query", "incremental_monthly_load", "--data", source, *target]) == 0
+        assert main(["reports", *target]) == 0
+        volume = spark.read.parquet(warehouse.path("volume_by_type"))
+        assert volume.where("trip_type = 'green'").first().trips == green_trips
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_dir, capsys):
     assert main(["list"]) == 0
     assert "volume_by_type" in capsys.readouterr().out
@@ -38,3 +50,15 @@ def test_an_option_goes_only_to_a_query_that_takes_it(spark, small_dir, capsys):
     assert "|2025-06-02 " in capsys.readouterr().out
     assert main(["query", "daily_volume", *options]) == 1
     assert "daily_volume takes no --day" in capsys.readouterr().err
+
+
+def test_a_build_that_was_cut_short_answers_nothing(spark, tmp_path, warehouse, capsys):
+    source, target = publish_year(tmp_path / "source"), ["--target", warehouse.root]
+    assert main(["query", "build_trips_analytics", "--data", source, *target]) == 0
+    # As a killed build leaves the table: without its success marker.
+    Path(warehouse.path(f"{FACT_TABLE}/_SUCCESS")).unlink()
+
+    assert main(["sql", "SELECT count(*) FROM trips_analytics", *target]) == 1
+    assert main(["query", "daily_volume", "--data", warehouse.root]) == 1
+    assert main(["reports", *target]) == 1
+    assert capsys.readouterr().err.count("did not finish") == 3

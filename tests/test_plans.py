@@ -9,10 +9,11 @@ import pytest
 
 from kerbflow import TripData, Warehouse
 from kerbflow.plans import monthly_load, queries, zone_refresh
-from kerbflow.plans.fact_table import TableConflictError, read_facts
+from kerbflow.plans.fact_table import TableConflictError
 from kerbflow.plans.year import run_year
 from kerbflow.schema import FACT_TABLE, FEEDS, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
+from kerbflow.sources.stored_facts import IncompleteTableError, read_facts
 from kerbflow.sources.zone_csv import parse_zone_lines
 from kerbflow.streaming.queries import stream_build_analytics
 from tests import awkward_data
@@ -117,6 +118,8 @@ def test_a_file_whose_write_was_cut_short_is_loaded_afresh(spark, tmp_path, ware
     (partition / "_SUCCESS").unlink()
     day = f"pickup_date={MARCH.date()}"
     shutil.copytree(partition / day, partition / "_temporary/0/task_1_m_0/pickup_date=2025-03-11")
+    with pytest.raises(IncompleteTableError):
+        read_facts(warehouse)
 
     queries.incremental_monthly_load(spark, folder, warehouse.root)
 

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from kerbflow.plans import queries
-from kerbflow.plans.fact_table import TableConflictError, read_facts
+from kerbflow.plans.fact_table import TableConflictError
 from kerbflow.plans.repair import UnknownDatesError
 from kerbflow.schema import FACT_TABLE
+from kerbflow.sources.stored_facts import read_facts
 from tests.builders import trip, write_tables
 from tests.comparing import assert_same_table, rows_of, run_sql
 
