@@ -14,7 +14,7 @@ SAMPLE_COLUMNS = ("pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
 # One task sorts a drawn bucket, so a larger input is cut into more of them. The upper bound keeps
 # the counts of one stratum's buckets small enough for each scanning task to combine.
 _BUCKET_BYTES = 16 * 2**20
-_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 10, 18
+_MIN_BUCKET_BITS, _MAX_BUCKET_BITS = 12, 18
 
 
 def trip_sample(trips: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
