@@ -12,7 +12,10 @@ from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse, small_tasks_allowed
 from kerbflow.streaming import base_runs, demand, facts, verdicts
 from kerbflow.streaming.feeds import open_streams
-from kerbflow.streaming.sinks import catch_up
+from kerbflow.streaming.sinks import catch_up, catch_up_totals
+
+# A year has about a thousand totals per service and day, and two million per zone and hour.
+_FEW_STATE_STORES, _ZONE_HOUR_STATE_STORES = 4, 64
 
 
 def stream_build_analytics(
@@ -32,7 +35,7 @@ def stream_quality_counters(
     """Keep bad-row counters for every arriving file."""
     streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
     running = facts.file_counters(streams.delivered(), streams.year)
-    catch_up(facts.maintain_counters(running, warehouse))
+    catch_up_totals(spark, facts.maintain_counters(running, warehouse), _FEW_STATE_STORES)
     return warehouse.read_or_empty(facts.COUNTER_TABLE, running.schema)
 
 
@@ -41,14 +44,16 @@ def stream_hourly_zone_demand(
 ) -> DataFrame:
     """Keep pickups and takings per zone and clock hour."""
     streams, warehouse = open_streams(spark, data_dir), Warehouse.at(spark, target)
-    catch_up(demand.maintain_hourly_demand(streams.cleaned(), streams.zones, warehouse))
+    job = demand.maintain_hourly_demand(streams.cleaned(), streams.zones, warehouse)
+    catch_up_totals(spark, job, _ZONE_HOUR_STATE_STORES)
     return demand.HOURLY_DEMAND.read(warehouse).drop(demand.HOURLY_DEMAND.partition)
 
 
 def stream_daily_swings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep each service's daily volume and flag its large swings."""
     warehouse = Warehouse.at(spark, target)
-    catch_up(demand.maintain_daily_swings(open_streams(spark, data_dir).trips(), warehouse))
+    job = demand.maintain_daily_swings(open_streams(spark, data_dir).trips(), warehouse)
+    catch_up_totals(spark, job, _FEW_STATE_STORES)
     return demand.DAILY_SWINGS.read(warehouse)
 
 

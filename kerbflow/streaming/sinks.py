@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,12 +14,30 @@ from kerbflow.sources.warehouse import MARK_SUCCESS, Layout, Warehouse
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Summary = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def catch_up(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
 
 
+def catch_up_totals(spark: SparkSession, job: DataStreamWriter, max_state_stores: int) -> None:
+    """Like :func:`catch_up`, for a job that keeps running totals for a modest number of keys.
+
+    A stream gets one state store per shuffle partition at its first start, for good, and each store
+    writes files in every batch. A cluster's setting, meant for shuffling trips, is far too high.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), max_state_stores))
+    try:
+        running = job.trigger(availableNow=True).start()
+    finally:
+        # The stream has its own copy of the settings by now.
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    running.awaitTermination()
+
+
 def resumable(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """A writer whose progress is kept in the warehouse, beside the table that it maintains."""
     return stream.writeStream.option("checkpointLocation", warehouse.path(_progress(table)))

@@ -92,3 +92,14 @@ def test_one_file_per_batch_gives_the_same_runs(spark, tmp_path, warehouse):
 
     runs = base_runs.BASE_RUNS.read(warehouse).drop("bucket")
     assert_same_table(runs, run_sql(folder, "FROM stream_base_reporting_runs"))
+
+
+def test_a_clusters_shuffle_setting_does_not_multiply_the_state_stores(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "300")
+    folder = write_tables(tmp_path / "data", green_trips=[trip()])
+
+    assert queries.stream_daily_swings(session, folder, warehouse.root).count() == 1
+
+    assert len(list(Path(warehouse.root).glob("checkpoints/*/state/0/[0-9]*"))) == 4
+    assert session.conf.get("spark.sql.shuffle.partitions") == "300"
