@@ -17,11 +17,11 @@ from kerbflow.plans.reports import refresh_reports
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
 from kerbflow.quality.build_reports import row_share
 from kerbflow.questions.adhoc import StatementRefused, run_select
-from kerbflow.questions.translation import translate_one
+from kerbflow.questions.translation import quote_places, translate_one
 from kerbflow.registry import all_queries
 from kerbflow.schema import DEFAULT_YEAR
 from kerbflow.session import start_session
-from kerbflow.sources.stored_facts import IncompleteTableError
+from kerbflow.sources.stored_facts import IncompleteTableError, read_zones
 from kerbflow.sources.warehouse import Warehouse
 
 # Mistakes in the input or the request, which deserve a message and not a stack trace.
@@ -81,11 +81,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    answer = translate_one(spark, options.question)
+    warehouse = Warehouse(spark, options.target)
+    answer = translate_one(spark, quote_places(options.question, read_zones(warehouse)))
     if answer.declined:
         raise StatementRefused(answer.explanation)
     print(answer.explanation, answer.sql, sep="\n")
-    return run_select(Warehouse(spark, options.target), answer.sql)
+    return run_select(warehouse, answer.sql)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,19 +14,10 @@ from kerbflow.operators.conform import conform, union_all
 from kerbflow.operators.enrich import add_calendar, add_measures, add_places, build_facts
 from kerbflow.operators.rollups import hourly_counts, route_counts
 from kerbflow.operators.selections import only_feeds
-from kerbflow.schema import (
-    DEFAULT_YEAR,
-    FACT_TABLE,
-    FEEDS,
-    YELLOW,
-    ZONE_FILE,
-    ZONE_SCHEMA,
-    ZONE_TABLE,
-    Feed,
-)
+from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE, FEEDS, YELLOW, ZONE_FILE, Feed
 from kerbflow.session import concurrently
 from kerbflow.sources import filesystem, monthly_files
-from kerbflow.sources.stored_facts import read_facts
+from kerbflow.sources.stored_facts import read_facts, read_zones
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import read_zone_file
 
@@ -130,7 +121,7 @@ class StoredTrips(TripData):
 
     @cached_property
     def zones(self) -> DataFrame:
-        return Warehouse(self.spark, self.folder).read(ZONE_TABLE, ZONE_SCHEMA)
+        return read_zones(Warehouse(self.spark, self.folder))
 
     def raw(self, feed: Feed) -> DataFrame:
         raise FileNotFoundError(f"the warehouse at {self.folder} holds no uncleaned trips")

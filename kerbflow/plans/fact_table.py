@@ -14,7 +14,7 @@ from kerbflow.operators.joins import estimated_bytes
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
 from kerbflow.sources.scratch import materialize
-from kerbflow.sources.stored_facts import Origin, origin_of
+from kerbflow.sources.stored_facts import Origin, origin_of, read_zones
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
@@ -57,7 +57,7 @@ def store_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
 def keep_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The lookup that names the fact table's places. If there is none yet, ``zones`` becomes it."""
     if warehouse.is_complete(ZONE_TABLE):
-        return warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
+        return read_zones(warehouse)
     return store_zones(zones, warehouse)
 
 

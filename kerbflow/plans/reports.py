@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from kerbflow.analysis import anomalies, fares, geography, volume
 from kerbflow.operators.counting import count_trips
 from kerbflow.quality import build_reports
-from kerbflow.schema import ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import concurrently
 from kerbflow.sources.scratch import materialize
-from kerbflow.sources.stored_facts import read_facts
+from kerbflow.sources.stored_facts import read_facts, read_zones
 from kerbflow.sources.warehouse import Warehouse
 
 
@@ -20,7 +19,7 @@ def refresh_reports(warehouse: Warehouse) -> DataFrame:
     No raw file is read, so this can follow any load. Three rollups serve all reports but the three
     that need single trips.
     """
-    facts, zones = read_facts(warehouse), warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
+    facts, zones = read_facts(warehouse), read_zones(warehouse)
     rollups = [
         count_trips(facts, *volume.TIME_GRAIN),
         count_trips(facts, *geography.PLACE_GRAIN),

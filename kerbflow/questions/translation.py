@@ -8,6 +8,7 @@ A question with any unknown word is declined. Ignoring the word would answer ano
 """
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from kerbflow.functions.labels import first_label
 from kerbflow.operators.costly import computed_once, spread
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.questions.adhoc import LISTING_ROWS
-from kerbflow.questions.vocabulary import TERMS, Term
+from kerbflow.questions.vocabulary import BEFORE_PLACE, TERMS, Term
 from kerbflow.schema import FACT_TABLE, METERED, PAYMENT_CODES
 from kerbflow.sources.scratch import materialize
 
@@ -76,6 +77,17 @@ def translate_one(spark: SparkSession, question: str) -> Row:
     return translate(asked).first()
 
 
+def quote_places(question: str, zones: DataFrame) -> str:
+    """``question`` with the lookup's boroughs and zones in the quotes that mark them as names."""
+    names = zones.select(F.explode(F.array("Borough", "Zone")).alias("name")).where("name <> ''")
+    mentioned = names.where(F.lower(F.lit(question)).contains(F.lower("name"))).distinct()
+    longest_first = sorted((row.name for row in mentioned.collect()), key=len, reverse=True)
+    if not longest_first:
+        return question
+    before, name = "|".join(BEFORE_PLACE.values()), "|".join(map(re.escape, longest_first))
+    return re.sub(rf"(?i)\b({before}) ({name})(?!\w)", r'\1 "\2"', question)
+
+
 def _understand(questions: DataFrame, column: str) -> DataFrame:
     """Add the question's terms, one column of them per role, and any reason to decline it."""
     return (

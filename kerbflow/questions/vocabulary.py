@@ -12,6 +12,8 @@ MONTH_NAMES = (
     "January February March April May June July August September October November December"
 ).split()
 NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
+# The words that introduce the name of a place at each end of a trip.
+BEFORE_PLACE = {"pickup": "left|from|in", "dropoff": "reached|to"}
 
 
 class Term(NamedTuple):
@@ -50,10 +52,10 @@ def _bounds(quantity: str, column: str, unit: str, recorded_for: str = "metered"
     ]
 
 
-def _named_place(prepositions: str, side: str, word: str) -> Term:
+def _named_place(side: str, word: str) -> Term:
     """A borough or zone, named in double quotes. The pattern admits nothing that SQL would heed."""
     names = f"lower({side}_borough), lower({side}_zone)"
-    pattern = rf'(?:{prepositions}) "([\p{{L}}\d /-]+)"'
+    pattern = rf'(?:{BEFORE_PLACE[side]}) "([\p{{L}}\d /-]+)"'
     return Term("filter", pattern, f"'$1' IN ({names})", f'{word} "$1"', word)
 
 
@@ -86,8 +88,8 @@ _FILTERS = [
     Term("filter", r"at (1?\d|2[0-3]) o'clock", "pickup_hour = $1", "at $1 o'clock", "hour"),
     Term("filter", rf"(?:left|from) {_IDS}", "pu_location_id IN ($1)", "from location $1", "from"),
     Term("filter", rf"(?:reached|to) {_IDS}", "do_location_id IN ($1)", "to location $1", "to"),
-    _named_place("left|from|in", "pickup", "from"),
-    _named_place("reached|to", "dropoff", "to"),
+    _named_place("pickup", "from"),
+    _named_place("dropoff", "to"),
     *_bounds(rf"{_NUMBER} miles?", "trip_distance", "miles"),
     *_bounds(rf"{_NUMBER} dollars?", "total_amount", "dollars in total"),
     *_bounds(rf"{_NUMBER} minutes?", "trip_duration_min", "minutes", recorded_for=""),

@@ -4,7 +4,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
+from kerbflow.schema import FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.sources.warehouse import Warehouse
 
 FILE_PARTITION = "source_file"
@@ -32,6 +32,11 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(FACT_TABLE, FACT_SCHEMA)
 
 
+def read_zones(warehouse: Warehouse) -> DataFrame:
+    """The stored lookup, from which the fact table's places have their names."""
+    return warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
+
+
 def publish_facts(warehouse: Warehouse) -> None:
     """Expose the stored fact table to SQL as the view ``trips_analytics``."""
     read_facts(warehouse).createOrReplaceTempView(FACT_TABLE)

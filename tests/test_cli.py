@@ -16,6 +16,9 @@ def test_build_a_year_then_query_it(spark, tmp_path, capsys):
     assert main(["ask", "Which borough has the most trips?", *target]) == 0
     assert "|North         |3    |" in capsys.readouterr().out
 
+    assert main(["ask", "How many trips from Harbour to South?", *target]) == 0
+    assert "|3    |" in capsys.readouterr().out
+
     output = str(tmp_path / "result")
     assert main(["sql", "SELECT * FROM trips_analytics", "--output", output, *target]) == 0
     assert spark.read.parquet(output).count() == 3

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbflow import TripData
 from kerbflow.questions import evaluation, queries, replies, screening
-from kerbflow.questions.translation import translate
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
+from kerbflow.questions.translation import quote_places, translate
+from kerbflow.schema import FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA
 from tests.builders import route, write_tables
 from tests.comparing import rows_of
 
@@ -159,3 +159,17 @@ def test_each_request_is_graded_once_under_its_kind_of_question(spark, tmp_path)
         ("ranking", 1, 0, 0, 1, 0, 0.0),
         ("tips", 4, 1, 1, 1, 1, 0.25),
     ]
+
+
+@pytest.mark.parametrize(
+    ("question", "quoted"),
+    [
+        ("rides from north park to North?", 'rides from "north park" to "North"?'),
+        ('rides in "North" in May', 'rides in "North" in May'),
+        ("rides in Northwood", "rides in Northwood"),
+        ("rides in May", "rides in May"),
+    ],
+)
+def test_the_longest_whole_place_name_is_quoted(spark, question, quoted):
+    zones = spark.createDataFrame([(1, "North", "North Park", ""), (2, None, "", "")], ZONE_SCHEMA)
+    assert quote_places(question, zones) == quoted
