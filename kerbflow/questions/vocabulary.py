@@ -64,7 +64,6 @@ _IDS = r"locations? (\d{1,9}(?:, \d{1,9})*+)"
 _PER = r"(?:per|by|for each|for every|each)"
 _NUMBER = r"(\d{1,6}(?:\.\d{1,2})?)"
 _TRIPS = r"(?:rides?|trips?|pickups)"
-_ON_THE_METER = {"recorded_for": "metered"}
 
 _FILTERS = [
     Term(
@@ -110,8 +109,14 @@ _SPLITS = [
     Term("split", rf"{_PER} month|monthly", "pickup_month", "month"),
     Term("split", rf"{_PER} (?:service|trip type)", "trip_type", "service"),
     Term("split", r"for each of(?= yellow| green| fhv| for-hire|\z)", "trip_type", "service"),
-    Term("split", rf"{_PER} payment (?:type|method)", "payment_type", "payment", **_ON_THE_METER),
-    Term("split", rf"{_PER} vendor", "vendor_id", "vendor", **_ON_THE_METER),
+    Term(
+        "split",
+        rf"{_PER} payment (?:type|method)",
+        "payment_type",
+        "payment type",
+        recorded_for="metered",
+    ),
+    Term("split", rf"{_PER} vendor", "vendor_id", "vendor", recorded_for="metered"),
 ]
 
 # What a question ranks or lists: "the busiest hours", "which borough".
