@@ -7,6 +7,7 @@ import tempfile
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from kerbflow.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
@@ -28,7 +31,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_scratch_path(spark, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again."""
+    for table in tables:
+        filesystem, made = resolve(table.sparkSession, _table_paths.pop(table))
+        filesystem.delete(made, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
