@@ -94,11 +94,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def add_file(folder, name, rows):
-    """Let one more file arrive in a table's folder."""
+def add_file(folder, name, rows, typed_like=None):
+    """Let one more file arrive in a table's folder, and return its path."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    path = table / f"part-{len(list(table.iterdir()))}.parquet"
+    pq.write_table(as_table(typed_like or name, rows), path)
+    return path
 
 
 def publish(root, feed, month, rows, typed_like=None):

@@ -1,5 +1,6 @@
 """The streams' results do not depend on arrival order, batch sizes or restarts."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -31,15 +32,17 @@ def forget_last_commit(warehouse):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_arrival_in_parts_with_a_replayed_batch_gives_the_batch_result(
+def test_arrival_in_parts_with_old_files_and_a_replayed_batch_gives_the_batch_result(
     spark, tmp_path, warehouse, name
 ):
     tables = awkward_data.tables()
     stream = all_queries()[name]
     folder = write_tables(tmp_path / "data", taxi_zones=tables["taxi_zones"])
     for part in range(3):
+        # Each delivery is dated a year before the last, as if copied with its times preserved.
+        dated = (datetime.now() - part * timedelta(days=365)).timestamp()
         for table in ARRIVING:
-            add_file(folder, table, tables[table][part::3])
+            os.utime(add_file(folder, table, tables[table][part::3]), (dated, dated))
         if part == 2:
             forget_last_commit(warehouse)
         result = stream(spark, folder, warehouse.root)
