@@ -31,10 +31,10 @@ class Hashing:
     the rest of the shard.
     """
 
-    tables: int = 32
-    projections: int = 9
+    tables: int = 48
+    projections: int = 12
     width: float = 2.5
-    probes: int = 192
+    probes: int = 256
     recall: float = 0.95
     seed: int = 0
 
