@@ -24,7 +24,7 @@ CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 
 # Agreement alone cannot tell a right majority from a wrong one. So a share of the evidence is the
 # belief that labelers are mostly right and that most candidates are harmless.
-_BELIEVED_ACCURACY, _BELIEVED_PERSONAL, _BELIEF_SHARE = 0.8, 0.15, 0.5
+_BELIEVED_ACCURACY, _BELIEVED_PERSONAL, _BELIEF_SHARE = 0.9, 0.3, 0.5
 _ITERATIONS = 50
 _PENALTY = 0.02
 
@@ -110,7 +110,8 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_ITERATIONS):
         personal = _soft_labels(votes, accuracies)[:, None]
         right = counts @ (personal * (votes == 1) + (1 - personal) * (votes == -1))
-        accuracies = (right + belief * _BELIEVED_ACCURACY) / (cast + belief)
+        # At worst a labeler is ignored; its votes are never turned round.
+        accuracies = np.maximum((right + belief * _BELIEVED_ACCURACY) / (cast + belief), 0.5)
     return accuracies
 
 

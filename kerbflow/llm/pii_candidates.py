@@ -66,6 +66,8 @@ class Kind:
     harmless: str
     # Context labeler: words just before the value that speak for it.
     cues: str
+    # Whether the lack of such a word speaks against it.
+    needs_cue: bool = False
     # A well-formed value is always reported, whatever the votes.
     certain: bool = False
     # A string that every match holds, to spare most texts the search.
@@ -141,6 +143,7 @@ KINDS = (
         listed=f"^{_any_of(_KEY_PREFIXES)}|^[0-9a-f]{{16,}}+$",
         harmless=rf"(?i)^{_any_of(_PLACEHOLDERS)}\W*+$|^[$<{{*/]",
         cues=_SECRET_WORDS,
+        needs_cue=True,
     ),
     Kind(
         "access_key",
@@ -165,7 +168,7 @@ KINDS = (
         rf"{_CAPITALISED}(?!\p{{L}})",
         _matches(r"^(\S+) (?!\1$)"),
         listed=f"^{_any_of(_GIVEN_NAMES)} ",
-        harmless=f"^(?!{_any_of(_GIVEN_NAMES)} )",
+        harmless=rf"^(?!({_any_of(_GIVEN_NAMES)}) (?!\1$))",
         cues="mrs?|ms|dr|dear|name|patient|signed|regards|herr|frau|madame|monsieur|señora?",
     ),
 )
@@ -210,13 +213,13 @@ def _candidate(kind: Kind, value: Column, before: Column, end: Column) -> Column
     def follows(cues: str) -> Column:
         return before.rlike(rf"(?iU)(?<!\p{{L}})(?:{cues})\b(?:\W+\w+){{0,2}}\W*$")
 
-    def vote(against: Column, in_favour: Column) -> Column:
-        return F.when(against, -1).when(in_favour, 1).otherwise(0)
+    def vote(against: Column, in_favour: Column, otherwise: int = 0) -> Column:
+        return F.when(against, -1).when(in_favour, 1).otherwise(otherwise)
 
     votes = (
         vote(~kind.well_formed(value), F.lit(True)),
         vote(value.rlike(kind.harmless), value.rlike(kind.listed)),
-        vote(follows("|".join(_IMPERSONAL_CUES)), follows(kind.cues)),
+        vote(follows("|".join(_IMPERSONAL_CUES)), follows(kind.cues), -int(kind.needs_cue)),
     )
     traits = (
         value.rlike("[0-9]"),
