@@ -77,17 +77,22 @@ def covering_masks(positions: list[int], max_distance: int) -> list[int]:
     ]
 
 
+def refined_masks(masks: list[int], max_distance: int) -> list[list[int]]:
+    """For each mask, a covering family of masks that also keep about half of its hidden bits."""
+    return [
+        [mask | more for more in covering_masks(_hidden_bits(mask), max_distance)] for mask in masks
+    ]
+
+
 def links(nodes: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
     """Links ``high`` > ``low`` that connect distinct fingerprints just as all near pairs would.
 
-    A bucket of over ``max_bucket`` members is split by a second covering family, over the bits that
-    the first mask hides. That leaves about 14 bits free, which bounds every bucket whatever the
-    data. A bucket yields a spanning forest, never its pairs.
+    A bucket of over ``max_bucket`` members is split by its `refined_masks`. At distance 3 that
+    leaves at most 16 bits free, which bounds every bucket whatever the data. A bucket yields a
+    spanning forest, never its pairs.
     """
     first = covering_masks(list(range(_BITS)), max_distance)
-    second = [
-        [mask | more for more in covering_masks(_hidden_bits(mask), max_distance)] for mask in first
-    ]
+    second = refined_masks(first, max_distance)
     fingerprint = F.col("fingerprint")
     entries = nodes.select(fingerprint, F.posexplode(F.expr(_array(first))).alias("table", "mask"))
     entries = entries.withColumn("key", fingerprint.bitwiseAND(F.col("mask")))
