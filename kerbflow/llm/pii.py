@@ -24,7 +24,7 @@ CERTAIN_KINDS = tuple(kind.name for kind in KINDS if kind.certain)
 
 # Agreement alone cannot tell a right majority from a wrong one. So a share of the evidence is the
 # belief that labelers are mostly right and that most candidates are harmless.
-_BELIEVED_ACCURACY, _BELIEVED_PERSONAL, _BELIEF_SHARE = 0.9, 0.3, 0.5
+_BELIEVED_ACCURACY, _BELIEVED_PERSONAL, _BELIEF_SHARE = 0.9, 0.3, 0.2
 _ITERATIONS = 50
 _PENALTY = 0.02
 
