@@ -16,8 +16,6 @@ from kerbflow.sources.scratch import materialize
 _RECENT = timedelta(weeks=8)
 # Each zone's curve starts with this many imaginary trips that follow the whole city's curve.
 _PRIOR_TRIPS = 200
-# No date counts for more than this many typical dates.
-_SPIKE_FACTOR = 2
 
 
 def forecast_demand(
@@ -26,11 +24,15 @@ def forecast_demand(
     holidays: DataFrame,
     year: int = DEFAULT_YEAR,
     month: int = 12,
+    spike_factor: float = 2.0,
 ) -> DataFrame:
     """``forecast_trips`` beside ``actual_trips`` for every lookup zone and hour of one month.
 
     The forecast is the city's expected trips on that date times the share of a day's trips that
     falls on that zone and hour. Both come only from the year's trips before the month.
+
+    In that history, no date weighs more than ``spike_factor`` median dates; with infinity, every
+    date weighs what it counted. ``actual_trips`` is never scaled.
     """
     start, end = month_bounds(year, month)
     places = zones.select(F.col("LocationID").alias("location_id"))
@@ -39,7 +41,7 @@ def forecast_demand(
     hourly = materialize(
         count_trips(pickups.join(broadcast_if_small(places), "location_id"), *hour_keys)
     )
-    history = _damp_spikes(hourly.where(F.col("pickup_date") < start))
+    history = _damp_spikes(hourly.where(F.col("pickup_date") < start), spike_factor)
     calendar = _calendar(holidays, date(year, 1, 1), end)
     days = _expected_days(history, calendar, start)
     shares = _shares_of_day(history.join(calendar, "pickup_date"), places)
@@ -55,14 +57,14 @@ def forecast_demand(
     )
 
 
-def _damp_spikes(history: DataFrame) -> DataFrame:
+def _damp_spikes(history: DataFrame, spike_factor: float) -> DataFrame:
     """Scale down the trips of freak dates, such as one that a broken clock keeps reporting."""
     trips = F.col("trips")
-    ceiling = _SPIKE_FACTOR * F.median(trips).over(Window.partitionBy())
+    ceiling = spike_factor * F.median(trips).over(Window.partitionBy())
     scale = F.least(ceiling / trips, F.lit(1.0)).alias("scale")
-    # One row per date of a single year.
-    scales = F.broadcast(count_trips(history, "pickup_date").select("pickup_date", scale))
-    return history.join(scales, "pickup_date").withColumn("trips", trips * F.col("scale"))
+    scales = materialize(count_trips(history, "pickup_date").select("pickup_date", scale))
+    scaled = history.join(broadcast_if_small(scales), "pickup_date")
+    return scaled.withColumn("trips", trips * F.col("scale"))
 
 
 def _calendar(holidays: DataFrame, start: date, end: date) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.models.features import LAST_QUARTER, SOLVER_PASSES, encoder, split_at, total_trips
+from kerbflow.models.features import LAST_QUARTER, converged, encoder, split_at, total_trips
 from kerbflow.operators.cleaning import MAX_PLAUSIBLE_MILES, MAX_TRIP_SECONDS
 from kerbflow.operators.selections import only_metered
 from kerbflow.schema import ROUTE
@@ -52,12 +52,8 @@ def predict_durations(trips: DataFrame, cutoff: date = LAST_QUARTER) -> DataFram
         return future.select(*_OUTPUT, F.lit(None).cast("double").alias("predicted_min"))
 
     features = encoder(_CATEGORIES, _NUMBERS)
-    model = LinearRegression(
-        weightCol="trips",
-        regParam=_PRIOR_TRIPS / size,
-        standardization=False,
-        maxIter=SOLVER_PASSES,
-    ).fit(features.transform(cells))
+    ridge = LinearRegression(weightCol="trips", regParam=_PRIOR_TRIPS / size, standardization=False)
+    model = converged(ridge, features.transform(cells))
     shortest, longest = F.lit(math.log(1 / 60)), F.lit(math.log(MAX_TRIP_SECONDS / 60))
     minutes = F.exp(F.least(F.greatest("prediction", shortest), longest))
     return model.transform(features.transform(future)).select(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from kerbflow.functions.clock import midnight
 from kerbflow.schema import DEFAULT_YEAR
 
 LAST_QUARTER = date(DEFAULT_YEAR, 10, 1)
-# Each pass of the solver is a Spark job. Accuracy on held-out trips stops improving after these.
-SOLVER_PASSES = 15
+SOLVER_TOLERANCE = 1e-6
+# The largest limit that MLlib takes, so that only the tolerance ends a fit.
+_UNLIMITED_PASSES = 2**31 - 1
 
 
 def split_at(trips: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -31,5 +33,10 @@ def encoder(categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureHa
     )
 
 
+def converged(estimator: Estimator, cells: DataFrame) -> Model:
+    """Fit until a pass of the solver gains less than :data:`SOLVER_TOLERANCE`."""
+    return estimator.setMaxIter(_UNLIMITED_PASSES).setTol(SOLVER_TOLERANCE).fit(cells)
+
+
 def total_trips(cells: DataFrame) -> int:
     return cells.agg(F.sum("trips")).first()[0] or 0

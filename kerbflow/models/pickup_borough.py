@@ -11,6 +11,7 @@ from kerbflow.operators.counting import count_trips, trips_where
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.selections import only_feeds
 from kerbflow.schema import FHV
+from kerbflow.session import concurrently
 from kerbflow.sources.scratch import materialize
 
 _OUTPUT = (
@@ -44,9 +45,11 @@ def predict_pickup_boroughs(facts: DataFrame, holdout_every: int = 5) -> DataFra
         return scored.select(*_OUTPUT, F.lit(None).cast("string").alias("predicted_borough"))
     priors = {borough: total / sum(totals.values()) for borough, total in totals.items()}
 
-    evidence = materialize(_evidence(counts, priors))
-    for clue in clues:
-        of_clue = evidence.where(F.col("clue") == clue).select("value", "weights")
+    def evidence_of(clue: str) -> DataFrame:
+        # Stored apart, so that a clue with many values doesn't cost the others their broadcast.
+        return materialize(_evidence(counts.where(F.col("clue") == clue), priors))
+
+    for clue, of_clue in zip(clues, concurrently(facts.sparkSession, evidence_of, clues)):
         scored = scored.join(broadcast_if_small(of_clue.toDF(clue, f"{clue}_says")), clue, "left")
     candidates = []
     for position, (borough, prior) in enumerate(priors.items()):
@@ -67,9 +70,9 @@ def _clues() -> dict[str, Column]:
 
 
 def _evidence(counts: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Per clue and value, what it adds to each borough's log odds, in the order of ``priors``."""
+    """Per value of a clue, what it adds to each borough's log odds, in the order of ``priors``."""
     weights = [
         F.log1p(trips_where(F.col("pickup_borough") == borough) / (_PRIOR_TRIPS * prior))
         for borough, prior in priors.items()
     ]
-    return counts.groupBy("clue", "value").agg(F.array(*weights).alias("weights"))
+    return counts.groupBy("value").agg(F.array(*weights).alias("weights"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.models.features import LAST_QUARTER, SOLVER_PASSES, encoder, split_at, total_trips
+from kerbflow.models.features import LAST_QUARTER, converged, encoder, split_at, total_trips
 from kerbflow.operators.counting import count_trips
 from kerbflow.operators.selections import only_card
 from kerbflow.schema import ROUTE
@@ -58,13 +58,13 @@ def predict_tips(facts: DataFrame, cutoff: date = LAST_QUARTER) -> DataFrame:
         return future.select(*_OUTPUT, F.lit(None).cast("double").alias("tip_probability"))
 
     features = encoder(_CATEGORIES)
-    model = LogisticRegression(
+    ridge = LogisticRegression(
         family="binomial",
         weightCol="trips",
         regParam=_PRIOR_PRECISION / size,
         standardization=False,
-        maxIter=SOLVER_PASSES,
-    ).fit(features.transform(cells))
+    )
+    model = converged(ridge, features.transform(cells))
     return model.transform(features.transform(future)).select(
         *_OUTPUT, vector_to_array(F.col("probability"))[1].alias("tip_probability")
     )

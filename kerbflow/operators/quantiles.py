@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.conform import union_all
-from kerbflow.operators.joins import broadcast_if_small, is_small
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
@@ -21,7 +21,7 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, Fraction],
-    few_values: bool | None = None,
+    few_values: bool = False,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Per group: ``num_values`` and one column for each named quantile of ``value``.
@@ -34,13 +34,11 @@ def exact_quantiles(
     quantile lies, and the next pass divides that bucket alone, until it holds one distinct value.
     That takes two passes for meter readings, and one or two more for arbitrary fractions.
 
-    With ``few_values`` in every group, each value is its own bucket and one pass is enough. Unless
-    the caller says otherwise, that is assumed only for input whose files are small.
+    A caller who knows that the domain has ``few_values`` can say so. Each value is then its own
+    bucket, and one pass is enough.
     """
     number = F.col(value)
     values = rows.dropna(subset=keys).where(number.isNotNull())
-    if few_values is None:
-        few_values = is_small(values)
     bucket = number if few_values else _magnitude(number)
     ranges = _first_ranges(values, keys, number, bucket, quantiles)
     is_settled = F.col("low") == F.col("high")

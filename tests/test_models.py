@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow import TripData
-from kerbflow.models import demand, duration, pickup_borough, queries, rhythms, tipping
+from kerbflow.models import demand, duration, features, pickup_borough, queries, rhythms, tipping
 from tests.builders import route, trip, write_tables
 from tests.comparing import assert_same_rows, rows_of, run_sql, sql_rows
 
@@ -198,3 +198,23 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, tmp_path, empt
         [(1, 20, 1, 0.0), (2, 60, 1, 0.0), (3, 20, 3, 0.0)]
     )
     assert queries.zone_rhythm_clusters(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [(duration, queries.trip_duration_model), (tipping, queries.card_tip_model)],
+)
+def test_a_fit_goes_on_until_it_stops_gaining(spark, small_dir, monkeypatch, module, query):
+    models = []
+
+    def recording(*arguments):
+        models.append(features.converged(*arguments))
+        return models[-1]
+
+    monkeypatch.setattr(module, "converged", recording)
+    query(spark, small_dir)
+
+    [model] = models
+    first, *_, before_last, last = model.summary.objectiveHistory
+    assert model.summary.totalIterations < model.getMaxIter()
+    assert before_last - last <= features.SOLVER_TOLERANCE * first
