@@ -19,7 +19,7 @@ from kerbflow.operators.counting import count_trips, trips_where
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.ranking import total_of
 from kerbflow.session import built_once, concurrently
-from kerbflow.sources.scratch import materialize
+from kerbflow.sources.scratch import materialize, release
 
 # A trial makes the moves that gain more than one of these fractions of the best move's gain.
 _BOLDNESS = (0, 0.1, 0.5)
@@ -51,6 +51,7 @@ def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> D
         return _climb(links, grouping.drop("borough"), min_gain)
 
     summits = concurrently(trips.sparkSession, climb_from, ["borough", "zone"])
+    release(links, linked)
     _, best = max(summits, key=lambda summit: summit[0])
     return best.select(
         F.col("zone").alias("location_id"),
@@ -61,8 +62,8 @@ def communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> D
 
 def _climb(links: DataFrame, trials: DataFrame, min_gain: float) -> tuple[Decimal, DataFrame]:
     """Improve a grouping until no move or merge is worth making; its modularity and its zones."""
+    assessed = materialize(_assess(links, trials))
     while True:
-        assessed = materialize(_assess(links, trials))
         totals = assessed.groupBy("trial").agg(
             F.sum("modularity").alias("modularity"),
             F.max("move").alias("move"),
@@ -76,7 +77,8 @@ def _climb(links: DataFrame, trials: DataFrame, min_gain: float) -> tuple[Decima
         worthwhile = {kind: step for kind, step in best.items() if step and step.gain > min_gain}
         if not worthwhile:
             return leader.modularity, grouping
-        trials = _trials(grouping, worthwhile)
+        earlier, assessed = assessed, materialize(_assess(links, _trials(grouping, worthwhile)))
+        release(earlier)
 
 
 def _trials(grouping: DataFrame, best: dict[str, Row]) -> DataFrame:

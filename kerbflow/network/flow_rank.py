@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kerbflow.network.links import zone_links
 from kerbflow.operators.conform import union_all
+from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.ranking import share_of_total
-from kerbflow.sources.scratch import materialize
+from kerbflow.sources.scratch import materialize, release
 
 # An extra node, through which walkers leave the zones that no trip leaves. Linking each such zone
 # to every other would give the same ranking from far more links. Nodes are named by text, so that
@@ -38,15 +39,19 @@ def flow_rank(
     next_score = ((1 - damping) * landing("next_node") + damping * inflow).alias("score")
     shrinkage = damping**_STEPS_PER_CHECK
 
-    scores = moves.select("node", landing("node").alias("score")).distinct()
+    lookup = broadcast_if_small(moves)
+    scores = materialize(moves.select("node", landing("node").alias("score")).distinct())
     while True:
         earlier = scores
         for _ in range(_STEPS_PER_CHECK):
-            steps = moves.join(scores.hint("shuffle_hash"), "node")
+            steps = scores.join(lookup, "node")
             scores = steps.groupBy(F.col("next_node").alias("node")).agg(next_score)
         scores = materialize(scores)
-        if _distance(earlier, scores) * shrinkage / (1 - shrinkage) <= tolerance:
+        error = _distance(earlier, scores) * shrinkage / (1 - shrinkage)
+        release(earlier)
+        if error <= tolerance:
             break
+    release(moves)
     in_zones = scores.where(F.col("node") != _DEPOT).select(F.sum("score")).scalar()
     return places.join(scores, "node").select(
         "location_id", "zone", (F.col("score") / in_zones).alias("score")

@@ -8,7 +8,7 @@ from kerbflow.operators.cleaning import trip_seconds
 from kerbflow.operators.costly import spread
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.operators.quantiles import MEDIAN, exact_quantiles
-from kerbflow.sources.scratch import materialize
+from kerbflow.sources.scratch import materialize, release
 
 # A chain's cost holds its seconds above these bits and its legs in them. Costs then add up and
 # compare as single numbers: by time first, then by legs.
@@ -40,11 +40,13 @@ def quickest_chains(legs: DataFrame) -> DataFrame:
     best = materialize(legs.select(*LINK, single_leg.alias("cost"), seconds.alias("direct")))
     reach = 1
     while not (frontier := best.where(leg_count == reach)).isEmpty():
+        earlier = best
         best = materialize(
             best.unionByName(_extend(frontier, best), allowMissingColumns=True)
             .groupBy(*LINK)
             .agg(F.min(cost).alias("cost"), F.max("direct").alias("direct"))
         )
+        release(earlier)
         reach *= 2
     return best.select(
         *LINK,
