@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.analysis import (
     anomalies,
+    comparison,
     concurrency,
     fares,
     geography,
@@ -176,6 +177,11 @@ def flat_fare_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.flat_fare_routes(data.cleaned(METERED), data.zones)
 
 
+def like_for_like_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow against green in fare, time, distance and tips, overall and on the same routes."""
+    return comparison.like_for_like(open_trips(spark, data_dir).trips(METERED))
+
+
 def tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tipping on card payments."""
     return fares.tip_profile(open_trips(spark, data_dir).trips(METERED))
