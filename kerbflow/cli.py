@@ -17,7 +17,7 @@ from kerbflow.plans.reports import refresh_reports
 from kerbflow.plans.year import DEFAULT_NAMESPACE, run_year
 from kerbflow.quality.build_reports import row_share
 from kerbflow.questions.adhoc import StatementRefused, run_select
-from kerbflow.questions.translation import quote_places, translate_one
+from kerbflow.questions.translation import translate_one
 from kerbflow.registry import all_queries
 from kerbflow.schema import DEFAULT_YEAR
 from kerbflow.session import start_session
@@ -36,7 +36,7 @@ _USER_ERRORS = (
     UnknownDatesError,
 )
 # Options of the query command that only some queries take.
-_QUERY_OPTIONS = ("target", "month", "day", "condition")
+_QUERY_OPTIONS = ("target", "month", "day", "condition", "close", "questions")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -82,7 +82,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.target)
-    answer = translate_one(spark, quote_places(options.question, read_zones(warehouse)))
+    answer = translate_one(spark, options.question, read_zones(warehouse))
     if answer.declined:
         raise StatementRefused(answer.explanation)
     print(answer.explanation, answer.sql, sep="\n")
@@ -120,6 +120,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--month", type=int, choices=range(1, 13), help="for audit_one_month")
     query.add_argument("--day", type=date.fromisoformat, help="for day_drilldown")
     query.add_argument("--condition", help="SQL condition, for list_matching_trips")
+    query.add_argument("--questions", nargs="+", help="for answer_plain_questions")
+    query.add_argument(
+        "--close", action="store_true", help="for compact_stored_facts: end a table's loading"
+    )
 
     sql = command("sql", _sql, "run one read-only statement on the stored fact table")
     sql.add_argument("statement")

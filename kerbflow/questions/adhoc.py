@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.questions.screening import screen, statement_body
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
-from kerbflow.sources.stored_facts import publish_facts
+from kerbflow.schema import FACT_TABLE
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 LISTING_COLUMNS = (
@@ -19,6 +19,16 @@ LISTING_COLUMNS = (
 )
 LISTING_ROWS = 100
 
+# The leaves of an analysed plan that read no table: constants, ranges and the statement's own CTEs.
+_SELF_CONTAINED = {
+    "CTERelationRef",
+    "LocalRelation",
+    "OneRowRelation",
+    "Range",
+    "ResolvedInlineTable",
+    "UnionLoopRef",
+}
+
 
 class StatementRefused(ValueError):
     """A statement was not run, for the given ``reason``."""
@@ -41,25 +51,47 @@ def require_read_only(spark: SparkSession, statement: str | None) -> str:
 def run_select(warehouse: Warehouse, statement: str) -> DataFrame:
     """Screen ``statement``, then return its whole result over the stored ``trips_analytics``."""
     body = require_read_only(warehouse.spark, statement)
-    publish_facts(warehouse)
-    return run_screened(warehouse.spark, body)
+    return FactSession(warehouse).run(body)
+
 
+class FactSession:
+    """A session with the caller's settings, in which the stored fact table is the only table."""
 
-def run_screened(spark: SparkSession, body: str) -> DataFrame:
-    """The result of a statement that has passed the screen and may read only the fact table.
+    def __init__(self, warehouse: Warehouse):
+        self._spark = warehouse.spark.newSession()
+        settings = self._spark.conf
+        for key, value in warehouse.spark.conf.getAll.items() - settings.getAll.items():
+            if settings.isModifiable(key):
+                settings.set(key, value)
+        # Variables such as ${env:HOME} would change the text after it has been screened.
+        settings.set("spark.sql.variable.substitute", "false")
+        facts = read_facts(Warehouse(self._spark, warehouse.root))
+        facts.createTempView(FACT_TABLE)
+        [self._table] = _tables_read(facts)
 
-    The statement is first resolved in a bare session whose fact table is empty. The caller's other
-    views are unknown there, and any file that it still reads belongs to some other table.
-    """
-    bare = spark.newSession()
-    # Variables such as ${x} could spell a word that the screen never saw.
-    bare.conf.set("spark.sql.variable.substitute", "false")
-    bare.createDataFrame([], FACT_SCHEMA).createTempView(FACT_TABLE)
-    if bare.sql(body).inputFiles():
-        raise StatementRefused("other_table")
-    return spark.sql(body)
+    def run(self, body: str) -> DataFrame:
+        """The result of a statement that has passed the screen, unless it reads another table."""
+        result = self._spark.sql(body)
+        if not all(table.sameResult(self._table) for table in _tables_read(result)):
+            raise StatementRefused("other_table")
+        return result
 
 
 def list_trips(facts: DataFrame, condition: Column | str, rows: int = LISTING_ROWS) -> DataFrame:
     """Any ``rows`` trips that meet ``condition``. The scan stops once it has found them."""
     return facts.where(condition).select(*LISTING_COLUMNS).limit(rows)
+
+
+def _tables_read(result: DataFrame) -> list:
+    """Every relation in the analysed plan and in its subqueries, however deeply nested."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = result._jdf.queryExecution().analyzed()
+    return [
+        leaf
+        for query in (plan, *listed(plan.subqueriesAll()))
+        for leaf in listed(query.collectLeaves())
+        if leaf.nodeName() not in _SELF_CONTAINED
+    ]

@@ -3,11 +3,22 @@
 ``target`` is the warehouse whose fact table answers statements; the table is built if it is absent.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from kerbflow.dataset import open_trips
 from kerbflow.plans.fact_table import with_facts
-from kerbflow.questions import adhoc, evaluation, replies, saved, screening, translation, workload
+from kerbflow.questions import (
+    adhoc,
+    answers,
+    evaluation,
+    replies,
+    saved,
+    screening,
+    translation,
+    workload,
+)
 from kerbflow.schema import METERED
 
 EXAMPLE_STATEMENT = (
@@ -16,6 +27,19 @@ EXAMPLE_STATEMENT = (
     "AND pickup_borough IS NOT NULL GROUP BY pickup_borough, day_type;"
 )
 EXAMPLE_CONDITION = "total_amount >= 100 AND NOT isnan(total_amount)"
+EXAMPLE_QUESTIONS = (
+    "How many trips from Corvane to Eastmarrow?",
+    "What share of trips is green?",
+    "Average trips per day on weekends",
+    "Average fare and tip per borough",
+    "Average airport fee per month",
+    "Trips per dispatch base",
+    "How many trips have no pickup zone?",
+    "How many trips under 1 mile or over 20 miles?",
+    "Highest fare per month",
+    "Which service has the most passengers?",
+)
+STATEMENT_TABLE = "question_statements"
 
 
 def extract_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +77,8 @@ def reply_quality_by_question_kind(spark: SparkSession, data_dir: str) -> DataFr
 
 def question_to_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement and its explanation for each logged question, or the reason for declining it."""
-    return translation.translate_log(open_trips(spark, data_dir).reply_log())
+    data = open_trips(spark, data_dir)
+    return translation.translate_log(data.reply_log(), data.zones)
 
 
 def list_matching_trips(
@@ -81,3 +106,20 @@ def answer_saved_questions(
     """The answer to every saved question, or why it has none."""
     data = open_trips(spark, data_dir)
     return saved.answer_questions(data.table("saved_questions"), with_facts(data, target))
+
+
+def answer_plain_questions(
+    spark: SparkSession,
+    data_dir: str,
+    questions: Sequence[str] = EXAMPLE_QUESTIONS,
+    target: str | None = None,
+) -> DataFrame:
+    """The figures that plain-language questions ask for, from the stored fact table.
+
+    Each question's statement and explanation, or the reason for declining it, is stored beside the
+    fact table as ``question_statements``.
+    """
+    warehouse = with_facts(open_trips(spark, data_dir), target)
+    statements, figures = answers.answer(questions, warehouse)
+    warehouse.replace(STATEMENT_TABLE, statements)
+    return figures

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.conform import union_all
-from kerbflow.questions.adhoc import StatementRefused, run_screened
+from kerbflow.questions.adhoc import FactSession, StatementRefused
 from kerbflow.questions.replies import DECLINED, assess
 from kerbflow.questions.screening import OK, statement_body
 from kerbflow.session import concurrently
 from kerbflow.sources.scratch import materialize
-from kerbflow.sources.stored_facts import publish_facts
 from kerbflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,8 +29,7 @@ def answer_questions(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
     whole log. Results are written as they are computed: they can be of any size, and an error in
     the last row of one affects no other.
     """
-    spark = warehouse.spark
-    publish_facts(warehouse)
+    spark, session = warehouse.spark, FactSession(warehouse)
     outcome = F.col("outcome")
     body = statement_body(F.col("sql")).alias("statement")
     verdicts = materialize(assess(questions).select("question_id", outcome, body))
@@ -47,16 +45,17 @@ def answer_questions(questions: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     def answer(statement: str) -> DataFrame:
         question_id = F.explode(F.lit(askers[statement]).cast("array<long>"))
-        return _run(spark, statement).withColumn("question_id", question_id).to(not_run.schema)
+        rows = _run(spark, session, statement)
+        return rows.withColumn("question_id", question_id).to(not_run.schema)
 
     return union_all([not_run, *concurrently(spark, answer, askers)])
 
 
-def _run(spark: SparkSession, statement: str) -> DataFrame:
+def _run(spark: SparkSession, session: FactSession, statement: str) -> DataFrame:
     """The statement's ``status`` and, if it has any rows, their ``cells``."""
     single_row = spark.range(1, numPartitions=1)
     try:
-        rows = materialize(_as_cells(run_screened(spark, statement)))
+        rows = materialize(_as_cells(session.run(statement)))
     except (PySparkException, Py4JJavaError, StatementRefused) as error:
         log.warning("statement failed: %s: %s", statement, str(error).strip().partition("\n")[0])
         return single_row.select(F.lit("failed").alias("status"))

@@ -4,11 +4,12 @@ A question is cut into the phrases of :mod:`kerbflow.questions.vocabulary`, whic
 one statement. The data rules are built in: meter readings use metered trips, tips use card
 payments, place rankings leave out unknown places, and "top N per X" ranks within each X.
 
-A question with any unknown word is declined. Ignoring the word would answer another question.
+A question with any unknown word is declined, and so is one that leaves open which statistic it means or
+how far an "or" reaches. A guess would answer another question.
 """
 
 import json
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +18,44 @@ from kerbflow.functions.labels import first_label
 from kerbflow.operators.costly import computed_once, spread
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.questions.adhoc import LISTING_ROWS
-from kerbflow.questions.vocabulary import BEFORE_PLACE, TERMS, Term
+from kerbflow.questions.places import place_terms
+from kerbflow.questions.vocabulary import NUMBER_WORDS, SEPARATORS, STATISTICS, TERMS, Term
 from kerbflow.schema import FACT_TABLE, METERED, PAYMENT_CODES
 from kerbflow.sources.scratch import materialize
 
-# Most words are fillers, which come last in the vocabulary, so the search starts from its end.
-_ENTRIES = [
-    term._replace(pattern=rf"\A(?:{term.pattern})\z")
-    for term in (*reversed(TERMS), Term("unknown", r"\S+"))
-]
-_ROLES = tuple(dict.fromkeys(term.role for term in _ENTRIES))
+RANK_COLUMN = "rn"
+
+_UNKNOWN = Term("unknown", r"\S+")
+_ROLES = tuple(dict.fromkeys(term.role for term in (*TERMS, _UNKNOWN)))
 # The roles in "how many days have trips", which is not the question "trip counts by day".
-_COUNTS_A_SUBJECT = "(?<!trips )counting(?: filler| filter)* subject"
+_COUNTS_A_SUBJECT = "(?<!trips )counting(?: filler| verb| filter)* subject"
+_JOINS_FILTERS = "filter(?: filler| verb| trips)* or(?=(?: filler| verb| trips)* filter)"
+# Trips that lack one of these are left out when it makes the groups.
+_OPTIONAL_KEY = "zone|borough|base"
 _IS_METERED = "trip_type IN ({})".format(", ".join(f"'{feed.name}'" for feed in METERED))
 _IS_CARD = f"payment_type = {PAYMENT_CODES['card']}"
 
 
-def translate(questions: DataFrame, column: str = "question") -> DataFrame:
-    """Add ``sql``, a one-line ``explanation`` and ``declined``; a declined question has no SQL."""
+def translate(
+    questions: DataFrame, column: str = "question", zones: DataFrame | None = None
+) -> DataFrame:
+    """Add ``sql``, a one-line ``explanation`` and ``declined``; a declined question has no SQL.
+
+    The names in ``zones`` are recognised without quotes.
+    """
     refusal = F.col("_refusal")
     answer = computed_once(
         sql=F.when(refusal.isNull(), _statement()).otherwise(""),
         explanation=F.coalesce(refusal, _explanation()),
         declined=refusal.isNotNull(),
     )
-    understood = _understand(questions, column).withColumn("_source", _source())
-    return understood.select(*questions.columns, answer)
+    places = place_terms(questions, column, zones) if zones is not None else []
+    return (
+        _understand(questions, column, [*places, *TERMS])
+        .withColumn("_conditions", _conditions())
+        .withColumns({"_source": _source(), "_figures": _figures()})
+        .select(*questions.columns, answer)
+    )
 
 
 def classify(questions: DataFrame, column: str = "question") -> DataFrame:
@@ -53,76 +66,71 @@ def classify(questions: DataFrame, column: str = "question") -> DataFrame:
         "listing": _has("listing"),
         "tips": _needs_card(),
         "meter_reading": _needs_meter(),
-        "ranking": _has("subject"),
+        "ranking": _has("subject") | _joined("split", "sql", " ").rlike(_OPTIONAL_KEY),
         "duration": _has("measure"),
     }
     kind = computed_once(question_kind=first_label(kinds, "count"))
-    return _understand(questions, column).select(*questions.columns, kind)
+    return _understand(questions, column, TERMS).select(*questions.columns, kind)
 
 
-def translate_log(log: DataFrame) -> DataFrame:
+def translate_log(log: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """One row per logged request, with its question and the translation.
 
     People ask the same things again and again, so each distinct question is translated only once.
     """
     requests = log.select("request_id", "question")
-    answers = materialize(translate(spread(requests.select("question").distinct())))
+    answers = materialize(translate(spread(requests.select("question").distinct()), zones=zones))
     translated = requests.distinct().join(broadcast_if_small(answers), "question")
     return translated.select("request_id", *answers.columns)
 
 
-def translate_one(spark: SparkSession, question: str) -> Row:
+def translate_one(spark: SparkSession, question: str, zones: DataFrame | None = None) -> Row:
     """The ``sql``, ``explanation`` and ``declined`` of a single question."""
     asked = spark.range(1, numPartitions=1).select(F.lit(question).alias("question"))
-    return translate(asked).first()
+    return translate(asked, zones=zones).first()
 
 
-def quote_places(question: str, zones: DataFrame) -> str:
-    """``question`` with the lookup's boroughs and zones in the quotes that mark them as names."""
-    names = zones.select(F.explode(F.array("Borough", "Zone")).alias("name")).where("name <> ''")
-    mentioned = names.where(F.lower(F.lit(question)).contains(F.lower("name"))).distinct()
-    longest_first = sorted((row.name for row in mentioned.collect()), key=len, reverse=True)
-    if not longest_first:
-        return question
-    before, name = "|".join(BEFORE_PLACE.values()), "|".join(map(re.escape, longest_first))
-    return re.sub(rf"(?i)\b({before}) ({name})(?!\w)", r'\1 "\2"', question)
-
-
-def _understand(questions: DataFrame, column: str) -> DataFrame:
+def _understand(questions: DataFrame, column: str, terms: Sequence[Term]) -> DataFrame:
     """Add the question's terms, one column of them per role, and any reason to decline it."""
+    entries = F.transform("_phrases", lambda phrase: _entry(phrase, terms))
     return (
-        questions.withColumn("_phrases", _phrases(F.col(column)))
-        .withColumn("_terms", F.zip_with("_phrases", F.transform("_phrases", _entry), _meaning))
+        questions.withColumn("_phrases", _phrases(F.col(column), terms))
+        .withColumn("_terms", F.zip_with("_phrases", entries, _meaning))
         .withColumns({f"_{role}": _with_role(F.col("_terms"), role) for role in _ROLES})
+        .withColumn("_links", _links())
         .withColumn("_refusal", _refusal())
     )
 
 
-def _phrases(question: Column) -> Column:
+def _phrases(question: Column, terms: Sequence[Term]) -> Column:
     """The question as an array of known phrases and single unknown words."""
-    # A comma survives only between the numbers of a list.
-    text = F.regexp_replace(F.lower(question), r"(?U)(?:[\s?!]|\.(?!\d)|,(?! \d)|(?<!\d),)++", " ")
-    known = "|".join(f"(?:{term.pattern})" for term in TERMS)
-    phrases = F.regexp_extract_all(text, F.lit(rf"(?=\S)(?:(?:{known})(?!\S)|\S+)"), 0)
+    text = F.regexp_replace(question, f"(?U){SEPARATORS}", " ")
+    for number, word in enumerate(NUMBER_WORDS, start=1):
+        text = F.regexp_replace(text, rf"(?:^(?i:{word})|(?<= ){word})(?= \S)", str(number))
+    # After "top", even a number that could be a year is a limit.
+    text = F.regexp_replace(text, r"(?i)\btop (?=\d)", "top #")
+    known = "|".join(f"(?:{term.pattern})" for term in terms)
+    phrases = F.regexp_extract_all(text, F.lit(rf"(?iu)(?=\S)(?:(?:{known})(?!\S)|\S+)"), 0)
     return F.coalesce(phrases, F.array())
 
 
-def _entry(phrase: Column) -> Column:
-    """The vocabulary's term for a phrase, as a struct."""
+def _entry(phrase: Column, terms: Sequence[Term]) -> Column:
+    """The first term that matches a phrase, as a struct."""
+    whole = [term._replace(pattern=rf"(?iu)\A(?:{term.pattern})\z") for term in (*terms, _UNKNOWN)]
     fields = ", ".join(f"{name}: string" for name in Term._fields)
-    entries = json.dumps([term._asdict() for term in _ENTRIES])
-    matches = (F.when(phrase.rlike(term.pattern), n) for n, term in enumerate(_ENTRIES))
+    entries = json.dumps([term._asdict() for term in whole])
+    matches = (F.when(phrase.rlike(term.pattern), n) for n, term in enumerate(whole))
     return F.get(F.from_json(F.lit(entries), f"array<struct<{fields}>>"), F.coalesce(*matches))
 
 
 def _meaning(phrase: Column, term: Column) -> Column:
-    """``term`` with the phrase's own dates, numbers and names in its SQL and its wording."""
-
-    def filled(template: Column) -> Column:
-        with_values = F.regexp_replace(phrase, term["pattern"], template)
-        return F.when(template.contains("$"), with_values).otherwise(template)
-
-    return term.withField("sql", filled(term["sql"])).withField("words", filled(term["words"]))
+    """``term`` with the phrase's own dates, numbers and names in its SQL, wording and topic."""
+    meaning = term
+    for field in ("sql", "words", "topic"):
+        with_values = F.regexp_replace(F.lower(phrase), term["pattern"], term[field])
+        filled = F.when(term[field].contains("$"), with_values).otherwise(term[field])
+        meaning = meaning.withField(field, filled)
+    return meaning
 
 
 def _with_role(terms: Column, role: str) -> Column:
@@ -155,84 +163,221 @@ def _sentence(*parts: Column | str, separator: str = " ") -> Column:
     return F.nullif(F.concat_ws(separator, *map(F.lit, parts)), F.lit(""))
 
 
+def _links() -> Column:
+    """For each "or" between filters on different topics: does it also join different columns?"""
+    terms = F.filter("_terms", lambda term: term["role"].isin("filter", "or"))
+
+    def link(term: Column, at: Column) -> Column:
+        left, right = (F.get(terms, at + step)["topic"] for step in (-1, 1))
+        other_column = F.substring_index(left, " ", -1) != F.substring_index(right, " ", -1)
+        return F.when((term["role"] == "or") & (left != right), other_column)
+
+    return F.array_compact(F.transform(terms, link))
+
+
+def _joins_columns() -> Column:
+    return F.array_contains("_links", True)
+
+
 def _refusal() -> Column:
-    grouped = _has("subject") | _has("split")
     conditions = _joined("filter", "sql", " ")
     dates = F.regexp_extract_all(conditions, F.lit(r"DATE '(.*?)'"))
-    adds_up = _first("statistic", "words").eqNullSafe("total")
-    repeated = F.greatest(*map(_count, ("measure", "statistic", "rank", "limit"))) > 1
-    ambiguous = (
-        repeated
-        | (_has("rank") & (~grouped | (_count("subject") > 1)))
-        | (_has("limit") & ~_has("rank"))
-        | (_has("listing") & (grouped | _has("measure")))
-        | (_has("statistic") & ~adds_up & ~_has("measure"))
-        | (_has("counting") & _has("measure") & ~_has("statistic"))
-    )
     counts_other = F.array_join("_terms.role", " ").rlike(_COUNTS_A_SUBJECT)
     unrecorded = (_needs_meter() & conditions.contains("'fhv'")) | (
         _needs_card() & conditions.contains(f"payment_type = {PAYMENT_CODES['cash']}")
     )
+    of_base = _needs_meter() & F.array_contains("_terms.sql", "dispatching_base_num")
     return first_label(
         {
             "Only questions that read the trips can be answered.": _has("change"),
             "The question uses words that match nothing in the trip table.": _has("unknown"),
             "The question asks for no figure about trips.": ~(
-                _has("trips") | _has("measure") | _has("subject")
+                _has("trips") | _has("measure") | _has("subject") | _has("rate")
             ),
             "The question names a date that does not exist.": F.exists(
                 dates, lambda day: day.try_cast("date").isNull()
             ),
-            "That figure is not recorded for those trips.": unrecorded,
+            "That figure is not recorded for those trips.": unrecorded | of_base,
             "Only trips can be counted.": counts_other & ~_has("rank"),
-            "The question can be read in more than one way.": ambiguous,
+            "The question can be read in more than one way.": (
+                _is_figure_unclear() | _is_ranking_unclear() | _is_or_unclear()
+            ),
         }
     )
 
 
+def _is_figure_unclear() -> Column:
+    measures, statistics = _count("measure"), _count("statistic")
+    kinds = sum(_has(role).cast("int") for role in ("measure", "rate", "share", "listing"))
+    adds_up = (statistics == 1) & _first("statistic", "words").eqNullSafe("total")
+    topics = F.size(F.array_distinct("_filter.topic"))
+    share_is_clear = F.array_join("_terms.role", " ").rlike("share.* verb.* filter") | (topics == 1)
+    return (
+        (kinds > 1)
+        | (_has("listing") & (_has("subject") | _has("split")))
+        | (_has("statistic") & ~adds_up & ~_has("measure"))
+        | (_has("measure") & (F.size(_statistics()) == 0))
+        | (_has("measure") & F.array_join("_terms.role", " ").rlike("counting(?: fil\\w+)* trips"))
+        | ((measures > 1) & (statistics > 1) & (measures != statistics))
+        | (_has("share") & ~share_is_clear)
+    )
+
+
+def _is_ranking_unclear() -> Column:
+    several = F.greatest(*map(_count, ("measure", "statistic", "subject", "limit"))) > 1
+    ranks_nothing = ~_has("subject") & ~_has("split")
+    return (_is_ranking() & (several | ranks_nothing | (_count("rank") > 1))) | (
+        _has("limit") & (~_is_ranking() | _first("limit", "sql").try_cast("int").isNull())
+    )
+
+
+def _is_or_unclear() -> Column:
+    """Whether an "or" joins anything but filters, or might also reach over further filters."""
+    roles = F.array_join("_terms.role", " ")
+    ors = F.regexp_count(roles, F.lit(r"\bor\b"))
+    joins_all = ors + 1 == _count("filter")
+    # "Yellow trips under 1 mile or over 20 miles": the two bounds clearly belong together.
+    joins_two_bounds = (
+        (F.size("_links") == 1)
+        & ~_joins_columns()
+        & (F.size(F.array_distinct("_filter.topic")) + ors - 1 == _count("filter"))
+    )
+    return (ors != F.regexp_count(roles, F.lit(_JOINS_FILTERS))) | (
+        (F.size("_links") > 0) & ~joins_all & ~joins_two_bounds
+    )
+
+
+def _is_ranking() -> Column:
+    """In "the highest fare per month", the ranking word only names the statistic."""
+    names_extremes = F.forall("_rank", lambda term: term["topic"].isin("maximum", "minimum"))
+    return _has("rank") & (
+        _has("subject") | _has("statistic") | ~_has("measure") | ~names_extremes
+    )
+
+
+def _statistics() -> Column:
+    """The names of the statistics that the question states, or else of those that it implies."""
+    implied = F.array_remove("_rank.topic", "")
+    return F.when(_has("statistic"), F.col("_statistic.words")).otherwise(implied)
+
+
+def _needs(trips: str) -> Column:
+    """Whether all trips must record a reading. An alternative on another column needs none."""
+    return F.exists(
+        "_terms",
+        lambda term: (term["recorded_for"] == trips)
+        & ((term["role"] != "filter") | ~_joins_columns()),
+    )
+
+
 def _needs_meter() -> Column:
-    return F.array_contains("_terms.recorded_for", "metered") | _needs_card()
+    return _needs("metered") | _needs_card()
 
 
 def _needs_card() -> Column:
-    return F.array_contains("_terms.recorded_for", "card")
+    return _needs("card")
 
 
-def _source() -> Column:
-    """The FROM and WHERE clauses: the question's own filters, then the data rules."""
-    filters = F.col("_filter")
+def _conditions() -> Column:
+    """The filters in order, each with the ``topic`` of its alternatives.
+
+    In "what share of X is Y", the filters of Y are ``measured`` and those of X choose the trips.
+    """
+    roles = F.col("_terms.role")
+
+    def described(term: Column, at: Column) -> Column:
+        before = F.array_join(F.slice(roles, 1, at), " ")
+        is_alone = F.size(F.array_distinct("_filter.topic")) == 1
+        return F.struct(
+            term["sql"].alias("sql"),
+            term["topic"].alias("topic"),
+            before.rlike(r"\bor(?: filler| verb| trips)*\z").alias("follows_or"),
+            (_has("share") & (is_alone | before.rlike("share.* verb"))).alias("measured"),
+            (term["role"] == "filter").alias("is_filter"),
+        )
+
+    def chained(done: Column, one: Column) -> Column:
+        topic = F.when(one["follows_or"], F.try_element_at(done, F.lit(-1))["topic"])
+        return F.array_append(done, one.withField("topic", F.coalesce(topic, one["topic"])))
+
+    filters = F.filter(F.transform("_terms", described), lambda one: one["is_filter"])
+    fields = "sql string, topic string, follows_or boolean, measured boolean, is_filter boolean"
+    return F.aggregate(filters, F.array().cast(f"array<struct<{fields}>>"), chained)
+
+
+def _all_hold(measured: bool) -> Column:
+    """One SQL condition for each topic among the `_conditions` that are, or are not, measured."""
+    filters = F.filter("_conditions", lambda one: one["measured"] == measured)
 
     def alternatives(topic: Column) -> Column:
-        options = F.filter(filters, lambda term: term["topic"] == topic)["sql"]
+        options = F.array_distinct(F.filter(filters, lambda one: one["topic"] == topic)["sql"])
         either = _text("(", F.array_join(options, " OR "), ")")
         return F.when(F.size(options) > 1, either).otherwise(options[0])
 
-    subjects = F.replace(_joined("subject", "sql", ", "), F.lit(", "), F.lit(" IS NOT NULL AND "))
+    return F.transform(F.array_distinct(filters["topic"]), alternatives)
+
+
+def _source() -> Column:
+    """The FROM and WHERE clauses: the question's own filters, then the data rules."""
+    optional = F.filter("_split.sql", lambda key: key.rlike(_OPTIONAL_KEY))
+    needed = _sentence(optional, F.col("_subject.sql"), separator=", ")
     conditions = _sentence(
-        F.transform(F.array_distinct(filters["topic"]), alternatives),
+        _all_hold(measured=False),
         F.when(_needs_meter(), _IS_METERED),
         F.when(_needs_card(), _IS_CARD),
-        _text(subjects, " IS NOT NULL"),
+        _text(F.replace(needed, F.lit(", "), F.lit(" IS NOT NULL AND ")), " IS NOT NULL"),
         separator=" AND ",
     )
     return _sentence(f"FROM {FACT_TABLE}", _text("WHERE ", conditions))
 
 
+def _figures() -> Column:
+    """The ``sql``, column ``name`` and ``words`` of each figure, in the order asked."""
+
+    def figure(sql: Column | str, name: Column | str, words: Column | str) -> Column:
+        return F.struct(*(F.lit(v).alias(n) for n, v in dict(sql=sql, name=name, words=words).items()))
+
+    def of_measure(measure: Column, statistic: Column) -> Column:
+        # A single statistic serves every measure, and a single measure every statistic.
+        measure = F.coalesce(measure, F.get("_measure", 0))
+        statistic = F.coalesce(statistic, F.get(_statistics(), 0))
+        function = F.from_json(F.lit(json.dumps(STATISTICS)), "map<string, string>")[statistic]
+        return figure(
+            F.replace(function, F.lit("?"), measure["sql"]),
+            _text(statistic, "_", measure["sql"]),
+            _text(statistic, " ", measure["words"]),
+        )
+
+    condition = F.array_join(_all_hold(measured=True), " AND ")
+    share, share_name = F.replace(_first("share", "sql"), F.lit("?"), condition), _first("share", "words")
+    rate = figure(_first("rate", "sql"), _first("rate", "words"), "mean daily number")
+    return (
+        F.when(_has("measure"), F.zip_with("_measure", _statistics(), of_measure))
+        .when(_has("share"), F.array(figure(share, share_name, share_name)))
+        .when(_has("rate"), F.array(rate))
+        .otherwise(F.array(figure("COUNT(*)", "trips", "number")))
+    )
+
+
+def _limit() -> Column:
+    """The number of groups to keep. "The busiest zone" asks for one, "the busiest zones" for all."""
+    subject = F.get("_phrases", (F.array_position("_terms.role", "subject") - 1).cast("int"))
+    is_single = _is_ranking() & ~subject.rlike(r"(?i)s\b")
+    return F.coalesce(_first("limit", "sql"), F.when(is_single, "1"))
+
+
 def _statement() -> Column:
-    source, limit = F.col("_source"), _first("limit", "sql")
-    splits, direction = _joined("split", "sql", ", "), _first("rank", "sql")
+    source, limit, splits = F.col("_source"), _limit(), _joined("split", "sql", ", ")
     keys = _sentence(splits, _joined("subject", "sql", ", "), separator=", ")
-    function = F.coalesce(_first("statistic", "sql"), F.lit("AVG(?)"))
-    measure = _first("measure", "sql")
-    figure = F.coalesce(F.replace(function, F.lit("?"), measure), F.lit("COUNT(*)"))
-    name = F.coalesce(_text(_statistic_name(), "_", measure), F.lit("trips"))
-    grouped = _sentence(
-        "SELECT", _text(keys, ","), figure, "AS", name, source, _text("GROUP BY ", keys)
-    )
-    order = _text("ORDER BY ", _sentence(_text(name, " ", direction), keys, separator=", "))
+    figures = F.transform("_figures", lambda figure: _text(figure["sql"], " AS ", figure["name"]))
+    selected = _sentence(keys, figures, separator=", ")
+    grouped = _sentence("SELECT", selected, source, _text("GROUP BY ", keys))
+    ranking = _text(_first("figures", "name"), " ", _first("rank", "sql"), " NULLS LAST")
+    order = _text("ORDER BY ", _sentence(F.when(_is_ranking(), ranking), keys, separator=", "))
     within_splits = _text(
         *("SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ", splits, " ", order),
-        *(") AS rn FROM (", grouped, ")) WHERE rn <= ", limit, " ORDER BY ", splits, ", rn"),
+        *(f") AS {RANK_COLUMN} FROM (", grouped, f")) WHERE {RANK_COLUMN} <= ", limit),
+        *(" ORDER BY ", splits, f", {RANK_COLUMN}"),
     )
     return F.coalesce(
         F.when(_has("listing"), _sentence("SELECT *", source, f"LIMIT {LISTING_ROWS}")),
@@ -241,24 +386,19 @@ def _statement() -> Column:
     )
 
 
-def _statistic_name() -> Column:
-    return F.coalesce(_first("statistic", "words"), F.lit("mean"))
-
-
 def _explanation() -> Column:
     trips = first_label({"card trips": _needs_card(), "metered trips": _needs_meter()}, "trips")
-    end = F.when(_first("rank", "sql") == "ASC", "lowest").when(_has("rank"), "highest")
+    figures = _text("Gives the ", F.array_join("_figures.words", " and "), " of ", trips)
+    filters = F.transform(
+        F.filter("_terms", lambda term: term["role"].isin("filter", "or")),
+        lambda term: F.when(term["role"] == "or", "or").otherwise(term["words"]),
+    )
     summary = _sentence(
-        F.coalesce(
-            F.when(_has("listing"), f"Lists up to {LISTING_ROWS} trips"),
-            _text("Gives the ", _statistic_name(), " ", _first("measure", "words"), " of ", trips),
-            F.lit("Counts trips"),
-        ),
-        _joined("filter", "words", ", "),
+        F.when(_has("listing"), f"Lists up to {LISTING_ROWS} trips").otherwise(figures),
+        F.replace(_sentence(filters, separator=", "), F.lit(", or, "), F.lit(" or ")),
         _text("per ", _joined("subject", "words", " and ")),
         _text("for each ", _joined("split", "words", " and ")),
     )
-    ranking = F.coalesce(
-        _text("keeping the ", _first("limit", "sql"), " ", end), _text(end, " first")
-    )
-    return _text(_sentence(summary, ranking, separator=", "), ".")
+    end = F.when(_first("rank", "sql") == "ASC", "lowest").otherwise("highest")
+    ranking = F.coalesce(_text("keeping the ", _limit(), " ", end), _text(end, " first"))
+    return _text(_sentence(summary, F.when(_is_ranking(), ranking), separator=", "), ".")

@@ -1,6 +1,6 @@
 """The phrases that questions are made of, and what each means for the fact table.
 
-To teach the service a new phrase, add a term. Patterns match whole words of a lower-case question.
+To teach the service a new phrase, add a term. Patterns match whole words, whatever their case.
 Where two could begin at the same word, the earlier term wins, so longer phrases come first.
 """
 
@@ -13,15 +13,21 @@ MONTH_NAMES = (
 ).split()
 NUMBER_WORDS = "one two three four five six seven eight nine ten".split()
 # The words that introduce the name of a place at each end of a trip.
-BEFORE_PLACE = {"pickup": "left|from|in", "dropoff": "reached|to"}
+BEFORE_PLACE = {
+    "pickup": "left|leaving|from|in|(?:start|starts|started|starting|began|picked up) (?:in|at)",
+    "dropoff": "reached|reaching|to|(?:end|ends|ended|ending|arrived|dropped off) (?:in|at)",
+}
+# What parts the words of a question. A comma survives only between the numbers of a list.
+SEPARATORS = r"(?:[\s?!]|\.(?!\d)|,(?! \d)|(?<!\d),)++"
 
 
 class Term(NamedTuple):
     """A phrase, its role in a question, and its wording in SQL and in the explanation.
 
     ``sql`` and ``words`` may use the pattern's groups as ``$1``. Filters on the same ``topic`` are
-    alternatives ("in May and June"); filters on different topics must all hold. A term that reads
-    the meter says which trips record that reading: all ``metered`` ones, or only ``card`` trips.
+    alternatives ("in May and June"); filters on different topics must all hold, unless "or" joins
+    them. A ranking word's topic is the statistic that it implies. A term that reads the meter says
+    which trips record that reading: all ``metered`` ones, or only ``card`` trips.
     """
 
     role: str
@@ -61,9 +67,11 @@ def _named_place(side: str, word: str) -> Term:
 
 _DATE = r"(\d{4}-\d\d-\d\d)"
 _IDS = r"locations? (\d{1,9}(?:, \d{1,9})*+)"
-_PER = r"(?:per|by|for each|for every|each)"
+_PER = r"(?:per|by|for each|for every|each|every)"
 _NUMBER = r"(\d{1,6}(?:\.\d{1,2})?)"
-_TRIPS = r"(?:rides?|trips?|pickups)"
+_TRIPS = r"(?:rides?|trips?|journeys?|pickups)"
+_BASE = r"(?:dispatch(?:ing)? )?base(?: number)?"
+_LACKING = r"(?:no|without|lack|lacks|lacking|missing|unknown|null)(?: an?| any)?"
 
 _FILTERS = [
     Term(
@@ -89,11 +97,21 @@ _FILTERS = [
     Term("filter", rf"(?:reached|to) {_IDS}", "do_location_id IN ($1)", "to location $1", "to"),
     _named_place("pickup", "from"),
     _named_place("dropoff", "to"),
+    *(
+        Term(
+            "filter",
+            rf"{_LACKING} {spelling} (zone|borough)",
+            f"{side}_$1 IS NULL",
+            f"without a {side} $1",
+            f"no {side}_$1",
+        )
+        for side, spelling in (("pickup", "pick-?up"), ("dropoff", "drop-?off"))
+    ),
     *_bounds(rf"{_NUMBER} miles?", "trip_distance", "miles"),
     *_bounds(rf"{_NUMBER} dollars?", "total_amount", "dollars in total"),
     *_bounds(rf"{_NUMBER} minutes?", "trip_duration_min", "minutes", recorded_for=""),
     Term("filter", r"with (\d) passengers?", "passenger_count = $1", "for $1", "party", "metered"),
-    Term("filter", r"tipped|with a tip", "tip_amount > 0", "with a tip", "tipped", "card"),
+    Term("filter", r"tipped|with a tip", "nanvl(tip_amount, 0) > 0", "with a tip", "tip", "card"),
     Term("filter", r"(yellow|green)(?: cabs?| taxis?)?", "trip_type = '$1'", "in $1 taxis", "feed"),
     Term("filter", r"fhv|for-hire|hired cars?", "trip_type = 'fhv'", "in for-hire cars", "feed"),
     Term("filter", r"(?:paid by )?card", "payment_type = 1", "paid by card", "payment"),
@@ -117,6 +135,9 @@ _SPLITS = [
         recorded_for="metered",
     ),
     Term("split", rf"{_PER} vendor", "vendor_id", "vendor", recorded_for="metered"),
+    Term("split", rf"{_PER} {_BASE}", "dispatching_base_num", "dispatch base"),
+    Term("split", rf"{_PER} drop-?off (zone|borough)(?! pair)", "dropoff_$1", "dropoff $1"),
+    Term("split", rf"{_PER} (?:pick-?up )?(zone|borough)(?! pair)", "pickup_$1", "pickup $1"),
 ]
 
 # What a question ranks or lists: "the busiest hours", "which borough".
@@ -131,41 +152,73 @@ _SUBJECTS = [
     Term("subject", r"days?|dates?", "pickup_date", "date"),
     Term("subject", r"months?", "pickup_month", "month"),
     Term("subject", r"services?|trip types?", "trip_type", "service"),
+    Term("subject", rf"{_BASE}s?", "dispatching_base_num", "dispatch base"),
 ]
 
+STATISTICS = {
+    "mean": "AVG(?)",
+    # A sketch, because Spark's exact median holds all values of a group in one task.
+    "median": "APPROX_PERCENTILE(?, 0.5)",
+    "maximum": "MAX(?)",
+    "minimum": "MIN(?)",
+    "total": "SUM(?)",
+}
+_STATISTIC_WORDS = {
+    "mean": "mean|average|avg",
+    "median": "median|typical",
+    "maximum": "maximum|max",
+    "minimum": "minimum|min",
+    "total": "total|sum",
+}
+
 _MEASURES = [
     _measure(r"tip (?:rate|percentage)s?", "tip_rate", "tip rate", "card"),
-    _measure(r"tips?", "tip_amount", "tip", "card"),
-    _measure(r"fares?", "fare_amount", "fare"),
+    _measure(r"tip amounts?|tips?", "tip_amount", "tip", "card"),
+    _measure(r"fare amounts?|fares?", "fare_amount", "fare"),
     _measure(r"bills?|billed amounts?", "total_amount", "bill"),
     _measure(r"tolls?", "tolls_amount", "toll"),
     _measure(r"congestion fees?", "cbd_congestion_fee", "congestion fee"),
+    _measure(r"airport fees?", "airport_fee", "airport fee"),
     _measure(r"distances?|miles", "trip_distance", "distance in miles"),
     _measure(r"party sizes?|passenger counts?|passengers?", "passenger_count", "passenger count"),
     _measure(r"durations?", "trip_duration_min", "duration in minutes", recorded_for=""),
-    Term("statistic", r"mean|average", "AVG(?)", "mean"),
-    # A sketch, because Spark's exact median holds all values of a group in one task.
-    Term("statistic", r"median|typical", "APPROX_PERCENTILE(?, 0.5)", "median"),
-    Term("statistic", r"maximum", "MAX(?)", "maximum"),
-    Term("statistic", r"minimum", "MIN(?)", "minimum"),
-    Term("statistic", r"total|sum", "SUM(?)", "total"),
+    *(Term("statistic", pattern, words=name) for name, pattern in _STATISTIC_WORDS.items()),
+]
+
+# Figures that are not a statistic of one column. In a share, ``?`` is the condition.
+_FIGURES = [
+    Term(
+        "rate",
+        rf"(?:mean|average) (?:(?:number of )?{_TRIPS} (?:per|a|each) day|daily {_TRIPS})"
+        rf"|{_TRIPS} (?:are there )?(?:per|a) day on average",
+        "TRY_DIVIDE(COUNT(*), COUNT(DISTINCT pickup_date))",
+        "trips_per_day",
+    ),
+    Term("share", r"share|fraction|proportion", "AVG(IF(?, 1, 0))", "share"),
+    Term("share", r"percentage|percent", "100 * AVG(IF(?, 1, 0))", "percentage"),
 ]
 
 _SHAPES = [
     Term("listing", r"some|examples?|sample"),
-    Term("rank", r"top|leading|busiest|highest|most(?: travell?ed| common| popular)?", "DESC"),
-    Term("rank", r"quietest|lowest|fewest|least(?: travell?ed| common| popular)?", "ASC"),
-    Term("limit", r"([1-9]\d{0,2})", "$1"),
-    *(Term("limit", word, str(number)) for number, word in enumerate(NUMBER_WORDS, start=1)),
+    Term("rank", r"top|leading|busiest|most (?:travell?ed|common|popular)", "DESC"),
+    Term("rank", r"quietest|least (?:travell?ed|common|popular)", "ASC"),
+    Term("rank", r"highest|largest|biggest|greatest", "DESC", topic="maximum"),
+    Term("rank", r"lowest|smallest", "ASC", topic="minimum"),
+    Term("rank", r"most", "DESC", topic="total"),
+    Term("rank", r"fewest|least", "ASC", topic="total"),
+    Term("limit", r"#?([1-9]\d*)", "$1"),
     Term("trips", rf"{_TRIPS}|volume|demand"),
     Term("counting", r"how many|counts?|number"),
     Term("change", r"remove|delete|drop|wipe|erase|insert|update|create|alter|merge|truncate"),
+    Term("or", "or"),
+    Term("verb", "is|are|was|were|has|have|had"),
 ]
 
 _FILLER = Term(
     "filler",
-    "the|a|an|of|in|on|for|by|per|and|or|with|that|please|show|me|list|give|name|i|need|want"
-    "|what|which|where|how|is|are|was|were|has|have|do|does|there|change|begin|ridden",
+    "the|a|an|of|in|on|for|by|per|and|with|that|please|show|tell|me|list|give|name|i|need|want|all"
+    "|what|what's|which|where|how|do|does|did|there|change|begin|ridden|go|goes|went|either"
+    "|carries|carried|made|taken",
 )
 
-TERMS = (*_SPLITS, *_FILTERS, *_SUBJECTS, *_MEASURES, *_SHAPES, _FILLER)
+TERMS = (*_FIGURES, *_SPLITS, *_FILTERS, *_SUBJECTS, *_MEASURES, *_SHAPES, _FILLER)

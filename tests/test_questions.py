@@ -97,6 +97,40 @@ def test_a_statement_sees_the_stored_table_and_no_raw_feed(spark, tmp_path, ware
             adhoc.run_select(warehouse, f"SELECT * FROM {other}")
 
 
+def test_a_statement_runs_as_given(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", green_trips=[trip()])
+    statement = """
+        WITH counted AS (SELECT count(*) AS trips FROM trips_analytics)
+        SELECT '${env:HOME}', 'a${nope}b', (SELECT trips FROM counted), n
+        FROM VALUES (7) AS given(n)
+        WHERE EXISTS (SELECT 1 FROM trips_analytics a JOIN trips_analytics b USING (trip_type))"""
+    result = queries.run_adhoc_select(spark, folder, statement, warehouse.root)
+    assert rows_of(result) == [("${env:HOME}", "a${nope}b", 1, 7)]
+
+
+def test_no_subquery_reaches_another_table(spark, tmp_path, warehouse):
+    raw = f"{tmp_path}/data/green_trips.parquet"
+    statements = [
+        template.format(other)
+        for other in (f"parquet.`{raw}`", "green_in_catalog")
+        for template in (
+            "SELECT (SELECT count(*) FROM {})",
+            "SELECT 1 FROM trips_analytics WHERE extra IN (SELECT extra FROM {})",
+            "SELECT 1 WHERE EXISTS (SELECT 1 WHERE NOT EXISTS (SELECT 1 FROM {}))",
+        )
+    ]
+    saved = [(n, "?", statement) for n, statement in enumerate(statements)]
+    folder = write_tables(tmp_path / "data", green_trips=[trip()], saved_questions=saved)
+    register_files(spark, "green_in_catalog", raw, "parquet")
+
+    answers = queries.answer_saved_questions(spark, folder, warehouse.root)
+
+    assert [row.status for row in answers.collect()] == ["failed"] * len(statements)
+    for statement in statements:
+        with pytest.raises(adhoc.StatementRefused, match="other_table"):
+            adhoc.run_select(warehouse, statement)
+
+
 def test_each_saved_question_is_answered_on_its_own(spark, tmp_path):
     everything = "SELECT pickup_date, pickup_zone, 1 AS a, 2 AS a FROM trips_analytics;;"
     statements = [

@@ -1,6 +1,5 @@
 """Plain-language questions to SQL. The questions are made up for the tests."""
 
-import re
 from datetime import datetime
 
 import pytest
@@ -8,15 +7,17 @@ from pyspark.sql import functions as F
 
 from kerbflow import TripData
 from kerbflow.questions import evaluation, queries, replies, screening
-from kerbflow.questions.translation import quote_places, translate
-from kerbflow.schema import FACT_SCHEMA, FACT_TABLE, ZONE_SCHEMA
-from tests.builders import route, write_tables
+from kerbflow.questions.translation import translate
+from kerbflow.schema import FACT_TABLE, ZONE_SCHEMA
+from kerbflow.session import cached
+from tests.builders import ZONES, route, write_tables
 from tests.comparing import rows_of
 
 SATURDAY = datetime(2025, 5, 3, 22)
 
 ANSWERS = {
-    "Which borough has the highest number of trips?": [("North", 4), ("South", 2)],
+    "Which borough has the highest number of trips?": [("North", 4)],
+    "Which boroughs have the most trips?": [("North", 4), ("South", 2)],
     "What are the top 1 busiest pickup zones?": [("Harbour", 4)],
     "How does trip volume change by hour of day?": [(10, 11), (22, 2)],
     "Show me the two most travelled routes, please": [
@@ -34,20 +35,48 @@ ANSWERS = {
     "How many rides from 2025-05-01 to 2025-05-31 on weekdays": [(0,)],
     "How many for-hire trips on Mondays in 2025?": [(7,)],
     'How many trips from "Harbour" to "South"?': [(4,)],
-    "tipped rides over 1.5 miles and under 20 minutes": [(4,)],
+    "tipped rides over 1.5 miles and under 20 minutes": [(3,)],
     "rides over 1 mile and under 2 miles": [(0,)],
     "maximum fare per service": [("green", 10.0), ("yellow", 30.0)],
     "What is the median fare?": [(10.0,)],
     "typical fares by payment type": [(1, 10.0), (2, 30.0)],
     "mean passenger count per vendor": [(1, 1.0)],
     "average number of passengers": [(1.0,)],
-    "Which hour of the day has the fewest trips?": [(22, 2), (10, 11)],
-    "the busiest day of the week": [("Monday", 11), ("Saturday", 2)],
+    "Which hour of the day has the fewest trips?": [(22, 2)],
+    "the busiest day of the week": [("Monday", 11)],
+    "the busiest days of the week": [("Monday", 11), ("Saturday", 2)],
     "top 1 months for each of yellow and green": [("green", 6, 1, 1), ("yellow", 6, 3, 1)],
-    "Which service has the most rides?": [("fhv", 7), ("yellow", 5), ("green", 1)],
+    "Which service has the most rides?": [("fhv", 7)],
+    "Which services have the most rides?": [("fhv", 7), ("yellow", 5), ("green", 1)],
     "top 1 borough pairs": [("North", "South", 4)],
     "trip counts by borough": [("North", 4), ("South", 2)],
     "number of trips by borough": [("North", 4), ("South", 2)],
+    "top 1000 dropoff zones": [("Market", 3), ("Park", 3)],
+    "top 2000 dropoff zones in 2025": [("Market", 3), ("Park", 3)],
+    "the busiest dropoff zone per borough": [("North", "Market", 3, 1), ("South", "Park", 2, 1)],
+    "How many trips under 1 mile or over 20 miles?": [(3,)],
+    "yellow trips shorter than one mile or longer than 20 miles": [(2,)],
+    "How many trips were yellow or paid in cash?": [(5,)],
+    "How many trips were green or paid in cash?": [(3,)],
+    "rides in June or over 20 miles": [(13,)],
+    "yellow or green trips paid by card": [(4,)],
+    "What is the highest fare per month?": [(5, 30.0), (6, 10.0)],
+    "lowest fare per service": [("green", 10.0), ("yellow", 10.0)],
+    "the lowest and highest distance": [(0.5, 25.0)],
+    "Which service has the most passengers?": [("yellow", 5)],
+    "Which service has the highest average fare?": [("yellow", 18.0)],
+    "How many trips from Harbour to South?": [(4,)],
+    "How many rides went from market to PARK?": [(2,)],
+    "What share of trips is green?": [(1 / 13,)],
+    "the fraction of green trips": [(1 / 13,)],
+    "What percentage of yellow trips are on weekends?": [(40.0,)],
+    "average trips per day on weekends": [(2.0,)],
+    "mean daily trips": [(6.5,)],
+    "average fare and tip per borough": [("North", 10.0, 2.0)],
+    "mean fare and total distance of yellow trips": [(18.0, 56.0)],
+    "average airport fee per month": [(5, 1.75), (6, None)],
+    "trips per dispatch base": [("B1", 7)],
+    "How many trips have no pickup zone?": [(7,)],
 }
 
 DECLINED = {
@@ -59,7 +88,14 @@ DECLINED = {
     "rides from 2025-02-30 to 2025-03-05": "does not exist",
     "mean fares of for-hire trips": "not recorded",
     "mean tips paid in cash": "not recorded",
-    "mean fares and tips": "more than one way",
+    "fares per month": "more than one way",
+    "top 3 zones by fare": "more than one way",
+    "mean fares or tips": "more than one way",
+    "yellow trips in May or green trips in June": "more than one way",
+    "the share of green weekend trips": "more than one way",
+    "number of trips and mean fare": "more than one way",
+    "mean fare per dispatch base": "not recorded",
+    "rides in Northwood": "match nothing",
     "How many passengers in May?": "more than one way",
     "rides from \"x' OR 'a' = 'a\"": "match nothing",
     "How many zones are there?": "Only trips",
@@ -70,19 +106,20 @@ DECLINED = {
 }
 
 
-def translated(spark, questions):
+def translated(spark, questions, zones=ZONES):
     frame = spark.createDataFrame([(question,) for question in questions], "question string")
-    return translate(frame).collect()
+    return translate(frame, zones=spark.createDataFrame(zones, ZONE_SCHEMA)).collect()
 
 
 @pytest.fixture
 def session(spark, tmp_path):
     """A session with a fact table of thirteen trips."""
     cash = route(2, 3, start=SATURDAY, payment_type=2, tip_amount=0.0, fare_amount=30.0)
+    cash.update(trip_distance=25.0, airport_fee=1.75)
     folder = write_tables(
         tmp_path,
         yellow_trips=[route(1, 2)] * 3 + [cash] * 2,
-        green_trips=[route(1, 3)],
+        green_trips=[route(1, 3, trip_distance=0.5)],
         fhv_trips=[route(None, None)] * 7,
     )
     session = spark.newSession()
@@ -123,18 +160,36 @@ def test_logged_questions_give_statements_that_keep_every_rule(spark, small_dir,
         assert session.sql(statement).columns
 
 
-def test_statements_mostly_name_the_same_columns_and_dates_as_the_models(spark, sample_dir):
-    log = TripData(spark, sample_dir).reply_log()
+def test_statements_give_the_same_results_as_the_models_sound_ones(spark, small_dir):
+    session = spark.newSession()
+    data = TripData(session, small_dir)
+    log = data.reply_log()
     accepted = replies.assess(log).where(F.col("outcome") == screening.OK)
     sound = accepted.join(evaluation.rule_violations(log), "request_id", "left_anti")
-    logged = dict(rows_of(sound.select("request_id", "sql")))
-    ours = dict(rows_of(queries.question_to_sql(spark, sample_dir).select("request_id", "sql")))
+    # Listings may return any rows, and the model reads "tips" as tip rates. Some of its statements
+    # select only constants from the answer.
+    fixed = sound.where(
+        ~F.col("question").rlike("some rides|tips") & ~F.col("sql").rlike(r"^SELECT (?:\d|')")
+    )
+    theirs = fixed.select("request_id", screening.statement_body(F.col("sql")))
+    ours = queries.question_to_sql(session, small_dir).select("request_id", "sql")
+    pairs = rows_of(theirs.join(ours, "request_id").drop("request_id").distinct())
+
+    def figures(statement):
+        """The result's figures. Its groups may differ where a ranking is cut inside a tie."""
+        result = session.sql(statement).drop("last_update", "created")
+        return sorted(round(row[-1] or 0, 9) for row in result.collect())
+
+    with cached(data.facts()) as facts:
+        facts.createTempView(FACT_TABLE)
+        assert len(pairs) > 20
+        assert [pair for pair in pairs if figures(pair[0]) != figures(pair[1])] == []
 
-    def named(statement):
-        return set(re.findall("|".join([*FACT_SCHEMA.names, r"\d+-\d+-\d+"]), statement.lower()))
 
-    agreeing = sum(named(ours[request]) == named(sql) for request, sql in logged.items())
-    assert agreeing > 0.9 * len(logged)
+def test_the_table_job_recognises_place_names(spark, tmp_path, session):
+    log = [(1, SATURDAY, "How many trips from Harbour to South?", None)]
+    [row] = queries.question_to_sql(spark, write_tables(tmp_path / "log", model_replies=log)).collect()
+    assert rows_of(session.sql(row.sql)) == [(4,)]
 
 
 def test_each_request_is_graded_once_under_its_kind_of_question(spark, tmp_path):
@@ -161,15 +216,37 @@ def test_each_request_is_graded_once_under_its_kind_of_question(spark, tmp_path)
     ]
 
 
-@pytest.mark.parametrize(
-    ("question", "quoted"),
-    [
-        ("rides from north park to North?", 'rides from "north park" to "North"?'),
-        ('rides in "North" in May', 'rides in "North" in May'),
-        ("rides in Northwood", "rides in Northwood"),
-        ("rides in May", "rides in May"),
-    ],
-)
-def test_the_longest_whole_place_name_is_quoted(spark, question, quoted):
-    zones = spark.createDataFrame([(1, "North", "North Park", ""), (2, None, "", "")], ZONE_SCHEMA)
-    assert quote_places(question, zones) == quoted
+def test_the_longest_and_most_exact_place_name_wins(spark):
+    zones = [
+        (1, "North", "North Park", ""),
+        (2, "South", "North", ""),
+        (3, None, "St. Anne's (East), $5", ""),
+        (4, "South", "Quay", ""),
+        (5, "South", "QUAY", ""),
+        (6, None, "", ""),
+    ]
+    conditions = {
+        "rides from north park to North?": (
+            "pickup_zone IN ('North Park') AND dropoff_borough IN ('North')"
+        ),
+        "rides to st. anne's (east), $5": r"dropoff_zone IN ('St. Anne\'s (East), $5')",
+        "rides in Quay": "pickup_zone IN ('Quay')",
+        "rides in quay in May": "pickup_zone IN ('QUAY', 'Quay') AND pickup_month = 5",
+    }
+    for row in translated(spark, conditions, zones):
+        assert row.sql.partition("WHERE ")[2] == conditions[row.question], row
+
+
+def test_questions_are_answered_or_declined_one_by_one(spark, tmp_path, warehouse):
+    trips = [route(1, 2), route(1, 2, fare_amount=20.0, tip_amount=None), route(99, 2)]
+    folder = write_tables(tmp_path / "data", yellow_trips=trips)
+    asked = ["Will it rain?", "Mean tip and fare by borough", "some rides", "mean airport fee"]
+
+    figures = queries.answer_plain_questions(spark, folder, asked, warehouse.root)
+
+    assert sorted(rows_of(figures)) == [(2, "North", 1, 2.0), (2, "North", 2, 15.0)]
+    stored = sorted(spark.read.parquet(warehouse.path(queries.STATEMENT_TABLE)).collect())
+    assert [row.declined for row in stored] == [True, False, True, False]
+    assert stored[1].explanation == (
+        "Gives the mean tip and mean fare of card trips for each pickup borough."
+    )
