@@ -6,6 +6,7 @@ The ready-made queries accept three kinds of folder, and :func:`open_trips` tell
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,9 @@ class TripData:
     folder: str
     year: int = DEFAULT_YEAR
 
+    # Whether the rows of different monthly files lie together, so that none can be read alone.
+    merged: ClassVar[bool] = True
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -102,18 +106,20 @@ class TripData:
 class PublishedTrips(TripData):
     """A publisher's folder: a subfolder of monthly files for each feed, and the zone CSV."""
 
+    merged = False
+
     @cached_property
     def zones(self) -> DataFrame:
         return read_zone_file(self.spark, f"{self.folder}/{ZONE_FILE}")
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.spark.read.parquet(monthly_files.year_pattern(self.folder, feed, self.year))
+        return self.spark.read.parquet(monthly_files.file_pattern(self.folder, feed))
 
     def unified(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        return monthly_files.read_year(self.spark, self.folder, self.year, feeds)
+        return monthly_files.read_feeds(self.spark, self.folder, feeds)
 
     def delivered(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        return monthly_files.read_months(self.spark, self.folder, self.year, feeds)
+        return monthly_files.read_months(self.spark, self.folder, feeds)
 
 
 class StoredTrips(TripData):
@@ -127,9 +133,11 @@ class StoredTrips(TripData):
         raise FileNotFoundError(f"the warehouse at {self.folder} holds no uncleaned trips")
 
     def facts(self, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-        return only_feeds(read_facts(Warehouse(self.spark, self.folder)), *feeds)
+        stored = read_facts(Warehouse(self.spark, self.folder))
+        return stored if set(feeds) == set(FEEDS) else only_feeds(stored, *feeds)
 
-    cleaned = trips = facts
+    # Calendar columns and place names are stored, so a report groups on just those that it needs.
+    cleaned = trips = by_hour = by_named_route = facts
 
 
 def open_trips(spark: SparkSession, folder: str, year: int | None = None) -> TripData:
@@ -141,6 +149,6 @@ def open_trips(spark: SparkSession, folder: str, year: int | None = None) -> Tri
     if not filesystem.any_matching(spark, f"{folder}/*_trips.parquet"):
         if filesystem.exists(spark, f"{folder}/{ZONE_FILE}"):
             return PublishedTrips(spark, folder, year)
-        if filesystem.exists(spark, f"{folder}/{FACT_TABLE}"):
+        if Warehouse(spark, folder).has(FACT_TABLE):
             return StoredTrips(spark, folder, year)
     return TripData(spark, folder, year)

@@ -1,7 +1,5 @@
 """Type conversion in which a bad value costs its own cell and nothing more."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -20,45 +18,44 @@ _NUMBER_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 _TIME_TEXT = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
-def coerce(value: Column, source: DataType, target: DataType) -> Column:
-    """Convert ``value`` from its stored type to ``target``; null where that is impossible.
+def coerce(value: str, source: DataType, target: DataType) -> str:
+    """SQL that converts ``value`` from its stored type to ``target``; null where that fails.
 
     Fractions become integers by rounding halves away from zero. Text must be a plain number or a
-    full date and time, apart from surrounding spaces.
+    full date and time, apart from surrounding spaces. The result is text so that views can hold it.
     """
     if source == target:
         return value
     match target:
         case StringType():
-            return value.cast(target)
+            return f"cast({value} AS string)"
         case DoubleType():
-            return _as_number(value, source).try_cast(target)
+            return f"try_cast({_as_number(value, source)} AS double)"
         case LongType() if isinstance(source, IntegralType):
-            return value.cast(target)
+            return f"cast({value} AS bigint)"
         case LongType() if isinstance(source, (FloatType, DoubleType)):
             # The cast alone would truncate, and would take 2^63 for the largest long.
-            return F.when(value < 2.0**63, F.round(value).try_cast(target))
+            return f"if({value} < pow(2, 63), try_cast(round({value}) AS bigint), NULL)"
         case LongType():
-            return _as_number(value, source).try_cast("decimal(20, 0)").try_cast(target)
+            return f"try_cast(try_cast({_as_number(value, source)} AS decimal(20, 0)) AS bigint)"
         case TimestampNTZType():
             return _as_wall_clock(value, source)
     raise TypeError(f"no conversion to {target.simpleString()}")
 
 
-def _as_number(value: Column, source: DataType) -> Column:
+def _as_number(value: str, source: DataType) -> str:
     return value if isinstance(source, NumericType) else _text_like(value, _NUMBER_TEXT)
 
 
-def _as_wall_clock(value: Column, source: DataType) -> Column:
+def _as_wall_clock(value: str, source: DataType) -> str:
     if isinstance(source, DateType):
-        return value.cast("timestamp_ntz")
+        return f"cast({value} AS timestamp_ntz)"
     if isinstance(source, TimestampType):
         # Writers without a zoneless type store the clock reading as if it were UTC.
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
-    return _text_like(value, _TIME_TEXT).try_cast("timestamp_ntz")
+        return f"(TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({value}))"
+    return f"try_cast({_text_like(value, _TIME_TEXT)} AS timestamp_ntz)"
 
 
-def _text_like(value: Column, pattern: str) -> Column:
-    text = F.trim(value.cast("string"))
-    return F.when(text.rlike(pattern), text)
+def _text_like(value: str, pattern: str) -> str:
+    text = f"trim(cast({value} AS string))"
+    return f"if({text} RLIKE r'{pattern}', {text}, NULL)"

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from kerbflow.functions.casts import coerce
@@ -34,16 +33,26 @@ def conform(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     stored = dict(zip([*feed.sources, *keep], fields))
     values = {
         **{field.name: f"NULL::{field.dataType.simpleString()}" for field in UNIFIED_SCHEMA},
-        **{name: f"`{field.name}`" for name, field in stored.items()},
+        **{name: converted(stored[name], UNIFIED_SCHEMA[name]) for name in feed.sources},
+        **{name: f"`{stored[name].name}`" for name in keep},
         "trip_type": f"'{feed.name}'",
     }
-    renamed = raw.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
-    drifted = {
-        name: coerce(F.col(name), stored[name].dataType, UNIFIED_SCHEMA[name].dataType)
-        for name in feed.sources
-        if stored[name].dataType != UNIFIED_SCHEMA[name].dataType
-    }
-    return renamed.withColumns(drifted) if drifted else renamed
+    return raw.selectExpr(*(f"{value} AS `{name}`" for name, value in values.items()))
+
+
+def as_declared(feed: Feed, stored: StructType) -> list[str]:
+    """SQL for a feed's declared columns and types, from files with the ``stored`` schema."""
+    fields = {field.name.lower(): field for field in stored}
+
+    def value(declared: StructField) -> str:
+        found = fields.get(declared.name.lower())
+        return converted(found, declared) if found else f"NULL::{declared.dataType.simpleString()}"
+
+    return [f"{value(declared)} AS `{declared.name}`" for declared in feed.schema]
+
+
+def converted(stored: StructField, wanted: StructField) -> str:
+    return coerce(f"`{stored.name}`", stored.dataType, wanted.dataType)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,6 @@ from kerbflow.operators.enrich import enrich
 from kerbflow.operators.joins import estimated_bytes
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
-from kerbflow.sources.scratch import materialize
 from kerbflow.sources.stored_facts import Origin, origin_of, read_zones
 from kerbflow.sources.warehouse import Layout, Warehouse
 
@@ -39,19 +38,29 @@ def facts_by_date(unified: DataFrame, zones: DataFrame, year: int = DEFAULT_YEAR
 def rebuild_facts(
     unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
 ) -> None:
-    """Replace the whole fact table, leaving no stale dates, and the lookup that goes with it."""
+    """Replace the whole fact table, leaving no stale dates, and the lookup that goes with it.
+
+    Readers see the earlier table until the new one is whole, wherever the build stops.
+    """
     # A huge input should give large files. A modest one should keep every core busy to the end.
     per_core = estimated_bytes(unified) // warehouse.spark.sparkContext.defaultParallelism
     task_bytes = min(max(per_core // 2, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
     with setting(warehouse.spark, _TASK_SIZE, task_bytes):
-        warehouse.replace(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
+        warehouse.publish(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
     store_zones(zones, warehouse)
 
 
+def daily_totals(facts: DataFrame) -> DataFrame:
+    """Trips and takings per service and date: a fact table at a glance."""
+    return facts.groupBy("trip_type", "pickup_date").agg(
+        F.count("*").alias("trips"), F.sum("total_amount").alias("total_sum")
+    )
+
+
 def store_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the warehouse's lookup and return it as stored."""
-    # ``zones`` may come from the stored lookup itself, which cannot be read while it is replaced.
-    return warehouse.store(ZONE_TABLE, materialize(zones.to(ZONE_SCHEMA)))
+    warehouse.publish(ZONE_TABLE, zones.to(ZONE_SCHEMA))
+    return read_zones(warehouse)
 
 
 def keep_zones(zones: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -6,23 +6,30 @@ partition of their own, ``source_file=<feed>_<month>/pickup_date=<date>``. Date
 usual, and a file is loaded or replaced without reading or rewriting any other file's rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, TimestampType
 
+from kerbflow.dataset import TripData
+from kerbflow.operators.cleaning import clean
 from kerbflow.plans.fact_table import FACT_LAYOUT, facts_by_date, require_origin
 from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, TEXT, extended, struct_of
 from kerbflow.session import in_order
+from kerbflow.sources.scratch import materialize, release
 from kerbflow.sources.stored_facts import FILE_PARTITION, Origin
 from kerbflow.sources.warehouse import Layout, Warehouse
 
 LEDGER_TABLE = "loaded_files"
 BY_FILE_SCHEMA = extended(FACT_SCHEMA, file_month=TEXT, **{FILE_PARTITION: TEXT})
 BY_FILE_LAYOUT = Layout([FILE_PARTITION, "pickup_date"], FACT_LAYOUT.cluster_by, gathered=True)
-_LEDGER_SCHEMA = struct_of(file_month=TEXT, trip_type=TEXT)
+_FILE_KEY = struct_of(file_month=TEXT, trip_type=TEXT)
+_LEDGER_SCHEMA = extended(_FILE_KEY, republished=BooleanType(), loaded_at=TimestampType())
 
 
 class SourceFile(NamedTuple):
@@ -39,11 +46,7 @@ class SourceFile(NamedTuple):
 
 def files_in(rows: DataFrame) -> list[SourceFile]:
     """The files that brought ``rows``, in order of publication: three dozen for a year."""
-    month = F.col("file_month")
-    # A month in any other spelling is hashed, to be safe in a path.
-    label = F.when(month.rlike(r"\A\d{4}-\d\d\z"), month).otherwise(F.md5(month))
-    files = rows.select(*_LEDGER_SCHEMA.names).distinct()
-    named = files.withColumn("name", F.concat_ws("_", "trip_type", label))
+    named = rows.select(*_FILE_KEY.names).distinct().withColumn("name", _partition_name())
     return sorted(SourceFile(*row) for row in named.collect())
 
 
@@ -55,22 +58,45 @@ def loaded_files(warehouse: Warehouse) -> list[SourceFile]:
     return [file for file in recorded if warehouse.is_complete(file.partition)]
 
 
+def republished_files(warehouse: Warehouse) -> list[SourceFile]:
+    """The files whose rows in the table come from :func:`replace_files`."""
+    ledger = warehouse.read_or_empty(LEDGER_TABLE, _LEDGER_SCHEMA)
+    latest = ledger.groupBy(*_FILE_KEY.names).agg(F.max_by("republished", "loaded_at").alias("yes"))
+    return files_in(latest.where("yes"))
+
+
+def with_redeliveries(data: TripData, files: list[SourceFile] | None = None) -> DataFrame:
+    """Unified trips with ``files``, by default all republished ones, in their second delivery."""
+    if files == []:
+        return data.unified()
+    second = data.redelivered()
+    replaced = _from_files(files_in(second) if files is None else files)
+    return data.delivered().where(~replaced).unionByName(second.where(replaced)).drop("file_month")
+
+
 def read_loaded_facts(warehouse: Warehouse) -> DataFrame:
     """The table's 40 fact columns, and the month and partition of each row's file."""
     return warehouse.read_or_empty(FACT_TABLE, BY_FILE_SCHEMA)
 
 
 def load_new_files(
-    unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int = DEFAULT_YEAR
+    unified: DataFrame,
+    zones: DataFrame,
+    warehouse: Warehouse,
+    year: int = DEFAULT_YEAR,
+    merged: bool = True,
 ) -> list[SourceFile]:
     """Clean, enrich and add the files in ``unified`` that are not loaded yet, and return them.
 
     A month's files enter the ledger only after their rows are stored. A load that stops halfway
     keeps the months that it has recorded, and writes the others afresh when it is started again.
+
+    Input in which the files are ``merged`` is first split by file, in one scan for all months.
+    Otherwise a filter on ``file_month`` must skip the other files, as it does for published ones.
     """
     loaded = set(loaded_files(warehouse))
     pending = [file for file in files_in(unified) if file not in loaded]
-    _load(pending, unified, zones, warehouse, year)
+    _load(pending, unified, zones, warehouse, year, merged=merged, republished=False)
     return pending
 
 
@@ -83,29 +109,68 @@ def replace_files(
     its earlier ones. Doing this twice, or again after a stop, gives the same table.
     """
     files = files_in(unified)
-    _load(files, unified, zones, warehouse, year)
+    _load(files, unified, zones, warehouse, year, merged=True, republished=True)
     return files
 
 
 def _load(
-    files: list[SourceFile], unified: DataFrame, zones: DataFrame, warehouse: Warehouse, year: int
+    files: list[SourceFile],
+    unified: DataFrame,
+    zones: DataFrame,
+    warehouse: Warehouse,
+    year: int,
+    *,
+    merged: bool,
+    republished: bool,
 ) -> None:
     """Overwrite each file's partition, and record the files month by month.
 
     Partitions are independent, so the next files are already under way while one is finishing.
     """
     require_origin(warehouse, Origin.MONTHLY_LOAD)
+    warehouse.finish_rewrite(FACT_TABLE, BY_FILE_LAYOUT)
     # A partition is written like a table, but must not enter the catalog as one.
     folders = Warehouse(warehouse.spark, warehouse.root)
+    is_split = merged and len({file.file_month for file in files}) > 1
 
     def write(file: SourceFile) -> SourceFile:
         of_file = (F.col("file_month") == file.file_month) & (F.col("trip_type") == file.trip_type)
-        facts = facts_by_date(unified.where(of_file), zones, year)
+        own = rows.where(F.col(FILE_PARTITION) == file.name if is_split else of_file)
+        facts = facts_by_date(own.drop(FILE_PARTITION), zones, year)
         folders.replace(file.partition, facts, FACT_LAYOUT)
         return file
 
-    with in_order(warehouse.spark, write, files) as written:
+    with (
+        _split_by_file(clean(unified, year), files) if is_split else nullcontext(unified) as rows,
+        in_order(warehouse.spark, write, files) as written,
+    ):
         for _, month in groupby(written, key=lambda file: file.file_month):
             entries = pa.Table.from_pylist([file._asdict() for file in month])
-            ledger = warehouse.spark.createDataFrame(entries).withColumn("loaded_at", F.now())
+            ledger = warehouse.spark.createDataFrame(entries).withColumns(
+                {"republished": F.lit(republished), "loaded_at": F.now()}
+            )
             warehouse.append(LEDGER_TABLE, ledger.coalesce(1))
+
+
+@contextmanager
+def _split_by_file(rows: DataFrame, files: list[SourceFile]) -> Iterator[DataFrame]:
+    """The rows of ``files`` in a scratch table with one folder per file."""
+    wanted = F.col("file_month").isin([file.file_month for file in files]) & _from_files(files)
+    named = rows.where(wanted).withColumn(FILE_PARTITION, _partition_name())
+    split = materialize(named, partition_by=[FILE_PARTITION])
+    try:
+        yield split
+    finally:
+        release(split)
+
+
+def _from_files(files: list[SourceFile]) -> Column:
+    names = [f"{file.trip_type}/{file.file_month}" for file in files]
+    return F.concat_ws("/", "trip_type", "file_month").isin(names)
+
+
+def _partition_name() -> Column:
+    month = F.col("file_month")
+    # A month in any other spelling is hashed, to be safe in a path.
+    label = F.when(month.rlike(r"\A\d{4}-\d\d\z"), month).otherwise(F.md5(month))
+    return F.concat_ws("_", "trip_type", label)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.dataset import open_trips
-from kerbflow.plans import monthly_load, repair, zone_refresh
-from kerbflow.plans.fact_table import keep_zones, rebuild_facts, with_facts
+from kerbflow.plans import compaction, monthly_load, repair, zone_refresh
+from kerbflow.plans.fact_table import daily_totals, keep_zones, rebuild_facts, with_facts
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def incremental_monthly_load(
     """Add the monthly files that are not loaded yet, and show what each brought to each date."""
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
     zones = keep_zones(data.zones, warehouse)
-    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year)
+    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year, data.merged)
     return (
         monthly_load.read_loaded_facts(warehouse)
         .groupBy("trip_type", "file_month", "pickup_date")
@@ -52,7 +52,7 @@ def replace_redelivered_months(
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
     days = ["trip_type", "pickup_date"]
     zones = keep_zones(data.zones, warehouse)
-    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year)
+    monthly_load.load_new_files(data.delivered(), zones, warehouse, data.year, data.merged)
     first = monthly_load.read_loaded_facts(warehouse)
     before = materialize(first.groupBy(*days).agg(F.count("*").alias("trips_before")))
 
@@ -86,3 +86,23 @@ def repair_stored_facts(spark: SparkSession, data_dir: str, target: str | None =
     warehouse = with_facts(data, target)
     zones = keep_zones(data.zones, warehouse)
     return repair.repair_facts(data.unified(), zones, warehouse, data.year)
+
+
+def compact_stored_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None, close: bool = False
+) -> DataFrame:
+    """Merge the small files of the stored fact table, and show each date before and after.
+
+    To ``close`` a table of the monthly load or the stream merges it too, but ends its loading. A
+    warehouse without a fact table gets a full build first.
+    """
+    return compaction.compact_facts(with_facts(open_trips(spark, data_dir), target), close=close)
+
+
+def rebuild_with_redeliveries(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish a new fact table in which republished yellow files stand in for their originals."""
+    data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
+    rebuild_facts(monthly_load.with_redeliveries(data), data.zones, warehouse, data.year)
+    return daily_totals(read_facts(warehouse))

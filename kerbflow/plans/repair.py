@@ -31,6 +31,7 @@ def repair_facts(
     repair changes nothing and raises :class:`UnknownDatesError`.
     """
     require_origin(warehouse, Origin.FULL_BUILD)
+    warehouse.finish_rewrite(FACT_TABLE, FACT_LAYOUT)
     findings = materialize(compare_facts(build_facts(unified, zones, year), read_facts(warehouse)))
     dates = _damaged_dates(findings)
     if dates:

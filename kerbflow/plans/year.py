@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numeric import or_zero
-from kerbflow.operators.conform import publish_unified
+from kerbflow.operators.conform import conform, publish_unified, union_all
 from kerbflow.plans.fact_table import rebuild_facts
 from kerbflow.plans.reports import refresh_reports, store_all
 from kerbflow.quality import audits
 from kerbflow.schema import DEFAULT_YEAR, ZONE_FILE
-from kerbflow.sources.monthly_files import read_year, register_feeds
+from kerbflow.sources.monthly_files import register_feeds
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import register_zone_file
@@ -26,14 +26,14 @@ def run_year(
 ) -> DataFrame:
     """Register, audit, build and report on one year; return raw and kept rows per feed.
 
-    ``source`` holds the monthly files and the zone CSV. Tables are written under ``target`` and
-    appear in the catalog under ``namespace``. Every step replaces what it writes, so the remedy
-    for a stopped run is to start it again.
+    ``source`` holds the monthly files and the zone CSV. All files are read, whatever their names:
+    a trip belongs to the year of its pickup. Tables are written under ``target`` and appear in the
+    catalog under ``namespace``. Every step replaces what it writes, so the remedy for a stopped
+    run is to start it again.
     """
-    unified = read_year(spark, source, year)
-    register_feeds(spark, namespace, source, year)
+    feeds = register_feeds(spark, namespace, source, year=None)
     zones = register_zone_file(spark, namespace, f"{source}/{ZONE_FILE}")
-    unified = publish_unified(unified)
+    unified = publish_unified(union_all(conform(raw, feed) for feed, raw in feeds.items()))
     warehouse = Warehouse(spark, target, namespace)
 
     defects = materialize(audits.count_defects(unified, year))

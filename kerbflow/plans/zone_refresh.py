@@ -40,22 +40,26 @@ def refresh_zones(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) ->
 
     Only dates that hold an outdated name are rewritten, and without a shuffle, since their rows
     lie together already. They are found by comparing the stored names with the lookup, so a second
-    run rewrites nothing. The table is unchanged until Spark swaps the finished dates in, one by
-    one. A stop during that last step can lose a date. :mod:`kerbflow.plans.repair` restores it in a
-    fully built table, and replacing its files does so in one that was loaded month by month.
+    run rewrites nothing. They are staged before they are swapped in, so a run that stops loses no
+    trip: readers refuse the table until the next run has finished the swap.
     """
-    if require_origin(warehouse, Origin.FULL_BUILD, Origin.MONTHLY_LOAD) is Origin.MONTHLY_LOAD:
-        facts, layout = read_loaded_facts(warehouse), BY_FILE_LAYOUT
-    else:
-        facts, layout = read_facts(warehouse), FACT_LAYOUT
+    with setting(warehouse.spark, _READ_SIZE, "32m"):
+        _refresh(zones, edition, warehouse)
+    return read_facts(warehouse)
+
+
+def _refresh(zones: DataFrame, edition: DataFrame, warehouse: Warehouse) -> None:
+    origin = require_origin(warehouse, Origin.FULL_BUILD, Origin.MONTHLY_LOAD)
+    by_file = origin is Origin.MONTHLY_LOAD
+    layout = BY_FILE_LAYOUT if by_file else FACT_LAYOUT
+    warehouse.finish_rewrite(FACT_TABLE, layout)
+    facts = read_loaded_facts(warehouse) if by_file else read_facts(warehouse)
     merged = store_zones(merge_zones(zones, edition), warehouse)
     outdated = _compare(_named_ends(facts), merged).where("changed")
     dates = outdated.agg(F.collect_set("pickup_date")).first()[0]
     if dates:
         renamed = add_places(facts.where(F.col("pickup_date").isin(dates)), merged)
-        with setting(warehouse.spark, _READ_SIZE, "32m"):
-            warehouse.replace_partitions(FACT_TABLE, renamed.select(*facts.columns), layout)
-    return read_facts(warehouse)
+        warehouse.rewrite_partitions(FACT_TABLE, renamed.select(*facts.columns), layout)
 
 
 def place_changes(facts: DataFrame, earlier_zones: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.dataset import open_trips
 from kerbflow.operators.enrich import build_facts
 from kerbflow.plans.fact_table import keep_zones, with_facts
+from kerbflow.plans.monthly_load import republished_files, with_redeliveries
 from kerbflow.quality import (
     audits,
     build_reports,
@@ -15,7 +16,7 @@ from kerbflow.quality import (
     rejections,
 )
 from kerbflow.schema import FHV, METERED, YELLOW
-from kerbflow.sources.stored_facts import read_facts
+from kerbflow.sources.stored_facts import Origin, origin_of, read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 
@@ -84,11 +85,14 @@ def column_presence_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_stored_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether each date of the stored fact table holds exactly what a new build would give.
 
-    Place names are checked against the warehouse's own lookup, which may be a later edition.
+    Place names are checked against the warehouse's own lookup, which may be a later edition, and
+    each monthly file against the delivery that the ledger says was loaded.
     """
     data = open_trips(spark, data_dir)
     warehouse = with_facts(data, target)
-    expected = build_facts(data.unified(), keep_zones(data.zones, warehouse), data.year)
+    by_file = origin_of(warehouse) is Origin.MONTHLY_LOAD
+    loaded = with_redeliveries(data, republished_files(warehouse) if by_file else [])
+    expected = build_facts(loaded, keep_zones(data.zones, warehouse), data.year)
     return build_reports.compare_facts(expected, read_facts(warehouse))
 
 

@@ -23,6 +23,24 @@ def register_files(
 
     Nothing is copied. A table of that name that owns its data is never dropped: the call fails.
     """
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL":
-        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+    unregister(spark, table)
     return spark.catalog.createTable(table, qualified(spark, path), file_format, schema, **options)
+
+
+def define_view(spark: SparkSession, name: str, statement: str) -> None:
+    """Make ``name`` a view in the catalog. An existing view changes in one step, without a gap."""
+    if _kind_of(spark, name) == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {statement}")
+    else:
+        unregister(spark, name)
+        spark.sql(f"CREATE VIEW {name} AS {statement}")
+
+
+def unregister(spark: SparkSession, name: str) -> None:
+    """Forget a view or an external table. No file is touched."""
+    if keyword := {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(_kind_of(spark, name)):
+        spark.sql(f"DROP {keyword} IDENTIFIER(:name)", {"name": name})
+
+
+def _kind_of(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None

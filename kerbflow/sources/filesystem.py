@@ -1,4 +1,6 @@
-"""Questions about paths, on whichever file system Spark is configured to use."""
+"""Paths and marker files, on whichever file system Spark is configured to use."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     filesystem, target = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(target) or ())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that a reader of ``path`` would open, sorted."""
+    # Any schema will do: it spares Spark the opening of a file.
+    return sorted(map(unquote, spark.read.schema("unread int").parquet(path).inputFiles()))
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears all at once on any file system. It must be new."""
+    filesystem, target = resolve(spark, path)
+    filesystem.create(target, False).close()

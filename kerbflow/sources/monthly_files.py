@@ -1,6 +1,7 @@
 """Feeds as they are published: ``<root>/<feed>/<feed>_tripdata_<yyyy-MM>.parquet``.
 
-A monthly file may be a single Parquet file or a folder of parts that were written together.
+A monthly file may be a single Parquet file or a folder of parts that were written together. Its
+name does not limit its trips: the last ones of a year arrive in January's file.
 """
 
 import re
@@ -9,59 +10,92 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from kerbflow.operators.conform import conform, require_columns, union_all
+from kerbflow.functions.labels import counters
+from kerbflow.functions.numeric import or_zero
+from kerbflow.operators.cleaning import is_rejected
+from kerbflow.operators.conform import as_declared, conform, require_columns, union_all
 from kerbflow.schema import DEFAULT_YEAR, FEEDS, Feed
 from kerbflow.session import concurrently
 from kerbflow.sources import filesystem
-from kerbflow.sources.catalog import create_namespace, register_files
+from kerbflow.sources.catalog import create_namespace, define_view, register_files
 
 # The month in the path of a monthly file or of one of its parts.
 MONTH_IN_PATH = r".*_tripdata_([^/]*)\.parquet"
+_WATCHED_FOR_NULLS = {
+    "null_pickups": "pickup_datetime",
+    "null_fares": "fare_amount",
+    "null_passengers": "passenger_count",
+    "null_airport_fees": "airport_fee",
+}
 
 
 def monthly_path(root: str, feed: Feed, month: str) -> str:
     return f"{root}/{feed.name}/{feed.name}_tripdata_{month}.parquet"
 
 
-def year_pattern(root: str, feed: Feed, year: int) -> str:
-    return monthly_path(root, feed, f"{year}-*")
+def file_pattern(root: str, feed: Feed, year: int | None = None) -> str:
+    """Matches all of a feed's files, or those named for one year."""
+    return monthly_path(root, feed, f"{year}-*" if year else "*")
 
 
 def register_feeds(
-    spark: SparkSession, namespace: str, root: str, year: int = DEFAULT_YEAR
+    spark: SparkSession,
+    namespace: str,
+    root: str,
+    year: int | None = DEFAULT_YEAR,
+    feeds: Sequence[Feed] = FEEDS,
 ) -> dict[Feed, DataFrame]:
-    """Register each feed's files of one year as the table ``<namespace>.ext_<feed>``."""
+    """Register each feed's files named for ``year``, or all, as ``<namespace>.ext_<feed>``.
+
+    Files with one schema become a table with that schema. If their types differ, each schema gets a
+    table of its own, and the name goes to a view that converts them all to the declared types.
+    Nothing is copied. Register again after a file with new types has arrived.
+    """
     create_namespace(spark, namespace)
-    return {
-        feed: register_files(
-            spark, f"{namespace}.ext_{feed.name}", year_pattern(root, feed, year), "parquet"
-        )
-        for feed in FEEDS
-    }
+    registered = {}
+    for feed in feeds:
+        name, pattern = f"{namespace}.ext_{feed.name}", file_pattern(root, feed, year)
+        groups = _by_schema(spark, feed, _files_of(spark, root, feed, year))
+        if len(groups) == 1:
+            register_files(spark, name, pattern, "parquet", *groups)
+        else:
+            selects = []
+            for number, (schema, paths) in enumerate(groups.items()):
+                months = (re.sub(r"\W", r"\\\g<0>", _month_of(path)) for path in paths)
+                files = monthly_path(root, feed, f"{{{','.join(months)}}}")
+                register_files(spark, f"{name}_{number}", files, "parquet", schema)
+                columns = ", ".join(as_declared(feed, schema))
+                selects.append(f"SELECT {columns} FROM {name}_{number}")
+            define_view(spark, name, " UNION ALL ".join(selects))
+        registered[feed] = spark.table(name)
+    return registered
 
 
 def file_inventory(feeds: dict[Feed, DataFrame]) -> DataFrame:
     """Rows and pickup range of every monthly file that has rows: a delivery at a glance."""
     return union_all(
-        raw.groupBy(F.col("_metadata.file_path"))
-        .agg(
-            F.count("*").alias("num_rows"),
-            F.min(feed.sources["pickup_datetime"]).alias("min_pickup"),
-            F.max(feed.sources["pickup_datetime"]).alias("max_pickup"),
-        )
-        .groupBy(F.lit(feed.name).alias("src"), _file_name(F.col("file_path")).alias("file_name"))
-        .agg(
-            F.sum("num_rows").alias("num_rows"),
-            F.min("min_pickup").alias("min_pickup"),
-            F.max("max_pickup").alias("max_pickup"),
-        )
+        _per_file(raw, feed, {}).select(F.lit(feed.name).alias("src"), "*")
         for feed, raw in feeds.items()
     )
 
 
+def conversion_report(raw: DataFrame, feed: Feed, year: int = DEFAULT_YEAR) -> DataFrame:
+    """A registered feed's inventory, with each file's nulls and what cleaning keeps of it.
+
+    A value that cannot take its declared type becomes null, so a badly drifted file stands out.
+    """
+    kept = ~is_rejected(year)
+    nulls = {name: F.isnull(column) for name, column in _WATCHED_FOR_NULLS.items()}
+    counted = {**nulls, "kept_rows": kept}
+    kept_fares = or_zero(F.sum(F.when(kept, F.col("fare_amount"))))
+    sums = {**dict(zip(counted, counters(counted))), "kept_fare_sum": kept_fares}
+    return _per_file(raw, feed, sums)
+
+
 def read_feed_files(
-    spark: SparkSession, feed: Feed, paths: Sequence[str], keep: Sequence[str] = ()
+    spark: SparkSession, feed: Feed, paths: Sequence[str], keep: Sequence[str] = (), **options: str
 ) -> DataFrame:
     """Unified trips from files of one feed whose column types and name casing may differ.
 
@@ -69,48 +103,80 @@ def read_feed_files(
     a later cast cannot help. Files are grouped by the schema in their footers instead, and each
     group is scanned and converted on its own.
     """
-    schemas = concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
-    groups = defaultdict(list)
-    for path, schema in zip(paths, schemas):
-        require_columns(f"{feed.name} ({path})", schema, list(feed.sources.values()))
-        groups[schema].append(path)
     return union_all(
-        conform(spark.read.schema(schema).parquet(*group), feed, keep)
-        for schema, group in groups.items()
+        conform(spark.read.options(**options).schema(schema).parquet(*group), feed, keep)
+        for schema, group in _by_schema(spark, feed, paths, **options).items()
     )
 
 
-def read_year(
-    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, feeds: Sequence[Feed] = FEEDS
-) -> DataFrame:
-    """Unified trips from all files named for ``year``. Files of other years are not opened."""
-    return union_all(
-        read_feed_files(spark, feed, _files_of(spark, root, feed, year)) for feed in feeds
-    )
+def read_feed_table(spark: SparkSession, feed: Feed, path: str, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`read_feed_files`, for one file or for every file in a table's folder."""
+    files = filesystem.data_files(spark, path)
+    if len(files) <= 1:
+        return read_feed_files(spark, feed, [path], keep)
+    return read_feed_files(spark, feed, files, keep, basePath=path)
 
 
-def read_months(
-    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, feeds: Sequence[Feed] = FEEDS
-) -> DataFrame:
-    """Like :func:`read_year`, with a ``file_month`` by which filters skip whole files."""
+def read_feeds(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Unified trips from all published files."""
+    return union_all(read_feed_files(spark, feed, _files_of(spark, root, feed)) for feed in feeds)
+
+
+def read_months(spark: SparkSession, root: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Like :func:`read_feeds`, with a ``file_month`` by which filters skip whole files."""
 
     def read(file: tuple[Feed, str]) -> DataFrame:
         feed, path = file
-        month = re.match(MONTH_IN_PATH, path)[1]
-        return read_feed_files(spark, feed, [path]).withColumn("file_month", F.lit(month))
+        return read_feed_files(spark, feed, [path]).withColumn("file_month", F.lit(_month_of(path)))
 
-    files = [(feed, path) for feed in feeds for path in _files_of(spark, root, feed, year)]
+    files = [(feed, path) for feed in feeds for path in _files_of(spark, root, feed)]
     return union_all(concurrently(spark, read, files))
 
 
-def _files_of(spark: SparkSession, root: str, feed: Feed, year: int) -> list[str]:
-    pattern = year_pattern(root, feed, year)
+def _files_of(spark: SparkSession, root: str, feed: Feed, year: int | None = None) -> list[str]:
+    pattern = file_pattern(root, feed, year)
     paths = filesystem.matching(spark, pattern)
     if not paths:
         raise FileNotFoundError(f"no {feed.name} files match {pattern}")
     return paths
 
 
+def _by_schema(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], **options: str
+) -> dict[StructType, list[str]]:
+    """``paths`` grouped by their own schemas. One that lacks a needed column is an error."""
+
+    def schema_of(path: str) -> StructType:
+        return spark.read.options(**options).parquet(path).schema
+
+    groups = defaultdict(list)
+    for path, schema in zip(paths, concurrently(spark, schema_of, paths)):
+        require_columns(f"{feed.name} ({path})", schema, list(feed.sources.values()))
+        groups[schema].append(path)
+    return groups
+
+
+def _per_file(raw: DataFrame, feed: Feed, sums: dict[str, Column]) -> DataFrame:
+    """Each monthly file's rows, pickup range and ``sums``. Its name is worked out once per part."""
+    trips = conform(raw.withColumn("part", F.input_file_name()), feed, keep=["part"])
+    parts = trips.groupBy("part").agg(
+        F.count("*").alias("num_rows"),
+        F.min("pickup_datetime").alias("min_pickup"),
+        F.max("pickup_datetime").alias("max_pickup"),
+        *(value.alias(name) for name, value in sums.items()),
+    )
+    return parts.groupBy(_file_name(F.col("part")).alias("file_name")).agg(
+        F.sum("num_rows").alias("num_rows"),
+        F.min("min_pickup").alias("min_pickup"),
+        F.max("max_pickup").alias("max_pickup"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+
+
+def _month_of(path: str) -> str:
+    return re.match(MONTH_IN_PATH, path)[1]
+
+
 def _file_name(uri: Column) -> Column:
     """The monthly file's name in the URI of the file or of one of its parts."""
     name = F.regexp_extract(uri, r".*/([^/]+_tripdata_[^/]*\.parquet)", 1)

@@ -7,7 +7,7 @@ from kerbflow.dataset import TripData, open_trips
 from kerbflow.operators.conform import union_all
 from kerbflow.schema import FEEDS, UNIFIED_SCHEMA, YELLOW
 from kerbflow.sources import inspection
-from kerbflow.sources.monthly_files import read_feed_files
+from kerbflow.sources.monthly_files import read_feed_table
 from kerbflow.sources.warehouse import Warehouse
 from kerbflow.sources.zone_csv import load_zone_lines
 
@@ -35,7 +35,7 @@ def read_drifting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_trips(spark, data_dir)
     deliveries = {"first": YELLOW.table, "second": "yellow_redelivered"}
     return union_all(
-        read_feed_files(spark, YELLOW, [data.path(table)], keep=["file_month"]).select(
+        read_feed_table(spark, YELLOW, data.path(table), keep=["file_month"]).select(
             F.lit(delivery).alias("delivery"), "file_month", *UNIFIED_SCHEMA.names
         )
         for delivery, table in deliveries.items()

@@ -4,6 +4,7 @@ Each application makes one subfolder of its own there, which is removed when the
 """
 
 import tempfile
+from collections.abc import Sequence
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -23,14 +24,14 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, _shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a scratch table.
 
     This cuts the lineage and gives the planner the true size of the result.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table

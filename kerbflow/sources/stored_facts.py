@@ -24,9 +24,9 @@ class IncompleteTableError(RuntimeError):
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The stored fact table with its 40 columns in order. A half-written table is an error."""
-    if _is_half_written(warehouse):
+    if _is_half_written(warehouse) or warehouse.is_being_rewritten(FACT_TABLE):
         raise IncompleteTableError(
-            f"the last load of {warehouse.path(FACT_TABLE)} did not finish; "
+            f"the last change to {warehouse.path(FACT_TABLE)} did not finish; "
             "wait for it or run it again"
         )
     return warehouse.read(FACT_TABLE, FACT_SCHEMA)
@@ -37,11 +37,6 @@ def read_zones(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ZONE_TABLE, ZONE_SCHEMA)
 
 
-def publish_facts(warehouse: Warehouse) -> None:
-    """Expose the stored fact table to SQL as the view ``trips_analytics``."""
-    read_facts(warehouse).createOrReplaceTempView(FACT_TABLE)
-
-
 def origin_of(warehouse: Warehouse) -> Origin | None:
     """The job that filled the fact table; ``None`` if the table is absent or empty."""
     if warehouse.has(f"{FACT_TABLE}/_spark_metadata"):

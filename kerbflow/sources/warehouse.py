@@ -9,12 +9,15 @@ from pyspark.sql.types import StructType
 
 from kerbflow.session import setting
 from kerbflow.sources import filesystem
+from kerbflow.sources.catalog import define_view
 from kerbflow.sources.scratch import new_scratch_path
 
 # Spark lists a partitioned table with one task per folder, which costs more than the listing does.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Restarts go by the marker file of a finished write, so it is written whatever the cluster says.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# In rows to rewrite, an optional column: those of one partition and number make up one file.
+FILE_NUMBER = "file_number"
 
 
 def small_tasks_allowed(spark: SparkSession) -> AbstractContextManager:
@@ -59,6 +62,10 @@ UNPARTITIONED = Layout()
 class Warehouse:
     """Tables stored at ``<root>/<name>``.
 
+    A table that must stay readable while it is rebuilt is *published* instead. Its editions take
+    turns in the folders ``<name>.editions/0`` and ``1``, and the latest marker file beside them
+    says which is current. :meth:`path` finds a table either way.
+
     With a ``namespace``, each table that is replaced also appears in the catalog under it.
     """
 
@@ -72,7 +79,9 @@ class Warehouse:
         return cls(spark, root or new_scratch_path(spark, "warehouse"))
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The current folder of a table, or a path inside it."""
+        name, slash, inside = table.partition("/")
+        return self._folder(name, self._edition(name)) + slash + inside
 
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
@@ -104,13 +113,21 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Replace a whole table; none of its earlier partitions remains."""
-        path = filesystem.qualified(self.spark, self.path(table))
-        with layout.writer(rows) as writer:
-            writer.options(path=path, partitionOverwriteMode="static", **MARK_SUCCESS)
-            if self.namespace:
-                writer.saveAsTable(f"{self.namespace}.{table}", mode="overwrite")
-            else:
-                writer.save(mode="overwrite")
+        self._overwrite(self.path(table), table, rows, layout)
+
+    def publish(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
+        """Replace a whole table in one step, once its new edition is complete.
+
+        Until then readers see the current edition, also if the write fails, and ``rows`` may come
+        from it. Its files stay for readers under way, until the next edition takes their folder.
+        """
+        # After a stop in the last step, the catalog still names the folder that is written next.
+        self._name_current_edition(table)
+        edition = self._edition(table) + 1
+        in_catalog = f"{table}_edition_{edition % 2}"
+        self._overwrite(self._folder(table, edition), in_catalog, rows, layout)
+        filesystem.mark(self.spark, f"{self.root}/{table}.editions/published-{edition}")
+        self._name_current_edition(table)
 
     def store(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Replace a whole table and return it as stored."""
@@ -118,10 +135,71 @@ class Warehouse:
         return self.read(table, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, layout: Layout) -> None:
-        """Replace only the partitions that occur in ``rows``, which may come from the table."""
+        """Replace only the partitions that occur in ``rows``."""
         with layout.writer(rows) as writer:
             writer.save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
 
+    def rewrite_partitions(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Like :meth:`replace_partitions`, for rows that exist nowhere but in those partitions.
+
+        Spark swaps partitions in one by one, and a stop can lose the one in between. So the rows
+        are first staged beside the table, where :meth:`finish_rewrite` finds them after a stop.
+        """
+        self._overwrite(self._staging(table), None, rows)
+        self._mark_rewrite(table, "staged")
+        self.finish_rewrite(table, layout)
+
+    def is_being_rewritten(self, table: str) -> bool:
+        return self._rewrites(table, "staged") > self._rewrites(table, "finished")
+
+    def finish_rewrite(self, table: str, layout: Layout) -> None:
+        """Swap in the staged partitions, if there are any."""
+        if not self.is_being_rewritten(table):
+            return
+        rows = self.spark.read.parquet(self._staging(table))
+        if FILE_NUMBER in rows.columns:
+            rows = rows.repartition(*layout.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        self.replace_partitions(table, rows, layout)
+        self._mark_rewrite(table, "finished")
+        self._overwrite(self._staging(table), None, self.spark.range(0))
+
     def append(self, table: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         with layout.writer(rows) as writer:
             writer.save(self.path(table), mode="append")
+
+    def _overwrite(
+        self, folder: str, name: str | None, rows: DataFrame, layout: Layout = UNPARTITIONED
+    ) -> None:
+        path = filesystem.qualified(self.spark, folder)
+        with layout.writer(rows) as writer:
+            writer.options(path=path, partitionOverwriteMode="static", **MARK_SUCCESS)
+            if self.namespace and name:
+                writer.saveAsTable(f"{self.namespace}.{name}", mode="overwrite")
+            else:
+                writer.save(mode="overwrite")
+
+    def _name_current_edition(self, table: str) -> None:
+        current = f"{self.namespace}.{table}_edition_{self._edition(table) % 2}"
+        if self.namespace and self.spark.catalog.tableExists(current):
+            define_view(self.spark, f"{self.namespace}.{table}", f"SELECT * FROM {current}")
+
+    def _edition(self, table: str) -> int:
+        """How often a table has been published."""
+        return len(filesystem.matching(self.spark, f"{self.root}/{table}.editions/published-*"))
+
+    def _folder(self, table: str, edition: int) -> str:
+        return f"{self.root}/{table}.editions/{edition % 2}" if edition else f"{self.root}/{table}"
+
+    def _staging(self, table: str) -> str:
+        return f"{self.root}/{table}.rewrites/rows"
+
+    def _rewrite_marker(self, table: str, step: str) -> str:
+        return f"{self.root}/{table}.rewrites/edition-{self._edition(table)}-{step}"
+
+    def _rewrites(self, table: str, step: str) -> int:
+        """How many rewrites of the current edition have reached a step."""
+        return len(filesystem.matching(self.spark, f"{self._rewrite_marker(table, step)}-*"))
+
+    def _mark_rewrite(self, table: str, step: str) -> None:
+        number = self._rewrites(table, step) + 1
+        filesystem.mark(self.spark, f"{self._rewrite_marker(table, step)}-{number}")

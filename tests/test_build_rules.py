@@ -122,6 +122,6 @@ def test_the_unified_view_is_replaced(spark, small_dir, tmp_path):
 )
 def test_a_value_is_converted_or_becomes_null(spark, source, target, cases):
     values = spark.createDataFrame([(value,) for value, _ in cases], f"value {source}")
-    converted = values.select(coerce(F.col("value"), values.schema[0].dataType, target))
+    converted = values.selectExpr(coerce("value", values.schema[0].dataType, target))
     assert converted.schema[0].dataType == target
     assert rows_of(converted) == [(expected,) for _, expected in cases]

@@ -42,6 +42,10 @@ def folders(spark, tmp_path_factory):
         ("published", "stream_build_analytics"),
         ("warehouse", "report_nulls"),
         ("warehouse", "hourly_by_day_type"),
+        ("warehouse", "seasonality_by_type"),
+        ("warehouse", "weekday_vs_weekend"),
+        ("warehouse", "daily_swings"),
+        ("warehouse", "borough_mix"),
         ("warehouse", "day_drilldown"),
         ("warehouse", "top_routes_per_type"),
         ("warehouse", "zone_flows_by_hour"),

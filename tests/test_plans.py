@@ -3,16 +3,20 @@
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow import TripData, Warehouse
-from kerbflow.plans import monthly_load, queries, zone_refresh
-from kerbflow.plans.fact_table import TableConflictError
+from kerbflow.plans import compaction, monthly_load, queries, zone_refresh
+from kerbflow.plans.fact_table import FACT_LAYOUT, TableConflictError, rebuild_facts
 from kerbflow.plans.year import run_year
-from kerbflow.schema import FACT_TABLE, FEEDS, ZONE_SCHEMA, ZONE_TABLE
+from kerbflow.quality.queries import verify_stored_facts
+from kerbflow.schema import FACT_TABLE, FEEDS, YELLOW, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
+from kerbflow.sources import filesystem
 from kerbflow.sources.stored_facts import IncompleteTableError, read_facts
 from kerbflow.sources.zone_csv import parse_zone_lines
 from kerbflow.streaming.queries import stream_build_analytics
@@ -60,7 +64,7 @@ def test_a_stopped_year_is_finished_by_running_it_again(spark, tmp_path, warehou
     assert sorted(rows_of(summary.select("trip_type", "raw_rows", "kept_rows"))) == sql_rows(
         folder, "SELECT trip_type, raw_rows, kept_rows FROM cleaning_loss_by_rule ORDER BY ALL"
     )
-    stored = {path.name for path in Path(warehouse.root).iterdir()} - {ZONE_TABLE}
+    stored = {path.stem for path in Path(warehouse.root).iterdir()} - {ZONE_TABLE}
     assert_same_table(spark.table(f"whole_year.{ZONE_TABLE}"), run_sql(folder, "FROM taxi_zones"))
     assert len(stored) == 27
     assert spark.table("whole_year.trip_profile").count() == 2
@@ -189,3 +193,162 @@ def test_a_zone_refresh_rewrites_outdated_dates_only_and_once(spark, tmp_path, w
     zone_refresh.refresh_zones(stored_zones, edition, warehouse)
     assert data_files(warehouse) == files
     assert warehouse.read(ZONE_TABLE, ZONE_SCHEMA).count() == 3
+
+
+def lose_a_date_in_mid_swap(warehouse, day):
+    """Stop a rewrite as a crash might: one old partition is gone, and its new one has not come."""
+
+    def crash(*_):
+        for partition in Path(warehouse.path(FACT_TABLE)).glob(f"**/pickup_date={day}"):
+            shutil.rmtree(partition)
+        raise Stop
+
+    return mock.patch.object(Warehouse, "replace_partitions", crash)
+
+
+@pytest.mark.parametrize("fill", [queries.build_trips_analytics, queries.incremental_monthly_load])
+def test_a_zone_refresh_stopped_in_mid_swap_loses_no_trip(spark, tmp_path, warehouse, fill):
+    folder = write_tables(
+        tmp_path / "data",
+        yellow_trips=[route(1, 3, start=MARCH), route(1, 3, start=APRIL), route(1, 2, start=APRIL)],
+        zone_csv_lines=[(1, "header"), (2, "3,South,New Park,")],
+    )
+    fill(spark, folder, warehouse.root)
+    with lose_a_date_in_mid_swap(warehouse, APRIL.date()), pytest.raises(Stop):
+        queries.refresh_zone_names(spark, folder, warehouse.root)
+    with pytest.raises(IncompleteTableError):
+        read_facts(warehouse)
+
+    queries.refresh_zone_names(spark, folder, warehouse.root)
+
+    zones = sorted(zone for (zone,) in rows_of(read_facts(warehouse).select("dropoff_zone")))
+    assert zones == ["Market", "New Park", "New Park"]
+
+
+def test_a_trip_counts_for_its_year_whichever_years_file_brings_it(spark, tmp_path, warehouse):
+    first, last = datetime(2025, 1, 1), datetime(2025, 12, 31, 23, 50)
+    source = publish_year(tmp_path / "source")
+    publish(source, YELLOW, "2024-12", [trip(first), trip(datetime(2024, 12, 31))])
+    publish(source, YELLOW, "2026-01", [trip(last)], typed_like="yellow_redelivered")
+
+    summary = run_year(spark, source, warehouse.root, namespace="turn_of_year")
+
+    assert ("yellow", 4, 3, 1, first.date(), last.date(), 3) in rows_of(summary)
+
+
+def test_the_old_table_stays_readable_wherever_a_rebuild_stops(spark, tmp_path):
+    spark.sql("CREATE NAMESPACE rebuilt")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "rebuilt")
+    old = TripData(spark, write_tables(tmp_path / "old", green_trips=[trip(MARCH)]))
+    new = TripData(spark, write_tables(tmp_path / "new", green_trips=[trip(APRIL)] * 2))
+
+    def dates():
+        by_name = rows_of(spark.newSession().table(f"rebuilt.{FACT_TABLE}").select("pickup_date"))
+        return [day for (day,) in by_name + rows_of(read_facts(warehouse).select("pickup_date"))]
+
+    rebuild_facts(old.unified(), old.zones, warehouse)
+    under_way = read_facts(warehouse)
+    faulty = new.unified().withColumn("extra", F.raise_error("unreadable").cast("double"))
+    with pytest.raises(Exception, match="unreadable"):
+        rebuild_facts(faulty, new.zones, warehouse)
+    assert dates() == [MARCH.date()] * 2
+    with mock.patch.object(filesystem, "mark", side_effect=Stop), pytest.raises(Stop):
+        rebuild_facts(new.unified().union(old.unified()), new.zones, warehouse)
+    assert dates() == [MARCH.date()] * 2
+
+    rebuild_facts(new.unified(), new.zones, warehouse)
+
+    assert dates() == [APRIL.date()] * 4
+    assert under_way.count() == 1
+    rebuild_facts(old.unified(), old.zones, warehouse)
+    assert dates() == [MARCH.date()] * 2
+
+
+def test_a_load_reads_merged_input_equally_often_for_any_number_of_months(spark, tmp_path):
+    def reads_per_row(months):
+        trips = [trip(datetime(2025, month, 5)) for month in range(1, months + 1)]
+        data = TripData(spark, write_tables(tmp_path / str(months), green_trips=trips))
+        reads = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        rows = data.delivered()
+        target = Warehouse(spark, str(tmp_path / f"warehouse-{months}"))
+        monthly_load.load_new_files(rows.mapInArrow(counted, rows.schema), data.zones, target)
+        assert read_facts(target).count() == months
+        return reads.value / months
+
+    assert reads_per_row(2) == reads_per_row(5) == 2
+
+
+def test_verifying_follows_the_delivery_that_was_loaded(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path / "data",
+        yellow_trips=[trip(MARCH), trip(APRIL)],
+        yellow_redelivered=[trip(MARCH, total_amount=20.0)] * 2,
+    )
+
+    def disagreeing():
+        findings = verify_stored_facts(spark, folder, warehouse.root)
+        return rows_of(findings.where("NOT agrees").select("pickup_date", "expected_rows"))
+
+    queries.incremental_monthly_load(spark, folder, warehouse.root)
+    assert disagreeing() == []
+    queries.replace_redelivered_months(spark, folder, warehouse.root)
+    assert disagreeing() == []
+    for file in data_files(warehouse, f"pickup_date={MARCH.date()}"):
+        file.unlink()
+    assert disagreeing() == [(MARCH.date(), 2)]
+
+
+def test_compaction_merges_crowded_dates_only_and_survives_a_stop(spark, tmp_path, warehouse):
+    march = [route(place, 1, start=MARCH) for place in (3, 1, 2)]
+    folder = write_tables(tmp_path / "data", yellow_trips=[*march, trip(APRIL)], fhv_trips=march)
+    facts = queries.build_trips_analytics(spark, folder, warehouse.root)
+    for _ in range(2):
+        warehouse.append(FACT_TABLE, facts.where("pickup_month = 3"), FACT_LAYOUT)
+    rows, april_files = read_facts(warehouse).toArrow(), data_files(warehouse, "*=2025-04-20")
+    with lose_a_date_in_mid_swap(warehouse, MARCH.date()), pytest.raises(Stop):
+        compaction.compact_facts(warehouse)
+
+    assert sorted(rows_of(compaction.compact_facts(warehouse).drop("files_before"))) == [
+        (MARCH.date(), 18, 18, 117.0, 1),
+        (APRIL.date(), 1, 1, 13.0, 1),
+    ]
+
+    assert_same_table(read_facts(warehouse), rows)
+    [merged] = data_files(warehouse) - april_files
+    keys = rows_of(pq.ParquetFile(merged).read(["trip_type", "pu_location_id"]))
+    assert keys == sorted(keys)
+
+
+def test_compaction_keeps_as_many_files_as_the_target_size_needs(spark, tmp_path, warehouse):
+    folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH)] * 20)
+    facts = queries.build_trips_analytics(spark, folder, warehouse.root)
+    for _ in range(3):
+        warehouse.append(FACT_TABLE, facts, FACT_LAYOUT)
+    half = sum(file.stat().st_size for file in data_files(warehouse)) // 2 + 1
+
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        [row] = compaction.compact_facts(warehouse, target_bytes=half).collect()
+
+    assert (row.trips, row.files_before, row.files_after) == (80, 4, 2)
+
+
+@pytest.mark.parametrize("fill", [queries.incremental_monthly_load, stream_build_analytics])
+def test_a_table_that_is_still_loaded_is_compacted_only_if_closed(spark, tmp_path, warehouse, fill):
+    folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH)])
+    fill(spark, folder, warehouse.root)
+    add_file(folder, "green_trips", [trip(MARCH)])
+    fill(spark, folder, warehouse.root)
+    with pytest.raises(TableConflictError):
+        queries.compact_stored_facts(spark, folder, warehouse.root)
+
+    closed = queries.compact_stored_facts(spark, folder, warehouse.root, close=True)
+
+    assert rows_of(closed) == [(MARCH.date(), 2, 2, 26.0, 2, 1)]
+    with pytest.raises(TableConflictError):
+        fill(spark, folder, warehouse.root)

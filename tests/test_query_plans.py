@@ -75,3 +75,25 @@ def test_filtering_on_parsed_replies_does_not_parse_them_again(spark, small_dir,
     replies = all_queries()["extract_replies"](spark, small_dir)
     filtered = replies.where("sql LIKE 'SELECT%' AND NOT declined")
     assert plan_of(filtered).count("from_json") == plan_of(replies).count("from_json")
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("daily_volume", ""),
+        ("volume_by_type", "trip_type:string"),
+        ("report_date_coverage", "pickup_month:bigint"),
+        ("pickups_by_borough", "pickup_borough:string"),
+    ],
+)
+def test_a_report_on_a_warehouse_reads_only_its_own_columns(
+    spark, tmp_path, warehouse, plan_of, name, columns
+):
+    folder = write_tables(tmp_path / "data", green_trips=[trip()] * 2, fhv_trips=[trip()])
+    build_trips_analytics(spark, folder, warehouse.root)
+
+    report = all_queries()[name](spark, warehouse.root)
+
+    plan = plan_of(report)
+    assert re.findall("ReadSchema: struct<(.*)>", plan) == [columns] and "Join" not in plan
+    assert report.collect() == all_queries()[name](spark, folder).collect()

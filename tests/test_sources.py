@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -12,10 +13,15 @@ from kerbflow import TripData
 from kerbflow.operators.conform import MissingColumnError
 from kerbflow.schema import GREEN, YELLOW
 from kerbflow.sources import inspection, queries
-from kerbflow.sources.monthly_files import file_inventory, read_year, register_feeds
-from kerbflow.sources.scratch import CHECKPOINT_SETTING, materialize, new_scratch_path
+from kerbflow.sources.monthly_files import (
+    conversion_report,
+    file_inventory,
+    read_feeds,
+    register_feeds,
+)
+from kerbflow.sources.scratch import CHECKPOINT_SETTING, materialize, new_scratch_path, release
 from kerbflow.sources.zone_csv import MALFORMED_LINES_TABLE, read_zone_file
-from tests.builders import MONDAY, publish, publish_year, trip, write_tables
+from tests.builders import MONDAY, add_file, publish, publish_year, trip, write_tables
 from tests.comparing import rows_of
 
 
@@ -43,7 +49,7 @@ def test_months_with_different_types_are_read_together(spark, tmp_path):
     drifted = [trip(passenger_count=2.5, fare_amount="$9"), trip(fare_amount=" 7.5 ")]
     publish(root, YELLOW, "2025-07", drifted, typed_like="yellow_redelivered")
 
-    yellow = read_year(spark, root).where("trip_type = 'yellow'")
+    yellow = read_feeds(spark, root).where("trip_type = 'yellow'")
 
     assert set(rows_of(yellow.select("pickup_datetime", "passenger_count", "fare_amount"))) == {
         (MONDAY, 1, 10.0),
@@ -52,17 +58,54 @@ def test_months_with_different_types_are_read_together(spark, tmp_path):
     }
 
 
+def test_a_table_folder_may_hold_files_of_different_types(spark, tmp_path):
+    folder = write_tables(tmp_path / "with space", yellow_trips=[trip()])
+    add_file(folder, "yellow_trips", [trip(fare_amount=" 7.5 ")], typed_like="yellow_redelivered")
+    fares = queries.read_drifting_feed(spark, folder).select("delivery", "fare_amount")
+    assert sorted(rows_of(fares)) == [("first", 7.5), ("first", 10.0)]
+
+
+def test_a_registered_feed_survives_a_drifted_month(spark, tmp_path):
+    root = publish_year(tmp_path / "with space")
+    register_feeds(spark, "drifting", root)
+    drifted = [trip(passenger_count=None, fare_amount="$9"), trip(fare_amount=" 7.5 ")]
+    publish(root, YELLOW, "2025-05", drifted, typed_like="yellow_redelivered")
+    publish(root, YELLOW, "2025-07", [trip(None)])
+
+    for _ in range(2):
+        feeds = register_feeds(spark, "drifting", root)
+
+    assert file_inventory(feeds).count() == 5
+    yellow = spark.newSession().table("drifting.ext_yellow")
+    assert yellow.schema.simpleString() == YELLOW.schema.simpleString()
+    assert sorted(rows_of(conversion_report(yellow, YELLOW))) == [
+        ("yellow_tripdata_2025-05.parquet", 2, MONDAY, MONDAY, 0, 1, 1, 2, 1, 7.5),
+        ("yellow_tripdata_2025-06.parquet", 1, MONDAY, MONDAY, 0, 0, 0, 1, 1, 10.0),
+        ("yellow_tripdata_2025-07.parquet", 1, None, None, 1, 0, 0, 1, 0, 0.0),
+    ]
+
+
+def test_a_released_scratch_table_frees_its_own_files_only(spark):
+    freed, kept = materialize(spark.range(3)), materialize(spark.range(2))
+    files = [Path(urlparse(file).path) for file in freed.inputFiles()]
+    release(freed)
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 2
+    with pytest.raises(KeyError):
+        release(kept.limit(1))
+
+
 def test_one_month_without_a_column_is_named(spark, tmp_path):
     root = publish_year(tmp_path)
     file = publish(root, GREEN, "2025-09", [trip()])
     pq.write_table(pq.read_table(file).drop_columns("mta_tax"), file)
     with pytest.raises(MissingColumnError, match="green_tripdata_2025-09.*lacks column mta_tax"):
-        read_year(spark, root)
+        read_feeds(spark, root)
 
 
 def test_a_year_without_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="yellow_tripdata_2019"):
-        read_year(spark, publish_year(tmp_path), year=2019)
+        register_feeds(spark, "no_files", publish_year(tmp_path), year=2019)
 
 
 def test_the_zone_file_keeps_quotes_commas_and_spaces(spark, tmp_path):
