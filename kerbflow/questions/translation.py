@@ -4,8 +4,8 @@ A question is cut into the phrases of :mod:`kerbflow.questions.vocabulary`, whic
 one statement. The data rules are built in: meter readings use metered trips, tips use card
 payments, place rankings leave out unknown places, and "top N per X" ranks within each X.
 
-A question with any unknown word is declined, and so is one that leaves open which statistic it means or
-how far an "or" reaches. A guess would answer another question.
+A question with any unknown word is declined, and so is one that leaves open which statistic it
+means or how far an "or" reaches. A guess would answer another question.
 """
 
 import json
@@ -335,7 +335,7 @@ def _figures() -> Column:
     """The ``sql``, column ``name`` and ``words`` of each figure, in the order asked."""
 
     def figure(sql: Column | str, name: Column | str, words: Column | str) -> Column:
-        return F.struct(*(F.lit(v).alias(n) for n, v in dict(sql=sql, name=name, words=words).items()))
+        return F.named_struct(*map(F.lit, ("sql", sql, "name", name, "words", words)))
 
     def of_measure(measure: Column, statistic: Column) -> Column:
         # A single statistic serves every measure, and a single measure every statistic.
@@ -349,7 +349,8 @@ def _figures() -> Column:
         )
 
     condition = F.array_join(_all_hold(measured=True), " AND ")
-    share, share_name = F.replace(_first("share", "sql"), F.lit("?"), condition), _first("share", "words")
+    share = F.replace(_first("share", "sql"), F.lit("?"), condition)
+    share_name = _first("share", "words")
     rate = figure(_first("rate", "sql"), _first("rate", "words"), "mean daily number")
     return (
         F.when(_has("measure"), F.zip_with("_measure", _statistics(), of_measure))
@@ -360,7 +361,7 @@ def _figures() -> Column:
 
 
 def _limit() -> Column:
-    """The number of groups to keep. "The busiest zone" asks for one, "the busiest zones" for all."""
+    """How many groups to keep. "The busiest zone" asks for one, "the busiest zones" for all."""
     subject = F.get("_phrases", (F.array_position("_terms.role", "subject") - 1).cast("int"))
     is_single = _is_ranking() & ~subject.rlike(r"(?i)s\b")
     return F.coalesce(_first("limit", "sql"), F.when(is_single, "1"))

@@ -1,5 +1,6 @@
 """Paths and marker files, on whichever file system Spark is configured to use."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def literal(text: str) -> str:
+    """A glob pattern that matches only this text. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][*?{},\\]", r"\\\g<0>", text)
+
+
 def any_matching(spark: SparkSession, pattern: str) -> bool:
     filesystem, target = resolve(spark, pattern)
     return bool(filesystem.globStatus(target))

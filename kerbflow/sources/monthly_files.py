@@ -20,6 +20,7 @@ from kerbflow.schema import DEFAULT_YEAR, FEEDS, Feed
 from kerbflow.session import concurrently
 from kerbflow.sources import filesystem
 from kerbflow.sources.catalog import create_namespace, define_view, register_files
+from kerbflow.sources.filesystem import literal
 
 # The month in the path of a monthly file or of one of its parts.
 MONTH_IN_PATH = r".*_tripdata_([^/]*)\.parquet"
@@ -63,7 +64,7 @@ def register_feeds(
         else:
             selects = []
             for number, (schema, paths) in enumerate(groups.items()):
-                months = (re.sub(r"\W", r"\\\g<0>", _month_of(path)) for path in paths)
+                months = (literal(_month_of(path)) for path in paths)
                 files = monthly_path(root, feed, f"{{{','.join(months)}}}")
                 register_files(spark, f"{name}_{number}", files, "parquet", schema)
                 columns = ", ".join(as_declared(feed, schema))
@@ -103,10 +104,11 @@ def read_feed_files(
     a later cast cannot help. Files are grouped by the schema in their footers instead, and each
     group is scanned and converted on its own.
     """
-    return union_all(
-        conform(spark.read.options(**options).schema(schema).parquet(*group), feed, keep)
+    raws = (
+        spark.read.options(**options).schema(schema).parquet(*map(literal, group))
         for schema, group in _by_schema(spark, feed, paths, **options).items()
     )
+    return union_all(conform(raw, feed, keep) for raw in raws)
 
 
 def read_feed_table(spark: SparkSession, feed: Feed, path: str, keep: Sequence[str]) -> DataFrame:
@@ -147,7 +149,7 @@ def _by_schema(
     """``paths`` grouped by their own schemas. One that lacks a needed column is an error."""
 
     def schema_of(path: str) -> StructType:
-        return spark.read.options(**options).parquet(path).schema
+        return spark.read.options(**options).parquet(literal(path)).schema
 
     groups = defaultdict(list)
     for path, schema in zip(paths, concurrently(spark, schema_of, paths)):

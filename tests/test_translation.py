@@ -188,7 +188,8 @@ def test_statements_give_the_same_results_as_the_models_sound_ones(spark, small_
 
 def test_the_table_job_recognises_place_names(spark, tmp_path, session):
     log = [(1, SATURDAY, "How many trips from Harbour to South?", None)]
-    [row] = queries.question_to_sql(spark, write_tables(tmp_path / "log", model_replies=log)).collect()
+    folder = write_tables(tmp_path / "log", model_replies=log)
+    [row] = queries.question_to_sql(spark, folder).collect()
     assert rows_of(session.sql(row.sql)) == [(4,)]
 
 
