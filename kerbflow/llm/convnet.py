@@ -78,7 +78,9 @@ def train(
     random = np.random.default_rng(seed)
     parts = [_hashed_words(texts) for texts in text_lists(sample.texts)]
     net = _initial_net(*_marker_odds(parts, sample.labels), widths, dimensions, random)
-    texts = [rows for part in parts for rows in net.rows(*part)]
+    texts = []
+    while parts:
+        texts += net.rows(*parts.pop(0))
     if not texts:
         return net
     in_use = net.filters != 0
@@ -141,7 +143,7 @@ def _initial_net(
     Max pooling passes gradients to one window per filter. From a purely random start, a rare word
     in a long text would almost never be in that window.
     """
-    embeddings = random.normal(0, 0.01, (len(buckets) + 1, dimensions))
+    embeddings = 0.01 * random.standard_normal((len(buckets) + 1, dimensions), np.float32)
     strongest_first = np.argsort(-marker_odds, kind="stable")
     spread = np.arange(len(buckets)) % dimensions
     embeddings[strongest_first + 1, spread] += sigmoid(marker_odds[strongest_first])
@@ -152,7 +154,7 @@ def _initial_net(
     filters[np.arange(max(widths)) >= width_of[:, None]] = 0
     return ConvNet(
         pa.array(buckets),
-        embeddings.astype(np.float32),
+        embeddings,
         filters.astype(np.float32),
         filter_bias=np.full(len(width_of), -0.1),
         output=np.full(len(width_of), 2.5 / len(widths)),

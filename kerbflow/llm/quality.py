@@ -5,6 +5,7 @@ cut the line into grades: P(grade > g) = sigmoid(place - threshold[g]).
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import text_lists, with_text_scores
-from kerbflow.llm.training import Adam, Sample, labelled_sample, sigmoid
+from kerbflow.llm.training import Adam, Sample, fit_on_sample, sigmoid
 from kerbflow.llm.words import Words, scramble, unicode_categories
 
 _HASH_BITS = 18
@@ -55,10 +56,11 @@ def train(
     """Fit to the ``doc_id`` and ``grade`` (0 to ``grades - 1``, higher is better) of ``ratings``.
 
     The model sees a sample of at most ``max_rows`` whole texts and ``max_bytes``; see
-    `labelled_sample`. Null grades are ignored. Without ratings, all grades are equally likely.
+    `fit_on_sample`. Null grades are ignored. Without ratings, all grades are equally likely.
     """
     labels = ratings.select("doc_id", F.col("grade").alias("label"))
-    return fit(labelled_sample(documents, labels, grades, max_rows, max_bytes), grades)
+    fit_grades = partial(fit, grades=grades)
+    return fit_on_sample(documents, labels, grades, fit_grades, max_rows, max_bytes)
 
 
 def with_grades(

@@ -1,5 +1,7 @@
 """Scoring documents for toxicity with a convolutional classifier, and rejecting them by language."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from kerbflow.llm import convnet
 from kerbflow.llm.batches import with_text_scores
 from kerbflow.llm.convnet import ConvNet
 from kerbflow.llm.grouping import look_up
-from kerbflow.llm.training import labelled_sample
+from kerbflow.llm.training import fit_on_sample
 from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.sources.scratch import materialize
 
@@ -32,12 +34,12 @@ def train(
 ) -> ConvNet:
     """Fit the classifier to the ``doc_id`` and 0/1 ``toxic`` columns of ``labels``.
 
-    It sees a sample of at most ``max_rows`` whole texts and ``max_bytes``; see `labelled_sample`.
+    It sees a sample of at most ``max_rows`` whole texts and ``max_bytes``; see `fit_on_sample`.
     Null labels are ignored. Without any labelled text, every score is near zero.
     """
     marks = labels.select("doc_id", F.col("toxic").alias("label"))
-    sample = labelled_sample(documents, marks, 2, max_rows, max_bytes)
-    return convnet.train(sample, widths, dimensions, epochs, seed)
+    fit = partial(convnet.train, widths=widths, dimensions=dimensions, epochs=epochs, seed=seed)
+    return fit_on_sample(documents, marks, 2, fit, max_rows, max_bytes)
 
 
 def with_score(documents: DataFrame, model: ConvNet) -> DataFrame:

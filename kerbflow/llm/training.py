@@ -1,32 +1,48 @@
 """What the classifiers share: a bounded sample of labelled texts, and an optimiser."""
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.llm.batches import Batches, map_batches
 from kerbflow.sources.scratch import materialize, release
 
+Model = TypeVar("Model")
+
+_EXAMPLES = pa.schema([("text", pa.string()), ("label", pa.int32())])
+_FITTED = pa.schema([("model", pa.binary())])
+
 
 @dataclass(frozen=True)
 class Sample:
     """Labelled texts. The weights average 1 and restore each label's share of all labelled rows."""
 
-    texts: pa.Array
+    texts: pa.ChunkedArray
     labels: np.ndarray
     weights: np.ndarray
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, classes: int, max_rows: int, max_bytes: int
-) -> Sample:
-    """Whole texts for the ``doc_id`` and ``label`` rows of ``labels``, drawn by a hash of the id.
+def fit_on_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    classes: int,
+    fit: Callable[[Sample], Model],
+    max_rows: int,
+    max_bytes: int,
+) -> Model:
+    """What ``fit`` makes of whole texts for the ``doc_id`` and ``label`` rows of ``labels``.
 
-    Each label from 0 to ``classes - 1`` gets an equal part of ``max_rows``, and the texts hold at
-    most ``max_bytes`` together. Other labels, nulls and ids without a document are ignored. Equal
-    texts count once, with their highest label.
+    Each label from 0 to ``classes - 1`` gets an equal part of ``max_rows``, drawn by a hash of the
+    id. If those texts exceed ``max_bytes``, the longest are left out. Other labels, nulls and ids
+    without a document are ignored. Equal texts count once, with their highest label.
+
+    ``fit`` runs in a task, which Spark repeats if its executor is lost. Only the model comes back.
     """
     usable = (
         labels.where(F.col("label").isin(*range(classes)))
@@ -56,14 +72,28 @@ def labelled_sample(
         .withColumn("spent", F.sum("size").over(Window.orderBy("size", "content")))
         .where(F.col("spent") <= max_bytes)
     )
-    chosen = examples.drop("label").join(F.broadcast(affordable), ["content", "draw"])
-    table = chosen.select("content", "text", "label").distinct().toArrow().sort_by("content")
-    release(usable, examples)
+    chosen = (
+        examples.drop("label")
+        .join(F.broadcast(affordable), ["content", "draw"])
+        .repartition(1)
+        .dropDuplicates(["content"])
+        .sortWithinPartitions("content")
+        .select(*_EXAMPLES.names)
+    )
+
+    def fit_to(batches: Batches) -> Model:
+        table = pa.Table.from_batches([batch.cast(_EXAMPLES) for batch in batches], _EXAMPLES)
+        found = table["label"].to_numpy()
+        weights = np.array(totals)[found] / np.bincount(found, minlength=classes)[found]
+        return fit(Sample(table["text"], found, weights * len(found) / max(weights.sum(), 1)))
 
-    found = table["label"].to_numpy()
-    weights = np.array(totals)[found] / np.bincount(found, minlength=classes)[found]
-    weights *= len(found) / max(weights.sum(), 1)
-    return Sample(table["text"].combine_chunks(), found, weights)
+    def fit_in_task(batches: Batches) -> Batches:
+        yield pa.record_batch([[pickle.dumps(fit_to(batches))]], schema=_FITTED)
+
+    fitted = map_batches(chosen, fit_in_task, _FITTED).collect()
+    release(usable, examples)
+    # Spark starts no task for a sample that it knows to be empty.
+    return pickle.loads(fitted[0].model) if fitted else fit_to(iter(()))
 
 
 class Adam:

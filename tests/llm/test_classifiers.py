@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from kerbflow.llm import quality, queries, toxicity
-from kerbflow.llm.training import labelled_sample
+from kerbflow.llm.training import fit_on_sample
 from kerbflow.llm.words import Words
 from tests.comparing import rows_of
 from tests.llm.corpora import (
@@ -63,12 +63,15 @@ def test_the_sample_keeps_its_bounds_and_the_shares_of_the_labels(spark):
     table = documents(spark, [(n, f"{n:010}") for n in range(1000)])
     marks = labels(spark, [(n, int(n < 100)) for n in range(1000)], "label")
 
-    sample = labelled_sample(table, marks, 2, max_rows=100, max_bytes=10**6)
+    def drawn(rows, max_bytes=10**6):
+        return fit_on_sample(rows, marks, 2, lambda sample: sample, 100, max_bytes)
+
+    sample = drawn(table)
 
     assert np.bincount(sample.labels).tolist() == [50, 50]
     assert np.average(sample.labels, weights=sample.weights) == pytest.approx(0.1)
-    assert sample.texts == labelled_sample(table.coalesce(1), marks, 2, 100, 10**6).texts
-    assert len(labelled_sample(table, marks, 2, max_rows=100, max_bytes=305).texts) == 30
+    assert sample.texts == drawn(table.coalesce(1)).texts
+    assert len(drawn(table, max_bytes=305).texts) == 30
 
 
 def test_wide_filters_learn_word_order(net):
