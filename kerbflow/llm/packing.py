@@ -87,8 +87,8 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         )
         opened += new
         unsettled = state.where(F.col("kind") != _PLACED).union(empty)
-        longest, count = int(waiting.nonzero()[0][-1]), int(waiting.sum() + gaps.sum()) + new
-        state = materialize(_settle(_sweep(unsettled, longest, count), capacity))
+        gaps[capacity] += new
+        state = materialize(_settle(_sweep(unsettled, gaps, waiting), capacity))
         states.append(state)
     placed = reduce(DataFrame.union, states).where(F.col("kind") == _PLACED)
     return placed.select("piece.*", "sequence_id", "offset")
@@ -126,6 +126,11 @@ def _counts_by_length(state: DataFrame, capacity: int) -> np.ndarray:
     return counts
 
 
+def _from_each_length(counts: np.ndarray) -> np.ndarray:
+    """For each length, the sum over that and all greater ones."""
+    return np.cumsum(counts[::-1])[::-1]
+
+
 def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
     """A lower bound on the sequences still to be opened, so that none is opened in vain.
 
@@ -133,9 +138,8 @@ def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
     by number. The latter gives all the longest pieces a place, so every superstep makes progress.
     """
     capacity, lengths = len(gaps) - 1, np.arange(len(gaps))
-    volume, gaps_from, pieces_from = (
-        np.cumsum(values[::-1])[::-1] for values in ((waiting - gaps) * lengths, gaps, waiting)
-    )
+    volume = _from_each_length((waiting - gaps) * lengths)
+    gaps_from, pieces_from = _from_each_length(gaps), _from_each_length(waiting)
     by_number = (
         -((gaps_from[length::length].sum() - pieces_from[length]) // (capacity // length))
         for length in np.flatnonzero(waiting)
@@ -143,18 +147,23 @@ def _sequences_lacking(gaps: np.ndarray, waiting: np.ndarray) -> int:
     return int(max(0, -(-volume.max() // capacity), *by_number))
 
 
-def _sweep(unsettled: DataFrame, longest: int, count: int) -> DataFrame:
+def _sweep(unsettled: DataFrame, gaps: np.ndarray, waiting: np.ndarray) -> DataFrame:
     """Give waiting pieces the ``sequence_id`` and ``offset`` of the gaps that they win.
 
     A gap that could hold the longest piece k times enters as k slots, so that short pieces fill it
     in one superstep. The number of supersteps then grows only with the logarithm of the capacity.
+    Gaps offer no more slots than it takes for all pieces to get one.
     """
+    longest = int(waiting.nonzero()[0][-1])
+    offered = np.cumsum(_from_each_length(gaps)[longest::longest])
+    most_spare = int(offered.searchsorted(waiting.sum()))
     is_gap, length = F.col("kind") == _GAP, F.col("length")
-    spare_slots = F.greatest(F.floor(length / longest) - 1, F.lit(0))
+    spare_slots = F.least(F.greatest(F.floor(length / longest) - 1, F.lit(0)), F.lit(most_spare))
     size = F.when(F.col("slot") == 0, length - spare_slots * longest).otherwise(longest)
     brackets = unsettled.withColumn("slot", F.explode(F.sequence(F.lit(0), spare_slots)))
     brackets = brackets.withColumn("size", size)
     order = [-F.col("size"), *map(F.col, ("kind", "sequence_id", "slot", "piece"))]
+    count = int(waiting.sum() + gaps.sum())
     swept = with_running_total(brackets, order, F.when(is_gap, 1).otherwise(-1), count)
     depth = Window.partitionBy(F.col("running") - is_gap.cast("int")).orderBy(*order[:2])
     # A piece that follows a piece inherits its nulls: no gap was open, and it goes on waiting.

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from kerbflow.llm import queries
+from kerbflow.llm import packing, queries
 from kerbflow.llm.grouping import with_running_total
 from kerbflow.llm.packing import best_fit, packed_sequences
 from kerbflow.session import setting
@@ -79,6 +79,18 @@ def test_the_packing_is_about_as_tight_as_sequential_best_fit(spark, low, high):
     assert count_sequences(rows, 100) <= 1.02 * sequential_best_fit(lengths, 100)
 
 
+def test_one_short_piece_does_not_split_every_gap_into_slots(spark, monkeypatch):
+    sizes = []
+
+    def counting(brackets, *arguments):
+        sizes.append(brackets.count())
+        return with_running_total(brackets, *arguments)
+
+    monkeypatch.setattr(packing, "with_running_total", counting)
+    assert count_sequences(best_fit(pieces(spark, [2100] * 500 + [1])).collect(), 4096) == 500
+    assert max(sizes) <= 1001
+
+
 def test_partitioning_and_clashing_columns_change_no_place(spark):
     table = pieces(spark, [5, 5, 5, 3, 3, 2, 2, 2, 9, 1])
     columns = ["doc_id", "sequence_id", "offset"]
