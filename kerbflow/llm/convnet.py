@@ -56,7 +56,8 @@ class ConvNet:
         for start in range(0, len(rows) - width + 1, _BLOCK_WORDS):
             words, stems = rows[start : start + _BLOCK_WORDS + width - 1].T
             vectors = self.embeddings.take(words, axis=0) + self.embeddings.take(stems, axis=0)
-            windows = np.hstack([vectors[at : len(vectors) - width + 1 + at] for at in range(width)])
+            starts = len(vectors) - width + 1
+            windows = np.hstack([vectors[at : at + starts] for at in range(width)])
             responses = self.filters.reshape(count, -1) @ windows.T
             strongest = responses.argmax(axis=1)
             values = responses[np.arange(count), strongest]

@@ -43,7 +43,8 @@ class Memo:
         is_new = ~known.to_numpy(zero_copy_only=False)
         new_keys = distinct.filter(is_new)
         new_results = self._compute(new_keys)
-        results = pa.concat_arrays([self._results.values().take(entries.filter(known)), new_results])
+        remembered = self._results.values().take(entries.filter(known))
+        results = pa.concat_arrays([remembered, new_results])
 
         if self._keys.has_room(new_keys) and self._results.has_room(new_results):
             self._entry_of_slot[slots[is_new]] = self._keys.count + np.arange(len(new_keys))

@@ -7,7 +7,6 @@ Each shard answers blocks of queries, and only its best few per query leave the
 
 import math
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +46,7 @@ def nearest_neighbours(
     shard_rows: int = 2**16,
     block_queries: int = 2**13,
 ) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``. Scores are exact, in double precision, and
     ties go to the smaller id. A query meets all vectors of its own length but those with its own
@@ -140,8 +139,8 @@ class Index:
     def _probes(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of all perturbed buckets, the margins to the nearer borders, and the best order.
 
-        A bucket is the more likely to hold a neighbour, the smaller the sum of the squared distances
-        to the borders that one crosses to reach it.
+        A bucket is the more likely to hold a neighbour, the smaller the sum of the squared
+        distances to the borders that one crosses to reach it.
         """
         cells, inside = np.divmod(self._directions @ unit + self._shifts, 1)
         home = (cells.astype(np.int64) * self._factors).sum(axis=1) + self._salts
@@ -181,7 +180,7 @@ def _perturbations(projections: int, count: int) -> np.ndarray:
     best = [(0.0, ())]
     for margin in margins:
         choices = ((0, 0), (1, margin**2), (-1, (1 - margin) ** 2))
-        grown = ((cost + more, (*steps, step)) for (cost, steps), (step, more) in product(best, choices))
+        grown = ((cost + more, (*steps, step)) for cost, steps in best for step, more in choices)
         best = sorted(grown)[:count]
     return np.array([steps for _, steps in best])
 
@@ -210,7 +209,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors as doubles, each scaled by a power of two so that no square over- or underflows."""
+    """The vectors as doubles, scaled by powers of two so that no square over- or underflows."""
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
     matrix = values.astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -36,7 +36,7 @@ _GAP, _WAITING, _PLACED = range(3)
 def cut_pieces(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """Tokenize whole texts, cutting only those of over ``capacity`` ids into full pieces and a rest.
+    """Tokenize whole texts, and cut those of over ``capacity`` ids into full pieces and a rest.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit integers. A null or empty text is one piece, the end id. Repeated
@@ -97,7 +97,7 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def packed_sequences(
     documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS
 ) -> DataFrame:
-    """The training sequences: ``sequence_id``, their ``ids`` and the ``pieces`` in them, in order."""
+    """The training sequences: ``sequence_id``, their ``ids`` and their ``pieces`` in order."""
     pieces = cut_pieces(documents, vocabulary, capacity)
     pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     places = best_fit(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset")
@@ -108,7 +108,7 @@ def packed_sequences(
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))  # at most `capacity` ids
         .select(
             "sequence_id",
-            F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part.ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )

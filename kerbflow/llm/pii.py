@@ -67,7 +67,7 @@ def train(documents: DataFrame) -> SpanModel:
 
 
 def with_spans(documents: DataFrame, model: SpanModel, threshold: float = 0.6) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``certain`` and ``probability`` of each find.
+    """Add ``spans``, each with its ``kind``, ``start``, ``end``, ``certain`` and ``probability``.
 
     Places count code points, and the end is exclusive. Spans come by kind, then by start. Valid
     values of the `CERTAIN_KINDS` are always reported. Other candidates are if their probability

@@ -204,7 +204,7 @@ def _running_sums(numbers: Column, count: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda sum_, n: sum_ + F.coalesce(F.get(sums, n - stride), F.lit(0)))
+        return F.transform(sums, lambda own, n: own + F.zeroifnull(F.get(sums, n - stride)))
 
     return F.aggregate(F.sequence(F.lit(0), F.log2(count).cast("int")), numbers, add_earlier)
 
@@ -232,5 +232,5 @@ def _candidate(kind: Kind, value: Column, before: Column, end: Column) -> Column
         F.lit(kind.name).alias("kind"),
         (end - F.length(value)).alias("start"),
         end.alias("end"),
-        *(column.cast("byte").alias(name) for name, column in zip(LABELERS + TRAITS, votes + traits)),
+        *(mark.cast("byte").alias(name) for name, mark in zip(LABELERS + TRAITS, votes + traits)),
     )

@@ -66,7 +66,7 @@ def train(
 def with_grades(
     documents: DataFrame, model: OrdinalModel, min_grade: int = 1, confidence: float = 0.5
 ) -> DataFrame:
-    """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or better, and ``selected``.
+    """Add ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and ``selected``.
 
     A document is selected if that probability reaches ``confidence``. Only the whole text counts: a
     null text is graded as an empty one, and equal texts get equal grades.
@@ -81,7 +81,7 @@ def with_grades(
 
 
 def fit(sample: Sample, grades: int) -> OrdinalModel:
-    """Maximise the penalised likelihood. Thresholds stay ordered, as their gaps are exponentials."""
+    """Maximise the penalised likelihood. Exponential gaps keep the thresholds in order."""
     shares = np.cumsum(np.bincount(sample.labels, sample.weights, grades) + 1.0)
     start = np.log(shares[:-1] / (shares[-1] - shares[:-1]))
     first, log_gaps = start[:1].copy(), np.log(np.diff(start))
@@ -133,7 +133,8 @@ def features(texts: list[str]) -> Features:
     def keys(rows: np.ndarray, hashed: np.ndarray) -> np.ndarray:
         return rows << _HASH_BITS | hashed >> (64 - _HASH_BITS)
 
-    of_words, occurrences = np.unique([keys(owners, hashes), keys(owners, shapes)], return_counts=True)
+    entries = [keys(owners, hashes), keys(owners, shapes)]
+    of_words, occurrences = np.unique(entries, return_counts=True)
     rows = (of_words >> _HASH_BITS).astype(np.int64)
     starts = rows.searchsorted(np.arange(len(texts)))
     columns = np.insert(of_words % 2**_HASH_BITS, starts, length_classes >> (64 - _HASH_BITS))

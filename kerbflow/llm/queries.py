@@ -34,8 +34,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.sortWithinPartitions("query_id", "rank")
 
 
-def stored_token_digests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store all documents' token ids at ``target``, read them back, and checksum each document's."""
+def stored_token_digests(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store all token ids at ``target``, read them back, and checksum each document's."""
     target = target or new_scratch_path(spark, "tokens")
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json", end_id=2)
     token_store.write_tokens(read_table(spark, data_dir, "documents"), target, vocabulary)
@@ -68,7 +70,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")

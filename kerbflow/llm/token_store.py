@@ -86,21 +86,24 @@ def write_tokens(
     map_batches(ordered, encode, _FRAMES).write.options(**_WRITE_OPTIONS).parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str, ids: tuple[int, int] | None = None) -> DataFrame:
-    """Stored documents: ``doc_id``, ``start`` (the store's ids before it), ``n_tokens`` and ``ids``.
+def read_tokens(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
+    """Stored documents: ``doc_id``, ``start`` (all ids before its own), ``n_tokens`` and ``ids``.
 
-    ``ids`` holds little-endian unsigned 32-bit integers. With the inclusive range ``ids``, only the
-    blocks that hold those documents are decoded. A damaged frame fails the job.
+    ``ids`` holds little-endian unsigned 32-bit integers. For the documents ``between`` two ids,
+    both included, only the blocks that hold them are decoded. A damaged frame fails the job.
     """
     frames = spark.read.schema(from_arrow_schema(_FRAMES)).parquet(path)
     located = look_up(frames, materialize(_frame_starts(frames)), ["shard", "frame"])
-    if ids:
-        located = located.where((F.col("last_id") >= ids[0]) & (F.col("first_id") <= ids[1]))
+    if between:
+        first, last = between
+        located = located.where((F.col("last_id") >= first) & (F.col("first_id") <= last))
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(len(batch)):
-                yield from _decode_frame(batch.slice(row, 1).to_pylist()[0], ids)
+                yield from _decode_frame(batch.slice(row, 1).to_pylist()[0], between)
 
     return map_batches(located, decode, _DOCUMENTS)
 

@@ -97,9 +97,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _can_cut(json.loads(definition))
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        marks = [((token or "").startswith("Ġ"), (token or "").endswith("</w>")) for token in tokens]
-        self._starts_word, self._ends_word = np.array(marks).T
+        ids = range(self._tokenizer.get_vocab_size())
+        tokens = [self._tokenizer.id_to_token(token_id) or "" for token_id in ids]
+        self._starts_word = np.array([token.startswith("Ġ") for token in tokens])
+        self._ends_word = np.array([token.endswith("</w>") for token in tokens])
         self._remembered = Memo(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,8 +23,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
 class Words:
     """The maximal runs of characters whose Unicode category begins with one of ``categories``.
 
-    The words of text ``i`` are numbers ``offsets[i]`` to ``offsets[i + 1]``. ``starts`` and ``ends``
-    locate them in ``characters``, the code points of all texts.
+    The words of text ``i`` are numbers ``offsets[i]`` to ``offsets[i + 1]``. ``starts`` and
+    ``ends`` locate them in ``characters``, the code points of all texts.
     """
 
     def __init__(self, texts: list[str], categories: str):

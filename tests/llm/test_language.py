@@ -54,7 +54,7 @@ def test_a_pruned_model_is_still_a_distribution(spark):
 
 def test_known_languages_are_accepted_and_a_strange_one_is_not(spark, models):
     alphabets = {**ALPHABETS, "strange": "bcdfgvwxyz"}
-    rows = [(n, prose(-n, 40, alphabets[lang]), lang) for lang in alphabets for n in range(500, 550)]
+    rows = [(n, prose(n, 40, alphabets[lang]), lang) for lang in alphabets for n in range(500, 550)]
     found = language.identify(documents(spark, rows), models).collect()
 
     known = [row for row in found if row.lang in ALPHABETS]

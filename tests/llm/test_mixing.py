@@ -74,7 +74,8 @@ def test_each_sample_source_comes_near_its_target(spark, sample_dir):
 
     for source, target in plain_targets(sizes).items():
         rows, rate = members[source], target / sizes[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in rows)
+        assert {r.source_size for r in rows} == {sizes[source]}
+        assert all(r.target == pytest.approx(target) for r in rows)
         assert all(abs(r.copies - rate) < 1 and r.taken == r.copies * r.size for r in rows)
         deviation = sum(r.size**2 * (rate % 1) * (1 - rate % 1) for r in rows) ** 0.5
         assert abs(sum(r.taken for r in rows) - target) <= 4 * deviation + 1e-6

@@ -48,7 +48,8 @@ def test_shards_and_query_blocks_merge_into_one_ranking(spark):
 
 def test_clustered_vectors_need_few_comparisons():
     random = np.random.default_rng(2)
-    points = np.repeat(random.normal(size=(500, 64)), 10, axis=0) + random.normal(0, 0.4, (5000, 64))
+    points = np.repeat(random.normal(size=(500, 64)), 10, axis=0)
+    points += random.normal(0, 0.4, points.shape)
     index = Index(np.arange(5000), points, Hashing())
 
     found = {query: index.search(query, points[query], 5)[0] for query in range(0, 5000, 100)}

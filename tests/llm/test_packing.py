@@ -60,7 +60,7 @@ def pieces(spark, lengths):
 
 def test_running_totals_span_all_ranges(spark):
     values = random.Random(0).choices([-1, 1, 5], k=3000)
-    rows = spark.createDataFrame([(f"{n:04}", v) for n, v in enumerate(values)], "key string, v int")
+    rows = spark.createDataFrame([(f"{n:04}", v) for n, v in enumerate(values)], ["key", "v"])
     totals = with_running_total(rows, [F.col("key")], F.col("v"), len(values))
     assert [row.running for row in totals.orderBy("key").collect()] == list(accumulate(values))
 
@@ -106,7 +106,8 @@ def test_a_length_that_cannot_be_placed_is_an_error(spark, length):
 
 
 def test_sequences_hold_the_ids_of_odd_and_repeated_documents(spark):
-    rows = [*enumerate([*ODD_TEXTS, prose(0, 20_000), "a " * 63, "a " * 64]), (3, "one"), (None, "x")]
+    rows = [*enumerate([*ODD_TEXTS, prose(0, 20_000), "a " * 63, "a " * 64])]
+    rows += [(3, "one"), (None, "x")]
     table = with_clashes(documents(spark, rows))
 
     sequences = packed_sequences(table, vocabulary(WORD_BPE, 1), capacity=64).collect()

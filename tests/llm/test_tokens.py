@@ -29,6 +29,7 @@ FRAGMENTS = [
     *" \n\t\r.,!'-/=7aZsßéÿÉµªΣİ你 ̸́᠎ 　\x85\x1c\x00×",
     *(" the", " Word", "'s", "'ll", "\n\n", "<|endoftext|>", "😀"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.none()
 
 
 @cache
@@ -53,7 +54,7 @@ def as_bytes(ids):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text() | st.none(), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_pieces_gives_the_tokenizers_own_ids(name, texts):
     ids, lengths = vocabulary(name).encode(pa.array(texts, pa.string()))
     expected = [plain_ids(text, name) for text in texts]
@@ -130,7 +131,7 @@ def test_an_empty_store_can_be_read(spark, tmp_path):
 
 
 def test_digests_of_the_sample_documents(spark, small_dir):
-    rows = sorted((row["doc_id"], plain_ids(row["text"])) for row in table_rows(small_dir, "documents"))
+    rows = sorted((r["doc_id"], plain_ids(r["text"])) for r in table_rows(small_dir, "documents"))
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     assert sorted(rows_of(queries.stored_token_digests(spark, small_dir))) == [
         (doc_id, at, len(ids), zlib.crc32(as_bytes(ids))) for (doc_id, ids), at in zip(rows, starts)
