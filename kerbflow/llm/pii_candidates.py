@@ -121,7 +121,7 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        r"[(0-9](?<![\w+.-].)(?<![0-9)] .)[0-9]{1,4}+\)?+(?:[ ./-][0-9]{2,8}+){1,4}+(?![\w-])",
+        r"[(0-9](?<![\w+.(-].)(?<![0-9)] .)[0-9]{1,4}+\)?+(?:[ ./-][0-9]{2,8}+){1,4}+(?![\w-])",
         _matches(r"^(?:\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\(?0(?:\D*[0-9]){8,11})$"),
         listed=r"^\(?(?:[2-79][0-8][0-9]\b|0[1-9])",
         harmless=r"^\(?8(?:00|33|44|55|66|77|88)\b|^(?:19|20)[0-9]{2}\b",
