@@ -13,10 +13,13 @@ from kerbflow.llm.words import Words
 
 _HASH_BITS = 28
 _STEM_LENGTH = 5
-_MIN_TEXTS_PER_BUCKET = 2
+_MIN_SIGHTINGS = 2
 _BLOCK_WORDS = 8192
 _BATCH_TEXTS = 32
 _MIN_STEPS = 300
+# Divided by the number of texts. With few, harmless words would drift to memorise them, and in a
+# very long text that drift would add up to a false alarm.
+_DAMPING = 4.0
 # Embeddings start from the belief that one word in 500 multiplies the odds of label 1 by 50.
 _MARKER_SHARE, _MARKER_ODDS = 1 / 500, 50
 
@@ -85,8 +88,8 @@ def train(
     if not texts:
         return net
     in_use = net.filters != 0
-    embeddings, filters = Adam(net.embeddings, 0.01), Adam(net.filters, 0.002)
-    filter_bias = Adam(net.filter_bias, 0.002)
+    embeddings = Adam(net.embeddings, 0.01, _DAMPING / len(texts))
+    filters, filter_bias = Adam(net.filters, 0.002), Adam(net.filter_bias, 0.002)
     output, output_bias = Adam(net.output, 0.01), Adam(net.output_bias, 0.02)
     for _ in range(max(_MIN_STEPS, epochs * len(texts) // _BATCH_TEXTS)):
         batch = random.choice(len(texts), min(_BATCH_TEXTS, len(texts)), replace=False)
@@ -120,15 +123,22 @@ def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marker_odds(parts: list, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth storing, and the log odds that each one marks label 1."""
-    present = [np.unique(part[a:b]) for part, offsets in parts for a, b in pairwise(offsets)]
+    """The buckets worth storing, and the log odds that each one marks label 1.
+
+    A bucket is sighted once for each distinct word of a text that has it.
+    """
+    sighted = [
+        np.unique(pairs[start:end].view(np.int64)).view(np.int32)
+        for pairs, offsets in parts
+        for start, end in pairwise(offsets)
+    ]
     none = np.zeros(0, np.int32)
-    buckets, texts = np.unique(np.concatenate([none, *present]), return_counts=True)
-    buckets, texts = buckets[texts >= _MIN_TEXTS_PER_BUCKET], texts[texts >= _MIN_TEXTS_PER_BUCKET]
-    in_positive = np.sort(np.concatenate([none, *(present[i] for i in np.flatnonzero(labels))]))
+    in_positive = np.sort(np.concatenate([none, *(sighted[i] for i in np.flatnonzero(labels))]))
+    buckets, sightings = np.unique(np.concatenate([none, *sighted]), return_counts=True)
+    usual = (len(in_positive) + 1) / (sightings.sum() + 2)
+    buckets, sightings = (values[sightings >= _MIN_SIGHTINGS] for values in (buckets, sightings))
     positive = in_positive.searchsorted(buckets, "right") - in_positive.searchsorted(buckets)
-    usual = (labels.sum() + 1) / (len(labels) + 2)
-    evidence = positive * np.log(_MARKER_ODDS) - texts * np.log1p(usual * (_MARKER_ODDS - 1))
+    evidence = positive * np.log(_MARKER_ODDS) - sightings * np.log1p(usual * (_MARKER_ODDS - 1))
     return buckets, evidence + np.log(_MARKER_SHARE)
 
 

@@ -27,7 +27,7 @@ def train(
     labels: DataFrame,
     widths: tuple[int, ...] = (1, 2, 3),
     dimensions: int = 16,
-    epochs: int = 2,
+    epochs: int = 3,
     max_rows: int = 16_000,
     max_bytes: int = 2**26,
     seed: int = 0,
