@@ -28,8 +28,16 @@ RANK_COLUMN = "rn"
 _UNKNOWN = Term("unknown", r"\S+")
 _ROLES = tuple(dict.fromkeys(term.role for term in (*TERMS, _UNKNOWN)))
 # The roles in "how many days have trips", which is not the question "trip counts by day".
-_COUNTS_A_SUBJECT = "(?<!trips )counting(?: filler| verb| filter)* subject"
+_COUNTS_A_SUBJECT = "(?<!trips )counting(?: filler| verb| and| filter)* subject"
 _JOINS_FILTERS = "filter(?: filler| verb| trips)* or(?=(?: filler| verb| trips)* filter)"
+# A count of trips beside a measure, as in "total trips and mean fare", which no statement gives.
+_ALSO_COUNTS = (
+    "counting(?: filler| filter)* trips"
+    "|trips(?: counting)? and(?: filler)* (?:statistic|measure|rank)"
+    "|measure and(?: filler| statistic)* trips(?! measure)"
+)
+# The measures that "how many" asks the total of.
+_COUNTABLE = ("passenger_count", "trip_distance")
 # Trips that lack one of these are left out when it makes the groups.
 _OPTIONAL_KEY = "zone|borough|base"
 _IS_METERED = "trip_type IN ({})".format(", ".join(f"'{feed.name}'" for feed in METERED))
@@ -137,6 +145,11 @@ def _with_role(terms: Column, role: str) -> Column:
     return F.array_distinct(F.filter(terms, lambda term: term["role"] == role))
 
 
+def _roles() -> Column:
+    """The roles of the question's phrases, in order, as one text for patterns to match."""
+    return F.array_join("_terms.role", " ")
+
+
 def _count(role: str) -> Column:
     return F.size(f"_{role}")
 
@@ -182,7 +195,7 @@ def _joins_columns() -> Column:
 def _refusal() -> Column:
     conditions = _joined("filter", "sql", " ")
     dates = F.regexp_extract_all(conditions, F.lit(r"DATE '(.*?)'"))
-    counts_other = F.array_join("_terms.role", " ").rlike(_COUNTS_A_SUBJECT)
+    counts_other = _roles().rlike(_COUNTS_A_SUBJECT)
     unrecorded = (_needs_meter() & conditions.contains("'fhv'")) | (
         _needs_card() & conditions.contains(f"payment_type = {PAYMENT_CODES['cash']}")
     )
@@ -211,14 +224,15 @@ def _is_figure_unclear() -> Column:
     kinds = sum(_has(role).cast("int") for role in ("measure", "rate", "share", "listing"))
     adds_up = (statistics == 1) & _first("statistic", "words").eqNullSafe("total")
     topics = F.size(F.array_distinct("_filter.topic"))
-    share_is_clear = F.array_join("_terms.role", " ").rlike("share.* verb.* filter") | (topics == 1)
+    share_is_clear = _roles().rlike("share.* verb.* filter") | (topics == 1)
+    in_pairs = (measures == statistics) & ~_roles().rlike("statistic(?: and| filler)* statistic")
     return (
         (kinds > 1)
         | (_has("listing") & (_has("subject") | _has("split")))
         | (_has("statistic") & ~adds_up & ~_has("measure"))
         | (_has("measure") & (F.size(_statistics()) == 0))
-        | (_has("measure") & F.array_join("_terms.role", " ").rlike("counting(?: fil\\w+)* trips"))
-        | ((measures > 1) & (statistics > 1) & (measures != statistics))
+        | (_has("measure") & _roles().rlike(_ALSO_COUNTS))
+        | ((measures > 1) & (statistics > 1) & ~in_pairs)
         | (_has("share") & ~share_is_clear)
     )
 
@@ -233,7 +247,7 @@ def _is_ranking_unclear() -> Column:
 
 def _is_or_unclear() -> Column:
     """Whether an "or" joins anything but filters, or might also reach over further filters."""
-    roles = F.array_join("_terms.role", " ")
+    roles = _roles()
     ors = F.regexp_count(roles, F.lit(r"\bor\b"))
     joins_all = ors + 1 == _count("filter")
     # "Yellow trips under 1 mile or over 20 miles": the two bounds clearly belong together.
@@ -257,8 +271,14 @@ def _is_ranking() -> Column:
 
 def _statistics() -> Column:
     """The names of the statistics that the question states, or else of those that it implies."""
-    implied = F.array_remove("_rank.topic", "")
-    return F.when(_has("statistic"), F.col("_statistic.words")).otherwise(implied)
+    adds_up = F.forall("_measure.sql", lambda measure: measure.isin(*_COUNTABLE))
+    return (
+        F.when(_has("statistic"), F.col("_statistic.words"))
+        .when(~_has("counting"), F.array_remove("_rank.topic", ""))
+        # "The highest number of passengers" is a total only if it ranks something.
+        .when(adds_up & (~_has("rank") | _has("subject")), F.lit(["total"]))
+        .otherwise(F.array())
+    )
 
 
 def _needs(trips: str) -> Column:

@@ -70,6 +70,7 @@ _IDS = r"locations? (\d{1,9}(?:, \d{1,9})*+)"
 _PER = r"(?:per|by|for each|for every|each|every)"
 _NUMBER = r"(\d{1,6}(?:\.\d{1,2})?)"
 _TRIPS = r"(?:rides?|trips?|journeys?|pickups)"
+_PAID = r"(?:paid (?:by|in|with) )?"
 _BASE = r"(?:dispatch(?:ing)? )?base(?: number)?"
 _LACKING = r"(?:no|without|lack|lacks|lacking|missing|unknown|null)(?: an?| any)?"
 
@@ -114,8 +115,8 @@ _FILTERS = [
     Term("filter", r"tipped|with a tip", "nanvl(tip_amount, 0) > 0", "with a tip", "tip", "card"),
     Term("filter", r"(yellow|green)(?: cabs?| taxis?)?", "trip_type = '$1'", "in $1 taxis", "feed"),
     Term("filter", r"fhv|for-hire|hired cars?", "trip_type = 'fhv'", "in for-hire cars", "feed"),
-    Term("filter", r"(?:paid by )?card", "payment_type = 1", "paid by card", "payment"),
-    Term("filter", r"(?:paid in )?cash", "payment_type = 2", "paid in cash", "payment"),
+    Term("filter", f"{_PAID}card", "payment_type = 1", "paid by card", "paid", "metered"),
+    Term("filter", f"{_PAID}cash", "payment_type = 2", "paid in cash", "paid", "metered"),
 ]
 
 # "per X" splits a result; a ranking is then made within each X.
@@ -211,14 +212,15 @@ _SHAPES = [
     Term("counting", r"how many|counts?|number"),
     Term("change", r"remove|delete|drop|wipe|erase|insert|update|create|alter|merge|truncate"),
     Term("or", "or"),
+    Term("and", "and"),
     Term("verb", "is|are|was|were|has|have|had"),
 ]
 
 _FILLER = Term(
     "filler",
-    "the|a|an|of|in|on|for|by|per|and|with|that|please|show|tell|me|list|give|name|i|need|want|all"
+    "the|a|an|of|in|on|for|by|per|with|that|please|show|tell|me|list|give|name|i|need|want|all"
     "|what|what's|which|where|how|do|does|did|there|change|begin|ridden|go|goes|went|either"
-    "|carries|carried|made|taken",
+    "|carries|carried|made|taken|take|took|across|during|find|calculate|overall",
 )
 
 TERMS = (*_FIGURES, *_SPLITS, *_FILTERS, *_SUBJECTS, *_MEASURES, *_SHAPES, _FILLER)

@@ -75,6 +75,13 @@ ANSWERS = {
     "average fare and tip per borough": [("North", 10.0, 2.0)],
     "mean fare and total distance of yellow trips": [(18.0, 56.0)],
     "average airport fee per month": [(5, 1.75), (6, None)],
+    "How many passengers in May?": [(2,)],
+    "Which service has the highest number of passengers?": [("yellow", 5)],
+    "What was the largest fare in each month?": [(5, 30.0), (6, 10.0)],
+    "minimum and maximum trip distance": [(0.5, 25.0)],
+    "What fraction of all rides are paid with cash?": [(2 / 6,)],
+    "On weekends, how many trips per day on average?": [(2.0,)],
+    "Count the trips that are missing a pickup zone": [(7,)],
     "trips per dispatch base": [("B1", 7)],
     "How many trips have no pickup zone?": [(7,)],
 }
@@ -96,7 +103,11 @@ DECLINED = {
     "number of trips and mean fare": "more than one way",
     "mean fare per dispatch base": "not recorded",
     "rides in Northwood": "match nothing",
-    "How many passengers in May?": "more than one way",
+    "How many tips in May?": "more than one way",
+    "the highest number of passengers": "more than one way",
+    "minimum and maximum fare and tip": "more than one way",
+    "total trips and mean fare": "more than one way",
+    "mean fare and trips per month": "more than one way",
     "rides from \"x' OR 'a' = 'a\"": "match nothing",
     "How many zones are there?": "Only trips",
     "the number of days with green trips": "Only trips",
