@@ -3,14 +3,15 @@
 The store is a folder of Parquet files that serve as containers, so Spark commits them on any file
 system and a retried task leaves nothing behind. A row is a *frame* of consecutive whole documents:
 
-    shard, frame      its place in the store; documents ascend by id in this order
+    shard, offset     the task that wrote it, and the number of ids before it in that shard;
+                      documents ascend by id in this order
     first_id, last_id the range of its documents' ids, by which readers skip frames
     n_tokens          the number of its ids
     doc_ids, lengths  its documents and the number of ids of each
     frequencies       the table that its blocks share, counted over all of its ids
     block_length      the number of ids in a block
     blocks            each with the checkpoint of its coders, its code words and a checksum
-    header_crc32      a checksum of doc_ids, lengths, frequencies and block_length
+    header_crc32      a checksum of its offset, documents, sizes and frequencies
 """
 
 import zlib
@@ -25,9 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbflow.llm import rans
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices
-from kerbflow.llm.grouping import look_up
 from kerbflow.llm.tokenizing import TOKENIZE_BYTES, Vocabulary, to_id_strings
-from kerbflow.sources.scratch import materialize
 
 FRAME_TOKENS = 2**22
 
@@ -35,7 +34,7 @@ _BLOCK = pa.struct([("checkpoint", pa.binary()), ("words", pa.binary()), ("crc32
 _FRAMES = pa.schema(
     [
         ("shard", pa.int32()),
-        ("frame", pa.int32()),
+        ("offset", pa.int64()),
         ("first_id", pa.int64()),
         ("last_id", pa.int64()),
         ("n_tokens", pa.int64()),
@@ -73,15 +72,18 @@ def write_tokens(
     """
 
     def encode(batches: Batches) -> Batches:
-        shard = TaskContext.get().partitionId()
-        for number, frame in enumerate(_tokenized_frames(batches, vocabulary, frame_tokens)):
-            row = {"shard": shard, "frame": number, **_encode_frame(*frame, block_tokens)}
+        shard, offset = TaskContext.get().partitionId(), 0
+        for frame in _tokenized_frames(batches, vocabulary, frame_tokens):
+            row = {"shard": shard, "offset": offset, **_encode_frame(*frame, block_tokens)}
+            row["header_crc32"] = _header_checksum(row)
             yield pa.RecordBatch.from_pylist([row], _FRAMES)
+            offset += row["n_tokens"]
 
+    order = ("doc_id", F.xxhash64("text"))
     ordered = (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     map_batches(ordered, encode, _FRAMES).write.options(**_WRITE_OPTIONS).parquet(path)
 
@@ -95,7 +97,10 @@ def read_tokens(
     both included, only the blocks that hold them are decoded. A damaged frame fails the job.
     """
     frames = spark.read.schema(from_arrow_schema(_FRAMES)).parquet(path)
-    located = look_up(frames, materialize(_frame_starts(frames)), ["shard", "frame"])
+    # One row per task of the writing job, so no more than Spark itself kept track of.
+    shards = frames.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
+    located = frames.join(F.broadcast(shards.select("shard", before.alias("before"))), "shard")
     if between:
         first, last = between
         located = located.where((F.col("last_id") >= first) & (F.col("first_id") <= last))
@@ -108,17 +113,6 @@ def read_tokens(
     return map_batches(located, decode, _DOCUMENTS)
 
 
-def _frame_starts(frames: DataFrame) -> DataFrame:
-    """The number of ids before each frame. The one global window has a row per writing task."""
-    tokens = F.col("n_tokens")
-    shards = frames.groupBy("shard").agg(F.sum(tokens).alias("n_tokens"))
-    shards = shards.select("shard", (F.sum(tokens).over(Window.orderBy("shard")) - tokens))
-    within = F.sum(tokens).over(Window.partitionBy("shard").orderBy("frame")) - tokens
-    return frames.join(shards.toDF("shard", "start"), "shard").select(
-        "shard", "frame", (F.col("start") + within).alias("start")
-    )
-
-
 def _tokenized_frames(
     batches: Batches, vocabulary: Vocabulary, frame_tokens: int
 ) -> Iterator[tuple[list, list, np.ndarray]]:
@@ -140,7 +134,7 @@ def _tokenized_frames(
 def _encode_frame(doc_ids: list, lengths: list, ids: np.ndarray, block_tokens: int) -> dict:
     table = rans.FrequencyTable.of(ids)
     block_length = rans.block_length(len(ids), block_tokens)
-    frame = {
+    return {
         "first_id": next((doc_id for doc_id in doc_ids if doc_id is not None), None),
         "last_id": doc_ids[-1],
         "n_tokens": len(ids),
@@ -150,12 +144,11 @@ def _encode_frame(doc_ids: list, lengths: list, ids: np.ndarray, block_tokens: i
         "block_length": block_length,
         "blocks": [block._asdict() for block in rans.encode(ids, table, block_length)],
     }
-    return {**frame, "header_crc32": _header_checksum(frame)}
 
 
 def _decode_frame(frame: dict, wanted: tuple[int, int] | None) -> Batches:
     if _header_checksum(frame) != frame["header_crc32"]:
-        raise rans.CorruptBlock(f"frame {frame['shard']}/{frame['frame']} fails its checksum")
+        raise rans.CorruptBlock(f"frame {frame['shard']}/{frame['offset']} fails its checksum")
     doc_ids, lengths, size = frame["doc_ids"], frame["lengths"], frame["block_length"]
     chosen = [
         row
@@ -169,10 +162,11 @@ def _decode_frame(frame: dict, wanted: tuple[int, int] | None) -> Batches:
     blocks = [rans.Block(**block) for block in frame["blocks"][start // size : -(-end // size)]]
     decoded = rans.decode(blocks, rans.FrequencyTable.from_bytes(frame["frequencies"]), size)
     ids = to_id_strings(decoded[start % size :][: end - start], lengths[rows])
-    columns = [doc_ids[rows], frame["start"] + offsets[rows], lengths[rows], ids]
-    yield pa.record_batch(columns, schema=_DOCUMENTS)
+    starts = frame["before"] + frame["offset"] + offsets[rows]
+    yield pa.record_batch([doc_ids[rows], starts, lengths[rows], ids], schema=_DOCUMENTS)
 
 
 def _header_checksum(frame: dict) -> int:
-    numbers = ",".join(map(str, [*frame["doc_ids"], *frame["lengths"], frame["block_length"]]))
+    sizes = [frame[name] for name in ("offset", "n_tokens", "block_length")]
+    numbers = ",".join(map(str, [*frame["doc_ids"], *frame["lengths"], *sizes]))
     return zlib.crc32(frame["frequencies"], zlib.crc32(numbers.encode()))
