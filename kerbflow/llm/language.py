@@ -28,6 +28,7 @@ ORDER = 4
 _UNIT_BITS = 16
 _COUNTING_BYTES = 2**22
 _SCORING_BYTES = 2**21
+_CLASSES_PER_HALVING = 16
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 20
 _COUNTS = pa.schema(
@@ -206,16 +207,17 @@ def _estimate(counts: DataFrame, max_ngrams: int) -> LanguageModels:
     # A context has at most one row per UTF-16 unit.
     context = Window.partitionBy("lang", "order", F.shiftright("gram", _UNIT_BITS))
     weight = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    stored = (
-        look_up(levels, discounts, ["lang", "order"])
-        .withColumn("weight", weight)
-        .orderBy(F.desc(F.col("occurrences") / F.col("characters")), "order", "lang", "gram")
-        .limit(max_ngrams)
-        .select("lang", "order", "gram", "weight")
-        .toArrow()
-        .sort_by("gram")
+    rarity = F.floor(_CLASSES_PER_HALVING * F.log2(F.col("characters") / F.col("occurrences")))
+    weighted = materialize(
+        look_up(levels, discounts, ["lang", "order"]).select(
+            "lang", "order", "gram", weight.alias("weight"), rarity.alias("rarity")
+        )
     )
-    release(levels, discounts)
+    # Classes of rarity are stored whole, from the commonest on, for as long as they fit.
+    classes = np.array(sorted(weighted.groupBy("rarity").count().collect())).reshape(-1, 2)
+    fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
+    stored = weighted.where(F.col("rarity").isin(fitting)).drop("rarity").toArrow().sort_by("gram")
+    release(levels, discounts, weighted)
 
     def of(lang: str, order: int) -> Level:
         rows = stored.filter((pc.field("lang") == lang) & (pc.field("order") == order))

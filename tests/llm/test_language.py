@@ -46,7 +46,7 @@ def test_cross_entropy_follows_the_definition(spark):
 
 def test_a_pruned_model_is_still_a_distribution(spark):
     model = language.train(documents(spark, [(1, prose(1, 500), "aa")]), max_ngrams=200)
-    assert sum(len(level.weights.keys) for level in model.levels["aa"]) == 200
+    assert 150 < sum(len(level.weights.keys) for level in model.levels["aa"]) <= 200
     for context in ("   ", "a t", "qqq"):
         grams = int.from_bytes(context.encode("utf-16-be"), "big") << 16 | np.arange(2**16)
         assert model.probabilities(grams).sum() == pytest.approx(1)
