@@ -51,10 +51,12 @@ def fit_on_sample(
     )
     usable = materialize(usable)
     totals = usable.agg(*(F.count_if(F.col("label") == label) for label in range(classes))).first()
-    drawn = usable.limit(0)
-    for label in range(classes):
-        of_label = usable.where(F.col("label") == label)
-        drawn = drawn.union(of_label.orderBy("draw").limit(max_rows // classes))
+    drawn, quota = usable.limit(0), max_rows // classes
+    for label, total in enumerate(totals):
+        # Thinned out first, so that the task that ranks them gets only a few times the quota.
+        thinned = F.pmod("draw", max(1, total // (2 * quota))) == 0
+        of_label = usable.where((F.col("label") == label) & thinned)
+        drawn = drawn.union(of_label.orderBy("draw").limit(quota))
     examples = materialize(
         documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn), "doc_id")
