@@ -10,15 +10,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.grouping import look_up, share_count
+from kerbflow.llm.grouping import look_up, shuffle_partitions
 from kerbflow.sources.scratch import materialize, release
 
 # A row is known by its id and, in case ids repeat, by a checksum that tells their texts apart.
-ROW_KEY = ("doc_id", "variant")
+_ROW_KEY = ("doc_id", "variant")
 
-_MAX_HOT_KEYS = 2048
+_BUCKET_BITS = 32
+# The sample finds any key that would fill a quarter of a shuffle partition, up to this many keys.
+_MAX_HOT_KEYS = 8192
 _MIN_HOT_COUNT = 16
-_SAMPLED_DOCUMENTS = 20_000
+_SAMPLED_PER_PARTITION = 64
 
 
 def exact_duplicate_groups(
@@ -30,8 +32,8 @@ def exact_duplicate_groups(
     this row has that id. Null and empty texts form one group. Repeated rows each count, and share
     their verdict. ``block_bytes`` affects only the work.
     """
-    named = text_identities(documents, block_bytes)
-    rows = materialize(look_up(_keyed(documents, *carry).drop("bytes"), named, ROW_KEY))
+    carried = [F.col(name).alias(f"carried_{index}") for index, name in enumerate(carry)]
+    rows = _identities(documents.select("doc_id", "text", *carried), block_bytes)
     groups = rows.groupBy("level", "name").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -46,38 +48,41 @@ def exact_duplicate_groups(
     )
 
 
-def text_identities(documents: DataFrame, block_bytes: int = 2048) -> DataFrame:
-    """Per `ROW_KEY`, a ``level`` and ``name`` that are equal exactly if the texts are."""
-    fraction = min(1.0, _SAMPLED_DOCUMENTS / max(documents.count(), 1))
-
-    def blocks(rows: DataFrame) -> DataFrame:
-        last = (F.greatest(F.length("bytes") - 1, F.lit(0)) / block_bytes).cast("int")
-        block = F.substring("bytes", F.col("place") * block_bytes + 1, block_bytes)
-        return (
-            _keyed(rows)
-            .withColumn("last", last)
-            .withColumn("place", F.explode(F.sequence(F.lit(0), "last")))
-            .select(*ROW_KEY, "place", "last", block.alias("key"))
-        )
-
-    levels = [_named(blocks(documents), blocks(documents.sample(fraction, seed=0)))]
+def _identities(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """Replace ``text`` by a ``level`` and ``name`` that are equal exactly if the texts are."""
+    sample_size = _SAMPLED_PER_PARTITION * shuffle_partitions(documents)
+    fraction = min(1.0, sample_size / max(documents.count(), 1))
+    sample = _blocks(documents.sample(fraction, seed=0), block_bytes)
+    levels = [_named(_blocks(documents, block_bytes), sample)]
     [[longest]] = levels[0].agg(F.max("last")).collect()
     for _ in range((longest or 0).bit_length()):
         unfinished = levels[-1].where("last > 0")
-        sampled = F.pmod(F.xxhash64(*ROW_KEY), round(1 / fraction)) == 0
+        sampled = F.pmod(F.xxhash64(*_ROW_KEY), round(1 / fraction)) == 0
         levels.append(_named(_pairs(unfinished), _pairs(unfinished.where(sampled))))
+
     finished = (
-        names.where("last = 0").select(*ROW_KEY, F.lit(level).alias("level"), "name")
+        names.where("last = 0").select(*_ROW_KEY, F.lit(level).alias("level"), "name")
         for level, names in enumerate(levels)
     )
-    return reduce(DataFrame.union, finished).distinct()
+    identities = materialize(reduce(DataFrame.union, finished).distinct())
+    rows = levels[0].where("place = 0").drop("place", "last", "name")
+    named = materialize(look_up(rows, identities, _ROW_KEY).drop("variant"))
+    release(identities, *levels)
+    return named
 
 
-def _keyed(documents: DataFrame, *carry: str) -> DataFrame:
+def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+    """Each block as a ``key`` at a ``place`` from 0 to ``last``; the first keeps other columns."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    carried = (F.col(name).alias(f"carried_{index}") for index, name in enumerate(carry))
-    return documents.select(
-        "doc_id", F.xxhash64(content).alias("variant"), content.alias("bytes"), *carried
+    last = (F.greatest(F.length("bytes") - 1, F.lit(0)) / block_bytes).cast("int")
+    block = F.substring("bytes", F.col("place") * block_bytes + 1, block_bytes)
+    others = documents.drop("doc_id", "text").columns
+    return (
+        documents.withColumn("bytes", content)
+        .withColumns({"variant": F.xxhash64("bytes"), "last": last})
+        .withColumn("place", F.explode(F.sequence(F.lit(0), "last")))
+        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in others})
+        .select(*_ROW_KEY, "place", "last", block.alias("key"), *others)
     )
 
 
@@ -85,7 +90,7 @@ def _pairs(names: DataFrame) -> DataFrame:
     """Adjacent names as the keys of the next level. A last name without a partner gets a null."""
     halves = (F.max(F.when(F.col("place") % 2 == side, F.col("name"))) for side in (0, 1))
     halved = (F.shiftright(column, 1).alias(column) for column in ("place", "last"))
-    return names.groupBy(*ROW_KEY, *halved).agg(F.struct(*halves).alias("key"))
+    return names.groupBy(*_ROW_KEY, *halved).agg(F.struct(*halves).alias("key"))
 
 
 def _named(rows: DataFrame, sample: DataFrame) -> DataFrame:
@@ -103,15 +108,15 @@ def _named(rows: DataFrame, sample: DataFrame) -> DataFrame:
         .limit(_MAX_HOT_KEYS)
         .select("key", (-F.row_number().over(Window.orderBy("key"))).alias("hot_name"))
     )
-    buckets = share_count(rows)
+    buckets = 2**_BUCKET_BITS
     is_cold = F.col("hot_name").isNull()
-    spread = F.when(is_cold, F.xxhash64("key")).otherwise(F.xxhash64(*ROW_KEY, "place"))
+    spread = F.when(is_cold, F.xxhash64("key")).otherwise(F.xxhash64(*_ROW_KEY, "place"))
     rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("key")).cast("long")
     named = materialize(
         rows.join(F.broadcast(hot), "key", "left")
         .withColumns({"bucket": F.pmod(spread, buckets), "key": F.when(is_cold, F.col("key"))})
         .withColumn("name", F.coalesce("hot_name", rank * buckets + F.col("bucket")))
-        .select(*ROW_KEY, "place", "last", "name")
+        .drop("key", "hot_name", "bucket")
     )
     release(hot)
     return named

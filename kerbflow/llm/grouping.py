@@ -9,18 +9,19 @@ from pyspark.sql.types import ArrayType
 
 from kerbflow.operators.joins import broadcast_if_small
 
-# Ranges and buckets reach partitions by hash, which evens out only if each gets several.
-_SHARES_PER_PARTITION = 8
+# Ranges reach partitions by hash, which evens out only if each gets several.
+_RANGES_PER_PARTITION = 8
 _MAX_RANGES = 2**16
 _SAMPLES_PER_RANGE = 8
 
 
-def share_count(rows: DataFrame) -> int:
-    """Into how many shares to deal rows so that they load all shuffle partitions evenly."""
-    return _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column], value: Column, count: int):
+def with_running_total(
+    rows: DataFrame, order: Sequence[Column], value: Column, count: int
+) -> DataFrame:
     """Add ``running``, the sum of ``value`` over all rows up to this one in ascending ``order``.
 
     Rows are range-sorted: sampled keys cut the order into ranges, each range sums up by itself and
@@ -28,7 +29,7 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], value: Column,
     sample. Tied rows come in any order. ``rows`` is read three times, so it should be stored.
     """
     keyed = rows.withColumn("sort_key", F.struct(*(c.alias(f"k{i}") for i, c in enumerate(order))))
-    ranges = min(share_count(rows), _MAX_RANGES)
+    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES)
     keys = keyed.select("sort_key")
     sample = keys.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(count, 1)), seed=0)
     [[ordered]] = sample.agg(F.to_json(F.sort_array(F.collect_list("sort_key")))).collect()
@@ -58,7 +59,9 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], value: Column,
     )
 
 
-def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"):
+def look_up(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join a stored table that has one row per key. Null keys match one another.
 
     A small table is broadcast. A large one meets ``rows`` in a plain shuffle join, the only kind
