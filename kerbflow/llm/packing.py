@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices
-from kerbflow.llm.grouping import look_up, with_running_total
+from kerbflow.llm.grouping import with_running_total
 from kerbflow.llm.tokenizing import TOKENIZE_BYTES, Vocabulary, to_id_strings
 from kerbflow.sources.scratch import materialize
 
@@ -103,7 +103,7 @@ def packed_sequences(
     places = best_fit(pieces.drop("ids"), capacity).select("row", "sequence_id", "offset")
     part = F.struct("offset", "doc_id", "piece", "length", "ids")
     return (
-        look_up(pieces, places, ["row"])
+        pieces.join(places, "row")
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))  # at most `capacity` ids
         .select(
