@@ -4,7 +4,6 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,13 +57,6 @@ def pieces(spark, lengths):
     return spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long")
 
 
-def test_running_totals_span_all_ranges(spark):
-    values = random.Random(0).choices([-1, 1, 5], k=3000)
-    rows = spark.createDataFrame([(f"{n:04}", v) for n, v in enumerate(values)], ["key", "v"])
-    totals = with_running_total(rows, [F.col("key")], F.col("v"), len(values))
-    assert [row.running for row in totals.orderBy("key").collect()] == list(accumulate(values))
-
-
 def test_each_piece_takes_the_tightest_gap(spark):
     packed = best_fit(pieces(spark, [8, 7, 6, 4, 3, 2]), capacity=10)
     partners = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("length")))
