@@ -1,6 +1,6 @@
 """A convolutional text classifier (Kim, 2014) on hashed word embeddings."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ _MIN_SIGHTINGS = 2
 _BLOCK_WORDS = 8192
 _BATCH_TEXTS = 32
 _MIN_STEPS = 300
+_INITIAL_NOISE = 0.01
 # Divided by the number of texts. With few, harmless words would drift to memorise them, and in a
 # very long text that drift would add up to a false alarm.
 _DAMPING = 4.0
@@ -29,7 +30,7 @@ class ConvNet:
     """Filters of several widths slide over a text, and their maxima feed a logistic output.
 
     A word's vector is the sum of the embeddings of two hash buckets, its own and its stem's. Only
-    the ``buckets`` that training saw are stored; all others, and padding, use the zero row 0.
+    the ``buckets`` that training moved are stored; all others, and padding, use the zero row 0.
     Filters narrower than the widest have zeros in their last positions.
     """
 
@@ -112,7 +113,14 @@ def train(
         filter_bias.step(by_filter.sum(axis=0))
         output.step(by_logit @ pooled)
         output_bias.step(by_logit.sum())
-    return net
+    return _without_noise(net)
+
+
+def _without_noise(net: ConvNet) -> ConvNet:
+    """Forget the buckets, by far the most, whose embeddings never left the noise they began as."""
+    learned = np.flatnonzero(np.abs(net.embeddings).max(axis=1) > 3.5 * _INITIAL_NOISE)
+    embeddings = net.embeddings[np.append(0, learned)]
+    return replace(net, buckets=net.buckets.take(learned - 1), embeddings=embeddings)
 
 
 def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +162,7 @@ def _initial_net(
     Max pooling passes gradients to one window per filter. From a purely random start, a rare word
     in a long text would almost never be in that window.
     """
-    embeddings = 0.01 * random.standard_normal((len(buckets) + 1, dimensions), np.float32)
+    embeddings = _INITIAL_NOISE * random.standard_normal((len(buckets) + 1, dimensions), np.float32)
     strongest_first = np.argsort(-marker_odds, kind="stable")
     spread = np.arange(len(buckets)) % dimensions
     embeddings[strongest_first + 1, spread] += sigmoid(marker_odds[strongest_first])
