@@ -37,17 +37,21 @@ def near_duplicate_groups(
     """
     prints = materialize(fingerprints(documents, shingle_words))
     # Copies become one node here, however many there are.
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id"), F.count("*"))
+    nodes = materialize(nodes.toDF("fingerprint", "first_id", "rows"))
     roots = component_roots(links(nodes, max_distance, max_bucket)).toDF("fingerprint", "root")
 
     def with_root(rows: DataFrame) -> DataFrame:
         rooted = look_up(rows, roots, ["fingerprint"])
         return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
-    names = with_root(nodes).groupBy("root").agg(F.min("first_id").alias("component_id"))
-    names = materialize(names)
+    groups = with_root(nodes).groupBy("root").agg(F.min("first_id"), F.sum("rows"))
+    # Most documents stand alone and name themselves.
+    names = materialize(groups.toDF("root", "first_id", "rows").where("rows > 1").drop("rows"))
     release(nodes)
-    return look_up(with_root(prints), names, ["root"]).drop("root")
+    return look_up(with_root(prints), names, ["root"]).select(
+        "doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id")
+    )
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
