@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from kerbflow.llm.batches import ship_library
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_NORMAL_GRID = np.linspace(-8, 8, 1601)
-_NORMAL_CDF = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _NORMAL_GRID])
+# The normal distribution function from -6 to 6, in steps of a thousandth.
+_NORMAL_CDF = np.array([math.erfc(-x / 1000 / math.sqrt(2)) / 2 for x in range(-6000, 6001)])
 
 
 @dataclass(frozen=True)
@@ -55,10 +55,9 @@ def nearest_neighbours(
     best. A task holds about ``shard_rows`` vectors and ``block_queries`` queries.
     """
     spark = vectors.sparkSession
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = math.ceil(
-        max(queries.count() / block_queries, spark.sparkContext.defaultParallelism / shards)
-    )
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(vectors.count() / shard_rows), math.isqrt(cores))
+    blocks = math.ceil(max(queries.count() / block_queries, cores / shards))
     cell = ("dimensions", "shard", "block")
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
@@ -115,7 +114,9 @@ class Index:
         keys = (keys + self._salts[:, None]).ravel()
         order = keys.argsort()
         self._keys, self._rows = keys[order], (order % len(ids)).astype(np.int32)
-        self._steps = _perturbations(hashing.projections, hashing.probes)
+        self._steps = _perturbations(hashing.projections, hashing.probes).T
+        # Per probe: the projections that cross the far border, none, or the near one.
+        self._moves = np.vstack([self._steps == step for step in (-1, 0, 1)]).astype(float)
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` nearest candidates, probing in waves of growing size."""
@@ -130,7 +131,8 @@ class Index:
             rows = np.flatnonzero((self._members(keys[wave]) if len(wave) else True) & ~seen)
             seen[rows] = True
             self.compared += len(rows)
-            cosines = np.einsum("ij,j->i", self._vectors[rows], query) / (self._norms[rows] * norm)
+            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+            cosines = products / (self._norms[rows] * norm)
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
             if len(ids) == k and self._is_enough(margins, order[:visited], scores[-1]):
                 break
@@ -148,8 +150,8 @@ class Index:
         by_margin = margins.argsort(axis=1)
         margins = np.take_along_axis(margins, by_margin, 1)
         towards = np.take_along_axis(np.where(inside < 0.5, -1, 1) * self._factors, by_margin, 1)
-        costs = margins**2 @ (self._steps.T == 1) + (1 - margins) ** 2 @ (self._steps.T == -1)
-        return (home[:, None] + towards @ self._steps.T).ravel(), margins, costs.argsort(axis=None)
+        costs = np.hstack([1 - margins, 0 * margins, margins]) ** 2 @ self._moves
+        return (home[:, None] + towards @ self._steps).ravel(), margins, costs.argsort(axis=None)
 
     def _members(self, keys: np.ndarray) -> np.ndarray:
         """Which rows lie in any of these buckets."""
@@ -164,10 +166,9 @@ class Index:
         """Whether the visited buckets would hold a vector at this cosine often enough."""
         spread = math.sqrt(max(2 - 2 * cosine, 1e-12)) / self._hashing.width
         borders = (margins + np.arange(-2, 2)[:, None, None]) / spread
-        far_home_near = np.diff(np.interp(borders, _NORMAL_GRID, _NORMAL_CDF), axis=0)
-        logs = np.log(np.maximum(far_home_near, 1e-30))
-        chances = np.exp(sum(logs[step + 1] @ (self._steps.T == step) for step in (-1, 0, 1)))
-        by_table = np.bincount(visited // len(self._steps), chances.ravel()[visited])
+        below = _NORMAL_CDF.take((1000 * borders + 6000.5).astype(np.int64), mode="clip")
+        chances = np.exp(np.log(np.hstack(np.diff(below, axis=0)) + 1e-12) @ self._moves)
+        by_table = np.bincount(visited // chances.shape[1], chances.ravel()[visited])
         return 1 - np.prod(1 - by_table) >= self._hashing.recall
 
 
