@@ -50,10 +50,10 @@ class FrequencyTable:
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "FrequencyTable":
-        return cls(*np.frombuffer(content, _WORD).reshape(2, -1))
+        return cls(*np.frombuffer(zlib.decompress(content), _WORD).reshape(2, -1))
 
     def to_bytes(self) -> bytes:
-        return self.symbols.tobytes() + self.frequencies.tobytes()
+        return zlib.compress(self.symbols.tobytes() + self.frequencies.tobytes(), level=1)
 
     @property
     def bits(self) -> int:

@@ -28,7 +28,7 @@ from kerbflow.llm import rans
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices
 from kerbflow.llm.tokenizing import TOKENIZE_BYTES, Vocabulary, to_id_strings
 
-FRAME_TOKENS = 2**22
+FRAME_TOKENS = 2**21
 
 _BLOCK = pa.struct([("checkpoint", pa.binary()), ("words", pa.binary()), ("crc32", pa.int64())])
 _FRAMES = pa.schema(
