@@ -7,7 +7,6 @@ import duckdb
 import pytest
 
 from kerbflow.equivalent_sql import self_contained
-from tests.builders import SCHEMAS
 
 
 def run_sql(data_dir, statement):
@@ -17,10 +16,9 @@ def run_sql(data_dir, statement):
 
 def run_plain_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
