@@ -3,14 +3,13 @@
 from collections import Counter
 from itertools import product
 
-import duckdb
 import pytest
 
 from kerbflow.llm import queries
 from kerbflow.llm.equivalent_sql import EXACT_DUPLICATES
 from kerbflow.llm.exact_dedup import exact_duplicate_groups
 from kerbflow.llm.selection import keep_documents
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_same_table, rows_of, run_plain_sql
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -52,7 +51,5 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_sample_documents_match_the_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(EXACT_DUPLICATES).to_arrow_table()
+    expected = run_plain_sql(sample_dir, EXACT_DUPLICATES)
     assert_same_table(queries.exact_duplicates(spark, sample_dir), expected)
