@@ -80,7 +80,7 @@ def language_thresholds(
 def with_verdict(
     documents: DataFrame, model: ConvNet, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add ``score``, the ``threshold`` of the row's ``lang`` (else ``default``) and ``rejected``."""
+    """Add ``score``, the ``threshold`` of its ``lang`` (else ``default``) and ``rejected``."""
     return (
         with_score(look_up(documents.drop("threshold"), thresholds, ["lang"]), model)
         .withColumn("threshold", F.coalesce("threshold", F.lit(default)))
