@@ -64,10 +64,12 @@ def _identities(documents: DataFrame, block_bytes: int) -> DataFrame:
         names.where("last = 0").select(*_ROW_KEY, F.lit(level).alias("level"), "name")
         for level, names in enumerate(levels)
     )
-    identities = materialize(reduce(DataFrame.union, finished).distinct())
-    rows = levels[0].where("place = 0").drop("place", "last", "name")
-    named = materialize(look_up(rows, identities, _ROW_KEY).drop("variant"))
-    release(identities, *levels)
+    identities = reduce(DataFrame.union, finished).distinct().alias("identities")
+    rows = levels[0].where("place = 0").drop("place", "last", "name").alias("rows")
+    same_row = [F.col(f"rows.{key}").eqNullSafe(F.col(f"identities.{key}")) for key in _ROW_KEY]
+    named = rows.join(identities, same_row).select("rows.*", "level", "name")
+    named = materialize(named.drop("variant"))
+    release(*levels)
     return named
 
 
