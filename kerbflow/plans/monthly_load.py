@@ -19,7 +19,7 @@ from pyspark.sql.types import BooleanType, TimestampType
 from kerbflow.dataset import TripData
 from kerbflow.operators.cleaning import clean
 from kerbflow.plans.fact_table import FACT_LAYOUT, facts_by_date, require_origin
-from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, TEXT, extended, struct_of
+from kerbflow.schema import DEFAULT_YEAR, FACT_SCHEMA, FACT_TABLE, LONG, TEXT, extended, struct_of
 from kerbflow.session import in_order
 from kerbflow.sources.scratch import materialize, release
 from kerbflow.sources.stored_facts import FILE_PARTITION, Origin
@@ -29,7 +29,9 @@ LEDGER_TABLE = "loaded_files"
 BY_FILE_SCHEMA = extended(FACT_SCHEMA, file_month=TEXT, **{FILE_PARTITION: TEXT})
 BY_FILE_LAYOUT = Layout([FILE_PARTITION, "pickup_date"], FACT_LAYOUT.cluster_by, gathered=True)
 _FILE_KEY = struct_of(file_month=TEXT, trip_type=TEXT)
-_LEDGER_SCHEMA = extended(_FILE_KEY, republished=BooleanType(), loaded_at=TimestampType())
+_LEDGER_SCHEMA = extended(
+    _FILE_KEY, republished=BooleanType(), edition=LONG, loaded_at=TimestampType()
+)
 
 
 class SourceFile(NamedTuple):
@@ -58,11 +60,27 @@ def loaded_files(warehouse: Warehouse) -> list[SourceFile]:
     return [file for file in recorded if warehouse.is_complete(file.partition)]
 
 
-def republished_files(warehouse: Warehouse) -> list[SourceFile]:
-    """The files whose rows in the table come from :func:`replace_files`."""
-    ledger = warehouse.read_or_empty(LEDGER_TABLE, _LEDGER_SCHEMA)
-    latest = ledger.groupBy(*_FILE_KEY.names).agg(F.max_by("republished", "loaded_at").alias("yes"))
-    return files_in(latest.where("yes"))
+def record_files(files: list[SourceFile], warehouse: Warehouse, republished: bool) -> None:
+    """Note in the ledger which delivery of these files the current fact table holds."""
+    if not files:
+        return
+    entries = pa.Table.from_pylist([file._asdict() for file in files])
+    edition = F.lit(warehouse.edition(FACT_TABLE)).cast(LONG)
+    ledger = warehouse.spark.createDataFrame(entries).withColumns(
+        {"republished": F.lit(republished), "edition": edition, "loaded_at": F.now()}
+    )
+    warehouse.append(LEDGER_TABLE, ledger.coalesce(1))
+
+
+def as_loaded(data: TripData, warehouse: Warehouse) -> DataFrame:
+    """Unified trips, with each file in the delivery that went into the current fact table."""
+    latest = (
+        warehouse.read_or_empty(LEDGER_TABLE, _LEDGER_SCHEMA)
+        .where(F.col("edition") == warehouse.edition(FACT_TABLE))
+        .groupBy(*_FILE_KEY.names)
+        .agg(F.max_by("republished", "loaded_at").alias("republished"))
+    )
+    return with_redeliveries(data, files_in(latest.where("republished")))
 
 
 def with_redeliveries(data: TripData, files: list[SourceFile] | None = None) -> DataFrame:
@@ -145,11 +163,7 @@ def _load(
         in_order(warehouse.spark, write, files) as written,
     ):
         for _, month in groupby(written, key=lambda file: file.file_month):
-            entries = pa.Table.from_pylist([file._asdict() for file in month])
-            ledger = warehouse.spark.createDataFrame(entries).withColumns(
-                {"republished": F.lit(republished), "loaded_at": F.now()}
-            )
-            warehouse.append(LEDGER_TABLE, ledger.coalesce(1))
+            record_files(list(month), warehouse, republished)
 
 
 @contextmanager

@@ -85,7 +85,7 @@ def repair_stored_facts(spark: SparkSession, data_dir: str, target: str | None =
     data = open_trips(spark, data_dir)
     warehouse = with_facts(data, target)
     zones = keep_zones(data.zones, warehouse)
-    return repair.repair_facts(data.unified(), zones, warehouse, data.year)
+    return repair.repair_facts(monthly_load.as_loaded(data, warehouse), zones, warehouse, data.year)
 
 
 def compact_stored_facts(
@@ -104,5 +104,7 @@ def rebuild_with_redeliveries(
 ) -> DataFrame:
     """Publish a new fact table in which republished yellow files stand in for their originals."""
     data, warehouse = open_trips(spark, data_dir), Warehouse.at(spark, target)
-    rebuild_facts(monthly_load.with_redeliveries(data), data.zones, warehouse, data.year)
+    files = monthly_load.files_in(data.redelivered())
+    rebuild_facts(monthly_load.with_redeliveries(data, files), data.zones, warehouse, data.year)
+    monthly_load.record_files(files, warehouse, republished=True)
     return daily_totals(read_facts(warehouse))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbflow.dataset import open_trips
 from kerbflow.operators.enrich import build_facts
 from kerbflow.plans.fact_table import keep_zones, with_facts
-from kerbflow.plans.monthly_load import republished_files, with_redeliveries
+from kerbflow.plans.monthly_load import as_loaded
 from kerbflow.quality import (
     audits,
     build_reports,
@@ -16,7 +16,7 @@ from kerbflow.quality import (
     rejections,
 )
 from kerbflow.schema import FHV, METERED, YELLOW
-from kerbflow.sources.stored_facts import Origin, origin_of, read_facts
+from kerbflow.sources.stored_facts import read_facts
 from kerbflow.sources.warehouse import Warehouse
 
 
@@ -90,9 +90,8 @@ def verify_stored_facts(spark: SparkSession, data_dir: str, target: str | None =
     """
     data = open_trips(spark, data_dir)
     warehouse = with_facts(data, target)
-    by_file = origin_of(warehouse) is Origin.MONTHLY_LOAD
-    loaded = with_redeliveries(data, republished_files(warehouse) if by_file else [])
-    expected = build_facts(loaded, keep_zones(data.zones, warehouse), data.year)
+    zones = keep_zones(data.zones, warehouse)
+    expected = build_facts(as_loaded(data, warehouse), zones, data.year)
     return build_reports.compare_facts(expected, read_facts(warehouse))
 
 

@@ -81,7 +81,11 @@ class Warehouse:
     def path(self, table: str) -> str:
         """The current folder of a table, or a path inside it."""
         name, slash, inside = table.partition("/")
-        return self._folder(name, self._edition(name)) + slash + inside
+        return self._folder(name, self.edition(name)) + slash + inside
+
+    def edition(self, table: str) -> int:
+        """How often a table has been published."""
+        return len(filesystem.matching(self.spark, f"{self.root}/{table}.editions/published-*"))
 
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
@@ -123,7 +127,7 @@ class Warehouse:
         """
         # After a stop in the last step, the catalog still names the folder that is written next.
         self._name_current_edition(table)
-        edition = self._edition(table) + 1
+        edition = self.edition(table) + 1
         in_catalog = f"{table}_edition_{edition % 2}"
         self._overwrite(self._folder(table, edition), in_catalog, rows, layout)
         filesystem.mark(self.spark, f"{self.root}/{table}.editions/published-{edition}")
@@ -179,14 +183,10 @@ class Warehouse:
                 writer.save(mode="overwrite")
 
     def _name_current_edition(self, table: str) -> None:
-        current = f"{self.namespace}.{table}_edition_{self._edition(table) % 2}"
+        current = f"{self.namespace}.{table}_edition_{self.edition(table) % 2}"
         if self.namespace and self.spark.catalog.tableExists(current):
             define_view(self.spark, f"{self.namespace}.{table}", f"SELECT * FROM {current}")
 
-    def _edition(self, table: str) -> int:
-        """How often a table has been published."""
-        return len(filesystem.matching(self.spark, f"{self.root}/{table}.editions/published-*"))
-
     def _folder(self, table: str, edition: int) -> str:
         return f"{self.root}/{table}.editions/{edition % 2}" if edition else f"{self.root}/{table}"
 
@@ -194,7 +194,7 @@ class Warehouse:
         return f"{self.root}/{table}.rewrites/rows"
 
     def _rewrite_marker(self, table: str, step: str) -> str:
-        return f"{self.root}/{table}.rewrites/edition-{self._edition(table)}-{step}"
+        return f"{self.root}/{table}.rewrites/edition-{self.edition(table)}-{step}"
 
     def _rewrites(self, table: str, step: str) -> int:
         """How many rewrites of the current edition have reached a step."""

@@ -302,6 +302,10 @@ def test_verifying_follows_the_delivery_that_was_loaded(spark, tmp_path, warehou
     for file in data_files(warehouse, f"pickup_date={MARCH.date()}"):
         file.unlink()
     assert disagreeing() == [(MARCH.date(), 2)]
+    for rebuild in (queries.rebuild_with_redeliveries, queries.build_trips_analytics):
+        rebuild(spark, folder, warehouse.root)
+        assert disagreeing() == []
+        assert queries.repair_stored_facts(spark, folder, warehouse.root).isEmpty()
 
 
 def test_compaction_merges_crowded_dates_only_and_survives_a_stop(spark, tmp_path, warehouse):
