@@ -1,6 +1,5 @@
 """Running totals and group totals that never put a whole table or a whole group in one task."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +10,9 @@ from kerbflow.operators.joins import broadcast_if_small
 
 # Ranges reach partitions by hash, which evens out only if each gets several.
 _RANGES_PER_PARTITION = 8
-_MAX_RANGES = 2**16
-_SAMPLES_PER_RANGE = 8
+_MAX_RANGES = 2**14
+_MIN_RANGE_ROWS = 256
+_SAMPLES_PER_RANGE = 32
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -29,13 +29,15 @@ def with_running_total(
     sample. Tied rows come in any order. ``rows`` is read three times, so it should be stored.
     """
     keyed = rows.withColumn("sort_key", F.struct(*(c.alias(f"k{i}") for i, c in enumerate(order))))
-    ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES)
+    wanted = _RANGES_PER_PARTITION * shuffle_partitions(rows)
+    ranges = min(wanted, count // _MIN_RANGE_ROWS + 1, _MAX_RANGES)
     keys = keyed.select("sort_key")
     sample = keys.sample(min(1.0, ranges * _SAMPLES_PER_RANGE / max(count, 1)), seed=0)
-    [[ordered]] = sample.agg(F.to_json(F.sort_array(F.collect_list("sort_key")))).collect()
-    cuts = json.loads(ordered)[::_SAMPLES_PER_RANGE]
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema[0].dataType))
-    halvings = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+    ordered = F.sort_array(F.collect_list("sort_key"))
+    spaced = F.filter(ordered, lambda _, at: at % _SAMPLES_PER_RANGE == 0)
+    [[cuts, cut_count]] = sample.agg(F.to_json(spaced), F.size(spaced)).collect()
+    bounds = F.from_json(F.lit(cuts), ArrayType(keys.schema[0].dataType))
+    halvings = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
 
     def search(at: Column, step: Column) -> Column:
         return F.when(F.get(bounds, at + step - 1) <= F.col("sort_key"), at + step).otherwise(at)
