@@ -1,10 +1,13 @@
 """Running numpy code on texts inside Spark tasks, in slices of bounded size."""
 
+import ctypes
 import io
-from collections.abc import Callable, Iterator, Sequence
+import sys
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 from zipfile import ZipFile
 
 import numpy as np
@@ -19,10 +22,35 @@ from kerbflow.sources.filesystem import resolve
 from kerbflow.sources.scratch import new_scratch_path
 
 Batches = Iterator[pa.RecordBatch]
+Kept = TypeVar("Kept")
 
 SLICE_BYTES = 2**19
 # Counted for every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
+# Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
+_kept: dict = {}
+
+
+def kept_in_worker(key: Hashable, build: Callable[[], Kept]) -> Kept:
+    """A costly object that serves a worker's next tasks too, until it turns to other work."""
+    if key not in _kept:
+        free_worker_memory()
+        _kept[key] = build()
+    return _kept[key]
+
+
+def free_worker_memory() -> None:
+    _kept.clear()
+    _return_unused_memory()
+
+
+def _return_unused_memory() -> None:
+    """Workers outlive their tasks, and allocators would hold on to each one's peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -52,11 +80,12 @@ def with_text_scores(
 
     @F.arrow_udf(from_arrow_schema(columns))
     def scores(texts: pa.Array) -> pa.Array:
+        free_worker_memory()
         parts = (list(score(part)) for part in text_lists(texts, max_bytes))
         batches = [pa.record_batch(part, schema=columns) for part in parts]
         return pa.concat_batches(batches).to_struct_array()
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     scored = scores("text")
     return documents.withColumns({name: scored[name] for name in columns.names})
 
@@ -65,12 +94,19 @@ def map_batches(
     rows: DataFrame, convert: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+    def task(batches: Batches) -> Batches:
+        yield from convert(batches)
+        _return_unused_memory()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, from_arrow_schema(schema))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send executors this library, and ask for small batches unless the session names a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     _ship_once(spark.sparkContext)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kerbflow.llm.batches import ship_library
+from kerbflow.llm.batches import prepare_workers
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 # The normal distribution function from -6 to 6, in steps of a thousandth.
@@ -76,7 +76,7 @@ def nearest_neighbours(
         owners = np.repeat(query_ids, list(map(len, ids)))
         return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
 
-    ship_library(spark)
+    prepare_workers(spark)
     found = (
         dealt(queries, "block", blocks, "shard", shards)
         .groupBy(*cell)

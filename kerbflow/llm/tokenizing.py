@@ -8,7 +8,7 @@ been seen before. A tokenizer whose boundaries are not known here gets whole tex
 import json
 import os
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from kerbflow.llm.batches import offsets_of
+from kerbflow.llm.batches import kept_in_worker, offsets_of
 from kerbflow.llm.memo import Memo, content_and_offsets, places_after_parting
 
 ID_TYPE = np.dtype("<u4")
@@ -75,7 +75,8 @@ class Vocabulary:
 
         A null text is empty. The spelling of a special token inside a text is ordinary text.
         """
-        ids, offsets = _encoder(self.definition).encode(texts.fill_null(""))
+        encoder = kept_in_worker(self.definition, lambda: _Encoder(self.definition))
+        ids, offsets = encoder.encode(texts.fill_null(""))
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
 
@@ -136,11 +137,6 @@ class _Encoder:
         return [content[start:end] for start, end in pairwise(bounds.tolist())]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    return _Encoder(definition)
-
-
 def _can_cut(definition: dict) -> bool:
     """Whether `_cut` is known to respect this tokenizer's boundaries."""
     model = definition["model"]

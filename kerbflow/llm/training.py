@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.batches import Batches, map_batches
+from kerbflow.llm.batches import Batches, free_worker_memory, map_batches
 from kerbflow.sources.scratch import materialize, release
 
 Model = TypeVar("Model")
@@ -90,6 +90,7 @@ def fit_on_sample(
         return fit(Sample(table["text"], found, weights * len(found) / max(weights.sum(), 1)))
 
     def fit_in_task(batches: Batches) -> Batches:
+        free_worker_memory()
         yield pa.record_batch([[pickle.dumps(fit_to(batches))]], schema=_FITTED)
 
     fitted = map_batches(chosen, fit_in_task, _FITTED).collect()
