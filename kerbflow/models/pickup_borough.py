@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.numeric import or_zero
 from kerbflow.functions.text import base_number
 from kerbflow.operators.counting import count_trips, trips_where
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import join_lookup
 from kerbflow.operators.selections import only_feeds
 from kerbflow.schema import FHV
 from kerbflow.session import concurrently
@@ -38,7 +38,7 @@ def predict_pickup_boroughs(facts: DataFrame, holdout_every: int = 5) -> DataFra
     training = F.isnotnull("pickup_borough") & (F.dayofmonth("pickup_date") % holdout_every != 0)
     sightings = trips.where(training).unpivot("pickup_borough", list(clues), "clue", "value")
     counts = materialize(count_trips(sightings, "clue", "value", "pickup_borough"))
-    scored = trips.where(~training)
+    scored = trips.where(~training).select(*_OUTPUT, *clues)
 
     totals = dict(sorted(count_trips(counts, "pickup_borough").collect()))
     if not totals:
@@ -50,7 +50,7 @@ def predict_pickup_boroughs(facts: DataFrame, holdout_every: int = 5) -> DataFra
         return materialize(_evidence(counts.where(F.col("clue") == clue), priors))
 
     for clue, of_clue in zip(clues, concurrently(facts.sparkSession, evidence_of, clues)):
-        scored = scored.join(broadcast_if_small(of_clue.toDF(clue, f"{clue}_says")), clue, "left")
+        scored = join_lookup(scored, of_clue.toDF(clue, f"{clue}_says"), [clue], "left")
     candidates = []
     for position, (borough, prior) in enumerate(priors.items()):
         score = sum((or_zero(F.col(f"{clue}_says")[position]) for clue in clues), math.log(prior))

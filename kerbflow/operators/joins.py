@@ -1,10 +1,22 @@
-"""Joining trips to lookups without shuffling the trips, when the lookup's size allows it."""
+"""Joining large tables to lookups: by broadcast if the lookup's size allows, else with salt."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.sources.scratch import materialize, release
+
 # Measured on compressed files, so the same rows take several times as much in memory.
 MAX_BROADCAST_BYTES = 8 * 2**20
+# A key with at least twice as many rows is hot, and is split into parts of about this size.
+ROWS_PER_SALT = 2**15
+
+_SAMPLED_PER_SALT = 16
+# Bounds the broadcast of hot keys. A key that is left out has under one in so many of the rows.
+_MAX_HOT_KEYS = 2**15
+# Salts reach partitions by hash, which evens out only if each gets several.
+_SALTS_PER_PARTITION = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -16,10 +28,80 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= MAX_BROADCAST_BYTES
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Ask for a broadcast only if ``lookup`` is known to be small.
 
-    A larger lookup is returned as it is and gets a shuffle join, in which adaptive execution
-    splits hot keys.
+    A larger lookup is returned as it is and gets a shuffle join. If it grows with the data and its
+    keys may be hot, use `join_lookup`.
     """
     return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task gets all the ``rows`` of a hot key."""
+    rows, lookup, salt = balanced_sides(rows, lookup, keys)
+    return rows.join(lookup, [*keys, *salt], how).drop(*salt)
+
+
+def balanced_sides(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sides of a `join_lookup`, and the added columns on which they must match beside ``keys``.
+
+    A small lookup is broadcast. For a large one, an extra scan of the keys of ``rows`` finds the hot
+    ones. Their rows are dealt to several salts, and their lookup rows are copied to each. A salt is
+    a hash of the row, so a repeated task deals alike. Rows that are equal throughout share a salt;
+    those are left to adaptive execution.
+    """
+    if is_small(lookup):
+        return rows, F.broadcast(lookup), []
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_keys(rows, key_hash)
+    if hot.isEmpty():
+        release(hot)
+        return rows, lookup, []
+
+    hashed, salts, salt = (unused_name(name, rows, lookup) for name in ("hash", "salts", "salt"))
+
+    def salted(side: DataFrame, chosen: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot.toDF(hashed, salts)), key_hash == F.col(hashed), "left")
+        return marked.withColumn(salt, chosen).drop(hashed, salts)
+
+    one = F.when(F.col(salts).isNull(), 0).otherwise(F.pmod(_row_hash(rows), salts))
+    each = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
+    return salted(rows, one), salted(lookup, each), [salt]
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has a column of that name."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The hashes of the hot keys and their numbers of salts; stored, so that both sides agree."""
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    return materialize(
+        rows.select(key_hash.alias("hash"))
+        .sample(_SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0)
+        .groupBy("hash")
+        .agg(F.floor(F.count("*") / _SAMPLED_PER_SALT).alias("salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"))
+        .limit(_MAX_HOT_KEYS)
+        .withColumn("salts", F.least("salts", F.lit(most)))
+    )
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, which maps and variants are not."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in names))

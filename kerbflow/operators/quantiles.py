@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.operators.conform import union_all
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import join_lookup
 from kerbflow.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
@@ -38,7 +38,7 @@ def exact_quantiles(
     bucket, and one pass is enough.
     """
     number = F.col(value)
-    values = rows.dropna(subset=keys).where(number.isNotNull())
+    values = rows.select(*keys, value).dropna(subset=keys).where(number.isNotNull())
     bucket = number if few_values else _magnitude(number)
     ranges = _first_ranges(values, keys, number, bucket, quantiles)
     is_settled = F.col("low") == F.col("high")
@@ -83,7 +83,7 @@ def _narrowed(
     low, high = F.col("low"), F.col("high")
     part = F.floor((number - low) / (high - low) * (max_buckets - 1))
     bucket = F.when(F.col("size") <= max_buckets, number).otherwise(part)
-    inside = values.join(broadcast_if_small(ranges), list(keys)).where(number.between(low, high))
+    inside = join_lookup(values, ranges, keys).where(number.between(low, high))
     search = [*keys, "num_values", "quantile", "rank"]
     return _holding_rank(_histogram(inside, search, number, bucket).drop("total"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbflow.functions.labels import counters, first_label
 from kerbflow.functions.numeric import or_zero
 from kerbflow.operators.cleaning import MAX_PLAUSIBLE_MILES
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import join_lookup
 from kerbflow.operators.quantiles import MEDIAN, exact_quantiles
 from kerbflow.operators.selections import only_metered
 from kerbflow.schema import ROUTE
@@ -41,17 +41,10 @@ def distance_glitches(trips: DataFrame, route_factor: float = 10) -> DataFrame:
             "far_above_route": distance > route_factor * F.col("route_median_mi"),
         }
     )
+    shown = ("trip_type", "pickup_datetime", *ROUTE, "trip_distance", "fare_amount")
     return (
-        metered.join(broadcast_if_small(medians), list(ROUTE))
-        .select(
-            "trip_type",
-            "pickup_datetime",
-            *ROUTE,
-            "trip_distance",
-            "fare_amount",
-            "route_median_mi",
-            reason.alias("reason"),
-        )
+        join_lookup(metered.select(*shown), medians, ROUTE)
+        .select(*shown, "route_median_mi", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

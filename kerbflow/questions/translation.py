@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.labels import first_label
 from kerbflow.operators.costly import computed_once, spread
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import join_lookup
 from kerbflow.questions.adhoc import LISTING_ROWS
 from kerbflow.questions.places import place_terms
 from kerbflow.questions.vocabulary import NUMBER_WORDS, SEPARATORS, STATISTICS, TERMS, Term
@@ -88,7 +88,7 @@ def translate_log(log: DataFrame, zones: DataFrame | None = None) -> DataFrame:
     """
     requests = log.select("request_id", "question")
     answers = materialize(translate(spread(requests.select("question").distinct()), zones=zones))
-    translated = requests.distinct().join(broadcast_if_small(answers), "question")
+    translated = join_lookup(requests.distinct(), answers, ["question"])
     return translated.select("request_id", *answers.columns)
 
 

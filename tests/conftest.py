@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from kerbflow.session import start_session
+from kerbflow.operators import joins
+from kerbflow.session import setting, start_session
 from kerbflow.sources.warehouse import Warehouse
 from tests import awkward_data
 from tests.builders import write_tables
@@ -60,3 +61,12 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def salted_joins(spark, monkeypatch):
+    """Joins as on huge tables: no lookup fits a broadcast, and a few dozen rows make a key hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 16)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

@@ -5,9 +5,7 @@ import re
 import pytest
 
 from kerbflow.equivalent_sql import statements
-from kerbflow.operators import joins
 from kerbflow.registry import all_queries
-from kerbflow.session import setting
 from tests.comparing import assert_same_table, run_sql
 
 STATED = sorted(all_queries().keys() & statements().keys())
@@ -31,8 +29,6 @@ def test_query_matches_its_sql(spark, request, name, folder):
         "route_profile",
     ],
 )
-def test_the_plan_for_large_input_gives_the_same_answer(spark, monkeypatch, awkward_dir, name):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        result = all_queries()[name](spark, awkward_dir)
-        assert_same_table(result, run_sql(awkward_dir, statements()[name]))
+def test_the_plan_for_large_input_gives_the_same_answer(spark, salted_joins, awkward_dir, name):
+    result = all_queries()[name](spark, awkward_dir)
+    assert_same_table(result, run_sql(awkward_dir, statements()[name]))
