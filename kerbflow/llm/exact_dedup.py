@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.grouping import look_up, shuffle_partitions
+from kerbflow.llm.grouping import look_up
+from kerbflow.operators.joins import shuffle_partitions
 from kerbflow.sources.scratch import materialize, release
 
 # A row is known by its id and, in case ids repeat, by a checksum that tells their texts apart.

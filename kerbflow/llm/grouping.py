@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import balanced_sides, shuffle_partitions, unused_name
 
 # Ranges reach partitions by hash, which evens out only if each gets several.
 _RANGES_PER_PARTITION = 8
@@ -15,10 +15,6 @@ _MIN_RANGE_ROWS = 256
 _SAMPLES_PER_RANGE = 32
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_running_total(
     rows: DataFrame, order: Sequence[Column], value: Column, count: int
 ) -> DataFrame:
@@ -66,12 +62,9 @@ def look_up(
 ) -> DataFrame:
     """Join a stored table that has one row per key. Null keys match one another.
 
-    A small table is broadcast. A large one meets ``rows`` in a plain shuffle join, the only kind
-    whose hot keys adaptive execution can split; an aggregate in the same plan would prevent that.
+    A small table is broadcast. A large one meets ``rows`` in a shuffle join with hot keys salted.
     """
-    theirs = {key: f"looked_up_{key}" for key in keys}
-    while {name.lower() for name in rows.columns} & set(theirs.values()):
-        theirs = {key: f"{name}_" for key, name in theirs.items()}
+    rows, stored, salt = balanced_sides(rows, stored, keys)
+    theirs = {key: unused_name(f"looked_up_{key}", rows) for key in (*keys, *salt)}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
-    other = broadcast_if_small(stored.withColumnsRenamed(theirs))
-    return rows.join(other, matches, how).drop(*theirs.values())
+    return rows.join(stored.withColumnsRenamed(theirs), matches, how).drop(*salt, *theirs.values())

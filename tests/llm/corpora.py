@@ -25,7 +25,7 @@ CLASHING_NAMES = """
 accepted bucket bytes candidates copies copy count dimensions document draw fingerprint ids keep_id
 kept key kind label lang_pred last length level looked_up_doc_id looked_up_lang name offset piece
 place range rank rate rejected reserved root row rows running score selected sequence_id shard size
-slot sort_key spans start target threshold toxic variant weight
+slot sort_key spans start target threshold toxic variant weight hash salt salts
 """.split()
 
 

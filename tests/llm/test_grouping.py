@@ -38,3 +38,15 @@ def test_a_hot_key_is_split_when_the_stored_table_is_too_large_to_broadcast(
 
     assert found == ({"hot": 8000, "cold": 1, None: 999} if how == "left" else {None: 999})
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_hot_null_key_is_salted_over_all_partitions(spark, salted_joins):
+    rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 9 = 0, id, NULL) AS key", "id AS salt")
+    stored = materialize(spark.createDataFrame([(None, "hot"), (9, "cold")], "key long, v string"))
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        joined = look_up(rows, stored, ["key"])
+        places = joined.select("v", F.spark_partition_id()).collect()
+
+    assert joined.columns == ["key", "salt", "v"]
+    assert Counter(v for v, _ in places) == {"hot": 8000, "cold": 1, None: 999}
+    assert max(Counter(partition for _, partition in places).values()) < 2500

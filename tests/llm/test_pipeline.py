@@ -46,5 +46,14 @@ def test_each_stage_drops_or_repeats_just_what_it_should(spark, corpus):
     assert_packs(corpus_pipeline.run(spark, corpus), rows_of(docs.select("doc_id", "text")))
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup", "mix_sources"])
+def test_a_stage_gives_the_same_with_salt_as_with_broadcasts(spark, request, name):
+    rows = [(n, prose(n % 3 and n, 20), None, "hot" if n % 4 else None) for n in range(300)]
+    docs, stage = with_clashes(documents(spark, rows)), dict(corpus_pipeline.STAGES)[name]
+    expected = Counter(rows_of(stage(spark, docs, "")))
+    request.getfixturevalue("salted_joins")
+    assert Counter(rows_of(stage(spark, docs, ""))) == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
