@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.llm.exact_dedup import exact_duplicate_groups
+from kerbflow.llm.grouping import look_up
 from kerbflow.llm.mixing import mix
 from kerbflow.llm.queries import SOURCE_WEIGHTS, judge_toxicity, place_pieces, read_table
 from kerbflow.llm.selection import keep_documents
@@ -22,9 +23,16 @@ from kerbflow.sources.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose toxicity reaches the threshold of their language."""
-    wrapped = docs.select("text", "lang", F.struct("*").alias("document"))
-    return judge_toxicity(spark, wrapped, sf_dir).where("NOT rejected").select("document.*")
+    """Drop the documents whose toxicity reaches the threshold of their language.
+
+    Rows that share an id are judged each by its own text and language.
+    """
+    key = ("doc_id", "lang", "variant")
+    variant, document = F.xxhash64("text").alias("variant"), F.struct("*").alias("document")
+    rows = docs.select("doc_id", "lang", variant, "text", document)
+    judged = judge_toxicity(spark, rows.drop("document"), sf_dir)
+    rejected = materialize(judged.where("rejected").select(*key).distinct())
+    return look_up(rows.drop("text"), rejected, key, "left_anti").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
