@@ -21,8 +21,8 @@ _INITIAL_NOISE = 0.01
 # Divided by the number of texts. With few, harmless words would drift to memorise them, and in a
 # very long text that drift would add up to a false alarm.
 _DAMPING = 4.0
-# Embeddings start from the belief that one word in 500 multiplies the odds of label 1 by 50.
-_MARKER_SHARE, _MARKER_ODDS = 1 / 500, 50
+# Embeddings start from the belief that one word in 2,000 multiplies the odds of label 1 by 50.
+_MARKER_SHARE, _MARKER_ODDS = 1 / 2000, 50
 
 
 @dataclass
