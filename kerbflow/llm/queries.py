@@ -12,7 +12,7 @@ from kerbflow.llm.exact_dedup import exact_duplicate_groups
 from kerbflow.llm.neighbours import nearest_neighbours
 from kerbflow.llm.simhash import near_duplicate_groups
 from kerbflow.llm.tokenizing import Vocabulary
-from kerbflow.sources.scratch import new_scratch_path
+from kerbflow.sources.scratch import materialize, new_scratch_path
 
 # Weights that repeat over the sources in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -94,7 +94,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged by the default threshold and by its language's own."""
-    judged = judge_toxicity(spark, read_table(spark, data_dir, "documents"), data_dir)
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = judge_toxicity(spark, documents, data_dir)
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return judged.select("doc_id", is_held_out(), "score", predicted, "threshold", "rejected")
 
@@ -112,11 +113,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_toxicity(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with the verdict of a classifier fitted to the folder's labelled documents."""
+    """``documents`` with a verdict in place of each text, which is scored once.
+
+    The classifier is fitted to the folder's labelled documents. Thresholds come from the labelled
+    ones among ``documents``.
+    """
     corpus, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
     model = toxicity.train(corpus, labels)
-    thresholds = toxicity.language_thresholds(corpus, labels, model)
-    return toxicity.with_verdict(documents, model, thresholds)
+    scores = materialize(toxicity.with_score(documents, model).drop("text"))
+    return toxicity.with_verdict(scores, toxicity.language_thresholds(scores, labels))
 
 
 def place_pieces(documents: DataFrame) -> DataFrame:

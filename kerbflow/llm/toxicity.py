@@ -11,7 +11,7 @@ from kerbflow.llm.batches import with_text_scores
 from kerbflow.llm.convnet import ConvNet
 from kerbflow.llm.grouping import look_up
 from kerbflow.llm.training import fit_on_sample
-from kerbflow.operators.joins import broadcast_if_small
+from kerbflow.operators.joins import join_lookup
 from kerbflow.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -51,15 +51,16 @@ def with_score(documents: DataFrame, model: ConvNet) -> DataFrame:
 
 
 def language_thresholds(
-    documents: DataFrame, labels: DataFrame, model: ConvNet, default: float = DEFAULT_THRESHOLD
+    scores: DataFrame, labels: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Per ``lang``, the ``threshold`` whose mistakes on all labelled documents cost least.
 
+    ``scores`` is a stored table of ``doc_id``, ``lang`` and ``score``, so no text meets the join.
     ``default`` states the costs: it would be the best threshold if the scores were true
     probabilities. Languages with little evidence stay near it. Null is a language like any other.
     """
-    marks = broadcast_if_small(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"))
-    scored = with_score(documents.select("doc_id", "lang", "text").join(marks, "doc_id"), model)
+    marks = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    scored = join_lookup(scores.select("doc_id", "lang", "score"), marks, ["doc_id"])
     # Rejecting a clean document costs `default`; rejecting a toxic one saves the rest of 1.
     steps = scored.groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")).agg(
         F.sum(F.lit(default).cast("decimal(9,6)") - F.col("toxic")).alias("cost")
@@ -78,11 +79,11 @@ def language_thresholds(
 
 
 def with_verdict(
-    documents: DataFrame, model: ConvNet, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
+    scores: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Add ``score``, the ``threshold`` of its ``lang`` (else ``default``) and ``rejected``."""
+    """Add the ``threshold`` of each ``lang``, or else ``default``, and ``rejected``."""
     return (
-        with_score(look_up(documents.drop("threshold"), thresholds, ["lang"]), model)
+        look_up(scores.drop("threshold"), thresholds, ["lang"])
         .withColumn("threshold", F.coalesce("threshold", F.lit(default)))
         .withColumn("rejected", F.col("score") >= F.col("threshold"))
     )

@@ -98,9 +98,9 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark, net):
     table = with_clashes(documents(spark, [(n, "", lang) for n, lang in enumerate(languages)]))
     marks = labels(spark, [(n, int(languages[n] is not None)) for n in range(41)])
 
-    thresholds = toxicity.language_thresholds(table, marks, hesitant)
+    scores = toxicity.with_score(table, hesitant)
 
-    judged = toxicity.with_verdict(table, hesitant, thresholds)
+    judged = toxicity.with_verdict(scores, toxicity.language_thresholds(scores, marks))
     assert set(rows_of(judged.select("lang", "threshold", "rejected"))) == {
         ("stern", 0.12, True),
         (None, 0.3, False),
@@ -112,9 +112,10 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark, net):
 def test_without_labels_nothing_is_toxic_and_all_grades_are_alike(spark):
     nothing, some = documents(spark, []), documents(spark, [(1, "text"), (2, None)])
     model = toxicity.train(nothing, labels(spark, []))
-    thresholds = toxicity.language_thresholds(nothing, labels(spark, []), model)
-    assert toxicity.with_verdict(nothing, model, thresholds).isEmpty()
-    assert toxicity.with_verdict(some, model, thresholds).where("NOT rejected").count() == 2
+    no_scores, scores = (toxicity.with_score(table, model) for table in (nothing, some))
+    thresholds = toxicity.language_thresholds(no_scores, labels(spark, []))
+    assert toxicity.with_verdict(no_scores, thresholds).isEmpty()
+    assert toxicity.with_verdict(scores, thresholds).where("NOT rejected").count() == 2
 
     grader = quality.train(nothing, labels(spark, [], "grade"), grades=3)
     assert quality.with_grades(nothing, grader).isEmpty()

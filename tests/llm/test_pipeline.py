@@ -46,6 +46,13 @@ def test_each_stage_drops_or_repeats_just_what_it_should(spark, corpus):
     assert_packs(corpus_pipeline.run(spark, corpus), rows_of(docs.select("doc_id", "text")))
 
 
+def test_a_clean_text_stays_beside_a_toxic_one_with_the_same_id(spark, corpus):
+    clean = [(1, prose(1, 80)), (None, prose(2, 80)), (None, None)]
+    toxic = [(doc_id, f"{text} grubwump") for doc_id, text in clean[:2]]
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, clean + toxic), corpus)
+    assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(clean)
+
+
 @pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup", "mix_sources"])
 def test_a_stage_gives_the_same_with_salt_as_with_broadcasts(spark, request, name):
     rows = [(n, prose(n % 3 and n, 20), None, "hot" if n % 4 else None) for n in range(300)]
