@@ -3,10 +3,15 @@
 On unit vectors, the largest cosine is the smallest Euclidean distance, which Gaussian projections
 preserve. The index is sharded by row, not by bucket, so a crowded bucket is spread over all shards.
 Each shard answers blocks of queries, and only its best few per query leave the task.
+
+Among many shards, most hold none of a query's neighbours, and would probe far for their own best.
+So a first pass visits only the query's own buckets, and the k-th best that it finds in all shards
+together tells the second pass how far to probe.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbflow.llm.batches import prepare_workers
+from kerbflow.operators.joins import join_lookup
+from kerbflow.sources.scratch import materialize
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+# More than two machines can differ by in a cosine.
+_ROUNDING = 1e-9
 # The normal distribution function from -6 to 6, in steps of a thousandth.
 _NORMAL_CDF = np.array([math.erfc(-x / 1000 / math.sqrt(2)) / 2 for x in range(-6000, 6001)])
 
@@ -61,28 +70,41 @@ def nearest_neighbours(
     cell = ("dimensions", "shard", "block")
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        return (
-            _usable(rows)
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+
+    def searched(asked: DataFrame) -> DataFrame:
+        found = (
+            dealt(asked, "block", blocks, "shard", shards)
+            .groupBy(*cell)
+            .cogroup(dealt(_usable(vectors), "shard", shards, "block", blocks).groupBy(*cell))
+            .applyInArrow(lambda a, b: _search_shard(a, b, k, hashing), from_arrow_schema(_FOUND))
         )
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asked) or not len(stored):
-            return _FOUND.empty_table()
-        index = Index(stored["vec_id"].to_numpy(), _matrix(stored), hashing)
-        query_ids = asked["vec_id"].to_numpy()
-        ids, scores = zip(*(index.search(*query, k) for query in zip(query_ids, _matrix(asked))))
-        owners = np.repeat(query_ids, list(map(len, ids)))
-        return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+        return _ranked(found, k)
 
     prepare_workers(spark)
-    found = (
-        dealt(queries, "block", blocks, "shard", shards)
-        .groupBy(*cell)
-        .cogroup(dealt(vectors, "shard", shards, "block", blocks).groupBy(*cell))
-        .applyInArrow(search, from_arrow_schema(_FOUND))
-    )
+    kth_best = searched(_usable(queries)).where(F.col("rank") == k)
+    floors = kth_best.select("query_id", F.col("score") - _ROUNDING).toDF("vec_id", "floor")
+    return searched(join_lookup(_usable(queries), materialize(floors), ["vec_id"], "left"))
+
+
+def _search_shard(asked: pa.Table, stored: pa.Table, k: int, hashing: Hashing) -> pa.Table:
+    """The best of each query's own buckets or, once queries have a ``floor``, of all its probes."""
+    if not len(asked) or not len(stored):
+        return _FOUND.empty_table()
+    index = Index(stored["vec_id"].to_numpy(), _matrix(stored), hashing)
+    query_ids = asked["vec_id"].to_numpy()
+    if "floor" in asked.column_names:
+        floors = asked["floor"].fill_null(-math.inf).to_numpy()
+        found = map(index.search, query_ids, _matrix(asked), repeat(k), floors)
+    else:
+        found = map(index.search_own_buckets, query_ids, _matrix(asked), repeat(k))
+    ids, scores = zip(*found)
+    owners = np.repeat(query_ids, list(map(len, ids)))
+    return pa.table([owners, np.concatenate(ids), np.concatenate(scores)], schema=_FOUND)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.repartition("query_id")
@@ -118,10 +140,22 @@ class Index:
         # Per probe: the projections that cross the far border, none, or the near one.
         self._moves = np.vstack([self._steps == step for step in (-1, 0, 1)]).astype(float)
 
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` nearest candidates, probing in waves of growing size."""
-        norm = math.sqrt(np.einsum("i,i", query, query))
-        keys, margins, order = self._probes(query / norm)
+    def search_own_buckets(
+        self, own_id: int, query: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the ``k`` nearest among those that share a bucket with a query."""
+        _, home = self._locate(query)
+        rows = np.flatnonzero(self._members(home) & (self._ids != own_id))
+        return _best(self._ids[rows], self._cosines(rows, query), k)
+
+    def search(
+        self, own_id: int, query: np.ndarray, k: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the ``k`` nearest candidates, probing in waves of growing size.
+
+        The first wave is the query's own buckets. Cosines below ``floor`` are not looked for.
+        """
+        keys, margins, order = self._probes(query)
         seen = self._ids == own_id
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
         visited = 0
@@ -130,22 +164,30 @@ class Index:
             visited += len(wave)
             rows = np.flatnonzero((self._members(keys[wave]) if len(wave) else True) & ~seen)
             seen[rows] = True
-            self.compared += len(rows)
-            products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-            cosines = products / (self._norms[rows] * norm)
+            cosines = self._cosines(rows, query)
             ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
-            if len(ids) == k and self._is_enough(margins, order[:visited], scores[-1]):
+            wanted = max(floor, scores[-1]) if len(ids) == k else floor
+            if wanted > -math.inf and self._is_enough(margins, order[:visited], wanted):
                 break
-        return ids, scores
+        return ids[scores >= floor], scores[scores >= floor]
+
+    def _cosines(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        self.compared += len(rows)
+        products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
+        return products / (self._norms[rows] * _norm(query))
+
+    def _locate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a query lies inside each of its cells, and the key of its own bucket per table."""
+        cells, inside = np.divmod(self._directions @ (query / _norm(query)) + self._shifts, 1)
+        return inside, (cells.astype(np.int64) * self._factors).sum(axis=1) + self._salts
 
-    def _probes(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _probes(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of all perturbed buckets, the margins to the nearer borders, and the best order.
 
         A bucket is the more likely to hold a neighbour, the smaller the sum of the squared
         distances to the borders that one crosses to reach it.
         """
-        cells, inside = np.divmod(self._directions @ unit + self._shifts, 1)
-        home = (cells.astype(np.int64) * self._factors).sum(axis=1) + self._salts
+        inside, home = self._locate(query)
         margins = np.minimum(inside, 1 - inside)
         by_margin = margins.argsort(axis=1)
         margins = np.take_along_axis(margins, by_margin, 1)
@@ -199,6 +241,10 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
         count *= 2
 
 
+def _norm(vector: np.ndarray) -> float:
+    return math.sqrt(np.einsum("i,i", vector, vector))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     has_direction = finite & F.exists("embedding", lambda x: x != 0)

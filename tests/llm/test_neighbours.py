@@ -58,6 +58,20 @@ def test_clustered_vectors_need_few_comparisons():
     assert index.compared < 0.1 * len(found) * len(points)
 
 
+def test_given_a_floor_a_shard_probes_no_further_than_if_it_held_the_neighbours():
+    random = np.random.default_rng(3)
+    query, strangers = random.normal(size=64), random.normal(size=(5000, 64))
+    near = query + random.normal(0, 0.5, (5, 64))
+    whole = Index(np.arange(5005), np.vstack([strangers, near]), Hashing())
+    alone, informed = (Index(np.arange(5000), strangers, Hashing()) for _ in range(2))
+
+    ids, scores = whole.search(-1, query, 5)
+
+    assert set(ids) == set(range(5000, 5005)) and len(alone.search(-1, query, 5)[0]) == 5
+    assert len(informed.search(-1, query, 5, floor=scores[-1])[0]) == 0
+    assert informed.compared < whole.compared < alone.compared
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [
         (0, [1.0, 0.0]),
