@@ -122,6 +122,7 @@ class Index:
         self.compared = 0
         self._ids, self._vectors, self._hashing = ids, vectors, hashing
         self._norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self._units = (vectors / self._norms[:, None]).astype(np.float32)
         random = np.random.default_rng(hashing.seed)
         shape = (hashing.tables, hashing.projections)
         self._directions = random.normal(size=(*shape, vectors.shape[1])) / hashing.width
@@ -146,7 +147,7 @@ class Index:
         """The ids and cosines of the ``k`` nearest among those that share a bucket with a query."""
         _, home = self._locate(query)
         rows = np.flatnonzero(self._members(home) & (self._ids != own_id))
-        return _best(self._ids[rows], self._cosines(rows, query), k)
+        return _best(*self._compare(rows, query, -math.inf), k)
 
     def search(
         self, own_id: int, query: np.ndarray, k: int, floor: float = -math.inf
@@ -158,23 +159,35 @@ class Index:
         keys, margins, order = self._probes(query)
         seen = self._ids == own_id
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        visited = 0
+        visited, wanted = 0, floor
         while not seen.all():
             wave = order[visited : visited + max(visited // 2, self._hashing.tables)]
             visited += len(wave)
             rows = np.flatnonzero((self._members(keys[wave]) if len(wave) else True) & ~seen)
             seen[rows] = True
-            cosines = self._cosines(rows, query)
-            ids, scores = _best(np.append(ids, self._ids[rows]), np.append(scores, cosines), k)
+            met, cosines = self._compare(rows, query, wanted)
+            if len(met):
+                ids, scores = _best(np.append(ids, met), np.append(scores, cosines), k)
             wanted = max(floor, scores[-1]) if len(ids) == k else floor
             if wanted > -math.inf and self._is_enough(margins, order[:visited], wanted):
                 break
         return ids[scores >= floor], scores[scores >= floor]
 
-    def _cosines(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    def _compare(
+        self, rows: np.ndarray, query: np.ndarray, wanted: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact cosines of those ``rows`` that may reach the cosine ``wanted``.
+
+        Single precision rules out the others first, allowing for its greatest possible error.
+        """
         self.compared += len(rows)
+        norm, error = _norm(query), (len(query) + 2) * np.finfo(np.float32).eps
+        if wanted > -math.inf:
+            unit = (query / norm).astype(np.float32)
+            rough = np.einsum("ij,j->i", self._units.take(rows, axis=0), unit)
+            rows = rows[rough >= wanted - error]
         products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-        return products / (self._norms[rows] * _norm(query))
+        return self._ids[rows], products / (self._norms[rows] * norm)
 
     def _locate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where a query lies inside each of its cells, and the key of its own bucket per table."""

@@ -72,6 +72,16 @@ def test_given_a_floor_a_shard_probes_no_further_than_if_it_held_the_neighbours(
     assert informed.compared < whole.compared < alone.compared
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    random = np.random.default_rng(4)
+    query = random.normal(size=64)
+    points = query + random.normal(0, 1e-4, (500, 64))
+    cosines = points @ query / np.linalg.norm(points, axis=1) / np.linalg.norm(query)
+    index = Index(np.arange(500), points, Hashing())
+    found, _ = index.search(-1, query, 5, floor=np.median(cosines))
+    assert found.tolist() == np.argsort(-cosines)[:5].tolist()
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [
         (0, [1.0, 0.0]),
