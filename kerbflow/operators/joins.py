@@ -54,10 +54,10 @@ def balanced_sides(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The sides of a `join_lookup`, and the added columns on which they must match beside ``keys``.
 
-    A small lookup is broadcast. For a large one, an extra scan of the keys of ``rows`` finds the hot
-    ones. Their rows are dealt to several salts, and their lookup rows are copied to each. A salt is
-    a hash of the row, so a repeated task deals alike. Rows that are equal throughout share a salt;
-    those are left to adaptive execution.
+    A small lookup is broadcast. For a large one, an extra scan of the keys of ``rows`` finds the
+    hot ones. Their rows are dealt to several salts, and their lookup rows are copied to each. A
+    salt is a hash of the row, so a repeated task deals alike. Rows that are equal throughout share
+    a salt; those are left to adaptive execution.
     """
     if is_small(lookup):
         return rows, F.broadcast(lookup), []
