@@ -8,6 +8,7 @@ collide, a mask gives the hash of its suffix and a shift that of its context.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices, with_text_scores
@@ -31,9 +32,13 @@ _SCORING_BYTES = 2**21
 _CLASSES_PER_HALVING = 16
 _CALIBRATION_FOLDS = 10
 _MIN_CALIBRATION_TEXTS = 20
+# Models are known by the fold that they leave out.
+_NO_FOLD = -1
+_LEVEL = ("fold", "lang", "order")
 _COUNTS = pa.schema(
-    [("lang", pa.string()), ("reserved", pa.bool_()), ("gram", pa.int64()), ("count", pa.int64())]
+    [("lang", pa.string()), ("fold", pa.int32()), ("gram", pa.int64()), ("count", pa.int64())]
 )
+_SCORES = pa.schema([("lang", pa.string()), ("cross_entropy", pa.float64())])
 _PREDICTIONS = pa.schema(
     [
         ("lang_pred", pa.string()),
@@ -115,32 +120,27 @@ def train(
     The models go to every task, so they store at most ``max_ngrams`` n-grams together, those most
     frequent in their language. Any others still count, and leave their mass to the lower orders.
 
-    For rejection, a tenth of the texts is scored by models of the other nine tenths, and each
-    language's limit rejects ``rejection_rate`` of its own. A language with too few has no limit.
-    Texts without a letter are ignored, and repeated rows count each time.
+    For rejection, the texts are dealt to ten folds and each is scored by models of the other nine.
+    A language's limit rejects ``rejection_rate`` of its own texts; one with too few gets a limit
+    pooled over all languages. Texts without a letter are ignored; repeated rows count each time.
     """
-    reserved = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
+    fold = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS).cast("int")
     texts = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = texts.select("lang", reserved.alias("reserved"), "text")
+    texts = texts.select("lang", fold.alias("fold"), "text")
+    outside = (F.sum(F.when(F.col("fold") != n, F.col("count"))) for n in range(_CALIBRATION_FOLDS))
     counts = map_batches(texts, _count_grams, _COUNTS).groupBy("lang", "gram")
     counts = materialize(
-        counts.agg(
-            F.sum("count").alias("count"),
-            F.sum(F.when(~F.col("reserved"), F.col("count"))).alias("unreserved"),
-        )
+        counts.agg(F.sum("count").alias("count"), F.array(*outside).alias("outside"))
     )
-    models = _estimate(counts.select("lang", "gram", "count"), max_ngrams)
-    unreserved = counts.select("lang", "gram", F.col("unreserved").alias("count")).dropna()
-    trial = _estimate(unreserved, max_ngrams)
+    whole = _estimate(counts.withColumn("fold", F.lit(_NO_FOLD)), max_ngrams)
+    by_fold = counts.select("lang", "gram", F.posexplode("outside").alias("fold", "count"))
+    trials = _estimate(by_fold.dropna(), max_ngrams)
     release(counts)
-    limits = (
-        identify(texts.where("reserved"), trial)
-        .groupBy("lang")
-        # Rounding bounds the number of distinct values that the exact percentile keeps.
-        .agg(F.percentile(F.round("cross_entropy", 3), 1 - rejection_rate), F.count("*").alias("n"))
-        .where((F.col("n") >= _MIN_CALIBRATION_TEXTS) & F.col("lang").isin(*trial.levels))
-    )
-    return replace(models, limits=dict(limits.drop("n").collect()))
+    models = whole.get(_NO_FOLD, LanguageModels({}))
+    scores = _calibration_scores(texts, trials)
+    limits = _limits(scores, list(models.levels), rejection_rate)
+    release(scores)
+    return replace(models, limits=limits)
 
 
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
@@ -158,6 +158,10 @@ def _mask(order: int) -> int:
     return -1 if order * _UNIT_BITS == 64 else 2 ** (order * _UNIT_BITS) - 1
 
 
+def _suffix(order: int) -> Column:
+    return F.col("gram").bitwiseAND(_mask(order))
+
+
 @cache
 def _folding() -> np.ndarray:
     """Maps each UTF-16 unit to lower case, every digit to 0 and all white space to a space."""
@@ -179,52 +183,118 @@ def _count_grams(batches: Batches) -> Batches:
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             groups = defaultdict(list)
-            for lang, reserved, text in zip(*batch[part].to_pydict().values()):
-                groups[lang, reserved].append(text)
+            for lang, fold, text in zip(*batch[part].to_pydict().values()):
+                groups[lang, fold].append(text)
             for group, texts in groups.items():
                 grams, counts = pc.value_counts(_grams(texts)[0]).flatten()
                 keys = [pa.repeat(key, len(grams)) for key in group]
                 yield pa.record_batch([*keys, grams, counts], schema=_COUNTS)
 
 
-def _estimate(counts: DataFrame, max_ngrams: int) -> LanguageModels:
-    """Smoothed models from the ``count`` of each ``lang``'s highest-order ``gram``."""
+def _estimate(counts: DataFrame, max_ngrams: int) -> dict[int, LanguageModels]:
+    """Each ``fold``'s models, from the ``count`` of each ``lang``'s highest-order ``gram``."""
     # Below the highest order, an n-gram counts the distinct characters seen before it.
-    level = counts.select("lang", "gram", "count", F.col("count").alias("occurrences"))
+    level = counts.select("fold", "lang", "gram", "count", F.col("count").alias("occurrences"))
     levels = level.withColumn("order", F.lit(ORDER))
     for order in range(ORDER - 1, 0, -1):
-        level = level.groupBy("lang", F.col("gram").bitwiseAND(_mask(order)).alias("gram")).agg(
+        level = level.groupBy("fold", "lang", _suffix(order).alias("gram")).agg(
             F.count("*").alias("count"), F.sum("occurrences").alias("occurrences")
         )
         levels = levels.union(level.withColumn("order", F.lit(order)))
     levels = materialize(levels)
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
     discounts = materialize(
-        levels.groupBy("lang", "order").agg(
+        levels.groupBy(*_LEVEL).agg(
             (once / (once + 2 * twice)).alias("discount"), F.sum("occurrences").alias("characters")
         )
     )
     # A context has at most one row per UTF-16 unit.
-    context = Window.partitionBy("lang", "order", F.shiftright("gram", _UNIT_BITS))
+    context = Window.partitionBy(*_LEVEL, F.shiftright("gram", _UNIT_BITS))
     weight = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
     rarity = F.floor(_CLASSES_PER_HALVING * F.log2(F.col("characters") / F.col("occurrences")))
     weighted = materialize(
-        look_up(levels, discounts, ["lang", "order"]).select(
-            "lang", "order", "gram", weight.alias("weight"), rarity.alias("rarity")
+        look_up(levels, discounts, _LEVEL).select(
+            *_LEVEL, "gram", weight.alias("weight"), rarity.alias("rarity")
         )
     )
-    # Classes of rarity are stored whole, from the commonest on, for as long as they fit.
-    classes = np.array(sorted(weighted.groupBy("rarity").count().collect())).reshape(-1, 2)
-    fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
-    stored = weighted.where(F.col("rarity").isin(fitting)).drop("rarity").toArrow().sort_by("gram")
+    languages = dict(discounts.groupBy("fold").agg(F.collect_set("lang")).collect())
+    models = {}
+    for fold, names in languages.items():
+        rows = weighted.where(F.col("fold") == fold)
+        # Classes of rarity are stored whole, from the commonest on, for as long as they fit.
+        classes = np.array(sorted(rows.groupBy("rarity").count().collect())).reshape(-1, 2)
+        fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
+        models[fold] = LanguageModels(_collect(rows.where(F.col("rarity").isin(fitting)), names))
     release(levels, discounts, weighted)
+    return models
+
+
+def _collect(weighted: DataFrame, languages: list[str]) -> dict[str, list[Level]]:
+    table = weighted.select("lang", "order", "gram", "weight").toArrow().sort_by("gram")
 
     def of(lang: str, order: int) -> Level:
-        rows = stored.filter((pc.field("lang") == lang) & (pc.field("order") == order))
+        rows = table.filter((pc.field("lang") == lang) & (pc.field("order") == order))
         grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
         contexts, members = np.unique(grams >> _UNIT_BITS, return_inverse=True)
         backoffs = 1 - np.bincount(members, weights)
         return Level(HashArray(grams, weights), HashArray(contexts, backoffs))
 
-    languages = sorted(stored["lang"].unique().to_pylist())
-    return LanguageModels({lang: [of(lang, n + 1) for n in range(ORDER)] for lang in languages})
+    return {lang: [of(lang, n + 1) for n in range(ORDER)] for lang in sorted(languages)}
+
+
+def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of bounded size whose texts are all of one fold."""
+    for batch in batches:
+        for fold in batch["fold"].unique():
+            rows = batch.filter(pc.equal(batch["fold"], fold))
+            for part in slices(rows["text"], _SCORING_BYTES):
+                yield fold.as_py(), rows[part]
+
+
+def _calibration_scores(texts: DataFrame, trials: dict[int, LanguageModels]) -> DataFrame:
+    """How many ``texts`` of each ``lang`` need so many ``bits`` a character, when left out."""
+
+    def score(batches: Batches) -> Batches:
+        for fold, rows in _by_fold(batches):
+            least = trials[fold].cross_entropies(rows["text"].to_pylist()).min(axis=1)
+            yield pa.record_batch([rows["lang"], least], schema=_SCORES)
+
+    # A language that lies in a single fold has no model to be measured against.
+    modelled = F.lit(False)
+    for fold, models in trials.items():
+        modelled |= (F.col("fold") == fold) & F.col("lang").isin(*models.levels)
+    scores = map_batches(texts.where(modelled), score, _SCORES)
+    # Rounding bounds the number of distinct values that an exact percentile keeps.
+    bits = F.round("cross_entropy", 3).alias("bits")
+    return materialize(scores.groupBy("lang", bits).agg(F.count("*").alias("texts")))
+
+
+def _limits(scores: DataFrame, languages: list[str], rejection_rate: float) -> dict[str, float]:
+    """A finite limit for every language.
+
+    A few scores tell a language's median and spread but not its tail. Its margin above the median
+    is then pooled over all texts, in bits or in spreads, whichever is wider. A language without
+    scores takes the limit of all texts together, or else the cost of guessing each character.
+    """
+
+    def quantile(value: Column, share: float = 1 - rejection_rate) -> Column:
+        return F.percentile(value, share, F.col("texts"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("texts")) / F.sum("texts")
+
+    bits = F.col("bits")
+    own = scores.groupBy("lang").agg(
+        F.sum("texts").alias("scored"),
+        quantile(bits, 0.5).alias("median"),
+        F.sqrt(F.abs(mean(bits**2) - mean(bits) ** 2)).alias("spread"),
+        quantile(bits).alias("limit"),
+    )
+    excess = bits - F.col("median")
+    tails = map(quantile, (bits, excess, F.try_divide(excess, "spread")))
+    pooled, in_bits, in_spreads = scores.join(F.broadcast(own), "lang").agg(*tails).first()
+    limits = dict.fromkeys(languages, float(_UNIT_BITS) if pooled is None else pooled)
+    for lang, scored, median, spread, limit in own.collect():
+        margin = max(in_bits, (in_spreads or 0) * spread)
+        limits[lang] = limit if scored >= _MIN_CALIBRATION_TEXTS else median + margin
+    return limits

@@ -63,6 +63,39 @@ def test_known_languages_are_accepted_and_a_strange_one_is_not(spark, models):
     assert not any(row.accepted for row in found if row.lang == "strange")
 
 
+def test_rare_languages_reject_strange_texts_and_accept_their_own(spark):
+    alphabets = {**ALPHABETS, "dd": "абвгдежз"}
+    sizes = {"aa": 400, "bb": 60, "cc": 8, "dd": 1}
+    rows = [(n, prose(n, 40, alphabets[lang]), lang) for lang in sizes for n in range(sizes[lang])]
+    model = language.train(documents(spark, rows))
+    # Made up for the test: strange texts mix a language's letters with some that none has.
+    probes = [
+        (n, prose(n, 40, alphabets[lang] + added), lang, kind)
+        for lang in sizes
+        for kind, added in (("own", ""), ("strange", "vwxyz"))
+        for n in range(500, 530)
+    ]
+
+    found = language.identify(documents(spark, probes), model).collect()
+
+    assert {row.lang_pred for row in found if row.source == "strange"} == set(sizes)
+    assert sum(row.accepted for row in found if row.source == "strange") == 0
+    for lang in ALPHABETS:
+        assert np.mean([r.accepted for r in found if (r.lang, r.source) == (lang, "own")]) > 0.8
+
+
+def test_the_limit_comes_from_every_text_scored_without_its_fold(spark):
+    table = documents(spark, [(n, prose(n % 24, 8), "aa") for n in range(30)])
+    folds = table.selectExpr("text", "pmod(xxhash64(text), 10)").collect()
+    entropies = []
+    for text, fold in folds:
+        counts = Counter(gram for other, at in folds if at != fold for gram in four_grams(other))
+        bits = [-np.log2(plain_probability(counts, gram)) for gram in four_grams(text)]
+        entropies.append(round(np.mean(bits), 3))
+    limits = language.train(table, rejection_rate=0.25).limits
+    assert limits == pytest.approx({"aa": np.quantile(entropies, 0.75)})
+
+
 def test_odd_texts(spark, models):
     late = prose(0, 50) + " " + prose(0, 200_000, ALPHABETS["bb"])
     rows = [*enumerate([None, "", " 12 ½ 😀 _", "δ", late]), (3, "δ"), (None, "rose")]
