@@ -5,12 +5,15 @@ Spark counts the n-grams of all training texts and derives the smoothed weights
 
 Characters are UTF-16 units. An n-gram's 64-bit hash is its units side by side, so hashes never
 collide, a mask gives the hash of its suffix and a shift that of its context.
+
+Models of any size are kept whole. Tasks get the commonest contexts, with all their n-grams, and the
+other n-grams of a text are counted and joined to the stored weights.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
-from functools import cache
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices, with_text_scores
 from kerbflow.llm.grouping import look_up
+from kerbflow.operators.joins import join_lookup, unused_name
 from kerbflow.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
@@ -38,7 +42,20 @@ _LEVEL = ("fold", "lang", "order")
 _COUNTS = pa.schema(
     [("lang", pa.string()), ("fold", pa.int32()), ("gram", pa.int64()), ("count", pa.int64())]
 )
-_SCORES = pa.schema([("lang", pa.string()), ("cross_entropy", pa.float64())])
+_TEXT = ("fold", "lang", "digest")
+_PARTS = pa.schema(
+    [
+        ("fold", pa.int32()),
+        ("lang", pa.string()),
+        ("digest", pa.binary()),
+        ("characters", pa.int64()),
+        ("lettered", pa.bool_()),
+        ("length", pa.int64()),
+        ("bits", pa.list_(pa.float64())),
+        ("grams", pa.list_(pa.int64())),
+        ("counts", pa.list_(pa.int64())),
+    ]
+)
 _PREDICTIONS = pa.schema(
     [
         ("lang_pred", pa.string()),
@@ -71,13 +88,18 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Per language, its levels from unigrams up, and the cross-entropy above which it rejects."""
+    """Per language, its levels from unigrams up, and the cross-entropy above which it rejects.
+
+    If the models are too large for memory, ``levels`` has only the commonest contexts, ``stored``
+    is a scratch table of all n-grams, and texts are scored by `identify` in the same session.
+    """
 
     levels: dict[str, list[Level]]
     limits: dict[str, float] = field(default_factory=dict)
+    stored: DataFrame | None = None
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Per language, the probability of each n-gram's last character after the others."""
+        """Per language, the probability that ``levels`` give each n-gram's last character."""
         chain = []
         for order in range(ORDER, 0, -1):
             grams, places = np.unique(grams & _mask(order), return_inverse=True)
@@ -93,32 +115,57 @@ class LanguageModels:
 
     def cross_entropies(self, texts: list[str]) -> np.ndarray:
         """Bits per character, by text and language."""
-        grams, lengths = _grams(texts)
-        coded = pa.array(grams).dictionary_encode()
-        places, starts = coded.indices.to_numpy().astype(np.intp), offsets_of(lengths)[:-1]
-        bits = -np.log2(self.probabilities(coded.dictionary.to_numpy()))
-        return np.array([np.add.reduceat(row.take(places), starts) / lengths for row in bits]).T
+        if self.stored is not None:
+            raise ValueError("these models are not wholly in memory; score texts with identify")
+        distinct, places, offsets = _coded_grams(texts)
+        bits = -np.log2(self.probabilities(distinct))
+        return _totals(bits, places, offsets) / np.diff(offsets)[:, None]
 
     def predict(self, texts: list[str]) -> list:
         """The columns that `identify` adds."""
-        known = np.array([bool(self.levels) and any(map(str.isalpha, text)) for text in texts])
+        known = _lettered(texts) & bool(self.levels)
         entropies = self.cross_entropies(texts) if known.any() else np.zeros((len(texts), 1))
+        return self._decide(entropies, np.array(list(map(len, texts))), known)
+
+    def _decide(self, entropies: np.ndarray, characters: np.ndarray, known: np.ndarray) -> list:
         best, least = entropies.argmin(axis=1), entropies.min(axis=1)
         names = np.array([*self.levels, UNDETERMINED], object)[np.where(known, best, -1)]
         # Characters are far from independent, so evidence grows with the root of their number.
-        evidence = np.sqrt([[len(text)] for text in texts])
+        evidence = np.sqrt(characters)[:, None]
         posterior = 1 / np.exp2((least[:, None] - entropies) * evidence).sum(axis=1)
         accepted = known & (least <= [self.limits.get(name, np.inf) for name in names])
         return [names, posterior * known, pa.array(least, mask=~known), accepted]
 
+    @cached_property
+    def _contexts(self) -> HashArray:
+        keys = np.unique(np.concatenate([own[-1].backoffs.keys for own in self.levels.values()]))
+        return HashArray(keys, np.ones(len(keys), bool))
+
+    def _parts(self, texts: list[str], whole: bool) -> list:
+        """Per text: its n-grams' number, the bits of those in memory, and the others, counted."""
+        distinct, places, offsets = _coded_grams(texts)
+        held = self._contexts.get(distinct >> _UNIT_BITS, whole)
+        bits = np.zeros((len(self.levels), len(distinct)))
+        bits[:, held] = -np.log2(self.probabilities(distinct[held]))
+        missing = np.flatnonzero((~held).take(places))
+        owners = offsets.searchsorted(missing, "right") - 1
+        pairs, counts = np.unique(owners * len(distinct) + places[missing], return_counts=True)
+        starts = pairs.searchsorted(np.arange(len(offsets)) * len(distinct)).astype(np.int32)
+        return [
+            np.diff(offsets),
+            _totals(bits, places, offsets).tolist(),
+            pa.ListArray.from_arrays(starts, distinct[pairs % len(distinct)]),
+            pa.ListArray.from_arrays(starts, counts),
+        ]
+
 
 def train(
     documents: DataFrame, rejection_rate: float = 0.01, max_ngrams: int = 2_000_000
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every document whose ``lang`` is not null.
 
-    The models go to every task, so they store at most ``max_ngrams`` n-grams together, those most
-    frequent in their language. Any others still count, and leave their mass to the lower orders.
+    At most ``max_ngrams`` n-grams go to every task, and the others stay in Spark. That bounds
+    memory and changes no score.
 
     For rejection, the texts are dealt to ten folds and each is scored by models of the other nine.
     A language's limit rejects ``rejection_rate`` of its own texts; one with too few gets a limit
@@ -139,7 +186,7 @@ def train(
     models = whole.get(_NO_FOLD, LanguageModels({}))
     scores = _calibration_scores(texts, trials)
     limits = _limits(scores, list(models.levels), rejection_rate)
-    release(scores)
+    release(scores, *{trial.stored for trial in trials.values()} - {None})
     return replace(models, limits=limits)
 
 
@@ -150,7 +197,30 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
     language worse than that language's limit keeps the prediction, but is not accepted. If a text
     is null or has no letter, or nothing was learned, it is ``und`` with score 0, and not accepted.
     """
-    return with_text_scores(documents, models.predict, _PREDICTIONS, _SCORING_BYTES)
+    if models.stored is None:
+        return with_text_scores(documents, models.predict, _PREDICTIONS, _SCORING_BYTES)
+
+    judge = LanguageModels({lang: [] for lang in models.levels}, models.limits)
+    schema = pa.schema([("digest", pa.binary()), ("found", pa.struct(_PREDICTIONS))])
+
+    def decide(batches: Batches) -> Batches:
+        for batch in batches:
+            entropies = batch["entropies"].flatten().to_numpy().reshape(-1, len(judge.levels))
+            known = batch["lettered"].to_numpy(zero_copy_only=False)
+            columns = judge._decide(entropies, batch["characters"].to_numpy(), known)
+            verdicts = pa.record_batch(columns, schema=_PREDICTIONS).to_struct_array()
+            yield pa.record_batch([batch["digest"], verdicts], schema=schema)
+
+    unlabelled = {"fold": F.lit(_NO_FOLD), "lang": F.lit(UNDETERMINED)}
+    scored = _entropies(documents.select("text").withColumns(unlabelled), {_NO_FOLD: models})
+    digest, found = (unused_name(name, documents) for name in schema.names)
+    predictions = materialize(map_batches(scored, decide, schema).toDF(digest, found))
+    release(scored)
+    return (
+        look_up(documents.withColumn(digest, _digest()), predictions, [digest])
+        .withColumns({name: F.col(found)[name] for name in _PREDICTIONS.names})
+        .drop(digest, found)
+    )
 
 
 def _mask(order: int) -> int:
@@ -162,6 +232,14 @@ def _suffix(order: int) -> Column:
     return F.col("gram").bitwiseAND(_mask(order))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+
+
+def _lettered(texts: list[str]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text)) for text in texts], bool)
+
+
 @cache
 def _folding() -> np.ndarray:
     """Maps each UTF-16 unit to lower case, every digit to 0 and all white space to a space."""
@@ -179,6 +257,19 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return overlapping.astype(np.int64), np.array([len(text) // 2 for text in encoded])
 
 
+def _coded_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, each occurrence's place among them, and the texts' offsets."""
+    grams, lengths = _grams(texts)
+    coded = pa.array(grams).dictionary_encode()
+    places = coded.indices.to_numpy().astype(np.intp)
+    return coded.dictionary.to_numpy(), places, offsets_of(lengths)
+
+
+def _totals(bits: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bits by text and language, from bits by language and distinct n-gram."""
+    return np.array([np.add.reduceat(row.take(places), offsets[:-1]) for row in bits]).T
+
+
 def _count_grams(batches: Batches) -> Batches:
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
@@ -208,40 +299,93 @@ def _estimate(counts: DataFrame, max_ngrams: int) -> dict[int, LanguageModels]:
             (once / (once + 2 * twice)).alias("discount"), F.sum("occurrences").alias("characters")
         )
     )
-    # A context has at most one row per UTF-16 unit.
-    context = Window.partitionBy(*_LEVEL, F.shiftright("gram", _UNIT_BITS))
-    weight = (F.col("count") - F.col("discount")) / F.sum("count").over(context)
-    rarity = F.floor(_CLASSES_PER_HALVING * F.log2(F.col("characters") / F.col("occurrences")))
+    # A context has at most one row per UTF-16 unit and language.
+    shared = ("fold", "order", "context")
+    context = Window.partitionBy(*shared, "lang")
+    total, occurrences = (F.sum(name).over(context) for name in ("count", "occurrences"))
+    rarity = F.floor(_CLASSES_PER_HALVING * F.log2(F.col("characters") / occurrences))
     weighted = materialize(
-        look_up(levels, discounts, _LEVEL).select(
-            *_LEVEL, "gram", weight.alias("weight"), rarity.alias("rarity")
+        look_up(levels, discounts, _LEVEL)
+        .withColumn("context", F.shiftright("gram", _UNIT_BITS))
+        .repartition(*shared)
+        .select(
+            *_LEVEL,
+            "gram",
+            "context",
+            ((F.col("count") - F.col("discount")) / total).alias("weight"),
+            (F.col("discount") * F.count("*").over(context) / total).alias("backoff"),
+            rarity.alias("rarity"),
         )
+        # A context goes to tasks for all languages or none, and never without its suffixes.
+        .withColumn("rarity", F.min("rarity").over(Window.partitionBy(*shared)))
     )
-    languages = dict(discounts.groupBy("fold").agg(F.collect_set("lang")).collect())
-    models = {}
-    for fold, names in languages.items():
-        rows = weighted.where(F.col("fold") == fold)
-        # Classes of rarity are stored whole, from the commonest on, for as long as they fit.
-        classes = np.array(sorted(rows.groupBy("rarity").count().collect())).reshape(-1, 2)
-        fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
-        models[fold] = LanguageModels(_collect(rows.where(F.col("rarity").isin(fitting)), names))
-    release(levels, discounts, weighted)
+    # Classes of rarity go to tasks whole, from the commonest on, for as long as they fit.
+    classes = np.array(sorted(weighted.groupBy("rarity").count().collect())).reshape(-1, 2)
+    fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
+    common = weighted.where(F.col("rarity").isin(fitting))
+    stored = weighted if len(fitting) < len(classes) else None
+    models = {
+        fold: LanguageModels(_collect(common.where(F.col("fold") == fold), names), stored=stored)
+        for fold, names in discounts.groupBy("fold").agg(F.collect_set("lang")).collect()
+    }
+    release(levels, discounts)
+    if stored is None:
+        release(weighted)
     return models
 
 
 def _collect(weighted: DataFrame, languages: list[str]) -> dict[str, list[Level]]:
-    table = weighted.select("lang", "order", "gram", "weight").toArrow().sort_by("gram")
+    table = weighted.select("lang", "order", "gram", "weight", "backoff").toArrow().sort_by("gram")
 
     def of(lang: str, order: int) -> Level:
         rows = table.filter((pc.field("lang") == lang) & (pc.field("order") == order))
         grams, weights = rows["gram"].to_numpy(), rows["weight"].to_numpy()
-        contexts, members = np.unique(grams >> _UNIT_BITS, return_inverse=True)
-        backoffs = 1 - np.bincount(members, weights)
+        contexts, firsts = np.unique(grams >> _UNIT_BITS, return_index=True)
+        backoffs = rows["backoff"].to_numpy()[firsts]
         return Level(HashArray(grams, weights), HashArray(contexts, backoffs))
 
     return {lang: [of(lang, n + 1) for n in range(ORDER)] for lang in sorted(languages)}
 
 
+def _stored_bits(grams: DataFrame, stored: DataFrame) -> DataFrame:
+    """A scratch table of each distinct ``fold`` and ``gram``, with its ``bits`` by language."""
+    suffixes = (
+        F.struct(F.lit(order).alias("order"), _suffix(order).alias("gram"))
+        for order in range(1, ORDER + 1)
+    )
+    languages = stored.where(F.col("order") == 1).select("fold", "lang").distinct()
+    backoffs = stored.groupBy(*_LEVEL, "context").agg(F.first("backoff").alias("backoff"))
+    terms = materialize(
+        grams.select("fold", F.inline(F.array(*suffixes)))
+        .distinct()
+        .withColumn("context", F.shiftright("gram", _UNIT_BITS))
+        .join(F.broadcast(languages), "fold")
+        .join(stored.select(*_LEVEL, "gram", "weight"), [*_LEVEL, "gram"], "left")
+        .join(backoffs, [*_LEVEL, "context"], "left")
+        .fillna({"weight": 0.0, "backoff": 1.0})
+        .groupBy("fold", "order", "gram")
+        .agg(F.sort_array(F.collect_list(F.struct("lang", "weight", "backoff"))).alias("terms"))
+    )
+
+    def interpolate(term: Column, lower: Column | float) -> Column:
+        return term.weight + term.backoff * lower
+
+    first = F.transform("terms", lambda term: interpolate(term, 1 / 2**_UNIT_BITS))
+    level = terms.where(F.col("order") == 1).select("fold", "gram", first.alias("chances"))
+    for order in range(2, ORDER + 1):
+        # A suffix has at most one row per UTF-16 unit.
+        level = (
+            terms.where(F.col("order") == order)
+            .withColumn("suffix", _suffix(order - 1))
+            .join(level.withColumnRenamed("gram", "suffix"), ["fold", "suffix"])
+            .select("fold", "gram", F.zip_with("terms", "chances", interpolate).alias("chances"))
+        )
+    bits = F.transform("chances", lambda chance: -F.log2(chance))
+    result = materialize(level.select("fold", "gram", bits.alias("bits")))
+    release(terms)
+    return result
+
+
 def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices of bounded size whose texts are all of one fold."""
     for batch in batches:
@@ -251,22 +395,57 @@ def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
                 yield fold.as_py(), rows[part]
 
 
-def _calibration_scores(texts: DataFrame, trials: dict[int, LanguageModels]) -> DataFrame:
-    """How many ``texts`` of each ``lang`` need so many ``bits`` a character, when left out."""
+def _entropies(texts: DataFrame, models: dict[int, LanguageModels]) -> DataFrame:
+    """A scratch table of the distinct texts, with their ``copies`` and ``entropies`` by language.
+
+    Each text is scored by the models of its ``fold``, which all come from one `_estimate`.
+    """
+    stored = next((own.stored for own in models.values()), None)
+    whole = stored is None
+    shipped = {fold: replace(own, stored=None) for fold, own in models.items()}
 
     def score(batches: Batches) -> Batches:
         for fold, rows in _by_fold(batches):
-            least = trials[fold].cross_entropies(rows["text"].to_pylist()).min(axis=1)
-            yield pa.record_batch([rows["lang"], least], schema=_SCORES)
+            part = rows["text"].fill_null("").to_pylist()
+            about = [*rows.select(_TEXT).columns, list(map(len, part)), _lettered(part)]
+            yield pa.record_batch([*about, *shipped[fold]._parts(part, whole)], schema=_PARTS)
+
+    # Copies collapse here, so that they count once in the sums and make no key hot.
+    values = (F.first(name).alias(name) for name in _PARTS.names if name not in _TEXT)
+    parts = map_batches(texts.withColumn("digest", _digest()), score, _PARTS).groupBy(*_TEXT)
+    parts = materialize(parts.agg(F.count("*").alias("copies"), *values))
+    bits, used = F.col("bits"), [parts]
+    if not whole:
+        pairs = F.inline(F.arrays_zip("grams", "counts")).alias("gram", "count")
+        missing = parts.select(*_TEXT, pairs)
+        costs = _stored_bits(missing, stored)
+        width = max(len(own.levels) for own in models.values())
+        # All languages are summed in the same order, which keeps ties exact.
+        sums = F.array(*(F.sum(F.col("count") * F.get("bits", n)) for n in range(width)))
+        rest = materialize(
+            join_lookup(missing, costs, ["fold", "gram"]).groupBy(*_TEXT).agg(sums.alias("rest"))
+        )
+        parts = join_lookup(parts.drop("grams", "counts"), rest, _TEXT, "left")
+        bits = F.transform("bits", lambda held, n: held + F.coalesce(F.get("rest", n), F.lit(0)))
+        used += [costs, rest]
+    entropies = F.transform(bits, lambda total: total / F.col("length")).alias("entropies")
+    result = materialize(parts.select(*_TEXT, "copies", "characters", "lettered", entropies))
+    release(*used)
+    return result
 
+
+def _calibration_scores(texts: DataFrame, trials: dict[int, LanguageModels]) -> DataFrame:
+    """How many ``texts`` of each ``lang`` need so many ``bits`` a character, when left out."""
     # A language that lies in a single fold has no model to be measured against.
     modelled = F.lit(False)
     for fold, models in trials.items():
         modelled |= (F.col("fold") == fold) & F.col("lang").isin(*models.levels)
-    scores = map_batches(texts.where(modelled), score, _SCORES)
+    scored = _entropies(texts.where(modelled), trials)
     # Rounding bounds the number of distinct values that an exact percentile keeps.
-    bits = F.round("cross_entropy", 3).alias("bits")
-    return materialize(scores.groupBy("lang", bits).agg(F.count("*").alias("texts")))
+    bits = F.round(F.array_min("entropies"), 3).alias("bits")
+    scores = materialize(scored.groupBy("lang", bits).agg(F.sum("copies").alias("texts")))
+    release(scored)
+    return scores
 
 
 def _limits(scores: DataFrame, languages: list[str], rejection_rate: float) -> dict[str, float]:

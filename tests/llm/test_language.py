@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 
 from kerbflow.llm import language, queries
-from tests.llm.corpora import by_id, documents, is_held_out, prose, table_rows, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    is_held_out,
+    prose,
+    table_rows,
+    with_clashes,
+)
 
 ALPHABETS = {"aa": "aeinorst", "bb": "aeiuklmp", "cc": "αβγδεο你😀"}
 
@@ -52,6 +60,28 @@ def test_a_pruned_model_is_still_a_distribution(spark):
         assert model.probabilities(grams).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_ngrams", [0, 1500])
+def test_results_do_not_depend_on_what_fits_in_memory(spark, request, max_ngrams):
+    alphabets = {**ALPHABETS, "twin": ALPHABETS["aa"]}
+    rows = [(n, prose(n % 22, 30, alphabets[lang]), lang) for lang in alphabets for n in range(25)]
+    training = documents(spark, [*rows, (0, prose(0, 30, "абвг"), "ab")])
+    texts = [prose(50, 30, letters) for letters in (*alphabets.values(), "абвг", "aeiwxyz")]
+    probes = with_clashes(documents(spark, [*enumerate(texts + ODD_TEXTS), (None, texts[0])] * 2))
+    whole = language.train(training)
+    expected = language.identify(probes, whole).orderBy("doc_id").collect()
+    if max_ngrams:
+        request.getfixturevalue("salted_joins")
+
+    model = language.train(training, max_ngrams=max_ngrams)
+    found = language.identify(probes, model).orderBy("doc_id").collect()
+
+    for row, wanted in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(wanted.asDict(), abs=1e-9)
+    assert model.limits == pytest.approx(whole.limits)
+    held = sum(len(level.weights.keys) for own in model.levels.values() for level in own)
+    assert max_ngrams / 2 <= held <= max_ngrams
+
+
 def test_known_languages_are_accepted_and_a_strange_one_is_not(spark, models):
     alphabets = {**ALPHABETS, "strange": "bcdfgvwxyz"}
     rows = [(n, prose(n, 40, alphabets[lang]), lang) for lang in alphabets for n in range(500, 550)]
