@@ -1,16 +1,17 @@
 """Merging the small files that repeated loads leave in the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import broadcast_if_small
 from kerbflow.plans.fact_table import FACT_LAYOUT, require_origin
 from kerbflow.schema import FACT_SCHEMA, FACT_TABLE
 from kerbflow.sources.scratch import materialize
 from kerbflow.sources.stored_facts import Origin, read_facts
-from kerbflow.sources.warehouse import FILE_NUMBER, Warehouse
+from kerbflow.sources.warehouse import FILE_GROUP, Warehouse, merged_groups
 
 TARGET_FILE_BYTES = 128 * 2**20
+# Small dates share a task up to this size. Sorting their rows takes about 20 times as much memory.
+_SHARED_TASK_BYTES = 16 * 2**20
 
 
 def compact_facts(
@@ -36,16 +37,17 @@ def compact_facts(
         .groupBy("pickup_date")
         .agg(
             F.count("*").alias("files_before"),
+            F.sum("file_size").alias("size"),
             F.ceil(F.sum("file_size") / target_bytes).alias("allowance"),
         )
     )
     crowded = before.where(F.col("files_before") > F.col("allowance"))
     if not by_date:
-        files = _numbered(facts, before).repartition("pickup_date", FILE_NUMBER)
-        warehouse.publish(FACT_TABLE, files.drop(FILE_NUMBER), FACT_LAYOUT)
-    elif dates := crowded.agg(F.collect_list("pickup_date")).first()[0]:
-        rows = _numbered(facts.where(F.col("pickup_date").isin(dates)), before)
-        warehouse.rewrite_partitions(FACT_TABLE, rows, FACT_LAYOUT)
+        with merged_groups(facts, _date_groups(before)) as rows:
+            warehouse.publish(FACT_TABLE, rows.drop(FILE_GROUP), FACT_LAYOUT)
+    elif groups := _date_groups(crowded):
+        with merged_groups(facts, groups) as rows:
+            warehouse.rewrite_partitions(FACT_TABLE, rows, FACT_LAYOUT)
 
     after = _describe_dates(read_facts(warehouse))
     return after.join(before, "pickup_date").select(
@@ -53,12 +55,22 @@ def compact_facts(
     )
 
 
-def _numbered(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Deal each date's rows evenly to its ``allowance`` of files, by where they lie now."""
-    placed = facts.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return placed.join(broadcast_if_small(dates), "pickup_date").select(
-        *FACT_SCHEMA.names, F.pmod("place", "allowance").alias(FILE_NUMBER)
-    )
+def _date_groups(dates: DataFrame) -> list[tuple[Column, int]]:
+    """Which dates are read together, and by how many tasks, each writing one file per date.
+
+    The table has its rows by date already, so merging them needs no shuffle.
+    """
+    listed = sorted(dates.dropna().select("pickup_date", "size", "allowance").collect())
+    cores = dates.sparkSession.sparkContext.defaultParallelism
+    most = min(sum(size for _, size, _ in listed) // (2 * cores), _SHARED_TASK_BYTES)
+    groups, room = [], 0
+    for day, size, allowance in listed:
+        if allowance > 1 or size > room:
+            groups.append(([], allowance))
+            room = most if allowance == 1 else 0
+        groups[-1][0].append(day)
+        room -= size
+    return [(F.col("pickup_date").isin(days), tasks) for days, tasks in groups]
 
 
 def _describe_dates(facts: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from kerbflow.schema import FACT_TABLE, FEEDS, YELLOW, ZONE_SCHEMA, ZONE_TABLE
 from kerbflow.session import setting
 from kerbflow.sources import filesystem
 from kerbflow.sources.stored_facts import IncompleteTableError, read_facts
+from kerbflow.sources.warehouse import Layout
 from kerbflow.sources.zone_csv import parse_zone_lines
 from kerbflow.streaming.queries import stream_build_analytics
 from tests import awkward_data
@@ -342,6 +343,27 @@ def test_compaction_keeps_as_many_files_as_the_target_size_needs(spark, tmp_path
     assert (row.trips, row.files_before, row.files_after) == (80, 4, 2)
 
 
+def test_compaction_shuffles_no_trip_and_gives_dates_their_own_tasks(
+    spark, tmp_path, warehouse, capsys
+):
+    folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH), trip(APRIL)])
+    facts = queries.build_trips_analytics(spark, folder, warehouse.root)
+    warehouse.append(FACT_TABLE, facts, FACT_LAYOUT)
+    writer = Layout.writer
+
+    def explained(layout, rows):
+        rows.explain()
+        return writer(layout, rows)
+
+    with mock.patch.object(Layout, "writer", explained):
+        dates = compaction.compact_facts(warehouse)
+
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and "Exchange" not in plans
+    assert rows_of(dates.select("trips", "files_before", "files_after")) == [(2, 2, 1)] * 2
+    assert len({file.name.split("-")[1] for file in data_files(warehouse)}) == 2
+
+
 @pytest.mark.parametrize("fill", [queries.incremental_monthly_load, stream_build_analytics])
 def test_a_table_that_is_still_loaded_is_compacted_only_if_closed(spark, tmp_path, warehouse, fill):
     folder = write_tables(tmp_path / "data", yellow_trips=[trip(MARCH)])
