@@ -11,7 +11,7 @@ other n-grams of a text are counted and joined to the stored weights.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cache, cached_property
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.batches import Batches, map_batches, offsets_of, slices, with_text_scores
 from kerbflow.llm.grouping import look_up
+from kerbflow.operators.conform import union_all
 from kerbflow.operators.joins import join_lookup, unused_name
 from kerbflow.sources.scratch import materialize, release
 
@@ -179,14 +180,17 @@ def train(
     counts = materialize(
         counts.agg(F.sum("count").alias("count"), F.array(*outside).alias("outside"))
     )
-    whole = _estimate(counts.withColumn("fold", F.lit(_NO_FOLD)), max_ngrams)
+    whole = _estimate(counts.withColumn("fold", F.lit(_NO_FOLD)))
     by_fold = counts.select("lang", "gram", F.posexplode("outside").alias("fold", "count"))
-    trials = _estimate(by_fold.dropna(), max_ngrams)
+    trials = _estimate(by_fold.dropna())
     release(counts)
-    models = whole.get(_NO_FOLD, LanguageModels({}))
-    scores = _calibration_scores(texts, trials)
+    scores = _calibration_scores(texts, _loads(trials, max_ngrams))
+    [load] = _loads(whole, max_ngrams)
+    models = load.get(_NO_FOLD, LanguageModels({}))
     limits = _limits(scores, list(models.levels), rejection_rate)
-    release(scores, *{trial.stored for trial in trials.values()} - {None})
+    release(scores, trials)
+    if models.stored is None:
+        release(whole)
     return replace(models, limits=limits)
 
 
@@ -212,7 +216,7 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
             yield pa.record_batch([batch["digest"], verdicts], schema=schema)
 
     unlabelled = {"fold": F.lit(_NO_FOLD), "lang": F.lit(UNDETERMINED)}
-    scored = _entropies(documents.select("text").withColumns(unlabelled), {_NO_FOLD: models})
+    scored = _entropies([(documents.select("text").withColumns(unlabelled), {_NO_FOLD: models})])
     digest, found = (unused_name(name, documents) for name in schema.names)
     predictions = materialize(map_batches(scored, decide, schema).toDF(digest, found))
     release(scored)
@@ -282,8 +286,8 @@ def _count_grams(batches: Batches) -> Batches:
                 yield pa.record_batch([*keys, grams, counts], schema=_COUNTS)
 
 
-def _estimate(counts: DataFrame, max_ngrams: int) -> dict[int, LanguageModels]:
-    """Each ``fold``'s models, from the ``count`` of each ``lang``'s highest-order ``gram``."""
+def _estimate(counts: DataFrame) -> DataFrame:
+    """A scratch table of each ``fold``'s weights, from the ``count`` by ``lang`` and ``gram``."""
     # Below the highest order, an n-gram counts the distinct characters seen before it.
     level = counts.select("fold", "lang", "gram", "count", F.col("count").alias("occurrences"))
     levels = level.withColumn("order", F.lit(ORDER))
@@ -319,19 +323,32 @@ def _estimate(counts: DataFrame, max_ngrams: int) -> dict[int, LanguageModels]:
         # A context goes to tasks for all languages or none, and never without its suffixes.
         .withColumn("rarity", F.min("rarity").over(Window.partitionBy(*shared)))
     )
-    # Classes of rarity go to tasks whole, from the commonest on, for as long as they fit.
-    classes = np.array(sorted(weighted.groupBy("rarity").count().collect())).reshape(-1, 2)
-    fitting = classes[classes[:, 1].cumsum() <= max_ngrams, 0].tolist()
-    common = weighted.where(F.col("rarity").isin(fitting))
-    stored = weighted if len(fitting) < len(classes) else None
-    models = {
-        fold: LanguageModels(_collect(common.where(F.col("fold") == fold), names), stored=stored)
-        for fold, names in discounts.groupBy("fold").agg(F.collect_set("lang")).collect()
-    }
     release(levels, discounts)
-    if stored is None:
-        release(weighted)
-    return models
+    return weighted
+
+
+def _loads(weighted: DataFrame, max_ngrams: int) -> Iterator[dict[int, LanguageModels]]:
+    """Each fold's models, in turns of as many folds as hold ``max_ngrams`` n-grams together.
+
+    Sharing that room among all folds at once would leave most of every model to the joins.
+    """
+    classes = defaultdict(list)
+    for fold, *sized in sorted(weighted.groupBy("fold", "rarity").count().collect()):
+        classes[fold].append(sized)
+    languages = weighted.where(F.col("order") == 1).groupBy("fold").agg(F.collect_set("lang"))
+    load, room = {}, max_ngrams
+    for fold, names in sorted(languages.collect()):
+        # Classes of rarity go to tasks whole, from the commonest on, for as long as they fit.
+        rarities, sizes = np.array(classes[fold]).T
+        fits = sizes.cumsum() <= max_ngrams
+        if load and sizes[fits].sum() > room:
+            yield load
+            load, room = {}, max_ngrams
+        common = (F.col("fold") == fold) & F.col("rarity").isin(rarities[fits].tolist())
+        stored = None if fits.all() else weighted
+        load[fold] = LanguageModels(_collect(weighted.where(common), names), stored=stored)
+        room -= sizes[fits].sum()
+    yield load
 
 
 def _collect(weighted: DataFrame, languages: list[str]) -> dict[str, list[Level]]:
@@ -347,30 +364,35 @@ def _collect(weighted: DataFrame, languages: list[str]) -> dict[str, list[Level]
     return {lang: [of(lang, n + 1) for n in range(ORDER)] for lang in sorted(languages)}
 
 
-def _stored_bits(grams: DataFrame, stored: DataFrame) -> DataFrame:
-    """A scratch table of each distinct ``fold`` and ``gram``, with its ``bits`` by language."""
+def _stored_bits(grams: DataFrame, stored: DataFrame, languages: dict[int, list[str]]) -> DataFrame:
+    """A scratch table of each distinct ``fold`` and ``gram``, with its ``bits`` by language.
+
+    An n-gram meets one row of weights and one of backoffs, which name only the languages that have
+    seen it, so no join multiplies rows.
+    """
     suffixes = (
         F.struct(F.lit(order).alias("order"), _suffix(order).alias("gram"))
         for order in range(1, ORDER + 1)
     )
-    languages = stored.where(F.col("order") == 1).select("fold", "lang").distinct()
-    backoffs = stored.groupBy(*_LEVEL, "context").agg(F.first("backoff").alias("backoff"))
+
+    def by_language(key: str, value: str) -> DataFrame:
+        values = F.map_from_entries(F.collect_set(F.struct("lang", value)))
+        return stored.groupBy("fold", "order", key).agg(values.alias(value))
+
     terms = materialize(
         grams.select("fold", F.inline(F.array(*suffixes)))
         .distinct()
         .withColumn("context", F.shiftright("gram", _UNIT_BITS))
-        .join(F.broadcast(languages), "fold")
-        .join(stored.select(*_LEVEL, "gram", "weight"), [*_LEVEL, "gram"], "left")
-        .join(backoffs, [*_LEVEL, "context"], "left")
-        .fillna({"weight": 0.0, "backoff": 1.0})
-        .groupBy("fold", "order", "gram")
-        .agg(F.sort_array(F.collect_list(F.struct("lang", "weight", "backoff"))).alias("terms"))
+        .join(by_language("gram", "weight"), ["fold", "order", "gram"], "left")
+        .join(by_language("context", "backoff"), ["fold", "order", "context"], "left")
     )
 
-    def interpolate(term: Column, lower: Column | float) -> Column:
-        return term.weight + term.backoff * lower
+    def interpolate(lang: Column, lower: Column | float) -> Column:
+        weight = F.coalesce(F.try_element_at("weight", lang), F.lit(0.0))
+        return weight + F.coalesce(F.try_element_at("backoff", lang), F.lit(1.0)) * lower
 
-    first = F.transform("terms", lambda term: interpolate(term, 1 / 2**_UNIT_BITS))
+    names = F.create_map(*(F.lit(part) for own in languages.items() for part in own))[F.col("fold")]
+    first = F.transform(names, lambda lang: interpolate(lang, 1 / 2**_UNIT_BITS))
     level = terms.where(F.col("order") == 1).select("fold", "gram", first.alias("chances"))
     for order in range(2, ORDER + 1):
         # A suffix has at most one row per UTF-16 unit.
@@ -378,7 +400,7 @@ def _stored_bits(grams: DataFrame, stored: DataFrame) -> DataFrame:
             terms.where(F.col("order") == order)
             .withColumn("suffix", _suffix(order - 1))
             .join(level.withColumnRenamed("gram", "suffix"), ["fold", "suffix"])
-            .select("fold", "gram", F.zip_with("terms", "chances", interpolate).alias("chances"))
+            .select("fold", "gram", F.zip_with(names, "chances", interpolate).alias("chances"))
         )
     bits = F.transform("chances", lambda chance: -F.log2(chance))
     result = materialize(level.select("fold", "gram", bits.alias("bits")))
@@ -395,31 +417,40 @@ def _by_fold(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
                 yield fold.as_py(), rows[part]
 
 
-def _entropies(texts: DataFrame, models: dict[int, LanguageModels]) -> DataFrame:
-    """A scratch table of the distinct texts, with their ``copies`` and ``entropies`` by language.
-
-    Each text is scored by the models of its ``fold``, which all come from one `_estimate`.
-    """
-    stored = next((own.stored for own in models.values()), None)
-    whole = stored is None
+def _held_parts(texts: DataFrame, models: dict[int, LanguageModels]) -> DataFrame:
+    """A scratch table of the distinct texts, scored as far as their fold's models are in memory."""
+    whole = {fold: own.stored is None for fold, own in models.items()}
     shipped = {fold: replace(own, stored=None) for fold, own in models.items()}
 
     def score(batches: Batches) -> Batches:
         for fold, rows in _by_fold(batches):
             part = rows["text"].fill_null("").to_pylist()
             about = [*rows.select(_TEXT).columns, list(map(len, part)), _lettered(part)]
-            yield pa.record_batch([*about, *shipped[fold]._parts(part, whole)], schema=_PARTS)
+            yield pa.record_batch([*about, *shipped[fold]._parts(part, whole[fold])], schema=_PARTS)
 
     # Copies collapse here, so that they count once in the sums and make no key hot.
     values = (F.first(name).alias(name) for name in _PARTS.names if name not in _TEXT)
     parts = map_batches(texts.withColumn("digest", _digest()), score, _PARTS).groupBy(*_TEXT)
-    parts = materialize(parts.agg(F.count("*").alias("copies"), *values))
-    bits, used = F.col("bits"), [parts]
-    if not whole:
+    return materialize(parts.agg(F.count("*").alias("copies"), *values))
+
+
+def _entropies(turns: Iterable[tuple[DataFrame, dict[int, LanguageModels]]]) -> DataFrame:
+    """A scratch table of the distinct texts, with their ``copies`` and ``entropies`` by language.
+
+    A turn is some texts and the models of each one's ``fold``. All come from one `_estimate`.
+    """
+    used, languages, stored = [], {}, None
+    for texts, models in turns:
+        used.append(_held_parts(texts, models))
+        for fold, own in models.items():
+            if own.stored is not None:
+                languages[fold], stored = list(own.levels), own.stored
+    parts, bits = union_all(used), F.col("bits")
+    if stored is not None:
         pairs = F.inline(F.arrays_zip("grams", "counts")).alias("gram", "count")
         missing = parts.select(*_TEXT, pairs)
-        costs = _stored_bits(missing, stored)
-        width = max(len(own.levels) for own in models.values())
+        costs = _stored_bits(missing, stored, languages)
+        width = max(map(len, languages.values()))
         # All languages are summed in the same order, which keeps ties exact.
         sums = F.array(*(F.sum(F.col("count") * F.get("bits", n)) for n in range(width)))
         rest = materialize(
@@ -434,13 +465,17 @@ def _entropies(texts: DataFrame, models: dict[int, LanguageModels]) -> DataFrame
     return result
 
 
-def _calibration_scores(texts: DataFrame, trials: dict[int, LanguageModels]) -> DataFrame:
+def _calibration_scores(texts: DataFrame, loads: Iterable[dict[int, LanguageModels]]) -> DataFrame:
     """How many ``texts`` of each ``lang`` need so many ``bits`` a character, when left out."""
-    # A language that lies in a single fold has no model to be measured against.
-    modelled = F.lit(False)
-    for fold, models in trials.items():
-        modelled |= (F.col("fold") == fold) & F.col("lang").isin(*models.levels)
-    scored = _entropies(texts.where(modelled), trials)
+
+    def modelled(trials: dict[int, LanguageModels]) -> Column:
+        # A language that lies in a single fold has no model to be measured against.
+        found = F.lit(False)
+        for fold, models in trials.items():
+            found |= (F.col("fold") == fold) & F.col("lang").isin(*models.levels)
+        return found
+
+    scored = _entropies((texts.where(modelled(trials)), trials) for trials in loads)
     # Rounding bounds the number of distinct values that an exact percentile keeps.
     bits = F.round(F.array_min("entropies"), 3).alias("bits")
     scores = materialize(scored.groupBy("lang", bits).agg(F.sum("copies").alias("texts")))

@@ -1,6 +1,8 @@
 """Kneser-Ney probabilities against their definition, held-out accuracy, and rejection."""
 
+import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -82,6 +84,42 @@ def test_results_do_not_depend_on_what_fits_in_memory(spark, request, max_ngrams
     assert max_ngrams / 2 <= held <= max_ngrams
 
 
+def held_ngrams(model):
+    return sum(len(level.weights.keys) for own in model.levels.values() for level in own)
+
+
+def test_folds_that_fit_in_memory_one_by_one_take_turns_and_need_no_joins(spark):
+    rows = [(n, prose(n, 30, ALPHABETS[lang]), lang) for lang in ALPHABETS for n in range(25)]
+    whole = language.train(documents(spark, rows))
+    room = 4 * held_ngrams(whole)
+
+    with mock.patch.object(language, "_stored_bits", side_effect=AssertionError("joined")):
+        model = language.train(documents(spark, rows), max_ngrams=room)
+
+    assert model.limits == pytest.approx(whole.limits)
+
+
+def test_no_turn_holds_more_ngrams_than_allowed(spark):
+    columns = ["int(id % 5) AS fold", "'aa' AS lang", "id AS gram", "1L AS count"]
+    loads = list(language._loads(language._estimate(spark.range(50).selectExpr(*columns)), 100))
+    assert [list(load) for load in loads] == [[0, 1], [2, 3], [4]]
+    assert [sum(map(held_ngrams, load.values())) for load in loads] == [80, 80, 40]
+
+
+def test_stored_weights_are_not_looked_up_language_by_language(spark, capsys):
+    table = documents(spark, [(1, prose(1, 5, own), lang) for lang, own in ALPHABETS.items()])
+    model = language.train(table, max_ngrams=0)
+
+    with mock.patch.object(language, "materialize", wraps=language.materialize) as stored:
+        found = language.identify(table, model).collect()
+
+    assert [row.lang_pred for row in found] == [row.lang for row in found]
+    for call in stored.call_args_list:
+        call.args[0].explain()
+    joins = re.findall(r"Join \[(.*?)\]", capsys.readouterr().out)
+    assert joins and all(re.search("gram|context|suffix|digest", keys) for keys in joins)
+
+
 def test_known_languages_are_accepted_and_a_strange_one_is_not(spark, models):
     alphabets = {**ALPHABETS, "strange": "bcdfgvwxyz"}
     rows = [(n, prose(n, 40, alphabets[lang]), lang) for lang in alphabets for n in range(500, 550)]
