@@ -12,14 +12,12 @@ from kerbflow.operators.cleaning import clean
 from kerbflow.operators.enrich import enrich
 from kerbflow.operators.joins import estimated_bytes
 from kerbflow.schema import DEFAULT_YEAR, FACT_TABLE, ZONE_SCHEMA, ZONE_TABLE
-from kerbflow.session import setting
 from kerbflow.sources.stored_facts import Origin, origin_of, read_zones
-from kerbflow.sources.warehouse import Layout, Warehouse
+from kerbflow.sources.warehouse import Layout, Warehouse, bounded_tasks
 
 FACT_LAYOUT = Layout(["pickup_date"], cluster_by=["trip_type", "pu_location_id"], gathered=True)
 
-_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-_MIN_TASK_BYTES, _MAX_TASK_BYTES = 8 * 2**20, 128 * 2**20
+_MIN_TASK_BYTES = 8 * 2**20
 
 
 class TableConflictError(RuntimeError):
@@ -42,10 +40,9 @@ def rebuild_facts(
 
     Readers see the earlier table until the new one is whole, wherever the build stops.
     """
-    # A huge input should give large files. A modest one should keep every core busy to the end.
+    # A modest input should keep every core busy to the end.
     per_core = estimated_bytes(unified) // warehouse.spark.sparkContext.defaultParallelism
-    task_bytes = min(max(per_core // 2, _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-    with setting(warehouse.spark, _TASK_SIZE, task_bytes):
+    with bounded_tasks(warehouse.spark, max(per_core // 2, _MIN_TASK_BYTES)):
         warehouse.publish(FACT_TABLE, facts_by_date(unified, zones, year), FACT_LAYOUT)
     store_zones(zones, warehouse)
 
